@@ -1,0 +1,51 @@
+"""Working storage that outlives any one executor."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names for checkpoints.
+
+    Only a local session, where all tasks share one disk, falls back on a temporary folder.
+    """
+    context = spark.sparkContext
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if not context.master.startswith("local"):
+        raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="glucostride-"))
+    return context.getCheckpointDir()
+
+
+def run_folder(spark: SparkSession, chosen: str | None = None) -> str:
+    """The folder for a job's outputs: the `chosen` one, or else a new one in the shared folder."""
+    return str(chosen) if chosen else f"{shared_folder(spark)}/run-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once, into the shared folder, for results that are used several times.
+
+    This cuts the lineage in a way that survives lost executors.
+    """
+    spark = rows.sparkSession
+    path = run_folder(spark)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors during a `with` block. Lost blocks are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

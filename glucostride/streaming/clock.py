@@ -1,0 +1,66 @@
+"""A watermark that follows the time of arrival instead of the devices' clocks.
+
+Spark's usual watermark is the newest event time. One device whose clock is a year ahead would
+close every window, and all later readings would be dropped. Arrival times are stamped by the
+broker, so they can be trusted to say when a window has waited long enough.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from glucostride.sources.folders import Folder
+
+# Seconds by which a transport may deliver rows out of the order of their arrival times.
+DEFAULT_DISORDER = 60
+
+_END_OF_TIME = 253_402_300_799
+
+
+class ArrivalClock:
+    """Moves with the arrival times in a stream, and with ticks that are written to a folder.
+
+    A watermark only moves with data. Ticks let windows close while the feed is idle or after it
+    has ended.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, disorder: int = DEFAULT_DISORDER):
+        self._folder = Folder(spark, path)
+        self._disorder = disorder
+
+    def advance(self, epoch_seconds: int) -> None:
+        """Declare that all that arrived before this time is there for the streams to read."""
+        tick = self._folder / str(epoch_seconds)
+        if not tick.exists():
+            with tick.staged() as staging:
+                staging.write_text("tick", str(epoch_seconds))
+
+    def close(self) -> None:
+        """Declare the end of the feed, so that every open window closes. This can't be undone."""
+        self.advance(_END_OF_TIME)
+
+    def watermark(self, rows: DataFrame, arrival: str, lateness: int = 0) -> DataFrame:
+        """Give a stream a watermark that trails this clock by `lateness` plus the disorder."""
+        ticks = (
+            rows.sparkSession.readStream.option("recursiveFileLookup", True)
+            .text(self._folder.create().path)
+            .select(F.timestamp_seconds(F.col("value").cast("bigint")).alias(arrival))
+        )
+        # Ticks vanish by having no content to expand. A filter would do that before the watermark
+        # has seen them, because Spark pushes filters down.
+        content = F.array(F.struct(*(name for name in rows.columns if name != arrival)))
+        return (
+            rows.select(arrival, content.alias("content"))
+            .unionByName(ticks, allowMissingColumns=True)
+            .withWatermark(arrival, f"{lateness + self._disorder} seconds")
+            .select(arrival, F.inline("content"))
+        )
+
+
+def expiring_at(rows: DataFrame, watermarked: str, name: str, instant: Column) -> DataFrame:
+    """Replace the `watermarked` column by `instant` as the time that state expires by.
+
+    The watermark still moves with the old column. An aggregation that is grouped by the new one
+    emits and forgets a group when the watermark reaches it.
+    """
+    marked = instant.alias(name, metadata=rows.schema[watermarked].metadata)
+    return rows.select(*(column for column in rows.columns if column != watermarked), marked)

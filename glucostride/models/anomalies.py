@@ -1,0 +1,119 @@
+"""Scoring account days by how far their pattern of glucose and steps lies from the usual."""
+
+from itertools import combinations_with_replacement
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from glucostride.functions import epoch
+from glucostride.operators.readings import at_offset, slots, without_error_codes
+from glucostride.sources.workspace import materialize
+
+TRAITS = ("level", "variability", "jitter", "missing_levels", "pace", "active_time")
+
+# Of normally distributed days with six traits, one in ten thousand lies further out than this.
+UNUSUAL_DISTANCE = 5.3
+
+# A trait is only judged from an hour of slots or more, and a habit from two other days or more.
+_MIN_SLOTS = 12
+_MIN_OTHER_DAYS = 2
+# Traits are logarithms or shares, in which differences below this mean nothing.
+_LEAST_SPREAD = 0.05
+_FITS = 3
+
+
+def unusual_days(readings: DataFrame) -> DataFrame:
+    """Score every account day against all days, and against its account's other days.
+
+    The first distance is large for a faulty sensor and the second for a changed habit. Both are
+    Mahalanobis distances, so a rare combination of ordinary traits stands out too. `score` is the
+    greater one, and `main_trait` is the trait that is furthest out. Traits that a day has too few
+    readings for count as ordinary.
+    """
+    changes = {f"{trait}_change": _change_from_habit(trait) for trait in TRAITS}
+    days = materialize(day_traits(readings).withColumns(changes))
+    among_all, deviations = _distance(days, list(TRAITS))
+    among_own, own_deviations = _distance(days, list(changes))
+    furthest = F.greatest(
+        *(
+            F.struct(F.abs(deviation).alias("size"), F.lit(trait).alias("trait"))
+            for deviation, trait in zip(deviations + own_deviations, TRAITS * 2)
+        )
+    )
+    score = F.greatest("population_distance", "habit_distance")
+    distances = {"population_distance": among_all, "habit_distance": among_own}
+    return days.withColumns(distances).select(
+        "account",
+        "day",
+        "n_slots",
+        *distances,
+        score.alias("score"),
+        (score > UNUSUAL_DISTANCE).alias("unusual"),
+        F.when(score > 0, furthest["trait"]).alias("main_trait"),
+    )
+
+
+def day_traits(readings: DataFrame) -> DataFrame:
+    """Each account day's `TRAITS`, on scales on which ordinary days spread about evenly."""
+    level, steps = F.col("level"), F.col("steps")
+    traits = {
+        "level": (F.log(F.avg(level)), level),
+        "variability": (F.log1p(F.stddev_pop(level)), level),
+        "jitter": (F.log1p(F.avg("jump")), F.col("jump")),
+        "missing_levels": (1 - F.sum("n_levels") / F.sum("n_readings"), F.col("slot")),
+        "pace": (F.asinh(F.avg(steps)), steps),
+        "active_time": (F.avg((steps > 0).cast("int")), steps),
+    }
+    judged = [
+        F.when(F.count(evidence) >= _MIN_SLOTS, value).alias(name)
+        for name, (value, evidence) in traits.items()
+    ]
+    return (
+        slots(without_error_codes(readings))
+        .withColumn("jump", F.abs(level - at_offset("level", -epoch.SLOT)))
+        .groupBy("account", epoch.utc_day(F.col("slot")).alias("day"))
+        .agg(F.count("*").alias("n_slots"), *judged)
+    )
+
+
+def _change_from_habit(trait: str) -> Column:
+    """A day's trait less the median of its account's days, which one odd day doesn't move."""
+    own_days = Window.partitionBy("account")
+    known = F.count(trait).over(own_days) > _MIN_OTHER_DAYS
+    return F.when(known, F.col(trait) - F.median(trait).over(own_days))
+
+
+def _distance(days: DataFrame, names: list[str]) -> tuple[Column, list[Column]]:
+    """A row's distance from the usual, and each column's own deviation in standard units.
+
+    Mean and covariance are fitted again without the rows that the last fit found unusual, so that
+    gross faults don't hide lesser ones. Each fit is one aggregation to a single row.
+    """
+    distance = F.lit(0.0)
+    for _ in range(_FITS):
+        mean, covariance = _moments(days.where(distance <= UNUSUAL_DISTANCE), names)
+        centred = [F.coalesce(F.col(name) - centre, F.lit(0.0)) for name, centre in zip(names, mean)]
+        whitening = np.linalg.inv(np.linalg.cholesky(covariance)).tolist()
+        parts = [
+            sum(value * weight for value, weight in zip(centred[: n + 1], weights))
+            for n, weights in enumerate(whitening)
+        ]
+        distance = F.sqrt(sum(part**2 for part in parts))
+    spreads = np.sqrt(covariance.diagonal()).tolist()
+    return distance, [value / spread for value, spread in zip(centred, spreads)]
+
+
+def _moments(rows: DataFrame, names: list[str]) -> tuple[list[float], np.ndarray]:
+    pairs = list(combinations_with_replacement(range(len(names)), 2))
+    means, products = rows.agg(
+        F.array([F.avg(name) for name in names]),
+        F.array([F.covar_pop(names[i], names[j]) for i, j in pairs]),
+    ).first()
+    covariance = np.zeros((len(names), len(names)))
+    for (i, j), product in zip(pairs, products):
+        covariance[i, j] = covariance[j, i] = product or 0.0
+    # Each pair is measured on the rows that have both, so the matrix may need to be made valid.
+    variances, axes = np.linalg.eigh(covariance)
+    covariance = (axes * (np.abs(variances) + _LEAST_SPREAD**2)) @ axes.T
+    return [mean or 0.0 for mean in means], covariance

@@ -1,0 +1,21 @@
+"""K-means on Spark that doesn't depend on one lucky start."""
+
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.sql import DataFrame
+
+from glucostride.sources.workspace import cached
+
+
+def best_kmeans(vectors: DataFrame, kmeans: KMeans, n_starts: int) -> KMeansModel:
+    """Fit `features` from several fixed seeds at once, and keep the tightest clustering."""
+    with cached(vectors.select("features")) as features, ThreadPoolExecutor(n_starts) as pool:
+
+        @inheritable_thread_target(vectors.sparkSession)
+        def fit(start: KMeans) -> KMeansModel:
+            return start.fit(features)
+
+        models = pool.map(fit, [kmeans.copy().setSeed(seed) for seed in range(n_starts)])
+        return min(models, key=lambda model: model.summary.trainingCost)

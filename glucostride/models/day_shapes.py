@@ -1,0 +1,42 @@
+"""Grouping account days by the shape of their glucose."""
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from glucostride.functions import epoch
+from glucostride.functions.measures import in_sensor_range
+from glucostride.models.clustering import best_kmeans
+from glucostride.operators.readings import with_day
+from glucostride.sources.workspace import materialize
+
+QUARTERS = ["mean_00", "mean_06", "mean_12", "mean_18"]
+
+_STARTS = 5
+
+
+def quarter_means(readings: DataFrame) -> DataFrame:
+    """The mean level in each six hours of a day, for the account days that have all four."""
+    level = F.col("glucose_level")
+    quarter = F.floor(epoch.second_of_day(F.col("epoch_time")) * len(QUARTERS) / epoch.DAY)
+    means = [F.avg(F.when(quarter == n, level)).alias(name) for n, name in enumerate(QUARTERS)]
+    measured = with_day(readings.where(in_sensor_range(level)))
+    return measured.groupBy("account", "day").agg(*means).dropna()
+
+
+def cluster_days(readings: DataFrame, n_clusters: int = 4) -> DataFrame:
+    """Each day's `quarter_means` with its `cluster_no`, which rises with the cluster's glucose."""
+    profiles = materialize(quarter_means(readings))
+    if profiles.isEmpty():
+        return profiles.withColumn("cluster_no", F.lit(0))
+    vectors = VectorAssembler(inputCols=QUARTERS, outputCol="features").transform(profiles)
+    # One seeding step per cluster finds enough centres even if each step only picks an outlier.
+    kmeans = KMeans(k=n_clusters, initSteps=n_clusters, maxIter=100, tol=0.01)
+    assigned = best_kmeans(vectors, kmeans, _STARTS).transform(vectors)
+
+    height = F.avg(sum(map(F.col, QUARTERS))).alias("height")
+    clusters = assigned.groupBy("prediction").agg(height).collect()
+    rising = [cluster.prediction for cluster in sorted(clusters, key=lambda row: row.height)]
+    number = F.array_position(F.lit(rising), F.col("prediction")) - 1
+    return assigned.select(*profiles.columns, number.cast("int").alias("cluster_no"))

@@ -1,0 +1,59 @@
+"""Linear and logistic models that are stored as one row of weights and applied as an expression."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from glucostride.sources.table import Table
+from glucostride.sources.workspace import cached
+
+# A slight ridge penalty keeps the fit solvable when features are constant or repeat each other.
+_RIDGE = 1e-3
+_TOLERANCE = 1e-2
+
+
+@dataclass(frozen=True)
+class LinearModel:
+    """An intercept, and a weight for each of some feature columns."""
+
+    intercept: float = 0.0
+    weights: Mapping[str, float] = field(default_factory=dict)
+
+    def score(self) -> Column:
+        terms = (F.col(name) * weight for name, weight in self.weights.items())
+        return sum(terms, F.lit(self.intercept))
+
+    def chance(self) -> Column:
+        """The score read as log odds, as a chance from 0 to 1."""
+        return 1 / (1 + F.exp(-self.score()))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store this as the newest version at `path`. Earlier versions stay."""
+        values = {"intercept": self.intercept, **self.weights}
+        row = [F.lit(value).alias(name) for name, value in values.items()]
+        Table(spark, path).replace(spark.range(1, numPartitions=1).select(*row))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LinearModel":
+        weights = Table(spark, path).read().first().asDict()
+        return cls(weights.pop("intercept"), weights)
+
+
+def fit(examples: DataFrame, features: Sequence[str], family: str) -> LinearModel | None:
+    """Fit `label` by least squares ('gaussian') or logistic regression ('binomial').
+
+    Each pass sums one small matrix over the examples: a single pass for least squares, and a few
+    for logistic regression. Gives None if the label never varies, so that there is nothing to learn.
+    """
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    vectors = assembler.transform(examples).select("features", F.col("label").cast("double"))
+    with cached(vectors):
+        if not vectors.agg(F.min("label") < F.max("label")).first()[0]:
+            return None
+        regression = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=_TOLERANCE)
+        fitted = regression.fit(vectors)
+    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.tolist())))

@@ -1,0 +1,98 @@
+"""What an account's glucose will do in the next half hour: a forecast, and the risk of a low.
+
+Both models describe a 5-minute slot only by what its account had reported by the slot's end. A
+prediction for a past slot is therefore the one that could have been made at the time.
+"""
+
+import math
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from glucostride.functions import epoch
+from glucostride.functions.measures import LOW, settled
+from glucostride.models.linear import LinearModel, fit
+from glucostride.operators.readings import at_offset, slots, timeline, without_error_codes
+
+HORIZON = 1_800
+
+# Seconds over which recent levels and steps are looked at, and the daily cycles that meals follow.
+_LEVEL_SPANS = (300, 900, 1_800, 3_600)
+_STEP_SPANS = (0, 900, 3_600)
+_CYCLES_PER_DAY = (1, 2, 3, 4)
+
+# Features are measured in these units, so that the ridge penalty treats them alike.
+_LEVEL_UNIT = 10
+_MOST_SLOT_STEPS = 1_000
+
+# Before anything is learned, the odds of a low are 1 at the threshold and fall with the margin.
+_UNTRAINED_RISK = LinearModel(weights={"log_margin": -3.0})
+
+
+def train_forecast(readings: DataFrame, before: datetime) -> LinearModel:
+    """Learn from the readings before an instant by how much a level changes in half an hour."""
+    examples = _history(readings, before).withColumn("label", F.col("actual") - F.col("level"))
+    return fit(examples.dropna(subset="label"), list(_features()), "gaussian") or LinearModel()
+
+
+def forecast(readings: DataFrame, model: LinearModel) -> DataFrame:
+    """Each slot's `predicted` level half an hour on, and the `actual` one where it is known."""
+    predicted = (F.col("level") + model.score()).alias("predicted")
+    return _described_slots(readings).select("account", "slot_start", "level", "actual", predicted)
+
+
+def train_low_risk(readings: DataFrame, before: datetime) -> LinearModel:
+    """Learn from the readings before an instant which slots are followed by a low."""
+    examples = _not_low(_history(readings, before)).withColumnRenamed("went_low", "label")
+    return fit(examples.dropna(subset="label"), list(_features()), "binomial") or _UNTRAINED_RISK
+
+
+def low_risk(readings: DataFrame, model: LinearModel) -> DataFrame:
+    """For slots that aren't low, the `risk` of a low within half an hour, and if one came."""
+    return _not_low(_described_slots(readings)).select(
+        "account", "slot_start", "level", "went_low", model.chance().alias("risk")
+    )
+
+
+def _history(readings: DataFrame, before: datetime) -> DataFrame:
+    """The described slots whose whole following half hour lies before an instant."""
+    cut = before.timestamp()
+    described = _described_slots(readings.where(F.col("epoch_time") < cut))
+    return described.where(F.col("slot") + HORIZON + epoch.SLOT <= cut)
+
+
+def _not_low(described: DataFrame) -> DataFrame:
+    return described.withColumn("level", settled(F.col("level"))).where(F.col("level") >= LOW)
+
+
+def _described_slots(readings: DataFrame) -> DataFrame:
+    """The slots that have a level, with their features and what followed, null if unknown."""
+    pace = F.least(F.greatest(F.col("steps") / _MOST_SLOT_STEPS, F.lit(0.0)), F.lit(1.0))
+    lowest_ahead = F.min("level").over(timeline().rangeBetween(epoch.SLOT, HORIZON))
+    outcomes = {"actual": at_offset("level", HORIZON), "went_low": settled(lowest_ahead) < LOW}
+    return (
+        slots(without_error_codes(readings))
+        .withColumns({"pace": pace, "slot_start": F.timestamp_seconds("slot")})
+        .withColumns(_features() | outcomes)
+        .where(F.col("level").isNotNull())
+    )
+
+
+def _features() -> dict[str, Column]:
+    level = F.col("level")
+
+    def above_mean_since(start: int) -> Column:
+        return (level - F.avg(level).over(timeline().rangeBetween(start, 0))) / _LEVEL_UNIT
+
+    angle = epoch.second_of_day(F.col("slot")) * (2 * math.pi / epoch.DAY)
+    margin = (level - LOW) / _LEVEL_UNIT
+    return {
+        "margin": margin,
+        "log_margin": F.log1p(F.greatest(margin, F.lit(0.0))),
+        "above_usual": above_mean_since(Window.unboundedPreceding),
+        **{f"rise_{span}": above_mean_since(-span) for span in _LEVEL_SPANS},
+        **{f"pace_{s}": F.avg("pace").over(timeline().rangeBetween(-s, 0)) for s in _STEP_SPANS},
+        **{f"sine_{cycles}": F.sin(angle * cycles) for cycles in _CYCLES_PER_DAY},
+        **{f"cosine_{cycles}": F.cos(angle * cycles) for cycles in _CYCLES_PER_DAY},
+    }

@@ -1,0 +1,84 @@
+"""Finding the themes that recur in the text model's replies."""
+
+import numpy as np
+from pyspark.ml import Pipeline
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, StopWordsRemover
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from glucostride.functions.measures import reported_band
+from glucostride.models.clustering import best_kmeans
+from glucostride.operators.parsing import valid_recommendation_messages
+from glucostride.sources.workspace import materialize
+
+VOCABULARY_SIZE = 16_384
+TERMS_PER_THEME = 6
+
+_WORD = r"\p{L}{3,}"
+_STARTS = 3
+
+
+def reply_themes(messages: DataFrame, n_themes: int) -> DataFrame:
+    """Cluster the replies by their words (k-means on TF-IDF), and tell who gets which theme.
+
+    One row per `theme`, glucose `band`, and whether the account was `active`. `terms` are the words
+    that set the theme apart. `share` is the theme's part of the replies in that band and activity,
+    and `lift` is that over its part of all replies. Replies without any word have no theme.
+    """
+    replies = materialize(_worded_replies(messages))
+    if replies.isEmpty():
+        return _by_situation(replies.withColumns({"theme": F.lit(0), "terms": F.lit("")}))
+    weighting = Pipeline(
+        stages=[
+            CountVectorizer(inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE),
+            IDF(inputCol="counts", outputCol="weights"),
+            Normalizer(inputCol="weights", outputCol="features"),
+        ]
+    ).fit(replies)
+    vectors = weighting.transform(replies)
+    themes = best_kmeans(vectors, KMeans(k=n_themes, predictionCol="theme", tol=0.01), _STARTS)
+    terms = F.lit(_telling_terms(themes, weighting.stages[0].vocabulary))[F.col("theme")]
+    return _by_situation(themes.transform(vectors).withColumn("terms", terms))
+
+
+def _worded_replies(messages: DataFrame) -> DataFrame:
+    """Each message once, with the distinct words of its whole reply. Numbers are no words."""
+    words = F.regexp_extract_all(F.lower("recommendation"), F.lit(_WORD), 0)
+    words = F.array_except(words, F.lit(StopWordsRemover.loadDefaultStopWords("english")))
+    return (
+        valid_recommendation_messages(messages)
+        .distinct()
+        .select("total_steps", "avg_glucose", words.alias("words"))
+        .where(F.size("words") > 0)
+    )
+
+
+def _telling_terms(themes: KMeansModel, vocabulary: list[str]) -> list[str]:
+    """For each theme, the words whose weight in it most exceeds that in all replies."""
+    centres = np.array(themes.clusterCenters())
+    overall = np.average(centres, axis=0, weights=themes.summary.clusterSizes[: len(centres)])
+    return [
+        ", ".join(
+            vocabulary[word]
+            for word in np.argsort(overall - centre, kind="stable")[:TERMS_PER_THEME]
+            if centre[word] >= overall[word]
+        )
+        for centre in centres
+    ]
+
+
+def _by_situation(themed: DataFrame) -> DataFrame:
+    band = reported_band(F.col("avg_glucose")).alias("band")
+    cells = themed.groupBy("theme", "terms", band, (F.col("total_steps") > 0).alias("active")).agg(
+        F.count("*").alias("n_replies"),
+        F.avg("avg_glucose").alias("avg_glucose"),
+        F.avg("total_steps").alias("avg_steps"),
+    )
+    # There are at most eight cells per theme, so these windows are tiny.
+    in_situation, in_theme, in_all = (
+        F.sum("n_replies").over(Window.partitionBy(*group))
+        for group in (["band", "active"], ["theme"], [])
+    )
+    share = F.col("n_replies") / in_situation
+    return cells.withColumns({"share": share, "lift": share / (in_theme / in_all)})

@@ -15,6 +15,11 @@ STORED_RECOMMENDATIONS = (
     "recommendation string, written_at timestamp"
 )
 
+ANNOUNCEMENT = (
+    "account_id string, event_time string, bucket_name string, folder_name string, "
+    "file_name string"
+)
+
 LANDED_READINGS = (
     "message_id bigint, publish_time timestamp, bucket_name string, object_name string, "
     "line_no bigint, account string, epoch_time double, steps_count bigint, "

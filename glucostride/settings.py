@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.glucostride.maxBroadcastBytes"
 GROUP_ROWS = "spark.glucostride.maxGroupRows"
+BATCH_BYTES = "spark.glucostride.maxBatchBytes"
 
 
 def max_broadcast_bytes(spark: SparkSession) -> int:
@@ -17,3 +18,8 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one key that a single task is given before the key is split."""
     return int(spark.conf.get(GROUP_ROWS, "100000"))
+
+
+def max_batch_bytes(spark: SparkSession) -> int:
+    """The most bytes of input files that a stream takes into one micro-batch."""
+    return int(spark.conf.get(BATCH_BYTES, str(256 * 1024**3)))

@@ -1,17 +1,17 @@
 """Feeding recorded rows to a stream again, in the order in which they first arrived."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def in_arrival_order(rows: DataFrame, arrival: str, parts: int) -> Iterator[tuple[str, DataFrame]]:
+def in_arrival_order(rows: DataFrame, arrival: str, parts: int) -> list[tuple[str, DataFrame]]:
     """Cut rows into `parts` equally long spans of arrival time; give each with a batch name."""
     seconds = F.unix_seconds(arrival)
     first, last = rows.agg(F.min(seconds), F.max(seconds)).first()
     if first is None:
-        return
+        return []
     length = (last - first) // parts + 1
-    for start in range(first, last + 1, length):
-        yield f"from-{start}", rows.where(seconds.between(start, start + length - 1))
+    return [
+        (f"from-{start}", rows.where(seconds.between(start, start + length - 1)))
+        for start in range(first, last + 1, length)
+    ]

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from glucostride.session import temporary_defaults
+from glucostride.sources.batch_log import BatchLog
 from glucostride.sources.folders import Folder
 
 logger = logging.getLogger(__name__)
@@ -35,6 +36,11 @@ class Run:
     checkpoint: str
     interval: float | None = None
 
+    @classmethod
+    def within(cls, work_dir: str) -> "Run":
+        """A run over the available input that keeps its progress in a job's folder."""
+        return cls(f"{work_dir}/checkpoint")
+
     def start(self, stream: DataFrame, write: BatchWriter, mode: str = "append") -> StreamingQuery:
         """Hand each micro-batch to `write`, with a name that only a repeat of it shares."""
         spark = stream.sparkSession
@@ -63,6 +69,13 @@ def await_all(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+def append_available(stream: DataFrame, work_dir: str) -> DataFrame:
+    """Append what a stream has to give by now to the table `<work_dir>/output`, and read that."""
+    output = BatchLog(stream.sparkSession, f"{work_dir}/output", stream.schema.toNullable().toDDL())
+    await_all(Run.within(work_dir).start(stream, output.append))
+    return output.read()
+
+
 def _report_dropped_rows(query: StreamingQuery) -> None:
     operators = (state for progress in query.recentProgress for state in progress.stateOperators)
     if dropped := sum(state.numRowsDroppedByWatermark for state in operators):

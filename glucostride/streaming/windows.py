@@ -22,11 +22,7 @@ from glucostride.operators.windows import (
 from glucostride.streaming.clock import ArrivalClock, expiring_at
 
 SUMMARY_SCHEMA = "account string, window_end timestamp, total_steps bigint, avg_glucose double"
-LATE_READING_SCHEMA = (
-    "account string, epoch_time double, steps_count bigint, received_at timestamp, "
-    "late_seconds bigint, missed_10m boolean, missed_15m int"
-)
-ALERT_FIELDS = "account string, state string, previous_state string, avg_glucose double"
+ALERT_SCHEMA = "account string, state string, previous_state string, avg_glucose double"
 
 # Seconds that a window waits for late readings where a job waits at all.
 ALLOWED_LATENESS = 300
@@ -106,6 +102,17 @@ def alert_messages(alerts: DataFrame) -> DataFrame:
     return alerts.select(F.col("window_end").alias("publish_time"), payload.alias("payload"))
 
 
+def decode_alerts(messages: DataFrame) -> DataFrame:
+    """The alerts that `alert_messages` made these messages from."""
+    return messages.withColumn("alert", F.from_json("payload", ALERT_SCHEMA)).select(
+        "alert.account",
+        F.col("publish_time").alias("window_end"),
+        "alert.state",
+        "alert.previous_state",
+        "alert.avg_glucose",
+    )
+
+
 def late_readings(readings: DataFrame) -> DataFrame:
     """The readings that miss their 5-minute window, and which longer windows they miss too."""
     time, arrival = F.col("epoch_time"), F.col("received_at")

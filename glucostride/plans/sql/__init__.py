@@ -1,18 +1,31 @@
-"""What the ready-made jobs compute, stated in DuckDB's SQL as plainly as possible.
+"""What the ready-made jobs compute, stated as plainly as possible in DuckDB's SQL.
 
-`<job>.sql` defines the result of the job of that name over the input tables, using the shared
-terms in `_terms.sql`. The statements are written to be read and tested against, not to be fast.
+`<job>.sql` defines the result of the job of that name, with the shared terms of `_terms.sql`.
+The statements are there to be read and tested against; no job runs them.
 """
 
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 
 def definitions() -> dict[str, str]:
-    """A self-contained statement for each job that has one."""
-    folder = files(__name__)
-    terms = (folder / "_terms.sql").read_text()
+    """By job, a self-contained statement over the input tables."""
+    return _statements(files(__name__))
+
+
+def unpacked_definitions() -> dict[str, str]:
+    """The same for the jobs that open gzip files, which SQL can't. These need two more tables.
+
+    `unpacked_objects` has each object's `status`, `n_bytes` and `n_lines`. `object_lines` has each
+    line's `line_no`, and its reading or else the `reason` against it and its `raw_text`.
+    """
+    return _statements(files(__name__), files(__name__) / "unpacked")
+
+
+def _statements(*folders: Traversable) -> dict[str, str]:
+    terms = ",\n".join((folder / "_terms.sql").read_text() for folder in folders)
     return {
-        file.name.removesuffix(".sql"): f"{terms}SELECT * FROM (\n{file.read_text()})"
-        for file in sorted(folder.iterdir(), key=lambda file: file.name)
+        file.name.removesuffix(".sql"): f"WITH\n{terms}SELECT * FROM (\n{file.read_text()})"
+        for file in sorted(folders[-1].iterdir(), key=lambda file: file.name)
         if file.name.endswith(".sql") and not file.name.startswith("_")
     }

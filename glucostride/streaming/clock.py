@@ -52,14 +52,14 @@ class ArrivalClock:
             .text(self._folder.create().path)
             .select(F.timestamp_seconds(F.col("value").cast("bigint")).alias(arrival))
         )
-        # Ticks vanish by having no content to expand. A filter would do that before the watermark
-        # has seen them, because Spark pushes filters down.
+        # Ticks vanish by having no content to expand. A filter would be pushed down, and remove
+        # them before the watermark has seen them.
         content = F.array(F.struct(*(name for name in rows.columns if name != arrival)))
         return (
-            rows.select(arrival, content.alias("content"))
+            rows.withColumn("has_content", F.lit(True))
             .unionByName(ticks, allowMissingColumns=True)
             .withWatermark(arrival, f"{lateness + self._disorder} seconds")
-            .select(arrival, F.inline("content"))
+            .select(arrival, F.inline(F.when(F.col("has_content"), content)))
         )
 
 

@@ -1,9 +1,11 @@
 """Each account's normal glucose level and spread, found by discarding outliers repeatedly."""
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from glucostride.operators.groups import weigh_values
+from glucostride.operators.groups import split_by_size
 from glucostride.operators.joins import enrich, union_all
 from glucostride.sources.workspace import materialize
 
@@ -13,82 +15,58 @@ MAX_DEVIATIONS = 3
 # Keeps floating-point noise from discarding a level that lies exactly on the limit.
 _SLACK = 1e-6
 
+_BASELINE = (
+    "account string, n_levels bigint, n_kept bigint, n_rounds int, baseline double, spread double"
+)
+
 
 def robust_baselines(readings: DataFrame) -> DataFrame:
     """Discard levels beyond three standard deviations until none is, in at most ten passes.
 
-    An account whose levels fit in one task makes all its passes there, after a single shuffle.
-    Any other stays spread over the cluster and costs one aggregation per pass.
+    An account that is measured to fit in one task makes all its passes there. A larger one has its
+    equal levels merged into weights first. If it is too large even so, it stays spread over the
+    cluster and costs one aggregation per pass.
     """
-    levels = readings.select("account", F.col("glucose_level").alias("level")).dropna()
-    small, crowded = weigh_values(levels, ["account"], "level")
-    result = _clip_in_one_task(small)
+    levels = readings.select(
+        "account", F.col("glucose_level").alias("level"), F.lit(1).alias("weight")
+    ).dropna()
+    small, crowded = split_by_size(levels, ["account"])
+    if crowded is None:
+        return _clip_in_one_task(small)
+    merged = materialize(crowded.groupBy("account", "level").agg(F.count("*").alias("weight")))
+    shrunk, crowded = split_by_size(merged, ["account"])
+    result = _clip_in_one_task(small.unionByName(shrunk))
     if crowded is None:
         return result
     return result.unionByName(_clip_across_tasks(crowded).select(*result.columns))
 
 
-def _reach(spread: Column) -> Column:
-    return MAX_DEVIATIONS * spread + _SLACK
-
-
 def _clip_in_one_task(weighted: DataFrame) -> DataFrame:
-    def one_pass(state: Column, number: Column) -> Column:
-        fit = state["fit"]
-        kept = F.filter(
-            fit["kept"], lambda x: F.abs(x["level"] - fit["baseline"]) <= _reach(fit["spread"])
-        )
-        refitted = F.struct(_fit(kept).alias("fit"), number.alias("passes"))
-        return F.when(fit["furthest"] > _reach(fit["spread"]), refitted).otherwise(state)
-
-    start = F.struct(_fit(F.col("levels")).alias("fit"), F.lit(0).alias("passes"))
-    gathered = weighted.groupBy("account").agg(
-        F.sum("weight").alias("n_levels"),
-        F.collect_list(F.struct("level", "weight")).alias("levels"),
-    )
-    passes = F.sequence(F.lit(1), F.lit(MAX_PASSES))
-    return gathered.withColumn("end", F.aggregate(passes, start, one_pass)).select(
-        "account",
-        "n_levels",
-        "end.fit.n_kept",
-        F.col("end.passes").alias("n_rounds"),
-        "end.fit.baseline",
-        "end.fit.spread",
-    )
-
+    return weighted.groupBy("account").applyInArrow(_clip, _BASELINE)
 
-def _fit(kept: Column) -> Column:
-    """An array of weighted levels with its moments, by West's update of mean and variance."""
 
-    def moments(n, mean, squares, least, greatest) -> Column:
-        names = ("n", "mean", "squares", "least", "greatest")
-        values = (n, mean, squares, least, greatest)
-        return F.struct(*(F.lit(value).alias(name) for name, value in zip(names, values)))
-
-    def add(sofar: Column, x: Column) -> Column:
-        n = sofar["n"] + x["weight"]
-        distance = x["level"] - sofar["mean"]
-        shift = distance * (x["weight"] / n)
-        return moments(
-            n,
-            sofar["mean"] + shift,
-            sofar["squares"] + sofar["n"] * distance * shift,
-            F.least(sofar["least"], x["level"]),
-            F.greatest(sofar["greatest"], x["level"]),
-        )
-
-    def finish(done: Column) -> Column:
-        mean = done["mean"]
-        return F.struct(
-            kept.alias("kept"),
-            done["n"].alias("n_kept"),
-            mean.alias("baseline"),
-            F.sqrt(done["squares"] / done["n"]).alias("spread"),
-            F.greatest(done["greatest"] - mean, mean - done["least"]).alias("furthest"),
-        )
-
-    nothing = moments(F.lit(0).cast("bigint"), 0.0, 0.0, float("inf"), float("-inf"))
-    return F.aggregate(kept, nothing, add, finish)
+def _clip(rows: pa.Table) -> pa.Table:
+    level, weight = rows["level"].to_numpy(), rows["weight"].to_numpy().astype(np.int64)
+    n_levels = weight.sum()
+    for n_passes in range(MAX_PASSES + 1):
+        # Measured from one of the levels, so that equal ones have no spread at all.
+        baseline = level[0] + (weight * (level - level[0])).sum() / weight.sum()
+        distance = np.abs(level - baseline)
+        spread = np.sqrt((weight * distance**2).sum() / weight.sum())
+        outlying = distance > MAX_DEVIATIONS * spread + _SLACK
+        if n_passes == MAX_PASSES or not outlying.any():
+            break
+        level, weight = level[~outlying], weight[~outlying]
+    return pa.table(
+        {
+            "account": rows["account"][:1],
+            "n_levels": [n_levels],
+            "n_kept": [weight.sum()],
+            "n_rounds": pa.array([n_passes], pa.int32()),
+            "baseline": [baseline],
+            "spread": [spread],
+        }
+    )
 
 
 def _clip_across_tasks(weighted: DataFrame) -> DataFrame:
@@ -104,7 +82,8 @@ def _clip_across_tasks(weighted: DataFrame) -> DataFrame:
     shift = F.sum(weight * (level - baseline)) / F.sum(weight)
     variance = F.sum(weight * (level - baseline) ** 2) / F.sum(weight) - shift**2
     spread = F.when(F.min(level) < F.max(level), F.sqrt(F.abs(variance))).otherwise(0.0)
-    lower, upper = baseline - _reach(F.col("spread")), baseline + _reach(F.col("spread"))
+    reach = MAX_DEVIATIONS * F.col("spread") + _SLACK
+    lower, upper = baseline - reach, baseline + reach
     has_outliers = (F.col("least") < lower) | (F.col("greatest") > upper)
 
     unsettled, results = materialize(fits), []

@@ -155,13 +155,16 @@ def delays_by_shard(announcements: DataFrame) -> DataFrame:
         .distinct()
         .drop("message_id")
     )
-    totals = delays.groupBy("shard").agg(
-        F.count("*").alias("n_messages"),
+    percents = {"p50_delay": 50, "p95_delay": 95}
+    shards = exact_percentiles(
+        delays,
+        ["shard"],
+        "delay",
+        percents,
         F.min("delay").alias("min_delay"),
         F.max("delay").alias("max_delay"),
         F.count_if(~F.col("fresh")).alias("n_not_fresh"),
     )
-    percents = {"p50_delay": 50, "p95_delay": 95}
-    return totals.join(exact_percentiles(delays, ["shard"], "delay", percents), "shard").select(
+    return shards.withColumnRenamed("count", "n_messages").select(
         "shard", "n_messages", "min_delay", *percents, "max_delay", "n_not_fresh"
     )

@@ -122,10 +122,9 @@ def day_profiles(readings: DataFrame) -> DataFrame:
     levels = readings.where(F.col("glucose_level").isNotNull()).withColumn(
         "hour_of_day", (epoch.second_of_day(time) / epoch.HOUR).cast("int")
     )
-    sizes = levels.groupBy(*group).agg(
-        F.count("*").alias("n_levels"), F.count_distinct(epoch.utc_day(time)).alias("n_days")
-    )
-    return sizes.join(exact_percentiles(levels, group, "glucose_level", PROFILE_PERCENTS), group)
+    n_days = F.count_distinct(epoch.utc_day(time)).alias("n_days")
+    profiles = exact_percentiles(levels, group, "glucose_level", PROFILE_PERCENTS, n_days)
+    return profiles.withColumnRenamed("count", "n_levels")
 
 
 def band_steady_states(readings: DataFrame) -> DataFrame:

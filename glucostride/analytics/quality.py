@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from glucostride.functions import epoch, file_names
 from glucostride.functions.json_values import json_type
 from glucostride.functions.measures import finite, in_sensor_range, total
-from glucostride.operators.parsing import valid_lines, with_json
+from glucostride.operators.parsing import valid_lines
+from glucostride.operators.strict_json import with_json
 from glucostride.sources.workspace import materialize
 
 WINDOW_SIZES = (300, 600)

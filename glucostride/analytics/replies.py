@@ -1,14 +1,13 @@
 """What the text model is asked, what it answers, and what follows from its answers."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from glucostride.functions import epoch
-from glucostride.functions.measures import advice_band, is_blank, reported_band, whole_level
+from glucostride.functions.measures import advice_band, is_blank, reported_band, total, whole_level
 from glucostride.operators.groups import running_sums
 from glucostride.operators.joins import union_all
 from glucostride.operators.parsing import valid_recommendation_messages, valid_step_messages
-from glucostride.sources.workspace import materialize
 
 # A step message covers the 10 minutes before it, so those published in this range of seconds
 # after a recommendation cover the half hour that follows it.
@@ -68,11 +67,11 @@ def follow_ups(recommendation_messages: DataFrame, step_messages: DataFrame) ->
     time, so it enters a running sum where that range starts and leaves it where it ends. Each
     recommendation reads the sum at its own time.
     """
-    time = F.unix_micros("publish_time").alias("time")
+    time = F.unix_micros("publish_time")
     recommendations = valid_recommendation_messages(recommendation_messages).select(
         "message_id",
         "account",
-        time,
+        time.alias("time"),
         "total_steps",
         reported_band(F.col("avg_glucose")).alias("band"),
         (F.col("recommendation") != "").alias("advised"),
@@ -80,26 +79,36 @@ def follow_ups(recommendation_messages: DataFrame, step_messages: DataFrame) ->
     edges = [
         F.struct(
             (time - seconds * epoch.MICROS_PER_SECOND).alias("time"),
-            F.lit(sign).alias("message_change"),
-            (F.col("total_steps").cast("decimal(20, 0)") * sign).alias("step_change"),
+            F.lit(sign).alias("messages"),
+            (F.col("total_steps").cast("decimal(20, 0)") * sign).alias("steps"),
         )
         for seconds, sign in ((FOLLOW_UP_UNTIL, 1), (FOLLOW_UP_AFTER, -1))
     ]
-    steps = valid_step_messages(step_messages).distinct().select("account", F.inline(F.array(edges)))
-    events = materialize(union_all([recommendations.distinct().drop("message_id"), steps]))
+    steps = valid_step_messages(step_messages).distinct()
+    instants = (
+        union_all([recommendations.distinct(), steps.select("account", F.inline(F.array(edges)))])
+        .groupBy("account", "time", "band", "advised")
+        .agg(
+            F.count("*").alias("n"),
+            F.avg("total_steps").alias("steps_before"),
+            F.sum("messages").alias("messages"),
+            F.sum("steps").alias("steps"),
+        )
+    )
+    n_followed = F.when(F.col("messages_so_far") > 0, F.col("n"))
+
+    def mean_if_followed(name: str) -> Column:
+        return F.sum(F.col(name).cast("double") * n_followed) / F.sum(n_followed)
 
-    minute = epoch.floor_to(F.col("time"), epoch.MINUTE * epoch.MICROS_PER_SECOND)
-    sums = {"n_follow_ups": "message_change", "steps_after": "step_change"}
-    followed = F.col("n_follow_ups") > 0
     return (
-        running_sums(events, ["account"], "time", minute, sums)
+        running_sums(instants, ["account"], "time", ["messages", "steps"])
         .where(F.col("band").isNotNull())
         .groupBy("band", "advised")
         .agg(
-            F.count("*").alias("n_recommendations"),
-            F.count_if(followed).alias("n_followed"),
-            F.avg(F.when(followed, F.col("total_steps"))).alias("avg_steps_before"),
-            F.avg(F.when(followed, F.col("steps_after").cast("double"))).alias("avg_steps_after"),
+            F.sum("n").alias("n_recommendations"),
+            total(n_followed).alias("n_followed"),
+            mean_if_followed("steps_before").alias("avg_steps_before"),
+            mean_if_followed("steps_so_far").alias("avg_steps_after"),
         )
     )
 
@@ -107,21 +116,22 @@ def follow_ups(recommendation_messages: DataFrame, step_messages: DataFrame) ->
 def stratified_sample(messages: DataFrame, per_band: int = 200, seed: int = 0) -> DataFrame:
     """A repeatable random sample of non-empty replies, equally large in each glucose band.
 
-    It takes the messages whose ids hash lowest, so their order and repeats don't matter, and every
-    task sends only its own lowest ones onward.
+    It takes the messages whose ids hash lowest, so their order and repeats don't matter. Only ids
+    are shuffled, and every task sends just its own lowest ones onward. The at most three times
+    `per_band` winners are then broadcast to fetch their texts.
     """
     candidates = (
         valid_recommendation_messages(messages)
         .where(F.col("recommendation") != "")
-        .select("message_id", "account", "avg_glucose", "recommendation")
+        .select("message_id", advice_band(F.col("avg_glucose")).alias("band"))
         .distinct()
-        .withColumn("band", advice_band(F.col("avg_glucose")))
     )
-    lottery = Window.partitionBy("band").orderBy(F.xxhash64(F.lit(seed), "message_id"), "message_id")
+    ticket = F.xxhash64(F.lit(seed), "message_id")
+    draw = F.row_number().over(Window.partitionBy("band").orderBy(ticket, "message_id"))
     sizes = candidates.groupBy("band").agg(F.count("*").alias("band_size"))
+    winners = candidates.withColumn("draw", draw).where(F.col("draw") <= per_band).join(sizes, "band")
     return (
-        candidates.withColumn("draw", F.row_number().over(lottery))
-        .where(F.col("draw") <= per_band)
-        .join(sizes, "band")
+        valid_recommendation_messages(messages.join(F.broadcast(winners), "message_id"))
         .select("message_id", "band", "band_size", "account", "avg_glucose", "recommendation")
+        .distinct()
     )

@@ -15,6 +15,12 @@ LATEST_TIME = 4_102_444_800
 # Files are announced up to this many seconds before the time of the readings they hold.
 MAX_LEAD = 180
 
+# An ISO 8601 time: local date and time, then the offset's sign, hours and minutes.
+_ISO_TIME = (
+    r"\A((?!0000)\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)"
+    r"(?:Z|([+-])([01]\d|2[0-3]):([0-5]\d))?\z"
+)
+
 
 def is_plausible(seconds: Column) -> Column:
     """Whether a device time lies between 1970 and 2100. NaN doesn't."""
@@ -54,6 +60,25 @@ def nearest_instant(seconds: Column) -> Column:
     return F.timestamp_micros(whole * MICROS_PER_SECOND + micros)
 
 
+def iso_instant(text: Column) -> Column:
+    """An ISO 8601 time as an instant, taken as UTC without an offset; null if it is no real one."""
+    local, sign, hours, minutes = (F.regexp_extract(text, _ISO_TIME, n) for n in range(1, 5))
+    as_utc = F.concat(local, F.lit("Z")).try_cast("timestamp")
+    offset = (
+        F.concat(sign, hours).try_cast("bigint") * HOUR
+        + F.concat(sign, minutes).try_cast("bigint") * MINUTE
+    )
+    offset = F.when(sign == "", 0).otherwise(offset)
+    return F.timestamp_micros(F.unix_micros(as_utc) - offset * MICROS_PER_SECOND)
+
+
+def iso_text(instant: Column) -> Column:
+    """An instant as ISO 8601 text in UTC, without an offset, and with a fraction only if needed."""
+    midnight = F.lit("1970-01-01").cast("timestamp_ntz")
+    in_utc = F.timestamp_add("MICROSECOND", F.unix_micros(instant), midnight)
+    return F.translate(in_utc.cast("string"), " ", "T")
+
+
 def floor_instant(instant: Column, size: int) -> Column:
     """A timestamp floored to a multiple of `size` epoch seconds."""
     return F.timestamp_seconds(floor_to(F.unix_seconds(instant), size))

@@ -1,28 +1,29 @@
-"""JSON payloads of the three topics, each built from the columns of the same names."""
+"""JSON payloads of the topics, each built from the columns of the same names."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The fields of each kind of message.
-ANNOUNCEMENT_FIELDS = ("account_id", "event_time", "bucket_name", "folder_name", "file_name")
-STEP_FIELDS = ("account", "total_steps")
-RECOMMENDATION_FIELDS = ("account", "total_steps", "avg_glucose", "recommendation")
+from glucostride import schemas
 
 
 def announcement_payload() -> Column:
-    return F.to_json(F.struct(*ANNOUNCEMENT_FIELDS))
+    return F.to_json(F.struct(*schemas.ANNOUNCEMENT_FIELDS))
 
 
 def step_payload(double_encode: bool = False) -> Column:
     """A step message. Older consumers expect the object wrapped once more, in a JSON string."""
-    payload = F.to_json(F.struct(*STEP_FIELDS))
-    return json_string(payload) if double_encode else payload
+    payload = F.to_json(F.struct(*schemas.STEP_FIELDS))
+    return _quoted(payload) if double_encode else payload
 
 
 def recommendation_payload() -> Column:
-    return F.to_json(F.struct(*RECOMMENDATION_FIELDS))
+    return F.to_json(F.struct(*schemas.RECOMMENDATION_FIELDS))
 
 
-def json_string(text: Column) -> Column:
-    """A text as a quoted JSON string. `to_json` takes no scalars, hence the array."""
+def alert_payload() -> Column:
+    return F.to_json(F.struct(*schemas.ALERT_FIELDS))
+
+
+def _quoted(text: Column) -> Column:
+    """A text as a JSON string. `to_json` takes no scalars, hence the array."""
     return F.btrim(F.to_json(F.array(text)), F.lit("[]"))

@@ -1,6 +1,6 @@
 """Upkeep of the reading archive: compaction, and taking in backfill uploads."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glucostride.functions import epoch
@@ -9,6 +9,7 @@ from glucostride.operators.joins import broadcast_if_small, union_all
 from glucostride.operators.parsing import READING_COLUMNS, parse_lines, valid_lines
 from glucostride.operators.readings import unusable, usable, with_day
 from glucostride.operators.windows import STEP_WINDOWS, step_totals
+from glucostride.sources.parquet import in_even_files
 from glucostride.sources.table import Table
 from glucostride.sources.workspace import materialize
 
@@ -16,16 +17,11 @@ READING_KEY = ["account", "epoch_time"]
 LINE_KEY = ["file_name", "line_no"]
 
 
-def archive_table(spark: SparkSession, path: str) -> Table:
-    """A table of readings by day, sorted within files so that a lookup by account can skip."""
-    return Table(spark, path, by_day=True, sort_by=READING_KEY)
-
-
 def compact_readings(raw: DataFrame, archive: Table, quarantine: Table) -> None:
     """Rewrite raw readings without unusable rows and whole repeats; `n_copies` counts these."""
     quarantine.replace(unusable(raw))
     distinct = usable(raw).groupBy(*raw.columns).agg(F.count("*").alias("n_copies"))
-    archive.replace(with_day(distinct))
+    archive.replace(in_even_files(with_day(distinct), "day"))
 
 
 def describe_days(compacted: DataFrame) -> DataFrame:

@@ -16,8 +16,7 @@ from pyspark.sql import SparkSession
 
 from glucostride.models.text import RuleModel, TextModel
 
-ENDPOINT_SETTING = "spark.glucostride.model.endpoint"
-NAME_SETTING = "spark.glucostride.model.name"
+URL_SETTING = "spark.glucostride.modelUrl"
 TOKEN_VARIABLE = "GLUCOSTRIDE_MODEL_TOKEN"
 
 SYSTEM_INSTRUCTION = (
@@ -64,20 +63,23 @@ def dry_run(request: urllib.request.Request) -> bytes:
 
 @dataclass(frozen=True)
 class HostedModel(TextModel):
-    """The model `name` at `<endpoint>/<name>:generateContent`.
+    """The model that answers at `<url>:generateContent`. The URL ends in the model's name.
 
     Throttled and broken calls are repeated with growing, jittered pauses. A reply without text,
     such as a blocked one, is a refusal. The bearer token is read on the executors from the
     environment, so that it never stands in a plan, a checkpoint or an event log.
     """
 
-    endpoint: str
-    name: str
+    url: str
     transport: Transport = over_network
     concurrency: int = 8
     attempts: int = 4
     first_pause: float = 1.0
 
+    @property
+    def name(self) -> str:
+        return self.url.rsplit("/", 1)[-1]
+
     def connect(self) -> Callable[[str], str | None]:
         headers = {"Content-Type": "application/json"}
         if token := os.environ.get(TOKEN_VARIABLE):
@@ -85,8 +87,8 @@ class HostedModel(TextModel):
         return partial(self._ask, headers)
 
     def _ask(self, headers: dict[str, str], prompt: str) -> str | None:
-        url = f"{self.endpoint.rstrip('/')}/{self.name}:generateContent"
-        request = urllib.request.Request(url, json.dumps(request_body(prompt)).encode(), headers)
+        body = json.dumps(request_body(prompt)).encode()
+        request = urllib.request.Request(f"{self.url}:generateContent", body, headers)
         return reply_text(json.loads(self._send(request)))
 
     def _send(self, request: urllib.request.Request) -> bytes:
@@ -100,12 +102,23 @@ class HostedModel(TextModel):
         return self.transport(request)
 
 
+DRY_RUN_MODEL = HostedModel("https://model.invalid/dry-run", transport=dry_run, concurrency=1)
+
+
 def configured_model(spark: SparkSession) -> HostedModel:
-    """The hosted model that the session names, or one called 'dry-run' if it names no endpoint."""
-    endpoint = spark.conf.get(ENDPOINT_SETTING, None)
-    if endpoint is None:
-        return HostedModel("https://model.invalid", "dry-run", transport=dry_run, concurrency=1)
-    return HostedModel(endpoint, spark.conf.get(NAME_SETTING))
+    """The hosted model whose URL the session names, or the dry run if it names none."""
+    url = spark.conf.get(URL_SETTING, None)
+    return HostedModel(url) if url else DRY_RUN_MODEL
+
+
+def open_model(address: str) -> TextModel:
+    """The hosted model at an HTTPS URL, or one of the stand-ins 'rules' and 'dry-run'."""
+    stand_ins = {"rules": RuleModel(), "dry-run": DRY_RUN_MODEL}
+    if address in stand_ins:
+        return stand_ins[address]
+    if not address.startswith("https://"):
+        raise ValueError(f"{address!r} is neither an HTTPS URL nor one of {list(stand_ins)}")
+    return HostedModel(address)
 
 
 def request_body(prompt: str) -> dict:

@@ -3,6 +3,8 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,8 +14,8 @@ from glucostride.sources.table import Table
 from glucostride.sources.workspace import cached
 
 # A slight ridge penalty keeps the fit solvable when features are constant or repeat each other.
-_RIDGE = 1e-3
-_TOLERANCE = 1e-2
+_RIDGE = 1e-4
+_MAX_PASSES = 25
 
 
 @dataclass(frozen=True)
@@ -43,17 +45,21 @@ class LinearModel:
         return cls(weights.pop("intercept"), weights)
 
 
-def fit(examples: DataFrame, features: Sequence[str], family: str) -> LinearModel | None:
-    """Fit `label` by least squares ('gaussian') or logistic regression ('binomial').
+def fit_least_squares(examples: DataFrame, features: Sequence[str]) -> LinearModel | None:
+    """Fit a numeric `label`, in one pass that sums a small matrix. None if it never varies."""
+    return _fit(GeneralizedLinearRegression(regParam=_RIDGE), examples, features)
 
-    Each pass sums one small matrix over the examples: a single pass for least squares, and a few
-    for logistic regression. Gives None if the label never varies, so that there is nothing to learn.
-    """
+
+def fit_logistic(examples: DataFrame, features: Sequence[str]) -> LinearModel | None:
+    """Fit the log odds of a boolean `label`. None if it never varies."""
+    return _fit(LogisticRegression(regParam=_RIDGE, maxIter=_MAX_PASSES), examples, features)
+
+
+def _fit(estimator: Estimator, examples: DataFrame, features: Sequence[str]) -> LinearModel | None:
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    vectors = assembler.transform(examples).select("features", F.col("label").cast("double"))
-    with cached(vectors):
+    labelled = assembler.transform(examples.dropna(subset="label"))
+    with cached(labelled.select("features", F.col("label").cast("double"))) as vectors:
         if not vectors.agg(F.min("label") < F.max("label")).first()[0]:
             return None
-        regression = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=_TOLERANCE)
-        fitted = regression.fit(vectors)
-    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.tolist())))
+        fitted = estimator.fit(vectors)
+    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))

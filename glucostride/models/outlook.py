@@ -6,21 +6,21 @@ prediction for a past slot is therefore the one that could have been made at the
 
 import math
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from glucostride.functions import epoch
 from glucostride.functions.measures import LOW, settled
-from glucostride.models.linear import LinearModel, fit
+from glucostride.models.linear import LinearModel, fit_least_squares, fit_logistic
 from glucostride.operators.readings import at_offset, slots, timeline, without_error_codes
 
 HORIZON = 1_800
 
-# Seconds over which recent levels and steps are looked at, and the daily cycles that meals follow.
-_LEVEL_SPANS = (300, 900, 1_800, 3_600)
-_STEP_SPANS = (0, 900, 3_600)
-_CYCLES_PER_DAY = (1, 2, 3, 4)
+# How many slots back earlier levels and steps are taken from, and the daily cycles of meals.
+_LAGS = (1, 3, 6, 12)
+_CYCLES_PER_DAY = (1, 4)
 
 # Features are measured in these units, so that the ridge penalty treats them alike.
 _LEVEL_UNIT = 10
@@ -33,7 +33,7 @@ _UNTRAINED_RISK = LinearModel(weights={"log_margin": -3.0})
 def train_forecast(readings: DataFrame, before: datetime) -> LinearModel:
     """Learn from the readings before an instant by how much a level changes in half an hour."""
     examples = _history(readings, before).withColumn("label", F.col("actual") - F.col("level"))
-    return fit(examples.dropna(subset="label"), list(_features()), "gaussian") or LinearModel()
+    return fit_least_squares(examples, list(_features())) or LinearModel()
 
 
 def forecast(readings: DataFrame, model: LinearModel) -> DataFrame:
@@ -45,7 +45,7 @@ def forecast(readings: DataFrame, model: LinearModel) -> DataFrame:
 def train_low_risk(readings: DataFrame, before: datetime) -> LinearModel:
     """Learn from the readings before an instant which slots are followed by a low."""
     examples = _not_low(_history(readings, before)).withColumnRenamed("went_low", "label")
-    return fit(examples.dropna(subset="label"), list(_features()), "binomial") or _UNTRAINED_RISK
+    return fit_logistic(examples, list(_features())) or _UNTRAINED_RISK
 
 
 def low_risk(readings: DataFrame, model: LinearModel) -> DataFrame:
@@ -79,20 +79,26 @@ def _described_slots(readings: DataFrame) -> DataFrame:
     )
 
 
+@cache
 def _features() -> dict[str, Column]:
-    level = F.col("level")
+    level, slot = F.col("level"), F.col("slot")
 
-    def above_mean_since(start: int) -> Column:
-        return (level - F.avg(level).over(timeline().rangeBetween(start, 0))) / _LEVEL_UNIT
+    def earlier(name: str, lag: int) -> Column:
+        """The value `lag` slots back, unless gaps have made that more than twice as long ago."""
+        is_recent = slot - F.lag(slot, lag).over(timeline()) <= 2 * lag * epoch.SLOT
+        return F.when(is_recent, F.lag(name, lag).over(timeline()))
 
-    angle = epoch.second_of_day(F.col("slot")) * (2 * math.pi / epoch.DAY)
+    usual = F.avg(level).over(timeline().rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    angle = epoch.second_of_day(slot) * (2 * math.pi / epoch.DAY)
     margin = (level - LOW) / _LEVEL_UNIT
-    return {
+    features = {
         "margin": margin,
         "log_margin": F.log1p(F.greatest(margin, F.lit(0.0))),
-        "above_usual": above_mean_since(Window.unboundedPreceding),
-        **{f"rise_{span}": above_mean_since(-span) for span in _LEVEL_SPANS},
-        **{f"pace_{s}": F.avg("pace").over(timeline().rangeBetween(-s, 0)) for s in _STEP_SPANS},
+        "above_usual": (level - usual) / _LEVEL_UNIT,
+        **{f"rise_{lag}": (level - earlier("level", lag)) / _LEVEL_UNIT for lag in _LAGS},
+        "pace_0": F.col("pace"),
+        **{f"pace_{lag}": earlier("pace", lag) for lag in _LAGS},
         **{f"sine_{cycles}": F.sin(angle * cycles) for cycles in _CYCLES_PER_DAY},
         **{f"cosine_{cycles}": F.cos(angle * cycles) for cycles in _CYCLES_PER_DAY},
     }
+    return {name: F.zeroifnull(feature) for name, feature in features.items()}

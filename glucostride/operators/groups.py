@@ -1,4 +1,4 @@
-"""Exact order statistics for groups that may be far too large for one task."""
+"""Ordered work on groups that may be far too large for one task. Groups must not be null."""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,98 +6,95 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from glucostride import settings
-from glucostride.operators.joins import broadcast_if_small, enrich
+from glucostride.operators.joins import broadcast_if_small
 from glucostride.sources.workspace import materialize
 
-_VALUE_BLOCKS = 256
+# Blocks are hashed to tasks, which comes out more evenly if each task gets several.
+_BLOCKS_PER_TASK = 4
 
 
-def weigh_values(
-    rows: DataFrame, group: Sequence[str], value: str
+def split_by_size(
+    rows: DataFrame, group: Sequence[str], sizes: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
-    """Each group's values with a `weight` that says how many rows they stand for, in two parts.
+    """The rows of the groups that one task may hold, and those of the others, None if none.
 
-    No group of the first part has more rows than one task may hold. Groups that were larger have
-    had their equal values merged; those that are too large even so form the second part, which is
-    None if there are none. Groups must not be null.
+    `sizes` has each group's `count` of rows, if the caller has stored that already.
     """
-    weighted = rows.select(*group, value, F.lit(1).cast("bigint").alias("weight"))
-    small, crowded = _split_crowded(weighted, group)
-    if crowded is None:
-        return small, None
-    merged = materialize(crowded.groupBy(*group, value).agg(F.sum("weight").alias("weight")))
-    shrunk, crowded = _split_crowded(merged, group)
-    return small.unionByName(shrunk), crowded
+    group = list(group)
+    too_many = F.col("count") > settings.max_group_rows(rows.sparkSession)
+    if sizes is None:
+        sizes = materialize(rows.groupBy(*group).count().where(too_many))
+    crowded = sizes.where(too_many).select(*group)
+    if crowded.isEmpty():
+        return rows, None
+    crowded = broadcast_if_small(crowded)
+    return rows.join(crowded, group, "left_anti"), rows.join(crowded, group, "left_semi")
 
 
 def running_sums(
-    rows: DataFrame, group: Sequence[str], order: str, block: Column, sums: Mapping[str, str]
+    rows: DataFrame, group: Sequence[str], order: str, values: Sequence[str]
 ) -> DataFrame:
-    """Add running sums by `order` within each group, rows of equal order summed together.
+    """Add `<value>_so_far`, the running sum by `order` within the group, and `<value>_in_all`.
 
-    `sums` maps the new columns to those they add up. `block` must not fall as `order` rises. A task
-    sums one block only and starts from the total of the blocks before it, so it never sees a whole
-    group. `rows` is read twice.
+    The rows are cut into sorted blocks of about equal size. A task sums one block and starts from
+    the total of the blocks before it, so it never sees a whole group. Rows of equal order are
+    summed together and share a block, so aggregate them first.
     """
-    rows = rows.withColumn("_block", block)
-    earlier_blocks = (
-        Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    n_blocks = _BLOCKS_PER_TASK * settings.shuffle_partitions(rows.sparkSession)
+    # Stored, because the cuts come from a sample and might differ if they were made twice.
+    blocks = materialize(
+        rows.repartitionByRange(n_blocks, *group, order).withColumn("_block", F.spark_partition_id())
     )
-    carried = rows.groupBy(*group, "_block").agg(
-        *(F.sum(F.sum(value)).over(earlier_blocks).alias(name) for name, value in sums.items())
+    in_order = Window.partitionBy(*group).orderBy("_block")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    every = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    carried = blocks.groupBy(*group, "_block").agg(
+        *(F.sum(F.sum(value)).over(earlier).alias(f"{value}_so_far") for value in values),
+        *(F.sum(F.sum(value)).over(every).alias(f"{value}_in_all") for value in values),
     )
-    so_far = Window.partitionBy(*group, "_block").orderBy(order)
-    totals = {
-        name: F.coalesce(name, F.lit(0)) + F.coalesce(F.sum(value).over(so_far), F.lit(0))
-        for name, value in sums.items()
+    in_block = Window.partitionBy(*group, "_block").orderBy(order)
+    sums = {
+        f"{value}_so_far": F.zeroifnull(f"{value}_so_far") + F.zeroifnull(F.sum(value).over(in_block))
+        for value in values
     }
-    return rows.join(carried, [*group, "_block"]).withColumns(totals).drop("_block")
+    return blocks.join(carried, [*group, "_block"]).withColumns(sums).drop("_block")
 
 
 def exact_percentiles(
-    rows: DataFrame, group: Sequence[str], value: str, percents: Mapping[str, int]
+    rows: DataFrame, group: Sequence[str], value: str, percents: Mapping[str, int], *also: Column
 ) -> DataFrame:
     """Per group, the smallest value with at least so many percent of the values at or below it.
 
-    `percents` maps the result's columns to whole percentages. Values must not be null.
+    `percents` maps the result's columns to whole percentages from 1 to 100. The result also has the
+    group's `count` and the aggregates in `also`. Values must not be null.
     """
+    totals = materialize(rows.groupBy(*group).agg(F.count("*").alias("count"), *also))
+    small, crowded = split_by_size(rows.select(*group, value), group, totals)
+    picked = _pick_in_one_task(small, group, value, percents)
+    if crowded is not None:
+        picked = picked.unionByName(_pick_across_tasks(crowded, group, value, percents))
+    return totals.join(picked, list(group))
+
+
+def _pick_in_one_task(
+    small: DataFrame, group: Sequence[str], value: str, percents: Mapping[str, int]
+) -> DataFrame:
+    """These groups were measured to be small, so each is simply sorted as an array."""
+    rising = small.groupBy(*group).agg(F.sort_array(F.collect_list(value)).alias("rising"))
     picks = [
-        F.min(F.when(F.col("rank") * 100 >= F.col("size") * percent, F.col(value))).alias(name)
+        F.element_at("rising", F.ceil(F.size("rising") * percent / 100).cast("int")).alias(name)
         for name, percent in percents.items()
     ]
-    small, crowded = weigh_values(rows, group, value)
-    result = _rank_in_one_task(small, group, value).groupBy(*group).agg(*picks)
-    if crowded is None:
-        return result
-    return result.unionByName(_rank_by_blocks(crowded, group, value).groupBy(*group).agg(*picks))
-
-
-def _rank_in_one_task(weighted: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    rising = Window.partitionBy(*group).orderBy(value)
-    whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return weighted.withColumns(
-        {"rank": F.sum("weight").over(rising), "size": F.sum("weight").over(whole)}
-    )
+    return rising.select(*group, *picks)
 
 
-def _rank_by_blocks(weighted: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """Rank the distinct values block by block. Only the blocks' borders are approximate."""
-    shares = [n / _VALUE_BLOCKS for n in range(1, _VALUE_BLOCKS)]
-    # Stored, because a sketch that is computed twice may give different borders.
-    outlines = materialize(
-        weighted.groupBy(*group).agg(
-            F.sum("weight").alias("size"), F.percentile_approx(value, shares).alias("borders")
-        )
-    )
-    block = F.size(F.filter("borders", lambda border: border < F.col(value)))
-    return running_sums(enrich(weighted, outlines, group), group, value, block, {"rank": "weight"})
-
-
-def _split_crowded(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    group = list(group)
-    limit = settings.max_group_rows(rows.sparkSession)
-    crowded = materialize(rows.groupBy(*group).count().where(F.col("count") > limit).drop("count"))
-    if crowded.isEmpty():
-        return rows, None
-    crowded = broadcast_if_small(crowded)
-    return rows.join(crowded, group, "left_anti"), rows.join(crowded, group, "left_semi")
+def _pick_across_tasks(
+    crowded: DataFrame, group: Sequence[str], value: str, percents: Mapping[str, int]
+) -> DataFrame:
+    rank, size = F.col("count_so_far"), F.col("count_in_all")
+    picks = [
+        F.min(F.when(rank * 100 >= size * percent, F.col(value))).alias(name)
+        for name, percent in percents.items()
+    ]
+    histogram = crowded.groupBy(*group, value).count()
+    return running_sums(histogram, group, value, ["count"]).groupBy(*group).agg(*picks)

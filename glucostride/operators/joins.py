@@ -16,7 +16,7 @@ _MAX_SALTS = 4_096
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal the rows out evenly over the shuffle partitions, whatever they hold."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(settings.shuffle_partitions(rows.sparkSession))
 
 
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:

@@ -73,10 +73,6 @@ def due_between(files: DataFrame, first_mark: datetime, last_mark: datetime) ->
 
 def announcements(files: DataFrame) -> DataFrame:
     """One "file is ready" message per file, dated by its `announced_at` in UTC."""
-    in_utc = F.timestamp_add(
-        "MICROSECOND", F.unix_micros("announced_at"), F.lit("1970-01-01").cast("timestamp_ntz")
-    )
-    dated = files.withColumn("event_time", F.translate(in_utc.cast("string"), " ", "T"))
-    return dated.select(
+    return files.withColumn("event_time", epoch.iso_text(F.col("announced_at"))).select(
         F.col("announced_at").alias("publish_time"), announcement_payload().alias("payload")
     )

@@ -4,7 +4,7 @@ No input stops a job and nothing is coerced. Every parser keeps all rows and the
 the decoded fields with a verdict, and works on tables and streams alike.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -12,50 +12,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glucostride.functions import epoch
-from glucostride.functions.json_values import (
-    as_integer,
-    as_number,
-    as_string,
-    field,
-    is_given,
-    json_type,
-)
+from glucostride.functions.json_values import field, is_given, json_type
 from glucostride.functions.measures import is_blank
-from glucostride.functions.payloads import ANNOUNCEMENT_FIELDS, RECOMMENDATION_FIELDS, STEP_FIELDS
-
-READING_COLUMNS = ("account", "epoch_time", "steps_count", "glucose_level")
-
-# An announcement's time: local date and time, then the offset's sign, hours and minutes.
-_ISO_TIME = (
-    r"\A((?!0000)\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)"
-    r"(?:Z|([+-])([01]\d|2[0-3]):([0-5]\d))?\z"
+from glucostride.operators.strict_json import unquoted, with_fields
+from glucostride.schemas import (
+    ANNOUNCEMENT_FIELDS,
+    RECOMMENDATION_FIELDS,
+    RECORD_FIELDS,
+    STEP_FIELDS,
 )
 
-
-def with_json(rows: DataFrame, text: Column, name: str = "json") -> DataFrame:
-    """Add `text` parsed as a variant, or null unless it is exactly one strict JSON value.
-
-    Spark's parser stops after the first value and ignores the rest. So the text is parsed inside
-    an array, followed by its own hash: the hash is the second element only if nothing else was.
-    This also switches on the session's option that the last of a repeated field name counts.
-    """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    intact = F.try_variant_get(name, "$[1]", "bigint") == seal
-    value = F.when(intact, F.try_variant_get(name, "$[0]", "variant"))
-    return rows.withColumn(name, sealed).withColumn(name, value)
+READING_COLUMNS = ("account", "epoch_time", "steps_count", "glucose_level")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Decode each `raw_line` as a reading; `reason` says why it is none, and is null if it is."""
     document, raw_line = F.col("json"), F.col("raw_line")
-    fields = {
-        "account": as_string(field(document, "account")),
-        "epoch_time": as_number(field(document, "time")),
-        "steps_count": as_integer(field(document, "steps_count")),
-        "glucose_level": as_number(field(document, "glucose_level")),
-    }
 
     def mistyped(name: str) -> Column:
         return F.col(name).isNull() & is_given(field(document, name))
@@ -74,8 +46,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(mistyped("steps_count"), "bad_steps")
         .when(mistyped("glucose_level"), "bad_glucose")
     )
-    parsed = with_json(lines, F.try_validate_utf8(raw_line)).withColumns(fields)
-    return _parsed_once(parsed.withColumn("reason", reason), lines.columns, [*fields, "reason"])
+    parsed = with_fields(lines, raw_line, RECORD_FIELDS).withColumnRenamed("time", "epoch_time")
+    parsed = parsed.withColumn("reason", reason)
+    return _parsed_once(parsed, lines.columns, [*READING_COLUMNS, "reason"])
 
 
 def valid_lines(lines: DataFrame) -> DataFrame:
@@ -88,13 +61,11 @@ def parse_announcements(messages: DataFrame) -> DataFrame:
 
     `status` is 'ok', or else 'bad_json', 'bad_field' or 'bad_time' with the fields null.
     """
-    document = F.col("json")
-    texts = {name: as_string(field(document, name)) for name in ANNOUNCEMENT_FIELDS}
     typed = {
-        "event_time": _iso_instant(F.col("event_time")),
+        "event_time": epoch.iso_instant(F.col("event_time")),
         "object_name": F.concat("folder_name", F.lit("/"), "file_name"),
     }
-    why_no_object = F.when(json_type(document) == "object", "bad_field").otherwise("bad_json")
+    why_no_object = F.when(json_type(F.col("json")) == "object", "bad_field").otherwise("bad_json")
     status = (
         F.when(F.col("bucket_name").isNull() | F.col("object_name").isNull(), why_no_object)
         .when(F.col("event_time").isNull(), "bad_time")
@@ -104,29 +75,22 @@ def parse_announcements(messages: DataFrame) -> DataFrame:
         name: F.when(F.col("status") == "ok", F.col(name))
         for name in ("account_id", "event_time", "bucket_name", "object_name", "file_name")
     }
-    parsed = with_json(messages, F.col("payload")).withColumns(texts).withColumns(typed)
+    parsed = with_fields(messages, F.col("payload"), ANNOUNCEMENT_FIELDS).withColumns(typed)
     parsed = parsed.withColumn("status", status).withColumns(fields)
     return _parsed_once(parsed, messages.columns, ["status", *fields])
 
 
 def valid_announcements(messages: DataFrame) -> DataFrame:
+    """The decoded valid deliveries."""
     return parse_announcements(messages).where(F.col("status") == "ok").drop("status")
 
 
 def parse_step_messages(messages: DataFrame) -> DataFrame:
     """Decode step messages. `encoding` is 'single', 'double', or 'invalid' with null fields."""
-    wrapped = as_string(F.col("outer"))
-    parsed = with_json(messages, F.col("payload"), "outer").withColumn("wrapped", wrapped)
-    parsed = with_json(parsed, F.col("wrapped"), "inner")
-    document = F.coalesce("inner", "outer")
-    parsed = parsed.withColumns(
-        {
-            "account": as_string(field(document, "account")),
-            "total_steps": as_integer(field(document, "total_steps")),
-        }
-    )
+    unwrapped = messages.withColumn("inner", unquoted(F.col("payload")))
+    parsed = with_fields(unwrapped, F.coalesce("inner", "payload"), STEP_FIELDS)
     valid = _all_present(STEP_FIELDS)
-    encoding = F.when(F.col("wrapped").isNull(), "single").otherwise("double")
+    encoding = F.when(F.col("inner").isNull(), "single").otherwise("double")
     fields = {
         "encoding": F.when(valid, encoding).otherwise("invalid"),
         **{name: F.when(valid, F.col(name)) for name in STEP_FIELDS},
@@ -142,16 +106,9 @@ def valid_step_messages(messages: DataFrame) -> DataFrame:
 
 def parse_recommendation_messages(messages: DataFrame) -> DataFrame:
     """Decode recommendation messages. `valid` tells whether all four fields are sound."""
-    document = F.col("json")
-    fields = {
-        "account": as_string(field(document, "account")),
-        "total_steps": as_integer(field(document, "total_steps")),
-        "avg_glucose": as_number(field(document, "avg_glucose")),
-        "recommendation": as_string(field(document, "recommendation")),
-    }
-    parsed = with_json(messages, F.col("payload")).withColumns(fields)
+    parsed = with_fields(messages, F.col("payload"), RECOMMENDATION_FIELDS)
     parsed = parsed.withColumn("valid", _all_present(RECOMMENDATION_FIELDS))
-    return _parsed_once(parsed, messages.columns, [*fields, "valid"])
+    return _parsed_once(parsed, messages.columns, [*RECOMMENDATION_FIELDS, "valid"])
 
 
 def valid_recommendation_messages(messages: DataFrame) -> DataFrame:
@@ -159,22 +116,10 @@ def valid_recommendation_messages(messages: DataFrame) -> DataFrame:
     return parse_recommendation_messages(messages).where("valid").drop("payload", "valid")
 
 
-def _all_present(names: Sequence[str]) -> Column:
+def _all_present(names: Iterable[str]) -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in names))
 
 
-def _iso_instant(text: Column) -> Column:
-    """An ISO 8601 time as an instant, taken as UTC without an offset; null if it is no real one."""
-    local, sign, hours, minutes = (F.regexp_extract(text, _ISO_TIME, n) for n in range(1, 5))
-    as_utc = F.concat(local, F.lit("Z")).try_cast("timestamp")
-    offset = (
-        F.concat(sign, hours).try_cast("bigint") * epoch.HOUR
-        + F.concat(sign, minutes).try_cast("bigint") * epoch.MINUTE
-    )
-    offset = F.when(sign == "", 0).otherwise(offset)
-    return F.timestamp_micros(F.unix_micros(as_utc) - offset * epoch.MICROS_PER_SECOND)
-
-
 def _parsed_once(parsed: DataFrame, kept: Sequence[str], decoded: Sequence[str]) -> DataFrame:
     """Pass the decoded columns through a one-row generator, which no filter is pushed below.
 

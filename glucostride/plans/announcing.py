@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from glucostride import schemas
 from glucostride.jobs.announcer import Announcer
 from glucostride.operators.manifest import record_files
+from glucostride.operators.strict_json import with_fields
 from glucostride.plans.inputs import BUCKET, FOLDER, N_SHARDS
 from glucostride.sources.datasets import object_store
 from glucostride.sources.topics import FolderTopic, open_topic
@@ -40,10 +41,8 @@ def announce_fresh_files(
     """Announce the files that are fresh at `now`, and give the messages on the topic."""
     target = open_topic(spark, run_folder(spark, topic))
     Announcer(object_store(spark, data_dir), target, bucket, folder, n_shards).announce_fresh(now)
-    return (
-        target.read()
-        .select("payload", F.inline(F.array(F.from_json("payload", schemas.ANNOUNCEMENT))))
-        .select("file_name", "account_id", "event_time", "bucket_name", "folder_name", "payload")
+    return with_fields(target.read(), F.col("payload"), schemas.ANNOUNCEMENT_FIELDS).select(
+        "file_name", "account_id", "event_time", "bucket_name", "folder_name", "payload"
     )
 
 

@@ -1,22 +1,51 @@
 """Finding the ready-made jobs by name, as the command line does."""
 
 import inspect
-import pkgutil
 from collections.abc import Callable
-from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-from glucostride import plans
+from glucostride.plans import (
+    account_reports,
+    announcing,
+    decoding,
+    feed_audits,
+    ingesting,
+    learning,
+    monitoring,
+    population_reports,
+    reading_streams,
+    recommending,
+    reply_audits,
+    topic_streams,
+    upkeep,
+    windowing,
+)
+
+# In the order in which data flows through them.
+JOB_MODULES = (
+    announcing,
+    decoding,
+    ingesting,
+    windowing,
+    monitoring,
+    recommending,
+    reading_streams,
+    topic_streams,
+    upkeep,
+    feed_audits,
+    reply_audits,
+    account_reports,
+    population_reports,
+    learning,
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of all job modules."""
-    names = {module.name for module in pkgutil.iter_modules(plans.__path__)}
-    found = {}
-    for name in sorted(names - {"catalog", "inputs", "sql"}):
-        module = import_module(f"{plans.__name__}.{name}")
-        for job_name, job in inspect.getmembers(module, inspect.isfunction):
-            if job.__module__ == module.__name__ and not job_name.startswith("_"):
-                found[job_name] = job
-    return found
+    """The public functions that the job modules define."""
+    return {
+        name: job
+        for module in JOB_MODULES
+        for name, job in inspect.getmembers(module, inspect.isfunction)
+        if job.__module__ == module.__name__ and not name.startswith("_")
+    }

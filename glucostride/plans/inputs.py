@@ -16,5 +16,5 @@ def usable_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reading_stream(spark: SparkSession, data_dir: str, at_once: bool = False) -> DataFrame:
-    """The same readings as a stream; see `stream_table` for `at_once`."""
+    """The same readings as a stream; see `stream_parquet` for `at_once`."""
     return usable(stream_table(spark, data_dir, "readings", at_once))

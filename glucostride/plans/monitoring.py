@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glucostride.functions.payloads import RECOMMENDATION_FIELDS, STEP_FIELDS
 from glucostride.jobs.recommendation_table import RecommendationTable
 from glucostride.models.hosted import configured_model
 from glucostride.models.text import RuleModel, TextModel
 from glucostride.operators import parsing
 from glucostride.operators.joins import union_all
+from glucostride.schemas import RECOMMENDATION_FIELDS, STEP_FIELDS
 from glucostride.sources.datasets import announcement_topic, object_store, read_table
 from glucostride.sources.topics import FolderTopic, Topic
 from glucostride.sources.workspace import run_folder
 from glucostride.streaming.monitor import Monitor
 from glucostride.streaming.replay import in_arrival_order
+from glucostride.streaming.windows import from_messages
 
 
 def publish_step_counts(
@@ -41,7 +42,7 @@ def hosted_model_recommendations(
 ) -> DataFrame:
     """Publish recommendations from the hosted model, and give each reply with its status.
 
-    If the session names no endpoint, the requests are built but answered in-process, and `model`
+    If the session names no model URL, the requests are built but answered in-process, and `model`
     says 'dry-run'.
     """
     work, model = run_folder(spark, work_dir), configured_model(spark)
@@ -105,13 +106,8 @@ def _monitor(spark: SparkSession, data_dir: str, work: str, **options) -> Monito
 
 
 def _published_steps(topic: Topic) -> DataFrame:
-    return _by_window(parsing.parse_step_messages(topic.read()), STEP_FIELDS)
+    return from_messages(parsing.parse_step_messages(topic.read()), STEP_FIELDS)
 
 
 def _published_recommendations(topic: Topic) -> DataFrame:
-    return _by_window(parsing.parse_recommendation_messages(topic.read()), RECOMMENDATION_FIELDS)
-
-
-def _by_window(messages: DataFrame, fields: tuple[str, ...]) -> DataFrame:
-    account, *values = fields
-    return messages.select(account, F.col("publish_time").alias("window_end"), *values, "payload")
+    return from_messages(parsing.parse_recommendation_messages(topic.read()), RECOMMENDATION_FIELDS)

@@ -3,8 +3,12 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from glucostride.functions.payloads import alert_payload
+from glucostride.operators.strict_json import with_fields
 from glucostride.plans.inputs import reading_stream
+from glucostride.schemas import ALERT_FIELDS
 from glucostride.sources.table import Table
 from glucostride.sources.topics import FolderTopic
 from glucostride.sources.workspace import run_folder
@@ -55,8 +59,9 @@ def stream_glucose_alerts(
     topic = FolderTopic(spark, f"{work}/alert_topic")
     readings = reading_stream(spark, data_dir, at_once=True)
     alerts = windows.glucose_alerts(readings, ArrivalClock.ended(spark, work))
-    await_all(Run.within(work).start(windows.alert_messages(alerts), topic.publish))
-    return windows.decode_alerts(topic.read())
+    await_all(Run.within(work).start(windows.as_messages(alerts, alert_payload()), topic.publish))
+    published = with_fields(topic.read(), F.col("payload"), ALERT_FIELDS)
+    return windows.from_messages(published, ALERT_FIELDS).drop("payload")
 
 
 def stream_summary_revisions(

@@ -14,7 +14,7 @@ def compact_reading_archive(
 ) -> DataFrame:
     """Rewrite the archive by day, without repeats and in even files; describe each day of it."""
     work = run_folder(spark, work_dir)
-    table = archive.archive_table(spark, f"{work}/archive")
+    table = Table(spark, f"{work}/archive", by_day=True)
     raw = read_table(spark, data_dir, "readings")
     archive.compact_readings(raw, table, Table(spark, f"{work}/quarantine"))
     return archive.describe_days(table.read())
@@ -25,7 +25,7 @@ def merge_backfill_readings(
 ) -> DataFrame:
     """Merge the uploaded lines into a copy of the archive, as corrections or to fill its gaps."""
     work = run_folder(spark, work_dir)
-    table = archive.archive_table(spark, f"{work}/archive")
+    table = Table(spark, f"{work}/archive", by_day=True)
     archive.seed_archive(table, usable_readings(spark, data_dir))
     lines = read_table(spark, data_dir, "record_lines")
     archive.merge_backfill(table, lines, Table(spark, f"{work}/quarantine"))

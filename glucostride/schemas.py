@@ -1,5 +1,29 @@
-"""Declared schemas of the input tables and of what ingestion lands. Nothing is inferred."""
+"""Declared schemas of the JSON on the wire and of the tables. Nothing is inferred."""
 
+# The fields of a line in a record file and of each kind of message, in the order they are written.
+RECORD_FIELDS = {
+    "account": "string",
+    "time": "double",
+    "steps_count": "bigint",
+    "glucose_level": "double",
+}
+ANNOUNCEMENT_FIELDS = {
+    "account_id": "string",
+    "event_time": "string",
+    "bucket_name": "string",
+    "folder_name": "string",
+    "file_name": "string",
+}
+STEP_FIELDS = {"account": "string", "total_steps": "bigint"}
+RECOMMENDATION_FIELDS = {**STEP_FIELDS, "avg_glucose": "double", "recommendation": "string"}
+ALERT_FIELDS = {
+    "account": "string",
+    "state": "string",
+    "previous_state": "string",
+    "avg_glucose": "double",
+}
+
+# The input tables.
 READINGS = (
     "account string, epoch_time double, steps_count bigint, glucose_level double, "
     "received_at timestamp"
@@ -15,11 +39,7 @@ STORED_RECOMMENDATIONS = (
     "recommendation string, written_at timestamp"
 )
 
-ANNOUNCEMENT = (
-    "account_id string, event_time string, bucket_name string, folder_name string, "
-    "file_name string"
-)
-
+# The tables that the monitoring application appends to.
 LANDED_READINGS = (
     "message_id bigint, publish_time timestamp, bucket_name string, object_name string, "
     "line_no bigint, account string, epoch_time double, steps_count bigint, "
@@ -29,3 +49,7 @@ QUARANTINE = (
     "reason string, message_id bigint, publish_time timestamp, bucket_name string, "
     "object_name string, line_no bigint, raw_text string"
 )
+REPLIES = (
+    "account string, window_end timestamp, total_steps bigint, avg_glucose double, "
+    "recommendation string, status string"
+)

@@ -10,6 +10,11 @@ GROUP_ROWS = "spark.glucostride.maxGroupRows"
 BATCH_BYTES = "spark.glucostride.maxBatchBytes"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def max_broadcast_bytes(spark: SparkSession) -> int:
     """The greatest measured size of rows that may be sent to every executor."""
     return int(spark.conf.get(BROADCAST_BYTES, str(32 * 1024 * 1024)))

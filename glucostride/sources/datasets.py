@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from glucostride import schemas, settings
+from glucostride import schemas
 from glucostride.sources.object_stores import TableStore
 from glucostride.sources.parquet import read_parquet, stream_parquet
 from glucostride.sources.topics import FolderTopic
@@ -27,13 +27,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, at_once: bool = False) -> DataFrame:
-    """A table as a stream, in micro-batches of bounded size.
-
-    A table's files are in no order. A job that closes windows therefore asks for all waiting files
-    `at_once`; otherwise an early batch could close a window that a later one has readings for.
-    """
-    max_bytes = None if at_once else settings.max_batch_bytes(spark)
-    return stream_parquet(spark, table_path(data_dir, name), TABLE_SCHEMAS[name], max_bytes)
+    """A table as a stream; see `stream_parquet` for `at_once`."""
+    return stream_parquet(spark, table_path(data_dir, name), TABLE_SCHEMAS[name], at_once)
 
 
 def object_store(spark: SparkSession, data_dir: str) -> TableStore:
@@ -41,4 +36,4 @@ def object_store(spark: SparkSession, data_dir: str) -> TableStore:
 
 
 def announcement_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
-    return FolderTopic(spark, table_path(data_dir, "announcements"), settings.max_batch_bytes(spark))
+    return FolderTopic(spark, table_path(data_dir, "announcements"))

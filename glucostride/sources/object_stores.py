@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from glucostride import schemas
+from glucostride import schemas, settings
 from glucostride.operators.joins import lookup, spread
 from glucostride.sources.folders import Folder
 from glucostride.sources.parquet import read_parquet, stream_parquet
@@ -88,7 +88,8 @@ class FileStore(ObjectStore):
         return self._load(self._spark.read, bucket, folder)
 
     def watch(self, bucket: str, folder: str) -> DataFrame:
-        return self._load(self._spark.readStream, bucket, folder)
+        limit = settings.max_batch_bytes(self._spark)
+        return self._load(self._spark.readStream.option("maxBytesPerTrigger", limit), bucket, folder)
 
     def fetch(self, requests: DataFrame, content: bool = True) -> DataFrame:
         added = StructType.fromDDL("size_bytes bigint, gz_bytes binary")

@@ -1,9 +1,10 @@
-"""Reading Parquet with a declared schema, and writing it laid out by day."""
+"""Reading Parquet with a declared schema, and writing it in files of even size."""
 
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from glucostride import settings
 from glucostride.sources.folders import Folder
 
 DAY_COLUMN = "day"
@@ -14,27 +15,26 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: str, max_bytes: int | None = None
-) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: str, at_once: bool = False) -> DataFrame:
     """A Parquet file, or the files appearing anywhere below a folder, as a stream.
 
-    `max_bytes` bounds a micro-batch; files are then taken oldest first.
+    Micro-batches are of bounded size and take the oldest files first. If the files are in no order,
+    a job that closes windows must take all waiting ones `at_once`: an early batch could otherwise
+    close a window that a later one has readings for.
     """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if max_bytes:
-        reader = reader.option("maxBytesPerTrigger", max_bytes)
+    if not at_once:
+        reader = reader.option("maxBytesPerTrigger", settings.max_batch_bytes(spark))
     if Folder(spark, path).is_file():
         # The file source watches folders and patterns only, so name the file by a pattern.
         path = re.sub(r"([^/]+)$", r"{\1}", path)
     return reader.parquet(path)
 
 
-def write_by_day(rows: DataFrame, path: str, sort_by: tuple[str, ...] = ()) -> None:
-    """Write one folder per `day`, with files of similar size.
+def in_even_files(rows: DataFrame, *folder_columns: str) -> DataFrame:
+    """Arrange rows so that writing them gives files of similar size within each folder.
 
-    Spark measures the shuffled days, cuts large ones into pieces of the advisory partition size
-    and puts small ones together. Accounts play no part in it, so a hot one can't swell a file.
+    Spark measures each folder's shuffled rows, cuts large ones into pieces of the advisory
+    partition size and puts small ones together. No key plays a part, so a hot one swells no file.
     """
-    balanced = rows.hint("rebalance", DAY_COLUMN).sortWithinPartitions(DAY_COLUMN, *sort_by)
-    balanced.write.partitionBy(DAY_COLUMN).parquet(path)
+    return rows.hint("rebalance", *folder_columns)

@@ -1,4 +1,8 @@
-"""A Parquet table that can be replaced or upserted into without ever being half written."""
+"""A Parquet table that can be replaced or upserted into without ever being half written.
+
+Plain Parquet has no MERGE, and Spark's overwrite mode deletes a table before it writes the new one.
+So each write goes to a new numbered folder, and a read is an anti join of older against newer ones.
+"""
 
 import json
 from collections.abc import Callable, Sequence
@@ -11,10 +15,13 @@ from pyspark.sql.types import StructType
 
 from glucostride.operators.joins import broadcast_if_small, newest_per_key
 from glucostride.sources.folders import Folder
-from glucostride.sources.parquet import DAY_COLUMN, write_by_day
+from glucostride.sources.parquet import DAY_COLUMN, in_even_files
 
 _STATE_FILE = "_table.json"
 
+# A folder is merged with the later ones once these together are so many times its size.
+_MERGE_RATIO = 3
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -40,25 +47,18 @@ class Table:
 
     Every write adds a folder in one step and changes no earlier one. A run that breaks off thus
     leaves the table as it was, a job may read the table that it is rewriting, and an upsert costs
-    only as much as its changes. There must be one writer at a time.
+    only as much as its changes. Beyond `merge_after` folders, upserts also merge the small ones.
+    There must be one writer at a time.
 
     With `by_day`, rows need a `day` column and are laid out by it. The day must follow from the
     key of any upsert; days that no upsert touched are then read with a plain scan.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        by_day: bool = False,
-        sort_by: Sequence[str] = (),
-        max_upserts: int = 8,
-    ):
+    def __init__(self, spark: SparkSession, path: str, by_day: bool = False, merge_after: int = 8):
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._by_day = by_day
-        self._sort_by = tuple(sort_by)
-        self._max_upserts = max_upserts
+        self._layout = [DAY_COLUMN] if by_day else []
+        self._merge_after = merge_after
 
     def exists(self) -> bool:
         return bool(self._folder.names())
@@ -69,7 +69,7 @@ class Table:
 
     def read(self) -> DataFrame:
         state = self._state()
-        return self._merge(state, state.versions)
+        return self._current(state, state.versions)
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The rows that equal a row of `keys`, whose columns follow from the key and aren't null.
@@ -80,7 +80,7 @@ class Table:
         if DAY_COLUMN in keys.columns:
             on_their_days = F.col(DAY_COLUMN).isin(keys.agg(F.collect_set(DAY_COLUMN)).first()[0])
         state = self._state()
-        return self._merge(
+        return self._current(
             state,
             state.versions,
             lambda rows: rows.where(on_their_days).join(wanted, keys.columns, "left_semi"),
@@ -93,16 +93,20 @@ class Table:
 
     def upsert(self, changes: DataFrame, key: Sequence[str], batch: str | None = None) -> "Table":
         """Replace all rows that share their `key` with a row of `changes`, and add the rest."""
-        beneath = self._state().versions if self.exists() else []
+        beneath = []
+        if self.exists():
+            state = self._state()
+            if len(state.versions) > 1 and state.key != list(key):
+                raise ValueError(f"{self._folder.path} has upserts by {state.key}, not by {key}")
+            beneath = state.versions
         self._commit(changes, beneath, list(key), batch)
-        if len(beneath) > self._max_upserts:
-            self._fold_upserts()
+        if len(beneath) >= self._merge_after:
+            self._merge_small_versions()
         return self
 
     def compact(self) -> "Table":
         """Rewrite the table as one folder, which any Parquet reader can open by itself."""
-        state = self._state()
-        self._commit(self.read(), [], state.key, state.batch)
+        self._merge_from(0)
         return self
 
     def superseded(self) -> list[str]:
@@ -110,21 +114,26 @@ class Table:
         live = {version.name for version in self._state().versions}
         return [f"{self._folder.path}/{name}" for name in self._folder.names() if name not in live]
 
-    def _fold_upserts(self) -> None:
-        """Keep reads cheap. The full version is only rewritten once the upserts outweigh it."""
+    def _merge_small_versions(self) -> None:
+        """Keep reads cheap. A row is rewritten only each time that its folder has grown fourfold."""
+        sizes = [version.size for version in self._state().versions]
+        for first, size in enumerate(sizes[:-1]):
+            if sum(sizes[first + 1 :]) >= _MERGE_RATIO * size:
+                self._merge_from(first)
+                return
+
+    def _merge_from(self, first: int) -> None:
         state = self._state()
-        full, *upserts = state.versions
-        if sum(version.size for version in upserts) >= full.size:
-            self.compact()
-        else:
-            self._commit(self._merge(state, upserts), [full], state.key, state.batch)
+        merged = in_even_files(self._current(state, state.versions[first:]), *self._layout)
+        self._commit(merged, state.versions[:first], state.key, state.batch)
 
-    def _merge(
+    def _current(
         self,
         state: _State,
         versions: list[_Version],
         narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
+        """The rows of these versions that no later one of them replaces."""
         schema = StructType.fromJson(state.schema)
         reader = self._spark.read.schema(schema)
         oldest, *later = (
@@ -146,12 +155,8 @@ class Table:
         names = self._folder.names()
         name = f"{int(names[-1]) + 1 if names else 0:010d}"
         with (self._folder / name).staged() as staging:
-            days = []
-            if self._by_day:
-                write_by_day(rows, staging.path, self._sort_by)
-                days = [folder.removeprefix(f"{DAY_COLUMN}=") for folder in staging.names()]
-            else:
-                rows.write.parquet(staging.path)
+            rows.write.partitionBy(*self._layout).parquet(staging.path)
+            days = [folder.split("=")[1] for folder in staging.names()] if self._layout else []
             versions = [*beneath, _Version(name, staging.size(), days)]
             state = _State(rows.schema.jsonValue(), key, batch, versions)
             staging.write_text(_STATE_FILE, json.dumps(asdict(state)))

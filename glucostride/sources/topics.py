@@ -40,17 +40,16 @@ class Topic(ABC):
 class FolderTopic(Topic):
     """A folder of messages. Each named batch is published exactly once."""
 
-    def __init__(self, spark: SparkSession, path: str, max_bytes: int | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
         self._log = BatchLog(spark, path, schemas.MESSAGES)
-        self._max_bytes = max_bytes
 
     def read(self) -> DataFrame:
         return self._log.read()
 
     def stream(self) -> DataFrame:
         folder = self._folder.create()
-        return stream_parquet(folder.spark, folder.path, schemas.MESSAGES, self._max_bytes)
+        return stream_parquet(folder.spark, folder.path, schemas.MESSAGES)
 
     def publish(self, messages: DataFrame, batch: str | None = None) -> None:
         """Messages keep a `message_id` that they have; others get one from their content."""

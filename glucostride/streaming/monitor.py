@@ -4,10 +4,12 @@ import time
 from dataclasses import dataclass
 from threading import Event
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from glucostride import schemas
+from glucostride.functions import epoch
 from glucostride.functions.payloads import recommendation_payload, step_payload
 from glucostride.jobs.recommendation_table import RecommendationTable
 from glucostride.models.text import RuleModel, TextModel
@@ -20,9 +22,7 @@ from glucostride.sources.topics import Topic
 from glucostride.streaming.clock import DEFAULT_DISORDER, ArrivalClock
 from glucostride.streaming.ingestion import Landing, start_announced_ingestion
 from glucostride.streaming.runtime import Run, await_all
-from glucostride.streaming.windows import SUMMARY_SCHEMA, closed_summaries
-
-REPLY_SCHEMA = f"{SUMMARY_SCHEMA}, recommendation string, status string"
+from glucostride.streaming.windows import as_messages, closed_summaries
 
 
 @dataclass(frozen=True)
@@ -61,7 +61,7 @@ class Monitor:
     @property
     def replies(self) -> BatchLog:
         """Every closed window with the model's reply and its status."""
-        return BatchLog(self.spark, f"{self.work_dir}/replies", REPLY_SCHEMA)
+        return BatchLog(self.spark, f"{self.work_dir}/replies", schemas.REPLIES)
 
     def catch_up(self, drain: bool = False) -> None:
         """Work off all waiting announcements, then stop.
@@ -86,7 +86,8 @@ class Monitor:
             queries += self._start_outputs(interval)
             while not stop.wait(interval) and all(query.isActive for query in queries):
                 if _is_idle(ingestion):
-                    self.clock.advance(int(time.time() - 2 * interval))
+                    surely_read = int(time.time() - 2 * interval)
+                    self.clock.advance(surely_read - surely_read % epoch.MINUTE)
         finally:
             for query in queries:
                 query.stop()
@@ -120,7 +121,7 @@ class Monitor:
         return closed_summaries(readings, self.clock, windows, self.lateness)
 
     def _publish_steps(self, closed: DataFrame, batch: str) -> None:
-        self.step_topic.publish(_messages(closed, step_payload(self.double_encode_steps)), batch)
+        self.step_topic.publish(as_messages(closed, step_payload(self.double_encode_steps)), batch)
 
     def _recommend(self, closed: DataFrame, batch: str) -> None:
         """Store the replies first: the topic, the table and any repeat then get the same text."""
@@ -133,15 +134,11 @@ class Monitor:
         if replies.isEmpty():
             return
         if self.recommendation_topic:
-            self.recommendation_topic.publish(_messages(replies, recommendation_payload()), batch)
+            self.recommendation_topic.publish(as_messages(replies, recommendation_payload()), batch)
         if self.table:
             self.table.upsert(replies)
 
 
-def _messages(windows: DataFrame, payload: Column) -> DataFrame:
-    return windows.select(F.col("window_end").alias("publish_time"), payload.alias("payload"))
-
-
 def _is_idle(query: StreamingQuery) -> bool:
     """Whether the query's latest look at its source has ended and found nothing new."""
     has_started = query.lastProgress is not None

@@ -99,7 +99,8 @@ def start_deduplication(readings: DataFrame, table: Table, run: Run) -> Streamin
     )
 
     def merge(rows: DataFrame) -> DataFrame:
-        merged = rows.groupBy(*key).agg(
+        # This aggregation sorts, which is fastest if the first column rarely ties.
+        merged = rows.groupBy("epoch_time", "account", "day").agg(
             F.min(precedence).alias("first"),
             F.sum("n_copies").alias("n_copies"),
             (F.bool_or("conflicting") | (F.min(measures) != F.max(measures))).alias("conflicting"),

@@ -37,9 +37,9 @@ class Run:
     interval: float | None = None
 
     @classmethod
-    def within(cls, work_dir: str) -> "Run":
-        """A run over the available input that keeps its progress in a job's folder."""
-        return cls(f"{work_dir}/checkpoint")
+    def within(cls, work_dir: str, interval: float | None = None) -> "Run":
+        """The run of a job with a single stream, which keeps its progress in the job's folder."""
+        return cls(f"{work_dir}/checkpoint", interval)
 
     def start(self, stream: DataFrame, write: BatchWriter, mode: str = "append") -> StreamingQuery:
         """Hand each micro-batch to `write`, with a name that only a repeat of it shares."""

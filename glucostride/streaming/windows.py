@@ -4,6 +4,8 @@ All are plain aggregations in append mode. Tasks combine their rows before the s
 account costs one row of state per open window like any other.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -21,9 +23,6 @@ from glucostride.operators.windows import (
 )
 from glucostride.streaming.clock import ArrivalClock, expiring_at
 
-SUMMARY_SCHEMA = "account string, window_end timestamp, total_steps bigint, avg_glucose double"
-ALERT_SCHEMA = "account string, state string, previous_state string, avg_glucose double"
-
 # Seconds that a window waits for late readings where a job waits at all.
 ALLOWED_LATENESS = 300
 
@@ -96,23 +95,6 @@ def glucose_alerts(
     return states.where(state.isin("low", "high") & (state != F.col("previous_state")))
 
 
-def alert_messages(alerts: DataFrame) -> DataFrame:
-    """Alerts as JSON messages that are stamped with their window's end."""
-    payload = F.to_json(F.struct("account", "state", "previous_state", "avg_glucose"))
-    return alerts.select(F.col("window_end").alias("publish_time"), payload.alias("payload"))
-
-
-def decode_alerts(messages: DataFrame) -> DataFrame:
-    """The alerts that `alert_messages` made these messages from."""
-    return messages.withColumn("alert", F.from_json("payload", ALERT_SCHEMA)).select(
-        "alert.account",
-        F.col("publish_time").alias("window_end"),
-        "alert.state",
-        "alert.previous_state",
-        "alert.avg_glucose",
-    )
-
-
 def late_readings(readings: DataFrame) -> DataFrame:
     """The readings that miss their 5-minute window, and which longer windows they miss too."""
     time, arrival = F.col("epoch_time"), F.col("received_at")
@@ -133,6 +115,17 @@ def late_readings(readings: DataFrame) -> DataFrame:
     )
 
 
+def as_messages(windows: DataFrame, payload: Column) -> DataFrame:
+    """One message per window. Payloads don't name the window, so it is stamped with its end."""
+    return windows.select(F.col("window_end").alias("publish_time"), payload.alias("payload"))
+
+
+def from_messages(decoded: DataFrame, fields: Iterable[str]) -> DataFrame:
+    """The windows, each with its payload, behind such messages once their `fields` are decoded."""
+    account, *values = fields
+    return decoded.select(account, F.col("publish_time").alias("window_end"), *values, "payload")
+
+
 def _in_time(
     readings: DataFrame, clock: ArrivalClock, period: int, span: int, lateness: int
 ) -> DataFrame:

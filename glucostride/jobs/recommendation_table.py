@@ -28,12 +28,15 @@ class RecommendationTable:
     def __init__(self, spark: SparkSession, path: str):
         self._table = Table(spark, path, by_day=True)
 
+    def exists(self) -> bool:
+        return self._table.exists()
+
     def read(self) -> DataFrame:
         return self._table.read()
 
     def seed(self, stored: DataFrame) -> "RecommendationTable":
         """Start the table as a copy of `stored`, unless it has been started already."""
-        if not self._table.exists():
+        if not self.exists():
             self._table.replace(_as_rows(stored, "stored"))
         return self
 

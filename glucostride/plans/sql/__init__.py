@@ -22,6 +22,11 @@ def unpacked_definitions() -> dict[str, str]:
     return _statements(files(__name__), files(__name__) / "unpacked")
 
 
+def shared_terms() -> str:
+    """The named subqueries that the statements over the input tables start with."""
+    return (files(__name__) / "_terms.sql").read_text()
+
+
 def _statements(*folders: Traversable) -> dict[str, str]:
     terms = ",\n".join((folder / "_terms.sql").read_text() for folder in folders)
     return {

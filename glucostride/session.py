@@ -6,6 +6,13 @@ from contextlib import contextmanager
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+START_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Recording where each expression was written takes longer than a small batch takes to run.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Lets streams share compiled code and Python workers, instead of each warming up its own.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 SQL_DEFAULTS = {
     # A step total beyond 64 bits must fail the job instead of wrapping.
     "spark.sql.ansi.enabled": "true",
@@ -21,9 +28,9 @@ SQL_DEFAULTS = {
 def build_session(
     app_name: str, master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session. `settings` and whatever spark-submit passed win over the defaults."""
-    conf = SparkConf().setAppName(app_name).set("spark.ui.enabled", "false")
-    conf.setAll(list((settings or {}).items()))
+    """Start a session. `settings` win over all defaults, and spark-submit over the SQL ones."""
+    conf = SparkConf().setAppName(app_name)
+    conf.setAll(list({**START_DEFAULTS, **(settings or {})}.items()))
     if master:
         conf.setMaster(master)
     spark = SparkSession.builder.config(conf=conf).getOrCreate()

@@ -41,6 +41,7 @@ class FolderTopic(Topic):
     """A folder of messages. Each named batch is published exactly once."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = str(path)
         self._folder = Folder(spark, path)
         self._log = BatchLog(spark, path, schemas.MESSAGES)
 

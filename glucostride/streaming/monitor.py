@@ -77,7 +77,8 @@ class Monitor:
     def serve(self, interval: float, stop: Event | None = None) -> None:
         """Run, looking for input every `interval` seconds, until `stop` is set or a query fails.
 
-        While the feed is idle, the wall clock closes the windows.
+        While the feed is idle, the wall clock closes the windows. A batch that stopping interrupts
+        is repeated by the next run.
         """
         stop = stop or Event()
         ingestion = self._start_ingestion(interval)
@@ -88,10 +89,10 @@ class Monitor:
                 if _is_idle(ingestion):
                     surely_read = int(time.time() - 2 * interval)
                     self.clock.advance(surely_read - surely_read % epoch.MINUTE)
+            await_all(*(query for query in queries if not query.isActive))
         finally:
             for query in queries:
                 query.stop()
-        await_all(*queries)
 
     def _start_ingestion(self, interval: float | None) -> StreamingQuery:
         return start_announced_ingestion(

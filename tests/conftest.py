@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from glucostride.session import build_session
+from tests.building import add_rows
+from tests.odd_tables import odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -29,6 +31,14 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> Path:
+    """A data folder with the odd tables."""
+    folder = tmp_path_factory.mktemp("odd")
+    add_rows(folder, **odd_tables())
+    return folder
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""

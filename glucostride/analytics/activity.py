@@ -7,14 +7,8 @@ from pyspark.sql import functions as F
 
 from glucostride.functions import epoch
 from glucostride.functions.measures import HIGH, LOW, settled, total
-from glucostride.operators.readings import (
-    at_offset,
-    run_id,
-    slots,
-    timeline,
-    with_day,
-    without_error_codes,
-)
+from glucostride.operators.readings import slots, with_day, without_error_codes
+from glucostride.operators.timelines import at_offset, timeline, unbroken_runs, with_neighbours
 
 LAGS = (0, 900, 1_800, 3_600)
 MIN_PAIRS = 12
@@ -97,25 +91,23 @@ def walks(
         return F.try_divide(F.sum("level_sum").over(frame), F.sum("n_levels").over(frame))
 
     around = {
-        "before": mean_between(-before, 0),
-        "after": mean_between(epoch.SLOT, epoch.SLOT + after),
+        "glucose_before": mean_between(-before, 0),
+        "glucose_after": mean_between(epoch.SLOT, epoch.SLOT + after),
     }
-    return (
-        slots(readings)
-        .withColumns(around)
-        .where(F.col("steps") >= active_steps)
-        .withColumn("run", run_id())
-        .groupBy("account", "run")
-        .agg(
-            F.timestamp_seconds(F.min("slot")).alias("walk_start"),
-            F.timestamp_seconds(F.max("slot") + epoch.SLOT).alias("walk_end"),
-            F.sum("steps").alias("total_steps"),
-            F.min_by("before", "slot").alias("glucose_before"),
-            F.max_by("after", "slot").alias("glucose_after"),
-            F.count("*").alias("n_slots"),
-        )
-        .where(F.col("n_slots") >= min_slots)
-        .drop("run", "n_slots")
+    surrounded = with_neighbours(slots(readings), around, max(before, after + epoch.SLOT))
+    runs = unbroken_runs(
+        surrounded.where(F.col("steps") >= active_steps),
+        ["account"],
+        F.sum("steps").alias("steps"),
+        F.min_by("glucose_before", "first_time").alias("glucose_before"),
+        F.max_by("glucose_after", "last_time").alias("glucose_after"),
+    )
+    return runs.where(F.col("n_slots") >= min_slots).select(
+        "account",
+        F.col("start").alias("walk_start"),
+        F.col("end").alias("walk_end"),
+        F.col("steps").alias("total_steps"),
+        *around,
     )
 
 
@@ -126,7 +118,8 @@ def lag_correlations(readings: DataFrame, lags: Sequence[int] = LAGS) -> DataFra
         F.struct(F.lit(lag).alias("lag_seconds"), F.col(name).alias("level"))
         for lag, name in zip(lags, later)
     ]
-    pairs = slots(readings).withColumns(later).select("account", "steps", F.inline(F.array(by_lag)))
+    lagged = with_neighbours(slots(readings), later, max(map(abs, lags)))
+    pairs = lagged.select("account", "steps", F.inline(F.array(by_lag)))
 
     def varies(name: str) -> Column:
         return F.max(name).cast("double") - F.min(name) >= _LEAST_VARIATION
@@ -147,10 +140,9 @@ def lag_correlations(readings: DataFrame, lags: Sequence[int] = LAGS) -> DataFra
 
 def step_effects(readings: DataFrame, horizon: int = 1_800) -> DataFrame:
     """Per account, the least-squares line from a slot's steps to its level's change by `horizon`."""
-    examples = slots(without_error_codes(readings)).select(
-        "account",
-        (F.coalesce("steps", F.lit(0)) / 1_000).alias("thousands"),
-        (at_offset("level", horizon) - F.col("level")).alias("change"),
+    change = {"change": at_offset("level", horizon) - F.col("level")}
+    examples = with_neighbours(slots(without_error_codes(readings)), change, horizon).select(
+        "account", (F.zeroifnull("steps") / 1_000).alias("thousands"), "change"
     )
     return (
         examples.dropna()

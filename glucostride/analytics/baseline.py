@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glucostride.operators.groups import split_by_size
-from glucostride.operators.joins import enrich, union_all
+from glucostride.operators.joins import join_to, union_all
 from glucostride.sources.workspace import materialize
 
 MAX_PASSES = 10
@@ -88,7 +88,7 @@ def _clip_across_tasks(weighted: DataFrame) -> DataFrame:
 
     unsettled, results = materialize(fits), []
     for n_passes in range(MAX_PASSES + 1):
-        kept = enrich(weighted, unsettled, ["account"])
+        kept = join_to(weighted, unsettled, ["account"])
         fits = materialize(
             kept.where(level.between(F.col("least"), F.col("greatest")))
             .groupBy("account", "n_levels")

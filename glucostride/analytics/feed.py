@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from glucostride.functions import epoch, file_names
 from glucostride.functions.measures import total
 from glucostride.operators.groups import exact_percentiles
-from glucostride.operators.joins import enrich
+from glucostride.operators.joins import join_to, union_all
 from glucostride.operators.manifest import is_record_file
 from glucostride.operators.parsing import parse_announcements, valid_announcements
 from glucostride.operators.unpacking import read_files, read_named_files
@@ -46,7 +46,7 @@ def dead_letters(announcements: DataFrame, store: ObjectStore) -> DataFrame:
     )
     named = messages.where(valid).select(*OBJECT_KEY).distinct()
     faults = read_named_files(named, store).groupBy(*OBJECT_KEY).agg(fault.alias("reason"))
-    fruitless = enrich(messages.where(valid), materialize(faults.dropna()), OBJECT_KEY)
+    fruitless = join_to(messages.where(valid), materialize(faults.dropna()), OBJECT_KEY)
     invalid = messages.where(~valid).withColumn("reason", F.lit("invalid_message"))
     return (
         fruitless.where(F.col("reason").isNotNull())
@@ -119,23 +119,28 @@ def id_collisions(files: DataFrame) -> DataFrame:
 
 
 def missing_minutes(files: DataFrame) -> DataFrame:
-    """The stretches of minutes without a file between two files of the same device."""
-    minute, start = F.col("minute"), F.col("start")
-    covered = (
+    """The runs of minutes without a file between two files of the same device.
+
+    Gaps are sought within each day and then between days, so no task gets all of a device's files.
+    """
+    minute, start, end = F.col("minute"), F.col("start"), F.col("first")
+
+    def gaps(spans: DataFrame, *within: str) -> DataFrame:
+        previous = F.lag("last").over(Window.partitionBy(*DEVICE, *within).orderBy("first"))
+        return spans.withColumn("start", previous + epoch.MINUTE).where(start < end)
+
+    minutes = (
         files.where(epoch.is_plausible(F.col("file_epoch")))
         .select(*DEVICE, epoch.floor_to(F.col("file_epoch"), epoch.MINUTE).alias("minute"))
         .distinct()
+        .withColumns({"day": epoch.utc_day(minute), "first": minute, "last": minute})
     )
-    after_previous = F.lag(minute).over(Window.partitionBy(*DEVICE).orderBy(minute)) + epoch.MINUTE
-    return (
-        covered.withColumn("start", after_previous)
-        .where(start < minute)
-        .select(
-            *DEVICE,
-            F.timestamp_seconds(start).alias("gap_start"),
-            F.timestamp_seconds(minute).alias("gap_end"),
-            ((minute - start) / epoch.MINUTE).cast("bigint").alias("n_minutes"),
-        )
+    days = minutes.groupBy(*DEVICE, "day").agg(F.min(minute).alias("first"), F.max(minute).alias("last"))
+    return union_all([gaps(minutes, "day"), gaps(days)]).select(
+        *DEVICE,
+        F.timestamp_seconds(start).alias("gap_start"),
+        F.timestamp_seconds(end).alias("gap_end"),
+        ((end - start) / epoch.MINUTE).cast("bigint").alias("n_minutes"),
     )
 
 

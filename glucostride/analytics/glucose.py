@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from glucostride.functions import epoch
 from glucostride.functions.measures import HIGH, LOW, VERY_HIGH, VERY_LOW, alert_band, settled
 from glucostride.operators.groups import exact_percentiles
-from glucostride.operators.readings import at_offset, glucose_slots, run_id, slots, timeline
+from glucostride.operators.readings import glucose_slots, slots
+from glucostride.operators.timelines import at_offset, timeline, unbroken_runs, with_neighbours
 
 PROFILE_PERCENTS = {"p05": 5, "p25": 25, "p50": 50, "p75": 75, "p95": 95}
 
@@ -45,29 +46,24 @@ def episodes(readings: DataFrame, min_slots: int = 3, look_back: int = epoch.HOU
     """Unbroken runs of low or high slots, with the steps in the `look_back` seconds before."""
     steps_before = F.sum("steps").over(timeline().rangeBetween(-look_back, -1))
     extreme = F.when(F.col("kind") == "low", F.min("level")).otherwise(F.max("level"))
-    return (
-        slots(readings)
-        .withColumns({"level": settled(F.col("level")), "steps_before": steps_before})
+    out_of_range = (
+        with_neighbours(slots(readings), {"steps_before": steps_before}, look_back)
+        .withColumn("level", settled(F.col("level")))
         .withColumn("kind", alert_band(F.col("level")))
         .where(F.col("kind") != "normal")
-        .withColumn("run", run_id("kind"))
-        .groupBy("account", "kind", "run")
-        .agg(
-            F.timestamp_seconds(F.min("slot")).alias("episode_start"),
-            F.timestamp_seconds(F.max("slot") + epoch.SLOT).alias("episode_end"),
-            F.count("*").alias("n_slots"),
-            extreme.alias("extreme_level"),
-            F.coalesce(F.min_by("steps_before", "slot"), F.lit(0)).alias("steps_before"),
-        )
+    )
+    merged = extreme.alias("level"), F.min_by("steps_before", "first_time").alias("steps_before")
+    return (
+        unbroken_runs(out_of_range, ["account", "kind"], *merged)
         .where(F.col("n_slots") >= min_slots)
         .select(
             "account",
-            "episode_start",
-            "episode_end",
+            F.col("start").alias("episode_start"),
+            F.col("end").alias("episode_end"),
             "kind",
             "n_slots",
-            "extreme_level",
-            "steps_before",
+            F.col("level").alias("extreme_level"),
+            F.zeroifnull("steps_before").alias("steps_before"),
         )
     )
 
@@ -83,9 +79,9 @@ def trends(readings: DataFrame) -> DataFrame:
         .when(change < -TREND_CHANGE, "falling")
         .otherwise("steady")
     )
+    earlier = {"earlier_level": at_offset("level", -TREND_SECONDS)}
     return (
-        glucose_slots(readings, settle=True)
-        .withColumn("earlier_level", at_offset("level", -TREND_SECONDS))
+        with_neighbours(glucose_slots(readings, settle=True), earlier, TREND_SECONDS)
         .withColumn("change", settled(F.col("level") - F.col("earlier_level")))
         .withColumn("slot_start", F.timestamp_seconds("slot"))
         .select("account", "slot_start", "level", "earlier_level", trend.alias("trend"))
@@ -103,8 +99,7 @@ def fill_gaps(readings: DataFrame, max_distance: int = 1_800) -> DataFrame:
         "next_level": F.lead("level").over(timeline()),
     }
     return (
-        glucose_slots(readings)
-        .withColumns(following)
+        with_neighbours(glucose_slots(readings), following, max_distance)
         .withColumn("offset", F.explode(F.sequence(F.lit(0), last_offset, F.lit(epoch.SLOT))))
         .select(
             "account",
@@ -134,9 +129,9 @@ def band_steady_states(readings: DataFrame) -> DataFrame:
     closed form (the Markov chain tree theorem): a band weighs as much as all ways in which the
     other two lead into it.
     """
+    following = {"next_level": at_offset("level", epoch.SLOT)}
     moves = (
-        glucose_slots(readings, settle=True)
-        .withColumn("next_level", at_offset("level", epoch.SLOT))
+        with_neighbours(glucose_slots(readings, settle=True), following, epoch.SLOT)
         .where(F.col("next_level").isNotNull())
         .withColumns({"start": alert_band(F.col("level")), "end": alert_band(F.col("next_level"))})
     )

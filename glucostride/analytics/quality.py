@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from glucostride.functions import epoch, file_names
 from glucostride.functions.json_values import json_type
 from glucostride.functions.measures import finite, in_sensor_range, total
+from glucostride.operators.joins import join_to
 from glucostride.operators.parsing import valid_lines
 from glucostride.operators.strict_json import with_json
 from glucostride.sources.workspace import materialize
@@ -48,7 +49,7 @@ def misfiled(lines: DataFrame) -> DataFrame:
         )
     )
     files = accounts.groupBy("file_name").agg(F.sum("n_lines").alias("n_file_lines"))
-    return accounts.where(F.col("account") != F.col("file_account")).join(files, "file_name")
+    return join_to(accounts.where(F.col("account") != F.col("file_account")), files, ["file_name"])
 
 
 def daily_quality(raw_readings: DataFrame) -> DataFrame:

@@ -1,54 +1,90 @@
-"""Exponential smoothing of glucose, a recurrence that Spark's window functions can't express."""
+"""Exponential smoothing of glucose, a recurrence that Spark's window functions can't express.
 
-from collections.abc import Iterator
-from functools import partial
+A slot's smoothed level is `share` times the one before it plus a part of its own. Its position in
+the run is likewise `continues` (1 or 0) times the one before it, plus 1. Such steps can be chained
+before the value that they start from is known. So every stretch of time is chained by itself, and
+the value that it inherits is put in afterwards.
+"""
+
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from glucostride.operators.readings import glucose_slots, timeline
+from glucostride.operators.readings import glucose_slots
+from glucostride.operators.timelines import timeline, with_neighbours
+from glucostride.sources.workspace import materialize
 
-_SMOOTHED = "account string, slot bigint, level double, smoothed double, run_position bigint"
+# Each recurrence's column, and that of the factor on its previous value.
+_FACTORS = {"smoothed": "share", "run_position": "continues"}
+_STRETCH = ["account", "stretch"]
 
 
 def smooth(readings: DataFrame, weight: float = 0.3, max_gap: int = 1_800) -> DataFrame:
     """Give each slot `weight` of its own level and the rest from the smoothed slot before it.
 
-    A run starts afresh after more than `max_gap` seconds. Spark sorts the slots; tasks stream over
-    them batch by batch and carry one value along, so no run has to fit in memory.
+    A run starts afresh after more than `max_gap` seconds, and may be of any length.
     """
-    continues = F.col("slot") - F.lag("slot").over(timeline()) <= max_gap
-    return (
-        glucose_slots(readings)
-        .repartition("account")
-        .withColumn("continues", continues.eqNullSafe(True).cast("bigint"))
-        .sortWithinPartitions("account", "slot")
-        .mapInArrow(partial(_smooth_in_order, weight), _SMOOTHED)
-        .withColumn("slot", F.timestamp_seconds("slot"))
-        .withColumnRenamed("slot", "slot_start")
+    near = F.col("slot") - F.lag("slot").over(timeline()) <= max_gap
+    share = F.col("continues") * (1 - weight)
+    slots = with_neighbours(
+        glucose_slots(readings), {"continues": near.eqNullSafe(True).cast("bigint")}, max_gap
+    )
+    steps = {
+        "share": share,
+        "smoothed": (1 - share) * F.col("level"),
+        "run_position": F.lit(1).cast("bigint"),
+    }
+    chained = materialize(_chain(slots.withColumns(steps), _STRETCH))
+    if not chained.where(F.col("continues") == 1).isEmpty():
+        chained = _with_inherited(chained)
+    slot_start = F.timestamp_seconds("slot").alias("slot_start")
+    return chained.select("account", slot_start, "level", *_FACTORS)
+
+
+def _with_inherited(chained: DataFrame) -> DataFrame:
+    """Complete the runs that began in an earlier stretch, by chaining the stretches' last slots."""
+    ends = chained.groupBy(*_STRETCH).agg(
+        F.max("slot").alias("slot"),
+        *(F.max_by(name, "slot").alias(name) for name in [*_FACTORS, *_FACTORS.values()]),
     )
+    in_order = Window.partitionBy("account").orderBy("slot")
+    before = F.lag(F.struct(*_FACTORS)).over(in_order).alias("before")
+    completed = {
+        name: F.col(name) + F.col(factor) * F.zeroifnull(F.col("before")[name])
+        for name, factor in _FACTORS.items()
+    }
+    inherited = _chain(ends, ["account"]).select(*_STRETCH, before)
+    return chained.join(inherited, _STRETCH).withColumns(completed)
 
 
-def _smooth_in_order(weight: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    last_smoothed, last_position = 0.0, 0
+def _chain(steps: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Restate every step so that it starts from the value before its group's first slot."""
+    is_first = F.row_number().over(Window.partitionBy(*group).orderBy("slot")) == 1
+    in_order = steps.withColumn("is_first", is_first).sortWithinPartitions(*group, "slot")
+    return in_order.mapInArrow(_chain_in_order, in_order.schema).drop("is_first")
+
+
+def _chain_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stream over sorted steps, carrying only the last one from batch to batch."""
+    last = dict.fromkeys(_FACTORS, (1, 0))
     for batch in filter(len, batches):
-        continues, level = batch["continues"].to_numpy(), batch["level"].to_numpy()
-        own_share = np.where(continues, weight * level, level)
-        smoothed = _unroll(continues * (1 - weight), own_share, last_smoothed)
-        position = _unroll(continues, np.ones_like(continues), last_position)
-        last_smoothed, last_position = smoothed[-1], position[-1]
-        batch = batch.drop_columns(["continues"]).append_column("smoothed", pa.array(smoothed))
-        yield batch.append_column("run_position", pa.array(position))
-
-
-def _unroll(factors: np.ndarray, terms: np.ndarray, start: float) -> np.ndarray:
-    """All values of x[i] = factors[i] * x[i - 1] + terms[i], by doubling the reach of each step."""
-    factors, terms = factors.copy(), terms.copy()
+        columns = dict(zip(batch.schema.names, batch.columns))
+        group = np.cumsum(np.append(0, columns["is_first"]))
+        for name, factor in _FACTORS.items():
+            factors, terms = map(np.append, last[name], (columns[factor], columns[name]))
+            _unroll(group, factors, terms)
+            last[name] = factors[-1], terms[-1]
+            columns |= {factor: factors[1:], name: terms[1:]}
+        yield pa.record_batch(columns)
+
+
+def _unroll(group: np.ndarray, factors: np.ndarray, terms: np.ndarray) -> None:
+    """Chain the steps of each group in place, by doubling the reach of every step."""
     reach = 1
-    while reach < len(terms):
-        terms[reach:] = factors[reach:] * terms[:-reach] + terms[reach:]
-        factors[reach:] = factors[reach:] * factors[:-reach]
+    while (linked := (group[reach:] == group[:-reach]) & (factors[reach:] != 0)).any():
+        terms[reach:] += np.where(linked, factors[reach:] * terms[:-reach], 0)
+        factors[reach:] *= np.where(linked, factors[:-reach], 1)
         reach *= 2
-    return factors * start + terms

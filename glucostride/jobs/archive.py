@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from glucostride.functions import epoch
 from glucostride.functions.measures import total
-from glucostride.operators.joins import broadcast_if_small, union_all
+from glucostride.operators.joins import join_to, union_all
 from glucostride.operators.parsing import READING_COLUMNS, parse_lines, valid_lines
 from glucostride.operators.readings import unusable, usable, with_day
 from glucostride.operators.windows import STEP_WINDOWS, step_totals
-from glucostride.sources.parquet import in_even_files
+from glucostride.sources.parquet import in_even_files, on_days_of
 from glucostride.sources.table import Table
 from glucostride.sources.workspace import materialize
 
@@ -51,23 +51,20 @@ def quarantine_lines(parsed: DataFrame, quarantine: Table) -> None:
 def merge_backfill(archive: Table, lines: DataFrame, quarantine: Table) -> None:
     """Let uploaded lines replace the archived readings of their account and time, or fill gaps.
 
-    Only the backfill is written. The archive is read once, on the backfill's days and for its keys
-    alone, to mark each line's `origin` as 'updated' or 'inserted'.
+    Only the backfill is written. Of the archive, only the keys on the backfill's days are read,
+    to mark each line's `origin` as 'updated' or 'inserted'.
     """
     valid = F.col("reason").isNull()
     rejected_text = F.when(~valid, F.col("raw_line"))
     parsed = materialize(parse_lines(lines).withColumn("raw_line", rejected_text))
     quarantine_lines(parsed, quarantine)
 
-    corrections = with_day(parsed.where(valid))
-    known = (
-        archive.read_keys(corrections.select(*READING_KEY, "day").distinct())
-        .where(F.col("origin") != "inserted")
-        .select(*READING_KEY, F.lit("updated").alias("origin"))
-        .distinct()
-    )
-    changes = _latest_lines(corrections).join(known, READING_KEY, "left")
-    archive.upsert(with_day(changes.fillna({"origin": "inserted"})), READING_KEY)
+    corrections = materialize(with_day(_latest_lines(parsed.where(valid))))
+    archived = on_days_of(archive.read(), corrections).where(F.col("origin") != "inserted")
+    known = join_to(archived.select(*READING_KEY), corrections.select(*READING_KEY), READING_KEY, "left_semi")
+    known = known.distinct().withColumn("origin", F.lit("updated"))
+    changes = corrections.join(known, READING_KEY, "left").fillna({"origin": "inserted"})
+    archive.upsert(changes, READING_KEY)
 
 
 def seed_step_totals(totals: Table, readings: DataFrame) -> None:
@@ -91,9 +88,10 @@ def refresh_step_totals(totals: Table, readings: DataFrame, lines: DataFrame) ->
     )
     archived = readings.select(
         *READING_KEY, end.alias("window_end"), F.coalesce("steps_count", F.lit(0)).alias("archived")
-    ).join(broadcast_if_small(uploaded.select(*window).distinct()), window, "left_semi")
+    )
+    touched = join_to(archived, uploaded.select(*window).distinct(), window, "left_semi")
     instants = (
-        union_all([archived, uploaded])
+        union_all([touched, uploaded])
         .groupBy(*window, "epoch_time")
         .agg(F.sum("archived").alias("archived"), F.sum("uploaded").alias("uploaded"))
     )

@@ -7,7 +7,7 @@ from glucostride.functions import epoch
 from glucostride.functions.measures import finite, is_blank
 from glucostride.functions.payloads import recommendation_payload
 from glucostride.models.text import TextModel
-from glucostride.operators.joins import same_key
+from glucostride.operators.joins import join_to
 from glucostride.operators.recommending import with_replies
 from glucostride.sources.table import Table
 from glucostride.sources.topics import Topic
@@ -53,15 +53,7 @@ class RecommendationTable:
         origin = F.when(F.col("status") == "ok", "filled").otherwise(F.col("status"))
         retried = with_replies(empty, model, level=F.col("avg_glucose"))
         # An upsert replaces every row of a window, so its other versions are written back too.
-        siblings = (
-            rows.where(~is_empty)
-            .alias("other")
-            .join(
-                empty.select(*KEY).distinct().alias("empty"),
-                same_key("other", "empty", KEY),
-                "left_semi",
-            )
-        )
+        siblings = join_to(rows.where(~is_empty), empty.select(*KEY).distinct(), KEY, "left_semi")
         changes = retried.withColumn("origin", origin).drop("status").unionByName(siblings)
         self._table.upsert(changes, KEY)
 

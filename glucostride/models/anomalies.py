@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from glucostride.functions import epoch
-from glucostride.operators.readings import at_offset, slots, without_error_codes
+from glucostride.operators.readings import slots, without_error_codes
+from glucostride.operators.timelines import at_offset, with_neighbours
 from glucostride.sources.workspace import materialize
 
 TRAITS = ("level", "variability", "jitter", "missing_levels", "pace", "active_time")
@@ -69,9 +70,9 @@ def day_traits(readings: DataFrame) -> DataFrame:
         F.when(F.count(evidence) >= _MIN_SLOTS, value).alias(name)
         for name, (value, evidence) in traits.items()
     ]
+    jump = {"jump": F.abs(level - at_offset("level", -epoch.SLOT))}
     return (
-        slots(without_error_codes(readings))
-        .withColumn("jump", F.abs(level - at_offset("level", -epoch.SLOT)))
+        with_neighbours(slots(without_error_codes(readings)), jump, epoch.SLOT)
         .groupBy("account", epoch.utc_day(F.col("slot")).alias("day"))
         .agg(F.count("*").alias("n_slots"), *judged)
     )
@@ -79,6 +80,7 @@ def day_traits(readings: DataFrame) -> DataFrame:
 
 def _change_from_habit(trait: str) -> Column:
     """A day's trait less the median of its account's days, which one odd day doesn't move."""
+    # Usable times span 47,482 days, which bounds this window.
     own_days = Window.partitionBy("account")
     known = F.count(trait).over(own_days) > _MIN_OTHER_DAYS
     return F.when(known, F.col(trait) - F.median(trait).over(own_days))

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from glucostride.functions import epoch
 from glucostride.functions.measures import LOW, settled
 from glucostride.models.linear import LinearModel, fit_least_squares, fit_logistic
-from glucostride.operators.readings import at_offset, slots, timeline, without_error_codes
+from glucostride.operators.readings import slots, without_error_codes
+from glucostride.operators.timelines import at_offset, timeline, with_neighbours
 
 HORIZON = 1_800
 
@@ -71,11 +72,11 @@ def _described_slots(readings: DataFrame) -> DataFrame:
     pace = F.least(F.greatest(F.col("steps") / _MOST_SLOT_STEPS, F.lit(0.0)), F.lit(1.0))
     lowest_ahead = F.min("level").over(timeline().rangeBetween(epoch.SLOT, HORIZON))
     outcomes = {"actual": at_offset("level", HORIZON), "went_low": settled(lowest_ahead) < LOW}
+    paced = slots(without_error_codes(readings)).withColumn("pace", pace)
     return (
-        slots(without_error_codes(readings))
-        .withColumns({"pace": pace, "slot_start": F.timestamp_seconds("slot")})
-        .withColumns(_features() | outcomes)
+        with_neighbours(paced, _features() | outcomes, epoch.DAY)
         .where(F.col("level").isNotNull())
+        .withColumn("slot_start", F.timestamp_seconds("slot"))
     )
 
 
@@ -88,7 +89,12 @@ def _features() -> dict[str, Column]:
         is_recent = slot - F.lag(slot, lag).over(timeline()) <= 2 * lag * epoch.SLOT
         return F.when(is_recent, F.lag(name, lag).over(timeline()))
 
-    usual = F.avg(level).over(timeline().rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    def last_day(aggregate: Column) -> Column:
+        """A difference of running totals, since Spark adds up a sliding frame anew for each row."""
+        now, then = (timeline().rangeBetween(Window.unboundedPreceding, -s) for s in (0, epoch.DAY))
+        return aggregate.over(now) - F.zeroifnull(aggregate.over(then))
+
+    usual = F.try_divide(last_day(F.sum(level)), last_day(F.count(level)))
     angle = epoch.second_of_day(slot) * (2 * math.pi / epoch.DAY)
     margin = (level - LOW) / _LEVEL_UNIT
     features = {

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from glucostride import settings
-from glucostride.operators.joins import broadcast_if_small
+from glucostride.operators.joins import join_to
 from glucostride.sources.workspace import materialize
 
 # Blocks are hashed to tasks, which comes out more evenly if each task gets several.
@@ -20,15 +20,13 @@ def split_by_size(
 
     `sizes` has each group's `count` of rows, if the caller has stored that already.
     """
-    group = list(group)
     too_many = F.col("count") > settings.max_group_rows(rows.sparkSession)
     if sizes is None:
         sizes = materialize(rows.groupBy(*group).count().where(too_many))
     crowded = sizes.where(too_many).select(*group)
     if crowded.isEmpty():
         return rows, None
-    crowded = broadcast_if_small(crowded)
-    return rows.join(crowded, group, "left_anti"), rows.join(crowded, group, "left_semi")
+    return join_to(rows, crowded, group, "left_anti"), join_to(rows, crowded, group, "left_semi")
 
 
 def running_sums(

@@ -1,4 +1,8 @@
-"""Joins that measure before they broadcast, and that split keys too hot for one task."""
+"""Joins that measure before they broadcast, and that split keys too hot for one task.
+
+Spark's own skew handling goes by compressed bytes, so it overlooks a key whose rows are copies of
+each other. These joins count rows instead. In all of them, nulls in the key are equal.
+"""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -8,10 +12,17 @@ from pyspark.sql import functions as F
 
 from glucostride import settings
 from glucostride.functions.measures import total
+from glucostride.sources.workspace import materialize
 
 _WORD_BYTES = 8
+
+# A key that is just too hot for one task is expected this often in the sample that looks for it.
+_SAMPLED_PER_HOT_KEY = 100
+
+# These bound a broadcast and its copies. A key beyond the busiest ones is still joined whole, and
+# has under a ten-thousandth of the rows.
 _MAX_SALTED_KEYS = 10_000
-_MAX_SALTS = 4_096
+_MAX_SALTS = 100_000
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -25,7 +36,7 @@ def union_all(parts: Sequence[DataFrame]) -> DataFrame:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure rows against the broadcast limit. This runs a job over them."""
+    """Measure rows of flat columns against the broadcast limit. This runs a job over them."""
     size = rows.agg(total(_row_bytes(rows))).first()[0]
     return size <= settings.max_broadcast_bytes(rows.sparkSession)
 
@@ -35,81 +46,77 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-def enrich(facts: DataFrame, dimension: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Left join `facts` to a stored `dimension`: by broadcast if that fits, else by `lookup`."""
+def join_to(
+    facts: DataFrame, dimension: DataFrame, key: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join many `facts` to a `dimension` that has at most one row per `key`.
+
+    `how` is 'left', 'left_semi' or 'left_anti'. The dimension is broadcast if it fits. Otherwise a
+    sample of the facts finds the hot keys, and all facts are shuffled with those keys salted. Both
+    sides may be read twice.
+    """
     if fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), list(key), "left")
-    return lookup(facts, dimension, key)
+        return _join(facts, F.broadcast(dimension), key, how)
+    share = min(1.0, _SAMPLED_PER_HOT_KEY / settings.max_group_rows(facts.sparkSession))
+    demand = facts.select(*key).sample(share, seed=0).groupBy(*key).count()
+    return _salted_join(facts, dimension, key, how, demand.withColumn("count", F.col("count") / share))
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Left join `facts` to a `dimension` of any size that has at most one row per `key`.
+def look_up(requests: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Left join `requests` to a much larger `table` that has at most one row per `key`.
 
-    One pass over `facts`, which should be cached or stored, measures the demand for keys. If few
-    keys are wanted, the dimension is cut down to them while it is scanned, before any shuffle.
-    If some are wanted too often for one task, their facts are split by a salt.
+    One pass over the requests, which should be cached or stored, measures the demand for keys. If
+    few keys are wanted, the table is cut down to them while it is scanned, before any shuffle.
     """
-    key = list(key)
-    spark = facts.sparkSession
-    demand = facts.groupBy(*key).count()
+    spark = requests.sparkSession
+    demand = requests.groupBy(*key).count()
     key_bytes, busiest = demand.agg(total(_row_bytes(demand)), F.max("count")).first()
     if key_bytes <= settings.max_broadcast_bytes(spark):
-        dimension = dimension.join(F.broadcast(demand.select(*key)), key, "left_semi")
+        table = _join(table, F.broadcast(demand.select(*key)), key, "left_semi")
     if (busiest or 0) <= settings.max_group_rows(spark):
-        return facts.join(dimension, key, "left")
-    return _salted_lookup(facts, dimension, key, demand)
+        return _join(requests, table, key, "left")
+    return _salted_join(requests, table, key, "left", demand)
+
+
+def newest_per_key(versions: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    """For each key, all its rows in the last of two or more versions that has it."""
+    numbered = [rows.withColumn("_version", F.lit(n)) for n, rows in enumerate(versions)]
+    newest = union_all(numbered[1:]).groupBy(*key).agg(F.max("_version").alias("_newest"))
+    older = join_to(union_all(numbered[:-1]), newest, key)
+    current = older.where(F.col("_version") == F.zeroifnull("_newest"))
+    return current.drop("_version", "_newest").unionByName(versions[-1])
 
 
-def _salted_lookup(
-    facts: DataFrame, dimension: DataFrame, key: list[str], demand: DataFrame
+def _salted_join(
+    facts: DataFrame, dimension: DataFrame, key: Sequence[str], how: str, demand: DataFrame
 ) -> DataFrame:
-    """Copy the dimension rows of the busiest keys once per salt. Other keys join as they are."""
-    limit = settings.max_group_rows(facts.sparkSession)
-    busiest = F.broadcast(
-        demand.where(F.col("count") > limit)
-        .orderBy(F.desc("count"), *key)
+    """Split the keys whose `count` in `demand` is too high, copying their dimension rows."""
+    count, limit = F.col("count"), settings.max_group_rows(facts.sparkSession)
+    # Stored, because both sides must agree on the salts.
+    busiest = materialize(
+        demand.where(count > limit)
+        .orderBy(count.desc())
         .limit(_MAX_SALTED_KEYS)
-        .select(*key, F.least(F.ceil(F.col("count") / limit), F.lit(_MAX_SALTS)).alias("_salts"))
+        .select(*key, F.least(F.ceil(count / limit), F.lit(_MAX_SALTS)).alias("_salts"))
     )
-    n_salts = F.coalesce("_salts", F.lit(1))
-    # The partition number separates whole copies of a row, and unlike rand() survives a retry.
-    salt = F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), n_salts)
-    salted = facts.join(busiest, key, "left").withColumn("_salt", salt).drop("_salts")
-    copies = (
-        dimension.join(busiest, key, "left")
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-        .drop("_salts")
-    )
-    return salted.join(copies, [*key, "_salt"], "left").drop("_salt")
 
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        return _join(rows, F.broadcast(busiest), key, "left").withColumn("_salt", salt).drop("_salts")
 
-def newest_per_key(versions: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
-    """For each key, all its rows in the last of two or more versions that has it.
-
-    Nulls in the key are equal. Older rows only pass an anti join, which Spark can broadcast or
-    split where it is skewed.
-    """
-    numbered = [rows.withColumn("_version", F.lit(n)) for n, rows in enumerate(versions)]
-    newest = union_all(numbered[1:]).groupBy(*key).agg(F.max("_version").alias("_version"))
-    outdated = [
-        *same_key("older", "newest", key),
-        F.col("older._version") < F.col("newest._version"),
-    ]
-    older = union_all(numbered[:-1]).alias("older")
-    current = older.join(newest.alias("newest"), outdated, "left_anti")
-    return current.drop("_version").unionByName(versions[-1])
+    n_salts = F.coalesce("_salts", F.lit(1))
+    # The partition number separates whole copies of a row, and unlike rand() survives a retry.
+    facts = salted(facts, F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), n_salts))
+    copies = salted(dimension, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return _join(facts, copies, [*key, "_salt"], how).drop("_salt")
 
 
-def same_key(left: str, right: str, key: Sequence[str]) -> list[Column]:
-    """The join condition that two aliased frames agree in `key`, nulls being equal."""
-    return [F.col(f"{left}.{name}").eqNullSafe(F.col(f"{right}.{name}")) for name in key]
+def _join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    theirs = {name: f"_right_{name}" for name in key}
+    same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in theirs.items()]
+    return left.join(right.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
 def _row_bytes(rows: DataFrame) -> Column:
-    size = F.lit(_WORD_BYTES * (len(rows.columns) + 1)).cast("bigint")
-    for name, kind in rows.dtypes:
-        if kind in ("string", "binary"):
-            size += F.coalesce(F.octet_length(name), F.lit(0))
-        elif kind.startswith(("array", "map", "struct")):
-            size += F.coalesce(F.octet_length(F.to_json(name)), F.lit(0))
-    return size
+    texts = (name for name, kind in rows.dtypes if kind in ("string", "binary"))
+    fixed = F.lit(_WORD_BYTES * (len(rows.columns) + 1)).cast("bigint")
+    return sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed)

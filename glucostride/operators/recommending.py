@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from glucostride.functions import prompts
 from glucostride.functions.measures import is_blank, settled, whole_level
 from glucostride.models.text import TextModel
-from glucostride.operators.joins import enrich, spread
+from glucostride.operators.joins import join_to, spread
 from glucostride.operators.windows import SUMMARY_WINDOWS
 from glucostride.sources.workspace import materialize
 
@@ -81,7 +81,7 @@ def with_cached_replies(summaries: DataFrame, replies: DataFrame, model: TextMod
             asked.drop("status").withColumn("source", F.lit("model"))
         )
     )
-    return enrich(windows, answers, CASE)
+    return join_to(windows, answers, CASE)
 
 
 def _answer(model: TextModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,12 +3,16 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from glucostride.functions import epoch
 from glucostride.functions.measures import total
 from glucostride.operators.readings import slots
+from glucostride.operators.timelines import in_stretches, stretch_length
+
+# Up to this many windows per reading, repeating the readings is cheaper than a second shuffle.
+_DIRECT_OVERLAP = 3
 
 
 @dataclass(frozen=True)
@@ -107,13 +111,15 @@ def with_summary(measures: DataFrame) -> DataFrame:
 def sliding_measures(readings: DataFrame, windows: Windows) -> DataFrame:
     """The summed measures per account and window that holds a reading.
 
-    Readings are reduced to panes before they are repeated for overlapping windows, and the panes
-    are shuffled before that too, so longer windows cost no more network than short ones.
+    Tasks add up their readings per window before the shuffle, so a hot account sends no more rows
+    than any other.
     """
-    panes = slots(readings, windows.pane).withColumnRenamed("slot", "epoch_time")
-    assigned = assign_windows(panes.repartition("account"), windows.period, windows.span)
-    measures = assigned.groupBy("account", "end").agg(*sum_measures(windows))
-    return measures.withColumn("window_end", F.timestamp_seconds("end"))
+    if windows.span <= _DIRECT_OVERLAP * windows.period:
+        assigned = assign_windows(as_measures(readings), windows.period, windows.span)
+        grouped = assigned.groupBy("account", "end")
+    else:
+        grouped = _shuffled_as_panes(readings, windows)
+    return grouped.agg(*sum_measures(windows)).withColumn("window_end", F.timestamp_seconds("end"))
 
 
 def summaries(readings: DataFrame, windows: Windows = SUMMARY_WINDOWS) -> DataFrame:
@@ -179,5 +185,17 @@ def cogroup(steps: DataFrame, glucose: DataFrame, seconds: int) -> DataFrame:
     )
 
 
+def _shuffled_as_panes(readings: DataFrame, windows: Windows) -> GroupedData:
+    """Repeat panes for their windows only after the shuffle, which then ignores the overlap."""
+    time, length = F.col("epoch_time"), stretch_length(readings.sparkSession, windows.pane)
+    panes = slots(readings, windows.pane).withColumnRenamed("slot", "epoch_time")
+    shuffled = in_stretches(panes, time, time + windows.span, length).repartition("account", "stretch")
+    return (
+        assign_windows(shuffled, windows.period, windows.span)
+        .where(F.col("stretch") == epoch.floor_to(F.col("end"), length))
+        .groupBy("account", "stretch", "end")
+    )
+
+
 def _start(length: int) -> Column:
     return F.timestamp_seconds(F.col("end") - length).alias("window_start")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from glucostride import schemas, settings
-from glucostride.operators.joins import lookup, spread
+from glucostride.operators.joins import look_up, spread
 from glucostride.sources.folders import Folder
 from glucostride.sources.parquet import read_parquet, stream_parquet
 
@@ -65,7 +65,7 @@ class TableStore(ObjectStore):
 
     def fetch(self, requests: DataFrame, content: bool = True) -> DataFrame:
         wanted = ["size_bytes", "gz_bytes"] if content else ["size_bytes"]
-        return lookup(requests, self.objects().select(*OBJECT_KEY, *wanted), OBJECT_KEY)
+        return look_up(requests, self.objects().select(*OBJECT_KEY, *wanted), OBJECT_KEY)
 
     @staticmethod
     def _below(objects: DataFrame, bucket: str, folder: str) -> DataFrame:

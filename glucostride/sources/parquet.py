@@ -3,6 +3,7 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from glucostride import settings
 from glucostride.sources.folders import Folder
@@ -31,6 +32,12 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, at_once: bool =
     return reader.parquet(path)
 
 
+def on_days_of(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows on the days that `others` has, as a filter by which a scan skips whole folders."""
+    days = others.agg(F.collect_set(DAY_COLUMN)).first()[0]
+    return rows.where(F.col(DAY_COLUMN).isin(days))
+
+
 def in_even_files(rows: DataFrame, *folder_columns: str) -> DataFrame:
     """Arrange rows so that writing them gives files of similar size within each folder.
 

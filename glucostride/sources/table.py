@@ -1,21 +1,21 @@
 """A Parquet table that can be replaced or upserted into without ever being half written.
 
 Plain Parquet has no MERGE, and Spark's overwrite mode deletes a table before it writes the new one.
-So each write goes to a new numbered folder, and a read is an anti join of older against newer ones.
+So each write goes to a new numbered folder, and a read joins older folders to newer ones.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from glucostride.operators.joins import broadcast_if_small, newest_per_key
+from glucostride.operators.joins import broadcast_if_small, newest_per_key, union_all
 from glucostride.sources.folders import Folder
-from glucostride.sources.parquet import DAY_COLUMN, in_even_files
+from glucostride.sources.parquet import DAY_COLUMN, in_even_files, on_days_of
 
 _STATE_FILE = "_table.json"
 
@@ -74,17 +74,20 @@ class Table:
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The rows that equal a row of `keys`, whose columns follow from the key and aren't null.
 
-        Only the days in `keys` are scanned, and they aren't shuffled if `keys` is small.
+        Only the days in `keys` are scanned, and they aren't shuffled if `keys` is small. This is
+        meant for tables with few rows per key.
         """
-        wanted, on_their_days = broadcast_if_small(keys), F.lit(True)
-        if DAY_COLUMN in keys.columns:
-            on_their_days = F.col(DAY_COLUMN).isin(keys.agg(F.collect_set(DAY_COLUMN)).first()[0])
         state = self._state()
-        return self._current(
-            state,
-            state.versions,
-            lambda rows: rows.where(on_their_days).join(wanted, keys.columns, "left_semi"),
+        rows = union_all(
+            [self._scan(state, old).withColumn("_name", F.lit(old.name)) for old in state.versions]
         )
+        if DAY_COLUMN in keys.columns:
+            rows = on_days_of(rows, keys)
+        rows = rows.join(broadcast_if_small(keys), keys.columns, "left_semi").select(*rows.columns)
+        if len(state.versions) > 1:
+            newest = F.col("_name") == F.max("_name").over(Window.partitionBy(*state.key))
+            rows = rows.withColumn("_newest", newest).where("_newest")
+        return rows.drop("_name", "_newest")
 
     def replace(self, rows: DataFrame) -> "Table":
         """Make `rows` the whole table."""
@@ -127,19 +130,14 @@ class Table:
         merged = in_even_files(self._current(state, state.versions[first:]), *self._layout)
         self._commit(merged, state.versions[:first], state.key, state.batch)
 
-    def _current(
-        self,
-        state: _State,
-        versions: list[_Version],
-        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> DataFrame:
-        """The rows of these versions that no later one of them replaces."""
+    def _scan(self, state: _State, version: _Version) -> DataFrame:
         schema = StructType.fromJson(state.schema)
-        reader = self._spark.read.schema(schema)
-        oldest, *later = (
-            narrow(reader.parquet(f"{self._folder.path}/{version.name}")).select(*schema.names)
-            for version in versions
-        )
+        rows = self._spark.read.schema(schema).parquet(f"{self._folder.path}/{version.name}")
+        return rows.select(*schema.names)
+
+    def _current(self, state: _State, versions: list[_Version]) -> DataFrame:
+        """The rows of these versions that no later one of them replaces."""
+        oldest, *later = (self._scan(state, version) for version in versions)
         if not later:
             return oldest
         if not versions[0].days:

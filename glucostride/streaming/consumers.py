@@ -59,7 +59,8 @@ def match_topics(
     published = F.unix_seconds("publish_time")
 
     def once_each(valid: DataFrame) -> DataFrame:
-        return clock.watermark(valid, "publish_time").dropDuplicates(_MESSAGE_KEY)
+        # Unlike dropDuplicates on a stream, an aggregation merges copies before the shuffle.
+        return clock.watermark(valid, "publish_time").groupBy(*valid.columns).count().drop("count")
 
     steps = once_each(parsing.valid_step_messages(step_messages))
     steps = steps.withColumn("stretch", epoch.floor_to(published, stretch))

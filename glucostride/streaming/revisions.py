@@ -7,13 +7,14 @@ those keys, and upserted. Merging gives the same result in any order, and so do
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from glucostride.functions import epoch
 from glucostride.functions.measures import total
 from glucostride.operators.readings import slots, with_day
+from glucostride.operators.timelines import unite_spans, unite_within
 from glucostride.operators.windows import (
     SUMMARY_WINDOWS,
     Windows,
@@ -156,7 +157,7 @@ def start_wear_sessions(
     key = ["account", "day"]
 
     def merge(spans: DataFrame) -> DataFrame:
-        return _unite_spans(spans, key, gap)
+        return unite_within(spans, key, gap, *_session_totals())
 
     def reduce(rows: DataFrame) -> DataFrame:
         # Readings within one block of `gap` seconds are surely in one session.
@@ -179,21 +180,8 @@ def start_wear_sessions(
 
 def read_wear_sessions(table: Table, gap: int = SESSION_GAP) -> DataFrame:
     """The whole sessions in a table that `start_wear_sessions` keeps."""
-    return _unite_spans(table.read(), ["account"], gap)
-
-
-def _unite_spans(spans: DataFrame, group: Sequence[str], gap: int) -> DataFrame:
-    """Join spans of time that overlap or lie at most `gap` seconds apart."""
-    in_order = Window.partitionBy(*group).orderBy("first_time")
-    reach = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spans.withColumn("after_gap", F.col("first_time") - reach > gap)
-        .withColumn("session", F.count_if("after_gap").over(in_order))
-        .groupBy(*group, "session")
-        .agg(
-            F.min("first_time").alias("first_time"),
-            F.max("last_time").alias("last_time"),
-            *(F.sum(name).alias(name) for name in ("n_readings", "total_steps", "n_levels")),
-        )
-        .drop("session")
-    )
+    return unite_spans(table.read(), ["account"], gap, *_session_totals())
+
+
+def _session_totals() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("n_readings", "total_steps", "n_levels")]

@@ -23,6 +23,15 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# On a mounted file system a plain rename is atomic, and Spark's default way starts several
+# processes for every file that it renames.
+MOUNTED_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 BatchWriter = Callable[[DataFrame, str], object]
 
 
@@ -44,7 +53,8 @@ class Run:
     def start(self, stream: DataFrame, write: BatchWriter, mode: str = "append") -> StreamingQuery:
         """Hand each micro-batch to `write`, with a name that only a repeat of it shares."""
         spark = stream.sparkSession
-        producer = _producer_id(Folder(spark, self.checkpoint))
+        checkpoint = Folder(spark, self.checkpoint)
+        producer = _producer_id(checkpoint)
         writer = (
             stream.writeStream.outputMode(mode)
             .option("checkpointLocation", self.checkpoint)
@@ -54,7 +64,8 @@ class Run:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.interval} seconds")
-        with temporary_defaults(spark, STATE_DEFAULTS):
+        is_mounted = checkpoint.qualified().startswith("file:")
+        with temporary_defaults(spark, STATE_DEFAULTS | (MOUNTED_DEFAULTS if is_mounted else {})):
             return writer.start()
 
 

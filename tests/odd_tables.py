@@ -116,6 +116,7 @@ def _readings(random: Random) -> list[tuple]:
     rows += [reading("no levels", n * 300, n, None) for n in range(20)]
     rows += [reading("no steps", n * 300, None, 80.0 + n) for n in range(20)]
     rows += [reading("constant", n * 300, 5, 100.1) for n in range(30)]
+    rows += [reading("night walk", n * 300, 400, 60.0 + n) for n in range(-2, 1)]
     rows += [reading("gaps", seconds) for seconds in (-1_800, 0, 1_800.5, 3_900, 5_700)]
     rows += [reading("below zero", 0, -3, -0.04), reading("silent", -87_300, None, None)]
     rows += [reading("ahead", 365 * 86_400, received=0), reading(None, 0)]

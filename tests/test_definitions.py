@@ -17,12 +17,28 @@ MEASURING_JOBS = [
     "glucose_day_profile",
     "ingest_announced_files",
     "merge_backfill_readings",
+    "misfiled_readings",
     "recommend_with_reply_cache",
     "refresh_backfilled_windows",
+    "retry_empty_recommendations",
     "robust_glucose_baseline",
     "stream_feed_throughput",
 ]
 
+# The jobs that cut an account's history into stretches of time.
+TIMELINE_JOBS = [
+    "account_summary_custom_windows",
+    "fill_glucose_gaps",
+    "fit_step_effect",
+    "glucose_band_steady_state",
+    "glucose_episodes",
+    "glucose_trend",
+    "smooth_glucose",
+    "steps_glucose_lag_correlation",
+    "stream_wear_sessions",
+    "walk_glucose_response",
+]
+
 
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory):
@@ -54,6 +70,13 @@ def test_with_the_plans_for_oversized_input(spark, configure, odd_dir, job):
     assert_as_defined(JOBS[job](spark, str(odd_dir)), job, odd_dir)
 
 
+@pytest.mark.parametrize("job", TIMELINE_JOBS)
+def test_with_histories_cut_at_every_midnight(spark, configure, data_root, odd_dir, job):
+    configure({settings.GROUP_ROWS: 288})
+    for data_dir in (odd_dir, data_root / "sf0.01"):
+        assert_as_defined(JOBS[job](spark, str(data_dir)), job, data_dir)
+
+
 @pytest.mark.parametrize("job", [*MEASURING_JOBS, *sorted(JOBS.keys() - DEFINITIONS.keys())])
 def test_measuring_and_learning_jobs_accept_empty_tables(spark, empty_dir, job):
     assert JOBS[job](spark, str(empty_dir)).isEmpty()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from glucostride import settings
 from glucostride.operators.groups import exact_percentiles, running_sums, split_by_size
-from glucostride.operators.joins import enrich, fits_broadcast, lookup, newest_per_key
+from glucostride.operators.joins import fits_broadcast, join_to, look_up, newest_per_key
 from tests.building import frame, rows_of
 
 PAIRS = "key string, value bigint"
@@ -32,12 +32,12 @@ def test_broadcasts_are_measured_in_bytes_and_not_in_rows(spark, configure):
 
 
 @pytest.mark.parametrize("limit", [0, 10**6], ids=["too large to broadcast", "small"])
-def test_enriching_keeps_every_fact_once(spark, configure, shuffle_joins, limit):
+def test_joining_keeps_every_fact_once(spark, configure, shuffle_joins, limit):
     configure({settings.BROADCAST_BYTES: limit, settings.GROUP_ROWS: 10})
     facts = [("hot", 0)] * 100 + [("cold", 1), ("unknown", 2)] + [(None, 3)] * 30
     labels = {"hot": "H", "cold": "C", "unused": "U"}
     dimension = frame(spark, list(labels.items()), "key string, label string")
-    joined = enrich(frame(spark, facts, PAIRS), dimension, ["key"])
+    joined = join_to(frame(spark, facts, PAIRS), dimension, ["key"])
     assert rows_of(joined.groupBy("value", "label").count()) == [
         (0, "H", 100),
         (1, "C", 1),
@@ -46,10 +46,12 @@ def test_enriching_keeps_every_fact_once(spark, configure, shuffle_joins, limit)
     ]
 
 
-def test_a_lookup_spreads_a_hot_key_over_the_tasks(spark, configure, shuffle_joins):
-    configure({settings.GROUP_ROWS: 50})
-    facts = frame(spark, [("hot", n) for n in range(5_000)], PAIRS)
-    joined = lookup(facts, frame(spark, [("hot", "H")], "key string, label string"), ["key"])
+@pytest.mark.parametrize("join", [join_to, look_up])
+def test_the_copies_of_one_row_are_spread_over_the_tasks(spark, configure, shuffle_joins, join):
+    configure({settings.BROADCAST_BYTES: 0, settings.GROUP_ROWS: 200})
+    facts = spark.range(20_000, numPartitions=100).select(F.when(F.col("id") >= 0, "hot").alias("key"))
+    joined = join(facts, frame(spark, [("hot", "H")], "key string, label string"), ["key"])
+    assert joined.where("label = 'H'").count() == 20_000
     assert largest_task_share(joined) < 0.25
 
 

@@ -34,31 +34,31 @@ def test_the_manifest_neither_reads_content_nor_shuffles(plan_of):
     assert "StringStartsWith(object_name,data/)" in plan
 
 
-def test_overlapping_windows_are_expanded_after_the_last_shuffle_and_need_no_join(plan_of):
-    steps = operators(plan_of(windowing.account_summary_custom_windows))
-    assert "Exchange" not in steps[steps.index("Generate") :]
-    assert not any("Join" in step for step in steps)
+def test_long_windows_are_expanded_after_the_last_shuffle_and_need_no_join(plan_of):
+    plan = plan_of(windowing.account_summary_custom_windows)
+    assert plan.rindex(") Exchange") < plan.index("explode([0,300,600,")
+    assert "Join" not in plan
 
 
 @pytest.mark.parametrize(
-    "job",
+    ("job", "n_shuffles"),
     [
-        windowing.account_summary,
-        account_reports.daily_account_report,
-        account_reports.fill_glucose_gaps,
-        account_reports.fit_step_effect,
-        account_reports.glucose_band_steady_state,
-        account_reports.glucose_episodes,
-        account_reports.glucose_trend,
-        account_reports.smooth_glucose,
-        account_reports.steps_glucose_lag_correlation,
-        account_reports.time_in_range,
-        account_reports.walk_glucose_response,
+        (windowing.account_summary, 1),
+        (windowing.account_summary_custom_windows, 2),
+        (account_reports.daily_account_report, 2),
+        (account_reports.fill_glucose_gaps, 2),
+        (account_reports.fit_step_effect, 3),
+        (account_reports.glucose_band_steady_state, 3),
+        (account_reports.glucose_episodes, 3),
+        (account_reports.glucose_trend, 2),
+        (account_reports.steps_glucose_lag_correlation, 3),
+        (account_reports.time_in_range, 2),
+        (account_reports.walk_glucose_response, 3),
     ],
 )
-def test_readings_are_scanned_once_and_combined_before_they_are_shuffled(plan_of, job):
+def test_readings_are_scanned_once_and_combined_before_they_are_shuffled(plan_of, job, n_shuffles):
     steps = operators(plan_of(job))
-    assert steps.count("Scan") == 1 and steps.count("Exchange") == 2
+    assert (steps.count("Scan"), steps.count("Exchange")) == (1, n_shuffles)
     assert steps[steps.index("Exchange") - 1] == "HashAggregate"
 
 

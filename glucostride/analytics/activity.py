@@ -22,7 +22,7 @@ _LEAST_VARIATION = 1e-6
 
 
 def daily_reports(readings: DataFrame) -> DataFrame:
-    """Each account's day: steps, best 10 minutes, wear time, and the level and spread of glucose."""
+    """Each account's day: steps, best 10 minutes, wear time, and glucose level and spread."""
     time, n_levels = F.col("epoch_time"), F.col("n_levels")
     slot = epoch.floor_to(time, epoch.SLOT)
     windows = readings.groupBy("account", epoch.floor_to(time, 2 * epoch.SLOT).alias("start")).agg(
@@ -139,7 +139,7 @@ def lag_correlations(readings: DataFrame, lags: Sequence[int] = LAGS) -> DataFra
 
 
 def step_effects(readings: DataFrame, horizon: int = 1_800) -> DataFrame:
-    """Per account, the least-squares line from a slot's steps to its level's change by `horizon`."""
+    """Each account's least-squares line from a slot's steps to the level's change by `horizon`."""
     change = {"change": at_offset("level", horizon) - F.col("level")}
     examples = with_neighbours(slots(without_error_codes(readings)), change, horizon).select(
         "account", (F.zeroifnull("steps") / 1_000).alias("thousands"), "change"

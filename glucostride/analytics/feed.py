@@ -135,7 +135,9 @@ def missing_minutes(files: DataFrame) -> DataFrame:
         .distinct()
         .withColumns({"day": epoch.utc_day(minute), "first": minute, "last": minute})
     )
-    days = minutes.groupBy(*DEVICE, "day").agg(F.min(minute).alias("first"), F.max(minute).alias("last"))
+    days = minutes.groupBy(*DEVICE, "day").agg(
+        F.min(minute).alias("first"), F.max(minute).alias("last")
+    )
     return union_all([gaps(minutes, "day"), gaps(days)]).select(
         *DEVICE,
         F.timestamp_seconds(start).alias("gap_start"),

@@ -36,7 +36,7 @@ def call_budget(summaries: DataFrame) -> DataFrame:
 
 
 def reply_audit(messages: DataFrame) -> DataFrame:
-    """Per hour and glucose band, how often the model gave no reply, and how long the others were."""
+    """Per hour and glucose band, how often the model gave no reply and how long the others are."""
     reply = F.col("recommendation")
     replies = valid_recommendation_messages(messages).select(
         "message_id",
@@ -129,9 +129,10 @@ def stratified_sample(messages: DataFrame, per_band: int = 200, seed: int = 0) -
     ticket = F.xxhash64(F.lit(seed), "message_id")
     draw = F.row_number().over(Window.partitionBy("band").orderBy(ticket, "message_id"))
     sizes = candidates.groupBy("band").agg(F.count("*").alias("band_size"))
-    winners = candidates.withColumn("draw", draw).where(F.col("draw") <= per_band).join(sizes, "band")
+    winners = candidates.withColumn("draw", draw).where(F.col("draw") <= per_band)
+    drawn = messages.join(F.broadcast(winners.join(sizes, "band")), "message_id")
     return (
-        valid_recommendation_messages(messages.join(F.broadcast(winners), "message_id"))
+        valid_recommendation_messages(drawn)
         .select("message_id", "band", "band_size", "account", "avg_glucose", "recommendation")
         .distinct()
     )

@@ -114,7 +114,8 @@ def rebuild(spark: SparkSession, options: Namespace) -> None:
 def run_job(job: Callable[..., DataFrame], spark: SparkSession, options: Namespace) -> None:
     """Call a job with those of its parameters that were given, and store or show its result."""
     parameters = inspect.signature(job).parameters
-    result = job(spark, **{name: value for name, value in vars(options).items() if name in parameters})
+    given = {name: value for name, value in vars(options).items() if name in parameters}
+    result = job(spark, **given)
     if options.output:
         result.write.parquet(options.output)
     else:

@@ -2,11 +2,12 @@
 
 import uuid
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from glucostride.functions import epoch
 from glucostride.operators import manifest
 from glucostride.sources.batch_log import BatchLog
 from glucostride.sources.folders import Folder
@@ -22,7 +23,7 @@ _FILE_KEY = ["bucket_name", "folder_name", "file_name"]
 
 @dataclass(frozen=True)
 class Announcer:
-    """Announces the record files of one folder. All shards share one scan, which reads no content."""
+    """Announces a folder's record files. All shards share one scan, which reads no content."""
 
     store: ObjectStore
     topic: Topic
@@ -49,7 +50,10 @@ class Announcer:
         sent = Folder(due.sparkSession, f"{record_dir}/sent")
 
         reached = due.where(F.col("announced_at") <= F.lit(now))
-        record.append(reached.join(record.read(), _FILE_KEY, "left_anti"), uuid.uuid4().hex)
+        # A file that was announced earlier than this was stale before the schedule began.
+        horizon = first_mark - timedelta(seconds=epoch.MAX_LEAD)
+        recent = record.read().where(F.col("announced_at") >= F.lit(horizon))
+        record.append(reached.join(recent, _FILE_KEY, "left_anti"), uuid.uuid4().hex)
         for batch in set(record.batches()) - set(sent.names()):
             self.topic.publish(manifest.announcements(record.read(batch)), batch)
             (sent / batch).create()

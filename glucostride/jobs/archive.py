@@ -61,10 +61,10 @@ def merge_backfill(archive: Table, lines: DataFrame, quarantine: Table) -> None:
 
     corrections = materialize(with_day(_latest_lines(parsed.where(valid))))
     archived = on_days_of(archive.read(), corrections).where(F.col("origin") != "inserted")
-    known = join_to(archived.select(*READING_KEY), corrections.select(*READING_KEY), READING_KEY, "left_semi")
-    known = known.distinct().withColumn("origin", F.lit("updated"))
-    changes = corrections.join(known, READING_KEY, "left").fillna({"origin": "inserted"})
-    archive.upsert(changes, READING_KEY)
+    old_keys, new_keys = archived.select(*READING_KEY), corrections.select(*READING_KEY)
+    known = join_to(old_keys, new_keys, READING_KEY, "left_semi").distinct()
+    changes = corrections.join(known.withColumn("origin", F.lit("updated")), READING_KEY, "left")
+    archive.upsert(changes.fillna({"origin": "inserted"}), READING_KEY)
 
 
 def seed_step_totals(totals: Table, readings: DataFrame) -> None:

@@ -95,7 +95,7 @@ def _distance(days: DataFrame, names: list[str]) -> tuple[Column, list[Column]]:
     distance = F.lit(0.0)
     for _ in range(_FITS):
         mean, covariance = _moments(days.where(distance <= UNUSUAL_DISTANCE), names)
-        centred = [F.coalesce(F.col(name) - centre, F.lit(0.0)) for name, centre in zip(names, mean)]
+        centred = [F.zeroifnull(F.col(name) - centre) for name, centre in zip(names, mean)]
         whitening = np.linalg.inv(np.linalg.cholesky(covariance)).tolist()
         parts = [
             sum(value * weight for value, weight in zip(centred[: n + 1], weights))

@@ -62,4 +62,5 @@ def _fit(estimator: Estimator, examples: DataFrame, features: Sequence[str]) ->
         if not vectors.agg(F.min("label") < F.max("label")).first()[0]:
             return None
         fitted = estimator.fit(vectors)
-    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+    weights = fitted.coefficients.toArray().tolist()
+    return LinearModel(fitted.intercept, dict(zip(features, weights)))

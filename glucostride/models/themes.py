@@ -2,7 +2,7 @@
 
 import numpy as np
 from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ def reply_themes(messages: DataFrame, n_themes: int) -> DataFrame:
     """
     replies = materialize(_worded_replies(messages))
     if replies.isEmpty():
-        return _by_situation(replies.withColumns({"theme": F.lit(0), "terms": F.lit("")}))
+        return _by_situation(replies.withColumn("theme", F.lit(0)), terms=[""], shares=[1.0])
     weighting = Pipeline(
         stages=[
             CountVectorizer(inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE),
@@ -38,8 +38,11 @@ def reply_themes(messages: DataFrame, n_themes: int) -> DataFrame:
     ).fit(replies)
     vectors = weighting.transform(replies)
     themes = best_kmeans(vectors, KMeans(k=n_themes, predictionCol="theme", tol=0.01), _STARTS)
-    terms = F.lit(_telling_terms(themes, weighting.stages[0].vocabulary))[F.col("theme")]
-    return _by_situation(themes.transform(vectors).withColumn("terms", terms))
+    centres = np.array(themes.clusterCenters())
+    sizes = np.array(themes.summary.clusterSizes[: len(centres)])
+    shares = sizes / sizes.sum()
+    terms = _telling_terms(centres, shares @ centres, weighting.stages[0].vocabulary)
+    return _by_situation(themes.transform(vectors), terms, shares.tolist())
 
 
 def _worded_replies(messages: DataFrame) -> DataFrame:
@@ -54,10 +57,8 @@ def _worded_replies(messages: DataFrame) -> DataFrame:
     )
 
 
-def _telling_terms(themes: KMeansModel, vocabulary: list[str]) -> list[str]:
+def _telling_terms(centres: np.ndarray, overall: np.ndarray, vocabulary: list[str]) -> list[str]:
     """For each theme, the words whose weight in it most exceeds that in all replies."""
-    centres = np.array(themes.clusterCenters())
-    overall = np.average(centres, axis=0, weights=themes.summary.clusterSizes[: len(centres)])
     return [
         ", ".join(
             vocabulary[word]
@@ -68,17 +69,18 @@ def _telling_terms(themes: KMeansModel, vocabulary: list[str]) -> list[str]:
     ]
 
 
-def _by_situation(themed: DataFrame) -> DataFrame:
-    band = reported_band(F.col("avg_glucose")).alias("band")
-    cells = themed.groupBy("theme", "terms", band, (F.col("total_steps") > 0).alias("active")).agg(
+def _by_situation(themed: DataFrame, terms: list[str], shares: list[float]) -> DataFrame:
+    """Count the replies, given each theme's terms and its share of all replies."""
+    theme = F.col("theme")
+    cells = themed.groupBy(
+        theme,
+        F.lit(terms)[theme].alias("terms"),
+        reported_band(F.col("avg_glucose")).alias("band"),
+        (F.col("total_steps") > 0).alias("active"),
+    ).agg(
         F.count("*").alias("n_replies"),
         F.avg("avg_glucose").alias("avg_glucose"),
         F.avg("total_steps").alias("avg_steps"),
     )
-    # There are at most eight cells per theme, so these windows are tiny.
-    in_situation, in_theme, in_all = (
-        F.sum("n_replies").over(Window.partitionBy(*group))
-        for group in (["band", "active"], ["theme"], [])
-    )
-    share = F.col("n_replies") / in_situation
-    return cells.withColumns({"share": share, "lift": share / (in_theme / in_all)})
+    share = F.col("n_replies") / F.sum("n_replies").over(Window.partitionBy("band", "active"))
+    return cells.withColumns({"share": share, "lift": share / F.lit(shares)[theme]})

@@ -39,21 +39,21 @@ def running_sums(
     summed together and share a block, so aggregate them first.
     """
     n_blocks = _BLOCKS_PER_TASK * settings.shuffle_partitions(rows.sparkSession)
+    cut = rows.repartitionByRange(n_blocks, *group, order)
     # Stored, because the cuts come from a sample and might differ if they were made twice.
-    blocks = materialize(
-        rows.repartitionByRange(n_blocks, *group, order).withColumn("_block", F.spark_partition_id())
-    )
+    blocks = materialize(cut.withColumn("_block", F.spark_partition_id()))
     in_order = Window.partitionBy(*group).orderBy("_block")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     every = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    running = {f"{value}_so_far": value for value in values}
     carried = blocks.groupBy(*group, "_block").agg(
-        *(F.sum(F.sum(value)).over(earlier).alias(f"{value}_so_far") for value in values),
+        *(F.sum(F.sum(value)).over(earlier).alias(name) for name, value in running.items()),
         *(F.sum(F.sum(value)).over(every).alias(f"{value}_in_all") for value in values),
     )
     in_block = Window.partitionBy(*group, "_block").orderBy(order)
     sums = {
-        f"{value}_so_far": F.zeroifnull(f"{value}_so_far") + F.zeroifnull(F.sum(value).over(in_block))
-        for value in values
+        name: F.zeroifnull(name) + F.zeroifnull(F.sum(value).over(in_block))
+        for name, value in running.items()
     }
     return blocks.join(carried, [*group, "_block"]).withColumns(sums).drop("_block")
 

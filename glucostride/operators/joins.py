@@ -58,8 +58,9 @@ def join_to(
     if fits_broadcast(dimension):
         return _join(facts, F.broadcast(dimension), key, how)
     share = min(1.0, _SAMPLED_PER_HOT_KEY / settings.max_group_rows(facts.sparkSession))
-    demand = facts.select(*key).sample(share, seed=0).groupBy(*key).count()
-    return _salted_join(facts, dimension, key, how, demand.withColumn("count", F.col("count") / share))
+    sample = facts.select(*key).sample(share, seed=0)
+    demand = sample.groupBy(*key).agg((F.count("*") / share).alias("count"))
+    return _salted_join(facts, dimension, key, how, demand)
 
 
 def look_up(requests: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -101,7 +102,8 @@ def _salted_join(
     )
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        return _join(rows, F.broadcast(busiest), key, "left").withColumn("_salt", salt).drop("_salts")
+        marked = _join(rows, F.broadcast(busiest), key, "left")
+        return marked.withColumn("_salt", salt).drop("_salts")
 
     n_salts = F.coalesce("_salts", F.lit(1))
     # The partition number separates whole copies of a row, and unlike rand() survives a retry.

@@ -72,11 +72,12 @@ def unite_within(spans: DataFrame, group: Sequence[str], gap: int, *merged: Colu
     """
     in_order = Window.partitionBy(*group).orderBy("first_time")
     reach = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    ends = F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")
     return (
         spans.withColumn("after_gap", F.col("first_time") - reach > gap)
         .withColumn("number", F.count_if("after_gap").over(in_order))
         .groupBy(*group, "number")
-        .agg(F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"), *merged)
+        .agg(*ends, *merged)
         .drop("number")
     )
 

@@ -5,7 +5,7 @@ its lines. So only the unpacking runs in Python; decoding and validating the lin
 """
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import islice
 
 import pyarrow as pa
@@ -95,27 +95,40 @@ def _with_blocks(others: pa.RecordBatch, blocks: list[tuple]) -> pa.RecordBatch:
 
 
 def _blocks(content: bytes | None) -> Iterator[tuple[str, int, int, list[bytes]]]:
-    """One file as rows of `_BLOCK`. It is checked to its end before any line is given out."""
+    """One file as rows of `_BLOCK`.
+
+    It is checked to its end before any line is given out. A large file is unpacked a second time
+    for its lines, so that its text never has to fit in memory.
+    """
+    if not content:
+        yield "no_content", 0, 1, []
+        return
+    is_small = len(content) <= _PACKED_BYTES_PER_STEP
     try:
-        status, size = ("ok", sum(map(len, _inflate(content)))) if content else ("no_content", 0)
+        pieces = list(_inflate(content)) if is_small else _inflate(content)
+        size = sum(map(len, pieces))
     except zlib.error:
-        status, size = "damaged", 0
-    if size == 0:
-        yield status, 0, 1, []
+        yield "damaged", 0, 1, []
         return
-    lines, line_no = _lines(content), 1
+    if size == 0:
+        yield "ok", 0, 1, []
+    lines, line_no = _lines(pieces if is_small else _inflate(content)), 1
     while block := list(islice(lines, _LINES_PER_BLOCK)):
-        yield status, size, line_no, block
+        yield "ok", size, line_no, block
         line_no += len(block)
 
 
-def _lines(content: bytes) -> Iterator[bytes]:
-    unfinished = b""
-    for piece in _inflate(content):
-        *finished, unfinished = (unfinished + piece).split(b"\n")
-        yield from finished
-    if unfinished:
-        yield unfinished
+def _lines(pieces: Iterable[bytes]) -> Iterator[bytes]:
+    unfinished = []
+    for piece in pieces:
+        first, *others = piece.split(b"\n")
+        unfinished.append(first)
+        if others:
+            yield b"".join(unfinished)
+            yield from others[:-1]
+            unfinished = others[-1:]
+    if last := b"".join(unfinished):
+        yield last
 
 
 def _inflate(content: bytes) -> Iterator[bytes]:

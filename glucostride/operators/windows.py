@@ -189,9 +189,9 @@ def _shuffled_as_panes(readings: DataFrame, windows: Windows) -> GroupedData:
     """Repeat panes for their windows only after the shuffle, which then ignores the overlap."""
     time, length = F.col("epoch_time"), stretch_length(readings.sparkSession, windows.pane)
     panes = slots(readings, windows.pane).withColumnRenamed("slot", "epoch_time")
-    shuffled = in_stretches(panes, time, time + windows.span, length).repartition("account", "stretch")
+    panes = in_stretches(panes, time, time + windows.span, length)
     return (
-        assign_windows(shuffled, windows.period, windows.span)
+        assign_windows(panes.repartition("account", "stretch"), windows.period, windows.span)
         .where(F.col("stretch") == epoch.floor_to(F.col("end"), length))
         .groupBy("account", "stretch", "end")
     )

@@ -16,7 +16,7 @@ CUT = datetime(2025, 3, 5, tzinfo=UTC)
 def forecast_glucose_30m(
     spark: SparkSession, data_dir: str, cut: datetime = CUT, model_dir: str | None = None
 ) -> DataFrame:
-    """Train and save a half-hour forecast on the time before `cut`, and try it on the time after."""
+    """Train and save a half-hour forecast on the time before `cut`; try it on the time after."""
     readings, path = usable_readings(spark, data_dir), run_folder(spark, model_dir)
     outlook.train_forecast(readings, cut).save(spark, path)
     return _held_out(outlook.forecast(readings, LinearModel.load(spark, path)), cut, "actual")
@@ -25,7 +25,7 @@ def forecast_glucose_30m(
 def predict_low_glucose(
     spark: SparkSession, data_dir: str, cut: datetime = CUT, model_dir: str | None = None
 ) -> DataFrame:
-    """Train and save the risk of a low on the time before `cut`, and try it on the time after."""
+    """Train and save the risk of a low on the time before `cut`; try it on the time after."""
     readings, path = usable_readings(spark, data_dir), run_folder(spark, model_dir)
     outlook.train_low_risk(readings, cut).save(spark, path)
     return _held_out(outlook.low_risk(readings, LinearModel.load(spark, path)), cut, "went_low")

@@ -13,6 +13,7 @@ SELECT account, to_timestamp(start) AS episode_start,
     to_timestamp(start + 300 * n_slots) AS episode_end, kind, n_slots, extreme_level,
     (
         SELECT coalesce(sum(steps_count), 0)::BIGINT FROM usable
-        WHERE usable.account = episodes.account AND epoch_time >= start - 3600 AND epoch_time < start
+        WHERE usable.account = episodes.account
+            AND epoch_time >= start - 3600 AND epoch_time < start
     ) AS steps_before
 FROM episodes

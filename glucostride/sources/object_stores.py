@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache, partial
 from urllib.parse import quote
 
@@ -18,6 +19,8 @@ from glucostride.sources.parquet import read_parquet, stream_parquet
 
 OBJECT_KEY = ["bucket_name", "object_name"]
 
+# Files are tiny, so a task would spend most of its time waiting if it fetched them one by one.
+_FETCHES_AT_ONCE = 16
 _FILES_PER_ARROW_BATCH = 64
 _MAX_NAME_BYTES = 1024
 _MAX_STEP_BYTES = 255
@@ -89,7 +92,8 @@ class FileStore(ObjectStore):
 
     def watch(self, bucket: str, folder: str) -> DataFrame:
         limit = settings.max_batch_bytes(self._spark)
-        return self._load(self._spark.readStream.option("maxBytesPerTrigger", limit), bucket, folder)
+        reader = self._spark.readStream.option("maxBytesPerTrigger", limit)
+        return self._load(reader, bucket, folder)
 
     def fetch(self, requests: DataFrame, content: bool = True) -> DataFrame:
         added = StructType.fromDDL("size_bytes bigint, gz_bytes binary")
@@ -133,12 +137,14 @@ def _fetch_files(
         with files.open_input_stream(info.path, compression=None) as stream:
             return info.size, stream.read()
 
-    for batch in batches:
-        for start in range(0, batch.num_rows, _FILES_PER_ARROW_BATCH):
-            part = batch.slice(start, _FILES_PER_ARROW_BATCH)
-            sizes, contents = zip(*map(fetch_one, *(part[name].to_pylist() for name in OBJECT_KEY)))
-            part = part.append_column("size_bytes", pa.array(sizes, pa.int64()))
-            yield part.append_column("gz_bytes", pa.array(contents, pa.binary()))
+    with ThreadPoolExecutor(_FETCHES_AT_ONCE) as pool:
+        for batch in batches:
+            for start in range(0, batch.num_rows, _FILES_PER_ARROW_BATCH):
+                part = batch.slice(start, _FILES_PER_ARROW_BATCH)
+                buckets, names = (part[name].to_pylist() for name in OBJECT_KEY)
+                sizes, contents = zip(*pool.map(fetch_one, buckets, names))
+                part = part.append_column("size_bytes", pa.array(sizes, pa.int64()))
+                yield part.append_column("gz_bytes", pa.array(contents, pa.binary()))
 
 
 def _is_literal_path(bucket: str, name: str) -> bool:

@@ -118,7 +118,7 @@ class Table:
         return [f"{self._folder.path}/{name}" for name in self._folder.names() if name not in live]
 
     def _merge_small_versions(self) -> None:
-        """Keep reads cheap. A row is rewritten only each time that its folder has grown fourfold."""
+        """Keep reads cheap. A row is only rewritten into a folder four times the size."""
         sizes = [version.size for version in self._state().versions]
         for first, size in enumerate(sizes[:-1]):
             if sum(sizes[first + 1 :]) >= _MERGE_RATIO * size:

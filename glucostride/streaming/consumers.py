@@ -15,10 +15,6 @@ from glucostride.streaming.clock import ArrivalClock
 from glucostride.streaming.revisions import fold_batch
 from glucostride.streaming.runtime import Run
 
-MATCH_SCHEMA = (
-    "step_id bigint, recommendation_id bigint, account string, steps_10m bigint, "
-    "avg_glucose double, refused boolean"
-)
 MATCH_TOLERANCE = 300
 
 # All deliveries of a message share its publish time, which tells where to look for earlier ones.

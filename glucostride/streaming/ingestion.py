@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from glucostride import schemas
-from glucostride.functions.file_names import name_in_folder
+from glucostride.functions.file_names import file_epoch, name_in_folder
 from glucostride.operators.joins import union_all
 from glucostride.operators.parsing import parse_announcements
 from glucostride.operators.readings import with_day
@@ -28,7 +28,7 @@ class Landing:
     def __init__(self, spark: SparkSession, path: str):
         self.readings = BatchLog(spark, f"{path}/readings", schemas.LANDED_READINGS)
         self.quarantine = BatchLog(spark, f"{path}/quarantine", schemas.QUARANTINE)
-        self.loaded = Table(spark, f"{path}/loaded")
+        self.loaded = Table(spark, f"{path}/loaded", by_day=True)
 
     def land(self, lines: DataFrame, batch: str, *other_rejects: DataFrame) -> None:
         """Split cached rows of `read_files` into readings and rejects."""
@@ -61,7 +61,8 @@ def start_announced_ingestion(
                 if each_file_once:
                     # Written last: a batch that broke off earlier must find the same files to load.
                     readable = lines.where(F.col("file_status") == "ok")
-                    landing.loaded.upsert(readable.select(*OBJECT_KEY).distinct(), OBJECT_KEY)
+                    loaded = _filed_by_day(readable.select(*OBJECT_KEY).distinct())
+                    landing.loaded.upsert(loaded, OBJECT_KEY)
 
     return run.start(announcements, ingest)
 
@@ -97,4 +98,12 @@ def _first_deliveries(deliveries: DataFrame, loaded: Table) -> DataFrame:
     firsts = deliveries.groupBy(*OBJECT_KEY).agg(earliest).select(*OBJECT_KEY, "first.*")
     if not loaded.exists():
         return firsts
-    return firsts.join(loaded.read_keys(firsts.select(*OBJECT_KEY)), OBJECT_KEY, "left_anti")
+    known = loaded.read_keys(_filed_by_day(firsts.select(*OBJECT_KEY)))
+    return firsts.join(known, OBJECT_KEY, "left_anti")
+
+
+def _filed_by_day(objects: DataFrame) -> DataFrame:
+    """Add the `day` in a record file's name, so that a batch only searches the days it names."""
+    time = file_epoch(F.substring_index("object_name", "/", -1))
+    time = F.when(epoch.is_plausible(time), time).otherwise(0)
+    return objects.withColumn("day", epoch.utc_day(time))

@@ -21,7 +21,7 @@ from glucostride.sources.object_stores import ObjectStore
 from glucostride.sources.topics import Topic
 from glucostride.streaming.clock import DEFAULT_DISORDER, ArrivalClock
 from glucostride.streaming.ingestion import Landing, start_announced_ingestion
-from glucostride.streaming.runtime import Run, await_all
+from glucostride.streaming.runtime import Run, await_all, stop_all
 from glucostride.streaming.windows import as_messages, closed_summaries
 
 
@@ -91,8 +91,7 @@ class Monitor:
                     self.clock.advance(surely_read - surely_read % epoch.MINUTE)
             await_all(*(query for query in queries if not query.isActive))
         finally:
-            for query in queries:
-                query.stop()
+            stop_all(*queries)
 
     def _start_ingestion(self, interval: float | None) -> StreamingQuery:
         return start_announced_ingestion(

@@ -74,10 +74,17 @@ def await_all(*queries: StreamingQuery) -> None:
     try:
         for query in queries:
             query.awaitTermination()
-            _report_dropped_rows(query)
     finally:
-        for query in queries:
-            query.stop()
+        stop_all(*queries)
+
+
+def stop_all(*queries: StreamingQuery) -> None:
+    """Stop the queries, with a warning for each whose latest batches were behind its watermark."""
+    for query in queries:
+        query.stop()
+        states = (state for progress in query.recentProgress for state in progress.stateOperators)
+        if dropped := sum(state.numRowsDroppedByWatermark for state in states):
+            logger.warning("query %s dropped %d groups of closed windows", query.id, dropped)
 
 
 def append_available(stream: DataFrame, work_dir: str) -> DataFrame:
@@ -87,12 +94,6 @@ def append_available(stream: DataFrame, work_dir: str) -> DataFrame:
     return output.read()
 
 
-def _report_dropped_rows(query: StreamingQuery) -> None:
-    operators = (state for progress in query.recentProgress for state in progress.stateOperators)
-    if dropped := sum(state.numRowsDroppedByWatermark for state in operators):
-        logger.warning("query %s dropped %d groups that came behind its watermark", query.id, dropped)
-
-
 def _producer_id(checkpoint: Folder) -> str:
     """An id that lives as long as the checkpoint, whose batch numbers start at 0 again after it."""
     ids = checkpoint / "producer"

@@ -171,7 +171,7 @@ def _objects(random: Random) -> list[tuple]:
         good + b"\0",
         good + good,
         line("a", 0).encode(),
-        gzip.compress(line("a?", 0).encode().replace(b"?", b"\xff") + b"\n" + line("a", 1).encode()),
+        gzip.compress(f"{line('a?', 0)}\n{line('a', 1)}".encode().replace(b"?", b"\xff")),
         packed(*ODD_LINES),
         packed(*(line(HOT, n % 900, n, random.uniform(50, 200)) for n in range(2_500))),
     ]

@@ -47,7 +47,7 @@ def test_windows_close_by_the_arrival_clock_and_only_then(spark, tmp_path):
     ("job", "transform"),
     [("stream_summary_with_lateness", closed_summaries), ("stream_glucose_alerts", glucose_alerts)],
 )
-def test_windows_are_the_same_when_the_feed_comes_in_parts(spark, odd_dir, tmp_path, job, transform):
+def test_windows_are_the_same_for_a_feed_in_parts(spark, odd_dir, tmp_path, job, transform):
     clock = ArrivalClock(spark, tmp_path / "clock")
 
     def run():
@@ -91,7 +91,10 @@ def test_matches_are_the_same_when_the_topics_come_in_parts(spark, odd_dir, tmp_
 def test_by_event_progress_late_readings_miss_only_closed_windows(
     spark, tmp_path, delay, first_windows
 ):
-    batches = [[(1, 1, 10.0), (4, 2, 20.0), (13, 4, 40.0)], [(3, 100, 999.0), (9, 7, 70.0), (60, 1, 1.0)]]
+    batches = [
+        [(1, 1, 10.0), (4, 2, 20.0), (13, 4, 40.0)],
+        [(3, 100, 999.0), (9, 7, 70.0), (60, 1, 1.0)],
+    ]
     for batch in batches:
         rows = [reading("a", minute * 60, steps, level) for minute, steps, level in batch]
         # A clock that is decades ahead must not close anybody's windows.

@@ -78,6 +78,6 @@ def test_smoothing_carries_on_across_the_batches_that_a_task_is_handed(spark, co
     expected = [levels[0]]
     for level in levels[1:]:
         expected.append(0.3 * level + 0.7 * expected[-1])
-    rows = [reading(name, n * 1_800, level=level) for name in "ab" for n, level in enumerate(levels)]
+    rows = [reading(name, n * 1_800, 0, level) for name in "ab" for n, level in enumerate(levels)]
     smoothed = rows_of(smoothing.smooth(frame(spark, rows)), "account", "run_position", "smoothed")
     assert [value for *_, value in smoothed] == pytest.approx(expected * 2)

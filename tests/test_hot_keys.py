@@ -49,7 +49,7 @@ def test_joining_keeps_every_fact_once(spark, configure, shuffle_joins, limit):
 @pytest.mark.parametrize("join", [join_to, look_up])
 def test_the_copies_of_one_row_are_spread_over_the_tasks(spark, configure, shuffle_joins, join):
     configure({settings.BROADCAST_BYTES: 0, settings.GROUP_ROWS: 200})
-    facts = spark.range(20_000, numPartitions=100).select(F.when(F.col("id") >= 0, "hot").alias("key"))
+    facts = frame(spark, [("hot", 0)] * 20_000, PAIRS).repartition(100)
     joined = join(facts, frame(spark, [("hot", "H")], "key string, label string"), ["key"])
     assert joined.where("label = 'H'").count() == 20_000
     assert largest_task_share(joined) < 0.25
@@ -84,8 +84,8 @@ def test_percentiles_are_exact_for_groups_of_any_size(spark, configure, limit):
     percents = {"p01": 1, "p55": 55, "p95": 95, "p100": 100}
     rows = frame(spark, [(key, value) for key in groups for value in groups[key]], PAIRS)
     assert rows_of(exact_percentiles(rows, ["key"], "value", percents)) == [
-        (key, len(values), *(values[math.ceil(len(values) * p / 100) - 1] for p in percents.values()))
-        for key, values in groups.items()
+        (key, len(own), *(own[math.ceil(len(own) * p / 100) - 1] for p in percents.values()))
+        for key, own in groups.items()
     ]
 
 

@@ -40,8 +40,8 @@ def test_the_forecast_beats_assuming_no_change(spark, data_root, tmp_path):
         FROM pairs WHERE ahead = 1800"""
     assert_same_rows(result.drop_columns("predicted"), held_out_slots(data_dir, expected))
     slots = result.to_pandas()
-    error, naive_error = (np.linalg.norm(slots[name] - slots.actual) for name in ("predicted", "level"))
-    assert error < 0.9 * naive_error
+    naive_error = np.linalg.norm(slots.level - slots.actual)
+    assert np.linalg.norm(slots.predicted - slots.actual) < 0.9 * naive_error
     assert LinearModel.load(spark, tmp_path).weights
 
 
@@ -54,7 +54,8 @@ def test_the_risk_of_a_low_is_calibrated_and_ranks_better_than_the_level(spark,
     slots = result.to_pandas()
     assert slots.risk.between(0, 1).all()
     assert ((slots.risk - slots.went_low) ** 2).mean() < 0.85 * slots.went_low.var(ddof=0)
-    assert area_under_curve(slots.went_low, slots.risk) > area_under_curve(slots.went_low, -slots.level)
+    by_level = area_under_curve(slots.went_low, -slots.level)
+    assert area_under_curve(slots.went_low, slots.risk) > by_level
 
 
 def test_later_readings_change_neither_the_model_nor_earlier_forecasts(spark):
@@ -64,7 +65,7 @@ def test_later_readings_change_neither_the_model_nor_earlier_forecasts(spark):
         return [value for start, value in rows_of(scored, "slot_start", "predicted") if start < end]
 
     random = Random(6)
-    rows = [reading("a", n * 300, random.randrange(500), random.uniform(60, 200)) for n in range(150)]
+    rows = [reading("a", n * 300, n * 7 % 500, random.uniform(60, 200)) for n in range(150)]
     rows += [reading("a", 600, None, None), reading("a", 900, -(10**12), 999.0)]
     other_future = [reading("a", n * 300, 999, 300.0) for n in range(120, 150)]
     end = 120 * 300

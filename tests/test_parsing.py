@@ -97,7 +97,8 @@ def test_an_announcement_gets_the_first_fault_that_applies(spark):
 
 def test_step_messages_may_be_encoded_once_or_twice_but_not_thrice(spark):
     twice = step_message('a"b', 5)
-    parsed = parsing.parse_step_messages(messages(spark, json.loads(twice), twice, json.dumps(twice)))
+    once, thrice = json.loads(twice), json.dumps(twice)
+    parsed = parsing.parse_step_messages(messages(spark, once, twice, thrice))
     assert rows_of(parsed, "message_id", "encoding", "account", "total_steps") == [
         (0, "single", 'a"b', 5),
         (1, "double", 'a"b', 5),
@@ -116,7 +117,8 @@ def test_step_payloads_round_trip(spark, account):
 def test_recommendation_payloads_round_trip_on_one_line(spark):
     rows = [("a", -(2**63), 1e-7 / 3, reply) for reply in REPLIES if reply is not None]
     schema = "account string, total_steps bigint, avg_glucose double, recommendation string"
-    payloads = [text for (text,) in frame(spark, rows, schema).select(recommendation_payload()).collect()]
+    encoded = frame(spark, rows, schema).select(recommendation_payload())
+    payloads = [text for (text,) in encoded.collect()]
     assert [tuple(json.loads(text).values()) for text in payloads] == rows
     assert not any("\n" in text for text in payloads)
 

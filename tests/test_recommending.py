@@ -67,14 +67,15 @@ def test_a_task_connects_once_for_all_its_rows(spark, configure):
     model, connections, calls = counting_model(spark)
     summaries = frame(spark, [("a", n, 90.0) for n in range(100)], SUMMARIES).coalesce(1)
     for row in with_replies(summaries, model).collect():
-        assert f"90.0 mg/dL, steps counted for the last 5 mins:{row.total_steps} " in row.recommendation
+        data = f"90.0 mg/dL, steps counted for the last 5 mins:{row.total_steps} steps"
+        assert data in row.recommendation
     assert (connections.value, calls.value) == (1, 100)
 
 
 def test_concurrent_replies_stay_with_their_rows(spark):
     summaries = frame(spark, [(str(n), n % 3, float(n)) for n in range(200)], SUMMARIES)
-    concurrent = HostedModel(URL, hosted.dry_run, concurrency=8)
-    assert rows_of(with_replies(summaries, concurrent)) == rows_of(with_replies(summaries, RuleModel()))
+    concurrent = with_replies(summaries, HostedModel(URL, hosted.dry_run, concurrency=8))
+    assert rows_of(concurrent) == rows_of(with_replies(summaries, RuleModel()))
 
 
 def test_the_model_is_asked_once_per_uncached_case(spark):
@@ -87,7 +88,8 @@ def test_the_model_is_asked_once_per_uncached_case(spark):
     rows = [("a", 5, 100.5)] + [("b", 5, 101.0), ("c", 5, 101.9), ("d", 6, 100.5)] * 20
     model, _, calls = counting_model(spark)
     result = with_cached_replies(frame(spark, rows, SUMMARIES), known, model)
-    assert rows_of(result.where("source = 'cache'"), "account", "recommendation") == [("a", "newer")]
+    reused = result.where("source = 'cache'")
+    assert rows_of(reused, "account", "recommendation") == [("a", "newer")]
     assert result.where("source = 'model'").count() == 60
     assert calls.value == 2
 

@@ -82,7 +82,8 @@ def test_named_files_are_read_once_per_request_and_names_are_taken_literally(spa
     strays = ["data//a.gz", "data/A.gz", "data/old", "data/../../outside.gz", "data/" + "x" * 300]
     names = ["data/a.gz", "data/a.gz", "data/old/b c%20é.gz", *strays]
     requests = [(BUCKET, name) for name in names] + [("..", "outside.gz"), ("other", "data/a.gz")]
-    lines = read_named_files(frame(spark, requests, "bucket_name string, object_name string"), store)
+    named = frame(spark, requests, "bucket_name string, object_name string")
+    lines = read_named_files(named, store)
     assert rows_of(lines.groupBy("account", "reason").count()) == [
         (None, "missing_object", len(strays) + 2),
         ("a", None, 4),

@@ -10,7 +10,7 @@ from glucostride.sources.topics import FolderTopic
 from tests.building import add_rows, at, line, reading, rows_of
 
 
-def test_compaction_writes_even_files_although_one_account_has_most_rows(spark, configure, tmp_path):
+def test_compaction_writes_even_files_despite_a_hot_account(spark, configure, tmp_path):
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"})
     configure({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
     random = Random(3)
@@ -18,7 +18,8 @@ def test_compaction_writes_even_files_although_one_account_has_most_rows(spark,
         reading(random.choice(["00", "00", str(n)]), random.uniform(0, 86_400), n, random.random())
         for n in range(20_000)
     ]
-    data_dir = add_rows(tmp_path, readings=[*rows, reading(None, 0), reading("a", -2e9, received=0)])
+    unusable = [reading(None, 0), reading("a", -2e9, received=0)]
+    data_dir = add_rows(tmp_path, readings=rows + unusable)
     upkeep.compact_reading_archive(spark, data_dir, str(tmp_path))
     files = (tmp_path / "archive").glob("*/day=2025-03-09/*.parquet")
     sizes = [pq.read_metadata(file).num_rows for file in files]

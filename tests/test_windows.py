@@ -57,8 +57,8 @@ def test_the_sliding_mean_weighs_readings_and_not_slots(spark):
 
 def test_alignment_tells_a_missing_side_from_zero(spark):
     readings = frame(spark, [reading("a", 0, 0, None), reading("a", 300, None, 0.0)])
-    aligned = rows_of(windows.aligned(readings), "window_end", "total_steps", "avg_glucose", "sides")
-    assert aligned[:2] == [(300, 0, None, "steps_only"), (600, None, 0, "glucose_only")]
+    aligned = rows_of(windows.aligned(readings), *SUMMARY, "sides")
+    assert aligned[:2] == [("a", 300, 0, None, "steps_only"), ("a", 600, None, 0, "glucose_only")]
 
 
 def test_a_step_total_beyond_64_bits_fails(spark):
@@ -69,7 +69,8 @@ def test_a_step_total_beyond_64_bits_fails(spark):
 
 def test_every_reading_is_either_usable_or_has_a_reason(spark):
     times = [None, math.nan, -0.001, 0.0, 4_102_444_799.9, 4_102_444_800.0]
-    readings = frame(spark, [("a", time, 0, math.inf, at(0)) for time in times] + [reading(None, 0)])
+    rows = [("a", time, 0, math.inf, at(0)) for time in times]
+    readings = frame(spark, [*rows, reading(None, 0)])
     kept = rows_of(usable(readings), "epoch_time", "glucose_level")
     assert kept == [(0, None), (4_102_444_799.9, None)]
     assert rows_of(unusable(readings), "reason") == [("bad_account",)] + [("bad_time",)] * 4

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from glucostride.operators.groups import split_by_size
 from glucostride.operators.joins import join_to, union_all
-from glucostride.sources.workspace import materialize
+from glucostride.workspace import materialize
 
 MAX_PASSES = 10
 MAX_DEVIATIONS = 3

@@ -9,10 +9,10 @@ from glucostride.operators.groups import exact_percentiles
 from glucostride.operators.joins import join_to, union_all
 from glucostride.operators.manifest import is_record_file
 from glucostride.operators.parsing import parse_announcements, valid_announcements
-from glucostride.operators.unpacking import read_files, read_named_files
+from glucostride.operators.unpacking import read_files
 from glucostride.operators.windows import STEP_WINDOWS
 from glucostride.sources.object_stores import OBJECT_KEY, ObjectStore
-from glucostride.sources.workspace import materialize
+from glucostride.workspace import materialize
 
 DEVICE = ["shard", "account_offset"]
 
@@ -45,7 +45,7 @@ def dead_letters(announcements: DataFrame, store: ObjectStore) -> DataFrame:
         .when(F.bool_and(F.col("reason").isNotNull()), "no_valid_line")
     )
     named = messages.where(valid).select(*OBJECT_KEY).distinct()
-    faults = read_named_files(named, store).groupBy(*OBJECT_KEY).agg(fault.alias("reason"))
+    faults = store.read_lines(named).groupBy(*OBJECT_KEY).agg(fault.alias("reason"))
     fruitless = join_to(messages.where(valid), materialize(faults.dropna()), OBJECT_KEY)
     invalid = messages.where(~valid).withColumn("reason", F.lit("invalid_message"))
     return (
@@ -92,7 +92,7 @@ def double_counted_steps(announcements: DataFrame, store: ObjectStore) -> DataFr
     deliveries = materialize(valid_announcements(announcements).groupBy(*OBJECT_KEY).count())
     end = F.timestamp_seconds(epoch.window_end(F.col("epoch_time"), STEP_WINDOWS.period))
     return (
-        read_named_files(deliveries, store)
+        store.read_lines(deliveries)
         .where(F.col("reason").isNull())
         .groupBy("account", end.alias("window_end"))
         .agg(

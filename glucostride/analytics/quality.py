@@ -12,7 +12,7 @@ from glucostride.functions.measures import finite, in_sensor_range, total
 from glucostride.operators.joins import join_to
 from glucostride.operators.parsing import valid_lines
 from glucostride.operators.strict_json import with_json
-from glucostride.sources.workspace import materialize
+from glucostride.workspace import materialize
 
 WINDOW_SIZES = (300, 600)
 LATENESS_CHOICES = (0, 60, 300, 900, 3_600)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from glucostride.operators.readings import glucose_slots
 from glucostride.operators.timelines import timeline, with_neighbours
-from glucostride.sources.workspace import materialize
+from glucostride.workspace import materialize
 
 # Each recurrence's column, and that of the factor on its previous value.
 _FACTORS = {"smoothed": "share", "run_position": "continues"}

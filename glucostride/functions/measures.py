@@ -27,7 +27,7 @@ def in_sensor_range(level: Column) -> Column:
 
 def total(value: Column | str) -> Column:
     """Aggregate: the sum of the non-null values, 0 if there are none."""
-    return F.coalesce(F.sum(value), F.lit(0))
+    return F.zeroifnull(F.sum(value))
 
 
 def settled(mean: Column) -> Column:

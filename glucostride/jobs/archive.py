@@ -11,7 +11,7 @@ from glucostride.operators.readings import unusable, usable, with_day
 from glucostride.operators.windows import STEP_WINDOWS, step_totals
 from glucostride.sources.parquet import in_even_files, on_days_of
 from glucostride.sources.table import Table
-from glucostride.sources.workspace import materialize
+from glucostride.workspace import materialize
 
 READING_KEY = ["account", "epoch_time"]
 LINE_KEY = ["file_name", "line_no"]
@@ -87,7 +87,7 @@ def refresh_step_totals(totals: Table, readings: DataFrame, lines: DataFrame) ->
         )
     )
     archived = readings.select(
-        *READING_KEY, end.alias("window_end"), F.coalesce("steps_count", F.lit(0)).alias("archived")
+        *READING_KEY, end.alias("window_end"), F.zeroifnull("steps_count").alias("archived")
     )
     touched = join_to(archived, uploaded.select(*window).distinct(), window, "left_semi")
     instants = (

@@ -15,7 +15,7 @@ from glucostride.operators.windows import (
 )
 from glucostride.sources.object_stores import ObjectStore
 from glucostride.sources.table import Table
-from glucostride.sources.workspace import materialize
+from glucostride.workspace import materialize
 
 
 def rebuild_summaries(

@@ -83,7 +83,7 @@ def republish(stored: DataFrame, topic: Topic, batch: str | None = None) -> Data
     """
     complete = stored.where(F.col("account").isNotNull()).select(
         *KEY,
-        F.coalesce("total_steps", F.lit(0)).alias("total_steps"),
+        F.zeroifnull("total_steps").alias("total_steps"),
         F.coalesce(finite(F.col("avg_glucose")), F.lit(0.0)).alias("avg_glucose"),
         F.coalesce("recommendation", F.lit("")).alias("recommendation"),
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from glucostride.functions import epoch
 from glucostride.operators.readings import slots, without_error_codes
 from glucostride.operators.timelines import at_offset, with_neighbours
-from glucostride.sources.workspace import materialize
+from glucostride.workspace import materialize
 
 TRAITS = ("level", "variability", "jitter", "missing_levels", "pace", "active_time")
 

@@ -6,7 +6,7 @@ from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 
-from glucostride.sources.workspace import cached
+from glucostride.workspace import cached
 
 
 def best_kmeans(vectors: DataFrame, kmeans: KMeans, n_starts: int) -> KMeansModel:

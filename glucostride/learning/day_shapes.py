@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from glucostride.functions import epoch
 from glucostride.functions.measures import in_sensor_range
-from glucostride.models.clustering import best_kmeans
+from glucostride.learning.clustering import best_kmeans
 from glucostride.operators.readings import with_day
-from glucostride.sources.workspace import materialize
+from glucostride.workspace import materialize
 
 QUARTERS = ["mean_00", "mean_06", "mean_12", "mean_18"]
 

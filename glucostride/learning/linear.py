@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glucostride.sources.table import Table
-from glucostride.sources.workspace import cached
+from glucostride.workspace import cached
 
 # A slight ridge penalty keeps the fit solvable when features are constant or repeat each other.
 _RIDGE = 1e-4

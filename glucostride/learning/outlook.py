@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from glucostride.functions import epoch
 from glucostride.functions.measures import LOW, settled
-from glucostride.models.linear import LinearModel, fit_least_squares, fit_logistic
+from glucostride.learning.linear import LinearModel, fit_least_squares, fit_logistic
 from glucostride.operators.readings import slots, without_error_codes
 from glucostride.operators.timelines import at_offset, timeline, with_neighbours
 

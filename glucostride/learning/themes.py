@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from glucostride.functions.measures import reported_band
-from glucostride.models.clustering import best_kmeans
+from glucostride.learning.clustering import best_kmeans
 from glucostride.operators.parsing import valid_recommendation_messages
-from glucostride.sources.workspace import materialize
+from glucostride.workspace import materialize
 
 VOCABULARY_SIZE = 16_384
 TERMS_PER_THEME = 6

@@ -1 +1 @@
-"""The text models that write recommendations, and the models learned from the data."""
+"""The text models that write recommendations."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from glucostride import settings
 from glucostride.operators.joins import join_to
-from glucostride.sources.workspace import materialize
+from glucostride.workspace import materialize
 
 # Blocks are hashed to tasks, which comes out more evenly if each task gets several.
 _BLOCKS_PER_TASK = 4

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from glucostride import settings
 from glucostride.functions.measures import total
-from glucostride.sources.workspace import materialize
+from glucostride.workspace import materialize
 
 _WORD_BYTES = 8
 

@@ -15,7 +15,7 @@ from glucostride.functions.measures import is_blank, settled, whole_level
 from glucostride.models.text import TextModel
 from glucostride.operators.joins import join_to, spread
 from glucostride.operators.windows import SUMMARY_WINDOWS
-from glucostride.sources.workspace import materialize
+from glucostride.workspace import materialize
 
 CASE = ["total_steps", "whole_glucose"]
 

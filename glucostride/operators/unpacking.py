@@ -16,7 +16,6 @@ from pyspark.sql.types import StructType
 
 from glucostride.operators.joins import spread
 from glucostride.operators.parsing import parse_lines
-from glucostride.sources.object_stores import ObjectStore
 
 _GZIP_ONLY = 16 + zlib.MAX_WBITS
 _PACKED_BYTES_PER_STEP = 16 * 1024
@@ -65,12 +64,6 @@ def read_files(objects: DataFrame) -> DataFrame:
     return parse_lines(lines).withColumns(verdict).drop("raw_line")
 
 
-def read_named_files(requests: DataFrame, store: ObjectStore) -> DataFrame:
-    """`read_files` for the object that each row names; the `reason` may be 'missing_object'."""
-    reason = F.when(F.col("size_bytes").isNull(), "missing_object").otherwise(F.col("reason"))
-    return read_files(store.fetch(requests)).withColumn("reason", reason).drop("size_bytes")
-
-
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Give each object's other columns once per block of its lines, in batches of bounded size."""
     for batch in batches:

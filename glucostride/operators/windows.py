@@ -49,7 +49,7 @@ def step_totals(readings: DataFrame, seconds: int) -> DataFrame:
         "account",
         F.timestamp_seconds("slot").alias("window_start"),
         F.timestamp_seconds(F.col("slot") + seconds).alias("window_end"),
-        F.coalesce("steps", F.lit(0)).alias("total_steps"),
+        F.zeroifnull("steps").alias("total_steps"),
         "n_readings",
     )
 
@@ -102,8 +102,8 @@ def with_summary(measures: DataFrame) -> DataFrame:
     """Add `total_steps` and `avg_glucose` to summed measures, each 0 if nothing is known."""
     return measures.withColumns(
         {
-            "total_steps": F.coalesce("steps", F.lit(0)),
-            "avg_glucose": F.coalesce(mean_level(), F.lit(0.0)),
+            "total_steps": F.zeroifnull("steps"),
+            "avg_glucose": F.zeroifnull(mean_level()),
         }
     )
 
@@ -180,7 +180,7 @@ def cogroup(steps: DataFrame, glucose: DataFrame, seconds: int) -> DataFrame:
         .groupBy("account", "window_start", "window_end")
         .agg(
             total("total_steps").alias("total_steps"),
-            F.coalesce(F.avg("avg_glucose"), F.lit(0.0)).alias("avg_glucose"),
+            F.zeroifnull(F.avg("avg_glucose")).alias("avg_glucose"),
         )
     )
 

@@ -12,7 +12,7 @@ from glucostride.operators.strict_json import with_fields
 from glucostride.plans.inputs import BUCKET, FOLDER, N_SHARDS
 from glucostride.sources.datasets import object_store
 from glucostride.sources.topics import FolderTopic, open_topic
-from glucostride.sources.workspace import run_folder
+from glucostride.workspace import run_folder
 
 
 def file_manifest(spark: SparkSession, data_dir: str, folder: str = FOLDER) -> DataFrame:

@@ -9,7 +9,7 @@ from glucostride.operators import parsing
 from glucostride.operators.windows import STEP_WINDOWS
 from glucostride.sources.datasets import read_table
 from glucostride.sources.table import Table
-from glucostride.sources.workspace import run_folder
+from glucostride.workspace import run_folder
 
 
 def parse_announcements(spark: SparkSession, data_dir: str) -> DataFrame:

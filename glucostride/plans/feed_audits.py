@@ -7,7 +7,7 @@ from glucostride.operators.manifest import record_files
 from glucostride.plans.inputs import BUCKET, FOLDER, usable_readings
 from glucostride.sources.datasets import object_store, read_table
 from glucostride.sources.table import Table
-from glucostride.sources.workspace import run_folder
+from glucostride.workspace import run_folder
 
 
 def unpack_record_files(spark: SparkSession, data_dir: str, folder: str = FOLDER) -> DataFrame:

@@ -9,13 +9,13 @@ from glucostride.operators.parsing import READING_COLUMNS
 from glucostride.plans.inputs import BUCKET, FOLDER
 from glucostride.sources.datasets import object_store, stream_table
 from glucostride.sources.table import Table
-from glucostride.sources.workspace import run_folder
 from glucostride.streaming.ingestion import (
     Landing,
     start_announced_ingestion,
     start_folder_ingestion,
 )
 from glucostride.streaming.runtime import Run, await_all
+from glucostride.workspace import run_folder
 
 
 def ingest_announced_files(

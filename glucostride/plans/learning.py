@@ -5,10 +5,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glucostride.models import anomalies, day_shapes, outlook
-from glucostride.models.linear import LinearModel
+from glucostride.learning import anomalies, day_shapes, outlook
+from glucostride.learning.linear import LinearModel
 from glucostride.plans.inputs import usable_readings
-from glucostride.sources.workspace import run_folder
+from glucostride.workspace import run_folder
 
 CUT = datetime(2025, 3, 5, tzinfo=UTC)
 

@@ -11,10 +11,10 @@ from glucostride.operators.joins import union_all
 from glucostride.schemas import RECOMMENDATION_FIELDS, STEP_FIELDS
 from glucostride.sources.datasets import announcement_topic, object_store, read_table
 from glucostride.sources.topics import FolderTopic, Topic
-from glucostride.sources.workspace import run_folder
 from glucostride.streaming.monitor import Monitor
 from glucostride.streaming.replay import in_arrival_order
 from glucostride.streaming.windows import from_messages
+from glucostride.workspace import run_folder
 
 
 def publish_step_counts(

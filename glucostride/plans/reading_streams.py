@@ -11,11 +11,11 @@ from glucostride.plans.inputs import reading_stream
 from glucostride.schemas import ALERT_FIELDS
 from glucostride.sources.table import Table
 from glucostride.sources.topics import FolderTopic
-from glucostride.sources.workspace import run_folder
 from glucostride.streaming import revisions, status, windows
 from glucostride.streaming.clock import ArrivalClock
 from glucostride.streaming.runtime import Run, append_available, await_all
 from glucostride.streaming.windows import ALLOWED_LATENESS
+from glucostride.workspace import run_folder
 
 
 def stream_summary_with_lateness(

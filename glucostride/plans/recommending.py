@@ -13,7 +13,7 @@ from glucostride.plans.inputs import usable_readings
 from glucostride.sources.datasets import read_table
 from glucostride.sources.table import Table
 from glucostride.sources.topics import open_topic
-from glucostride.sources.workspace import run_folder
+from glucostride.workspace import run_folder
 
 _SUMMARY = ("account", "window_end", "total_steps", "avg_glucose")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from glucostride.analytics import replies
-from glucostride.models.themes import reply_themes
+from glucostride.learning.themes import reply_themes
 from glucostride.sources.datasets import read_table
 
 

@@ -6,10 +6,10 @@ from glucostride import schemas
 from glucostride.sources.batch_log import BatchLog
 from glucostride.sources.datasets import object_store, stream_table
 from glucostride.sources.table import Table
-from glucostride.sources.workspace import run_folder
 from glucostride.streaming import consumers
 from glucostride.streaming.clock import ArrivalClock
 from glucostride.streaming.runtime import Run, append_available, await_all
+from glucostride.workspace import run_folder
 
 
 def load_recommendation_messages(

@@ -6,7 +6,7 @@ from glucostride.jobs import archive
 from glucostride.plans.inputs import usable_readings
 from glucostride.sources.datasets import read_table
 from glucostride.sources.table import Table
-from glucostride.sources.workspace import run_folder
+from glucostride.workspace import run_folder
 
 
 def compact_reading_archive(

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from glucostride import schemas, settings
 from glucostride.operators.joins import look_up, spread
+from glucostride.operators.unpacking import read_files
 from glucostride.sources.folders import Folder
 from glucostride.sources.parquet import read_parquet, stream_parquet
 
@@ -47,6 +48,11 @@ class ObjectStore(ABC):
         The size is null if there is no such object. `requests` should be cached or cheap.
         """
 
+    def read_lines(self, requests: DataFrame) -> DataFrame:
+        """`read_files` for the object that each row names; the `reason` may be 'missing_object'."""
+        reason = F.when(F.col("size_bytes").isNull(), "missing_object").otherwise(F.col("reason"))
+        return read_files(self.fetch(requests)).withColumn("reason", reason).drop("size_bytes")
+
 
 class TableStore(ObjectStore):
     """Objects packed into a Parquet table, one per row, which suits billions of tiny files."""

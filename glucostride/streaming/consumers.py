@@ -10,10 +10,10 @@ from glucostride.operators import parsing
 from glucostride.sources.batch_log import BatchLog
 from glucostride.sources.object_stores import OBJECT_KEY, ObjectStore
 from glucostride.sources.table import Table
-from glucostride.sources.workspace import cached
 from glucostride.streaming.clock import ArrivalClock
 from glucostride.streaming.revisions import fold_batch
 from glucostride.streaming.runtime import Run
+from glucostride.workspace import cached
 
 MATCH_TOLERANCE = 300
 

@@ -10,12 +10,12 @@ from glucostride.functions.file_names import file_epoch, name_in_folder
 from glucostride.operators.joins import union_all
 from glucostride.operators.parsing import parse_announcements
 from glucostride.operators.readings import with_day
-from glucostride.operators.unpacking import read_files, read_named_files
+from glucostride.operators.unpacking import read_files
 from glucostride.sources.batch_log import BatchLog
 from glucostride.sources.object_stores import OBJECT_KEY, ObjectStore
 from glucostride.sources.table import Table
-from glucostride.sources.workspace import cached
 from glucostride.streaming.runtime import Run
+from glucostride.workspace import cached
 
 
 class Landing:
@@ -57,7 +57,7 @@ def start_announced_ingestion(
             deliveries = requests.where(F.col("reason").isNull()).drop("reason", "raw_text")
             if each_file_once:
                 deliveries = _first_deliveries(deliveries, landing.loaded)
-            with cached(read_named_files(deliveries, store)) as lines:
+            with cached(store.read_lines(deliveries)) as lines:
                 landing.land(lines, batch, invalid)
                 if each_file_once:
                     # Written last: a batch that broke off earlier must find the same files to load.

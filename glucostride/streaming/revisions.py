@@ -24,8 +24,8 @@ from glucostride.operators.windows import (
     with_summary,
 )
 from glucostride.sources.table import Table
-from glucostride.sources.workspace import cached
 from glucostride.streaming.runtime import Run
+from glucostride.workspace import cached
 
 SESSION_GAP = 1_800
 DAILY_STEP_GOAL = 10_000

@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 
 from glucostride import schemas
-from glucostride.models import anomalies, day_shapes, outlook, themes
-from glucostride.models.linear import LinearModel
+from glucostride.learning import anomalies, day_shapes, outlook, themes
+from glucostride.learning.linear import LinearModel
 from glucostride.plans import learning, sql
 from tests.building import at, frame, reading, recommendation_message, rows_of
 from tests.comparing import assert_same_rows, database

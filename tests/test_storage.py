@@ -8,9 +8,9 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from glucostride import schemas
+from glucostride import schemas, workspace
 from glucostride.session import temporary_defaults
-from glucostride.sources import topics, workspace
+from glucostride.sources import topics
 from glucostride.sources.batch_log import BatchLog
 from glucostride.sources.folders import Folder
 from glucostride.sources.table import Table

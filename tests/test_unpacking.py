@@ -6,7 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from glucostride.operators.unpacking import read_files, read_named_files
+from glucostride.operators.unpacking import read_files
 from glucostride.plans.inputs import BUCKET, FOLDER
 from glucostride.sources.object_stores import open_store
 from tests.building import add_files, add_rows, frame, line, packed, rows_of, stored_object
@@ -83,7 +83,7 @@ def test_named_files_are_read_once_per_request_and_names_are_taken_literally(spa
     names = ["data/a.gz", "data/a.gz", "data/old/b c%20é.gz", *strays]
     requests = [(BUCKET, name) for name in names] + [("..", "outside.gz"), ("other", "data/a.gz")]
     named = frame(spark, requests, "bucket_name string, object_name string")
-    lines = read_named_files(named, store)
+    lines = store.read_lines(named)
     assert rows_of(lines.groupBy("account", "reason").count()) == [
         (None, "missing_object", len(strays) + 2),
         ("a", None, 4),

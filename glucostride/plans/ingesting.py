@@ -7,7 +7,7 @@ from glucostride.functions.file_names import name_in_folder
 from glucostride.jobs.rebuild import rebuild_summaries
 from glucostride.operators.parsing import READING_COLUMNS
 from glucostride.plans.inputs import BUCKET, FOLDER
-from glucostride.sources.datasets import object_store, stream_table
+from glucostride.sources.datasets import announcement_topic, object_store
 from glucostride.sources.table import Table
 from glucostride.streaming.ingestion import (
     Landing,
@@ -75,6 +75,6 @@ def _land_announced(
 ) -> Landing:
     work = run_folder(spark, work_dir)
     landing, store = Landing(spark, work), object_store(spark, data_dir)
-    messages = stream_table(spark, data_dir, "announcements")
+    messages = announcement_topic(spark, data_dir).stream()
     await_all(start_announced_ingestion(messages, store, landing, Run.within(work), each_file_once))
     return landing

@@ -1,9 +1,13 @@
 """The inputs that most jobs start from, and where the live feed lies unless they are told."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
 from glucostride.operators.readings import usable
 from glucostride.sources.datasets import read_table, stream_table
+from glucostride.streaming.clock import ArrivalClock
+from glucostride.streaming.replay import replay
 
 BUCKET = "wearable-feed"
 FOLDER = "data"
@@ -18,3 +22,14 @@ def usable_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def reading_stream(spark: SparkSession, data_dir: str, at_once: bool = False) -> DataFrame:
     """The same readings as a stream; see `stream_parquet` for `at_once`."""
     return usable(stream_table(spark, data_dir, "readings", at_once))
+
+
+def replay_to_end(
+    spark: SparkSession, data_dir: str, work_dir: str, *tables: str
+) -> Iterator[tuple[str, ArrivalClock]]:
+    """The data folder for each run of a `replay`, with a clock that the last run finds closed."""
+    clock = ArrivalClock(spark, f"{work_dir}/clock")
+    for feed_dir, is_last in replay(spark, data_dir, tables, work_dir):
+        if is_last:
+            clock.close()
+        yield feed_dir, clock

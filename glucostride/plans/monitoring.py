@@ -12,7 +12,7 @@ from glucostride.schemas import RECOMMENDATION_FIELDS, STEP_FIELDS
 from glucostride.sources.datasets import announcement_topic, object_store, read_table
 from glucostride.sources.topics import FolderTopic, Topic
 from glucostride.streaming.monitor import Monitor
-from glucostride.streaming.replay import in_arrival_order
+from glucostride.streaming.replay import replay
 from glucostride.streaming.windows import from_messages
 from glucostride.workspace import run_folder
 
@@ -78,23 +78,22 @@ def run_monitoring_app(
     windows in the checkpoint, and the next run resumes from there.
     """
     work = run_folder(spark, work_dir)
-    monitor = Monitor(
-        spark,
-        FolderTopic(spark, f"{work}/subscription"),
-        object_store(spark, data_dir),
-        work,
-        step_topic=FolderTopic(spark, f"{work}/step_topic"),
-        recommendation_topic=FolderTopic(spark, f"{work}/recommendation_topic"),
-        table=RecommendationTable(spark, f"{work}/recommendations"),
-        model=model,
-    )
-    spans = in_arrival_order(read_table(spark, data_dir, "announcements"), "publish_time", n_runs)
-    for number, (batch, messages) in enumerate(spans, start=1):
-        monitor.subscription.publish(messages, batch)
-        monitor.catch_up(drain=number == len(spans))
+    steps = FolderTopic(spark, f"{work}/step_topic")
+    recommendations = FolderTopic(spark, f"{work}/recommendation_topic")
+    for feed_dir, is_last in replay(spark, data_dir, ["announcements"], work, n_runs):
+        Monitor(
+            spark,
+            announcement_topic(spark, feed_dir),
+            object_store(spark, data_dir),
+            work,
+            step_topic=steps,
+            recommendation_topic=recommendations,
+            table=RecommendationTable(spark, f"{work}/recommendations"),
+            model=model,
+        ).catch_up(drain=is_last)
     topics = {
-        "steps": _published_steps(monitor.step_topic),
-        "recommendations": _published_recommendations(monitor.recommendation_topic),
+        "steps": _published_steps(steps),
+        "recommendations": _published_recommendations(recommendations),
     }
     messages = union_all([rows.withColumn("topic", F.lit(name)) for name, rows in topics.items()])
     return messages.select("topic", "account", "window_end", "total_steps", "avg_glucose")

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from glucostride.functions.payloads import alert_payload
 from glucostride.operators.strict_json import with_fields
-from glucostride.plans.inputs import reading_stream
+from glucostride.plans.inputs import reading_stream, replay_to_end
 from glucostride.schemas import ALERT_FIELDS
 from glucostride.sources.table import Table
 from glucostride.sources.topics import FolderTopic
 from glucostride.streaming import revisions, status, windows
-from glucostride.streaming.clock import ArrivalClock
 from glucostride.streaming.runtime import Run, append_available, await_all
 from glucostride.streaming.windows import ALLOWED_LATENESS
 from glucostride.workspace import run_folder
@@ -26,9 +25,11 @@ def stream_summary_with_lateness(
 ) -> DataFrame:
     """Append each account summary once, after waiting `lateness` seconds for late readings."""
     work = run_folder(spark, work_dir)
-    readings = reading_stream(spark, data_dir, at_once=True)
-    closed = windows.closed_summaries(readings, ArrivalClock.ended(spark, work), lateness=lateness)
-    return append_available(closed, work)
+    for feed_dir, clock in replay_to_end(spark, data_dir, work, "readings"):
+        readings = reading_stream(spark, feed_dir, at_once=True)
+        closed = windows.closed_summaries(readings, clock, lateness=lateness)
+        output = append_available(closed, work)
+    return output
 
 
 def stream_summary_by_event_progress(
@@ -57,9 +58,10 @@ def stream_glucose_alerts(
     """Publish one alert each time an account's 15-minute mean glucose turns low or high."""
     work = run_folder(spark, work_dir)
     topic = FolderTopic(spark, f"{work}/alert_topic")
-    readings = reading_stream(spark, data_dir, at_once=True)
-    alerts = windows.glucose_alerts(readings, ArrivalClock.ended(spark, work))
-    await_all(Run.within(work).start(windows.as_messages(alerts, alert_payload()), topic.publish))
+    for feed_dir, clock in replay_to_end(spark, data_dir, work, "readings"):
+        alerts = windows.glucose_alerts(reading_stream(spark, feed_dir, at_once=True), clock)
+        messages = windows.as_messages(alerts, alert_payload())
+        await_all(Run.within(work).start(messages, topic.publish))
     published = with_fields(topic.read(), F.col("payload"), ALERT_FIELDS)
     return windows.from_messages(published, ALERT_FIELDS).drop("payload")
 
@@ -70,7 +72,7 @@ def stream_summary_revisions(
     """Keep a summary table that shows windows at once and revises them for late readings."""
     work = run_folder(spark, work_dir)
     table = Table(spark, f"{work}/summaries", by_day=True)
-    readings = reading_stream(spark, data_dir)
+    readings = reading_stream(spark, data_dir, at_once=True)
     await_all(revisions.start_summary_revisions(readings, table, Run.within(work)))
     return table.read().select(
         "account", "window_end", "total_steps", "avg_glucose", "n_late", "last_received_at"
@@ -83,7 +85,7 @@ def stream_dedup_readings(
     """Keep a table with one reading per account and time: the copy that arrived first."""
     work = run_folder(spark, work_dir)
     table = Table(spark, f"{work}/readings", by_day=True)
-    readings = reading_stream(spark, data_dir)
+    readings = reading_stream(spark, data_dir, at_once=True)
     await_all(revisions.start_deduplication(readings, table, Run.within(work)))
     return table.read().drop("day")
 
@@ -97,7 +99,7 @@ def stream_daily_step_goal(
     """Keep each account's steps per day, and the 5-minute window in which it reached the goal."""
     work = run_folder(spark, work_dir)
     table = Table(spark, f"{work}/goals", by_day=True)
-    readings = reading_stream(spark, data_dir)
+    readings = reading_stream(spark, data_dir, at_once=True)
     await_all(revisions.start_step_goals(readings, table, Run.within(work), goal))
     return table.read().drop("slots")
 
@@ -111,7 +113,7 @@ def stream_wear_sessions(
     """Keep each account's wear sessions, which a silence of more than `gap` seconds ends."""
     work = run_folder(spark, work_dir)
     table = Table(spark, f"{work}/sessions", by_day=True)
-    readings = reading_stream(spark, data_dir)
+    readings = reading_stream(spark, data_dir, at_once=True)
     await_all(revisions.start_wear_sessions(readings, table, Run.within(work), gap))
     return revisions.read_wear_sessions(table, gap)
 

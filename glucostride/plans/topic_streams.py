@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from glucostride import schemas
+from glucostride.plans.inputs import replay_to_end
 from glucostride.sources.batch_log import BatchLog
-from glucostride.sources.datasets import object_store, stream_table
+from glucostride.sources.datasets import announcement_topic, object_store, stream_table
 from glucostride.sources.table import Table
 from glucostride.streaming import consumers
-from glucostride.streaming.clock import ArrivalClock
 from glucostride.streaming.runtime import Run, append_available, await_all
 from glucostride.workspace import run_folder
 
@@ -29,12 +29,11 @@ def stream_match_output_topics(
 ) -> DataFrame:
     """Pair each step message with its account's recommendations of about the same time, if any."""
     work = run_folder(spark, work_dir)
-    matches = consumers.match_topics(
-        stream_table(spark, data_dir, "step_messages", at_once=True),
-        stream_table(spark, data_dir, "recommendation_messages", at_once=True),
-        ArrivalClock.ended(spark, work),
-    )
-    return append_available(matches, work)
+    tables = "step_messages", "recommendation_messages"
+    for feed_dir, clock in replay_to_end(spark, data_dir, work, *tables):
+        steps, replies = (stream_table(spark, feed_dir, name, at_once=True) for name in tables)
+        output = append_available(consumers.match_topics(steps, replies, clock), work)
+    return output
 
 
 def stream_feed_throughput(
@@ -44,7 +43,7 @@ def stream_feed_throughput(
     work = run_folder(spark, work_dir)
     minutes = Table(spark, f"{work}/minutes")
     metering = consumers.start_feed_metering(
-        stream_table(spark, data_dir, "announcements"),
+        announcement_topic(spark, data_dir).stream(),
         object_store(spark, data_dir),
         Table(spark, f"{work}/messages", by_day=True),
         minutes,

@@ -64,6 +64,13 @@ class Folder:
         finally:
             stream.close()
 
+    def rename(self, target: "Folder") -> None:
+        """Give the folder a new path in one step. It is an error if something is there."""
+        if target.exists():
+            raise FileExistsError(f"{target.path} was written by another job meanwhile")
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"could not rename {self.path} to {target.path}")
+
     @contextmanager
     def staged(self) -> Iterator["Folder"]:
         """Give a hidden sibling folder to fill, which takes this folder's name once it is done.
@@ -73,7 +80,4 @@ class Folder:
         """
         staging = Folder(self.spark, self._path.getParent().toString()) / f"_{uuid.uuid4().hex}"
         yield staging
-        if self.exists():
-            raise FileExistsError(f"{self.path} was written by another job meanwhile")
-        if not self._fs.rename(staging._path, self._path):
-            raise OSError(f"could not rename {staging.path} to {self.path}")
+        staging.rename(self)

@@ -19,9 +19,9 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def stream_parquet(spark: SparkSession, path: str, schema: str, at_once: bool = False) -> DataFrame:
     """A Parquet file, or the files appearing anywhere below a folder, as a stream.
 
-    Micro-batches are of bounded size and take the oldest files first. If the files are in no order,
-    a job that closes windows must take all waiting ones `at_once`: an early batch could otherwise
-    close a window that a later one has readings for.
+    Micro-batches are of bounded size and take the oldest files first, unless all waiting files are
+    taken `at_once`. That is for jobs that close windows, since the files are in no order, and for
+    jobs that scan a large table for every batch, which should pay for that once.
     """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if not at_once:

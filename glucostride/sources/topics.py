@@ -38,10 +38,13 @@ class Topic(ABC):
 
 
 class FolderTopic(Topic):
-    """A folder of messages. Each named batch is published exactly once."""
+    """A folder of messages. Each named batch is published exactly once.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.path = str(path)
+    `at_once` lifts the bound on the size of a micro-batch.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, at_once: bool = False):
+        self._at_once = at_once
         self._folder = Folder(spark, path)
         self._log = BatchLog(spark, path, schemas.MESSAGES)
 
@@ -50,7 +53,7 @@ class FolderTopic(Topic):
 
     def stream(self) -> DataFrame:
         folder = self._folder.create()
-        return stream_parquet(folder.spark, folder.path, schemas.MESSAGES)
+        return stream_parquet(folder.spark, folder.path, schemas.MESSAGES, self._at_once)
 
     def publish(self, messages: DataFrame, batch: str | None = None) -> None:
         """Messages keep a `message_id` that they have; others get one from their content."""

@@ -27,13 +27,6 @@ class ArrivalClock:
         self._folder = Folder(spark, path)
         self._disorder = disorder
 
-    @classmethod
-    def ended(cls, spark: SparkSession, work_dir: str) -> "ArrivalClock":
-        """The clock of a job whose whole input is there already."""
-        clock = cls(spark, f"{work_dir}/clock")
-        clock.close()
-        return clock
-
     def advance(self, epoch_seconds: int) -> None:
         """Declare that all that arrived before this time is there for the streams to read."""
         tick = self._folder / str(epoch_seconds)

@@ -1,17 +1,64 @@
-"""Feeding recorded rows to a stream again, in the order in which they first arrived."""
+"""Feeding recorded tables to a stream in the order in which their rows first arrived.
 
-from pyspark.sql import DataFrame
+A stream that closes windows can't take a table's files a few at a time, because they are in no
+order. Nor can it take a huge table at once, because all its windows would be open together. So such
+a table is sorted into spans of arrival time, and the stream is shown one more span for each run.
+"""
+
+from collections.abc import Iterator, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from glucostride import settings
+from glucostride.sources.datasets import ARRIVAL_COLUMNS, read_table, table_path
+from glucostride.sources.folders import Folder
+
+
+def replay(
+    spark: SparkSession,
+    data_dir: str,
+    tables: Sequence[str],
+    work_dir: str,
+    n_spans: int | None = None,
+) -> Iterator[tuple[str, bool]]:
+    """For each span, give a data folder with the tables up to it, and whether it is the last.
+
+    By default a span is as large as a micro-batch may be, and tables that fit in one are given as
+    they are. With the same `work_dir`, a replay that broke off goes on where it was.
+    """
+    if n_spans is None:
+        size = sum(Folder(spark, table_path(data_dir, name)).size() for name in tables)
+        n_spans = size // settings.max_batch_bytes(spark) + 1
+    waiting, feed_dir = Folder(spark, f"{work_dir}/replay/waiting"), f"{work_dir}/replay/feed"
+    if n_spans == 1 and not waiting.exists():
+        yield data_dir, True
+        return
+
+    feeds = {name: Folder(spark, table_path(feed_dir, name)).create() for name in tables}
+    for name in tables:
+        if not (waiting / name).exists():
+            rows = _in_spans(read_table(spark, data_dir, name), ARRIVAL_COLUMNS[name], n_spans)
+            with (waiting / name).staged() as staging:
+                rows.write.partitionBy("span").parquet(staging.path)
+
+    spans = sorted({span for name in tables for span in (waiting / name).names()})
+    for span in spans:
+        for name, feed in feeds.items():
+            if (waiting / name / span).exists():
+                (waiting / name / span).rename(feed / span)
+        if span != spans[-1]:
+            yield feed_dir, False
+    yield feed_dir, True
+
 
-def in_arrival_order(rows: DataFrame, arrival: str, parts: int) -> list[tuple[str, DataFrame]]:
-    """Cut rows into `parts` equally long spans of arrival time; give each with a batch name."""
-    seconds = F.unix_seconds(arrival)
-    first, last = rows.agg(F.min(seconds), F.max(seconds)).first()
-    if first is None:
-        return []
-    length = (last - first) // parts + 1
-    return [
-        (f"from-{start}", rows.where(seconds.between(start, start + length - 1)))
-        for start in range(first, last + 1, length)
-    ]
+def _in_spans(rows: DataFrame, arrival: str, n_spans: int) -> DataFrame:
+    """Add the `span`, whose names sort by time. Spans hold about equally many rows."""
+    n_tasks = max(n_spans, settings.shuffle_partitions(rows.sparkSession))
+    number = F.floor(F.spark_partition_id() / n_tasks * n_spans)
+    # The row number splits an instant at which too many rows arrived for one task.
+    return (
+        rows.withColumn("span", F.monotonically_increasing_id())
+        .repartitionByRange(n_tasks, arrival, "span")
+        .withColumn("span", F.format_string("%06d", number))
+    )

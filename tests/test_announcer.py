@@ -55,14 +55,14 @@ def test_only_record_files_of_the_bucket_and_its_shards_are_announced(announcer_
 
 
 @pytest.mark.parametrize("n_writes", [1, 2], ids=["after recording", "after publishing"])
-def test_a_resumed_schedule_sends_no_file_twice_and_skips_none(announcer_of, topic, n_writes):
+def test_a_resumed_schedule_sends_each_file_exactly_once(announcer_of, topic, tmp_path, n_writes):
     staged = {60: -100, 300: -100, 360: 300.5, 420: 421}
     announcer = announcer_of(
         [stored_object(record_name(0, 0, time), b"", updated) for time, updated in staged.items()]
     )
 
     def run_until(seconds):
-        return announcer.announce_due(f"{topic.path}-record", at(0), at(600), at(seconds))
+        return announcer.announce_due(f"{tmp_path}/record", at(0), at(600), at(seconds))
 
     with pytest.raises(Crash), crash_after(n_writes):
         run_until(60)

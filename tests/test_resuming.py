@@ -5,6 +5,8 @@ from pyspark.errors import StreamingQueryException
 
 from glucostride import settings
 from glucostride.plans import catalog
+from glucostride.sources.datasets import table_path
+from glucostride.sources.folders import Folder
 from tests.building import add_rows
 from tests.comparing import assert_as_defined
 from tests.crashing import Crash, crash_after
@@ -36,14 +38,15 @@ def test_a_stream_in_shuffled_batches_that_crashes_after_each_write(
         return JOBS[job](spark, str(tmp_path), work_dir=f"{tmp_path}/work")
 
     configure({settings.BATCH_BYTES: 1})
-    first, *later = (odd_tables()[streamed][start::3] for start in range(3))
+    first, second, third, fourth = (odd_tables()[streamed][start::4] for start in range(4))
     add_rows(tmp_path, **(odd_tables() | {streamed: first}))
     run()
-    for rows in later:
-        add_rows(tmp_path, **{streamed: rows})
+    add_rows(tmp_path, **{streamed: second})
     for _ in range(writes_per_batch):
         with pytest.raises(StreamingQueryException, match="Crash after"), crash_after(1):
             run()
+    for rows in (third, fourth):
+        add_rows(tmp_path, **{streamed: rows})
     assert_as_defined(run(), job, odd_dir)
 
 
@@ -56,6 +59,25 @@ def test_a_stream_that_crashes_just_after_closing_its_windows(spark, odd_dir, tm
     assert_as_defined(JOBS[job](spark, str(odd_dir), work_dir=str(tmp_path)), job, odd_dir)
 
 
+@pytest.mark.parametrize(
+    ("job", "largest_table"),
+    [
+        ("run_monitoring_app", "announcements"),
+        ("stream_glucose_alerts", "readings"),
+        ("stream_match_output_topics", "recommendation_messages"),
+        ("stream_summary_with_lateness", "readings"),
+    ],
+)
+def test_a_recording_is_replayed_in_spans_across_a_crash(
+    spark, configure, odd_dir, tmp_path, job, largest_table
+):
+    configure({settings.BATCH_BYTES: Folder(spark, table_path(odd_dir, largest_table)).size() // 2})
+    with pytest.raises(StreamingQueryException, match="Crash after"), crash_after(3, "/batch="):
+        JOBS[job](spark, str(odd_dir), work_dir=str(tmp_path))
+    assert_as_defined(JOBS[job](spark, str(odd_dir), work_dir=str(tmp_path)), job, odd_dir)
+    assert len(list(tmp_path.glob(f"replay/feed/{largest_table}.parquet/span=*"))) >= 2
+
+
 @pytest.mark.parametrize(
     "job",
     [

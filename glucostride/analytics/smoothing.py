@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from glucostride.functions import epoch
 from glucostride.operators.readings import glucose_slots
-from glucostride.operators.timelines import timeline, with_neighbours
+from glucostride.operators.timelines import stretch_length, timeline, with_neighbours
 from glucostride.workspace import materialize
 
 # Each recurrence's column, and that of the factor on its previous value.
@@ -37,13 +38,19 @@ def smooth(readings: DataFrame, weight: float = 0.3, max_gap: int = 1_800) -> Da
         "smoothed": (1 - share) * F.col("level"),
         "run_position": F.lit(1).cast("bigint"),
     }
-    chained = materialize(_chain(slots.withColumns(steps), _STRETCH))
-    if not chained.where(F.col("continues") == 1).isEmpty():
-        chained = _with_inherited(chained)
+    chained = _chain(slots.withColumns(steps), _STRETCH)
+    if _may_cross_border(readings, max_gap):
+        chained = _with_inherited(materialize(chained))
     slot_start = F.timestamp_seconds("slot").alias("slot_start")
     return chained.select("account", slot_start, "level", *_FACTORS)
 
 
+def _may_cross_border(readings: DataFrame, max_gap: int) -> bool:
+    """Whether any reading lies near enough to the end of a stretch for its run to go on."""
+    time, length = F.col("epoch_time"), stretch_length(readings.sparkSession)
+    return readings.where(epoch.floor_to(time + max_gap, length) > time).count() > 0
+
+
 def _with_inherited(chained: DataFrame) -> DataFrame:
     """Complete the runs that began in an earlier stretch, by chaining the stretches' last slots."""
     ends = chained.groupBy(*_STRETCH).agg(

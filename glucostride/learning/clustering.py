@@ -11,11 +11,9 @@ from glucostride.workspace import cached
 
 def best_kmeans(vectors: DataFrame, kmeans: KMeans, n_starts: int) -> KMeansModel:
     """Fit `features` from several fixed seeds at once, and keep the tightest clustering."""
+    starts = [kmeans.copy().setSeed(seed) for seed in range(n_starts)]
+    # Each call copies Spark's local properties, and threads must not share a copy.
+    fits = [inheritable_thread_target(vectors.sparkSession)(start.fit) for start in starts]
     with cached(vectors.select("features")) as features, ThreadPoolExecutor(n_starts) as pool:
-
-        @inheritable_thread_target(vectors.sparkSession)
-        def fit(start: KMeans) -> KMeansModel:
-            return start.fit(features)
-
-        models = pool.map(fit, [kmeans.copy().setSeed(seed) for seed in range(n_starts)])
-        return min(models, key=lambda model: model.summary.trainingCost)
+        models = list(pool.map(lambda fit: fit(features), fits))
+    return min(models, key=lambda model: model.summary.trainingCost)

@@ -17,13 +17,15 @@ from glucostride.learning.linear import LinearModel, fit_least_squares, fit_logi
 from glucostride.operators.readings import slots, without_error_codes
 from glucostride.operators.timelines import at_offset, timeline, with_neighbours
 
+# Seconds that the models look ahead, and that the description of a slot looks back.
 HORIZON = 1_800
+LOOK_BACK = epoch.DAY
 
 # How many slots back earlier levels and steps are taken from, and the daily cycles of meals.
 _LAGS = (1, 3, 6, 12)
 _CYCLES_PER_DAY = (1, 4)
 
-# Features are measured in these units, so that the ridge penalty treats them alike.
+# Levels are measured in tens of mg/dL, and steps as a share of the most that a slot can truly hold.
 _LEVEL_UNIT = 10
 _MOST_SLOT_STEPS = 1_000
 
@@ -74,7 +76,7 @@ def _described_slots(readings: DataFrame) -> DataFrame:
     outcomes = {"actual": at_offset("level", HORIZON), "went_low": settled(lowest_ahead) < LOW}
     paced = slots(without_error_codes(readings)).withColumn("pace", pace)
     return (
-        with_neighbours(paced, _features() | outcomes, epoch.DAY)
+        with_neighbours(paced, _features() | outcomes, LOOK_BACK)
         .where(F.col("level").isNotNull())
         .withColumn("slot_start", F.timestamp_seconds("slot"))
     )
@@ -82,6 +84,7 @@ def _described_slots(readings: DataFrame) -> DataFrame:
 
 @cache
 def _features() -> dict[str, Column]:
+    """What the models know of a slot. Whatever its history is too short for counts as 0."""
     level, slot = F.col("level"), F.col("slot")
 
     def earlier(name: str, lag: int) -> Column:
@@ -89,12 +92,12 @@ def _features() -> dict[str, Column]:
         is_recent = slot - F.lag(slot, lag).over(timeline()) <= 2 * lag * epoch.SLOT
         return F.when(is_recent, F.lag(name, lag).over(timeline()))
 
-    def last_day(aggregate: Column) -> Column:
+    def recent(aggregate: Column) -> Column:
         """A difference of running totals, since Spark adds up a sliding frame anew for each row."""
-        now, then = (timeline().rangeBetween(Window.unboundedPreceding, -s) for s in (0, epoch.DAY))
+        now, then = (timeline().rangeBetween(Window.unboundedPreceding, -s) for s in (0, LOOK_BACK))
         return aggregate.over(now) - F.zeroifnull(aggregate.over(then))
 
-    usual = F.try_divide(last_day(F.sum(level)), last_day(F.count(level)))
+    usual = F.try_divide(recent(F.sum(level)), recent(F.count(level)))
     angle = epoch.second_of_day(slot) * (2 * math.pi / epoch.DAY)
     margin = (level - LOW) / _LEVEL_UNIT
     features = {

@@ -189,9 +189,11 @@ def _shuffled_as_panes(readings: DataFrame, windows: Windows) -> GroupedData:
     """Repeat panes for their windows only after the shuffle, which then ignores the overlap."""
     time, length = F.col("epoch_time"), stretch_length(readings.sparkSession, windows.pane)
     panes = slots(readings, windows.pane).withColumnRenamed("slot", "epoch_time")
-    panes = in_stretches(panes, time, time + windows.span, length)
+    panes = in_stretches(panes, time, time + windows.span, length).repartition("account", "stretch")
+    # With an account's panes next to each other, its windows stay in the processor's cache.
+    panes = panes.sortWithinPartitions(F.xxhash64("account"))
     return (
-        assign_windows(panes.repartition("account", "stretch"), windows.period, windows.span)
+        assign_windows(panes, windows.period, windows.span)
         .where(F.col("stretch") == epoch.floor_to(F.col("end"), length))
         .groupBy("account", "stretch", "end")
     )

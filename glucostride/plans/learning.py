@@ -1,5 +1,6 @@
 """Models that are learned from the reading archive."""
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,8 @@ def forecast_glucose_30m(
     """Train and save a half-hour forecast on the time before `cut`; try it on the time after."""
     readings, path = usable_readings(spark, data_dir), run_folder(spark, model_dir)
     outlook.train_forecast(readings, cut).save(spark, path)
-    return _held_out(outlook.forecast(readings, LinearModel.load(spark, path)), cut, "actual")
+    scored = _score_from(cut, outlook.forecast, readings, LinearModel.load(spark, path))
+    return scored.dropna(subset="actual")
 
 
 def predict_low_glucose(
@@ -28,7 +30,8 @@ def predict_low_glucose(
     """Train and save the risk of a low on the time before `cut`; try it on the time after."""
     readings, path = usable_readings(spark, data_dir), run_folder(spark, model_dir)
     outlook.train_low_risk(readings, cut).save(spark, path)
-    return _held_out(outlook.low_risk(readings, LinearModel.load(spark, path)), cut, "went_low")
+    scored = _score_from(cut, outlook.low_risk, readings, LinearModel.load(spark, path))
+    return scored.dropna(subset="went_low")
 
 
 def cluster_day_profiles(spark: SparkSession, data_dir: str, n_clusters: int = 4) -> DataFrame:
@@ -41,5 +44,12 @@ def unusual_account_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.unusual_days(usable_readings(spark, data_dir))
 
 
-def _held_out(scored: DataFrame, cut: datetime, outcome: str) -> DataFrame:
-    return scored.where((F.col("slot_start") >= F.lit(cut)) & F.col(outcome).isNotNull())
+def _score_from(
+    start: datetime,
+    score: Callable[[DataFrame, LinearModel], DataFrame],
+    readings: DataFrame,
+    model: LinearModel,
+) -> DataFrame:
+    """Score the slots from an instant on, reading only as far back as the models look."""
+    needed = readings.where(F.col("epoch_time") >= start.timestamp() - outlook.LOOK_BACK)
+    return score(needed, model).where(F.col("slot_start") >= F.lit(start))

@@ -7,10 +7,14 @@ The statements are there to be read and tested against; no job runs them.
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 
+_FOLDER = files(__name__)
+_TERMS = _FOLDER / "_terms.sql"
+_UNPACKED_TERMS = _FOLDER / "unpacked" / "_terms.sql"
+
 
 def definitions() -> dict[str, str]:
     """By job, a self-contained statement over the input tables."""
-    return _statements(files(__name__))
+    return _statements(_FOLDER, _TERMS)
 
 
 def unpacked_definitions() -> dict[str, str]:
@@ -19,18 +23,18 @@ def unpacked_definitions() -> dict[str, str]:
     `unpacked_objects` has each object's `status`, `n_bytes` and `n_lines`. `object_lines` has each
     line's `line_no`, and its reading or else the `reason` against it and its `raw_text`.
     """
-    return _statements(files(__name__), files(__name__) / "unpacked")
+    return _statements(_FOLDER / "unpacked", _TERMS, _UNPACKED_TERMS)
 
 
-def shared_terms() -> str:
-    """The named subqueries that the statements over the input tables start with."""
-    return (files(__name__) / "_terms.sql").read_text()
+def partial_definitions() -> dict[str, str]:
+    """For jobs that estimate or learn some columns, their rows with only the other columns."""
+    return _statements(_FOLDER / "partial", _TERMS, _UNPACKED_TERMS)
 
 
-def _statements(*folders: Traversable) -> dict[str, str]:
-    terms = ",\n".join((folder / "_terms.sql").read_text() for folder in folders)
+def _statements(folder: Traversable, *term_files: Traversable) -> dict[str, str]:
+    terms = ",\n".join(file.read_text() for file in term_files)
     return {
         file.name.removesuffix(".sql"): f"WITH\n{terms}SELECT * FROM (\n{file.read_text()})"
-        for file in sorted(folders[-1].iterdir(), key=lambda file: file.name)
+        for file in sorted(folder.iterdir(), key=lambda file: file.name)
         if file.name.endswith(".sql") and not file.name.startswith("_")
     }

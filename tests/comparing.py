@@ -14,6 +14,7 @@ from glucostride.sources.datasets import TABLE_SCHEMAS
 from tests import brute_force
 
 DEFINITIONS = sql.definitions() | sql.unpacked_definitions()
+PARTIAL_DEFINITIONS = sql.partial_definitions()
 
 _OBJECT = [("bucket_name", "string"), ("object_name", "string")]
 _UNPACKED = pa.schema([*_OBJECT, ("status", "string"), ("n_bytes", "int64"), ("n_lines", "int64")])
@@ -57,7 +58,11 @@ def database(data_dir: Path) -> duckdb.DuckDBPyConnection:
 
 
 def assert_as_defined(result: DataFrame, job: str, data_dir: Path) -> None:
-    assert_same_rows(result.toArrow(), database(data_dir).sql(DEFINITIONS[job]).to_arrow_table())
+    expected = database(data_dir).sql((DEFINITIONS | PARTIAL_DEFINITIONS)[job]).to_arrow_table()
+    actual = result.toArrow()
+    if job in PARTIAL_DEFINITIONS:
+        actual = actual.select(expected.column_names)
+    assert_same_rows(actual, expected)
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:

@@ -19,7 +19,8 @@ def spark(tmp_path_factory):
         # No result may depend on the zone, so the tests run in one with a half-hour offset.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("glucostride-tests", "local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("glucostride-tests", "local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -6,7 +6,7 @@ from glucostride import settings
 from glucostride.plans import catalog
 from glucostride.sources.datasets import TABLE_SCHEMAS
 from tests.building import add_rows
-from tests.comparing import DEFINITIONS, assert_as_defined
+from tests.comparing import DEFINITIONS, PARTIAL_DEFINITIONS, assert_as_defined
 
 JOBS = catalog.jobs()
 
@@ -53,7 +53,7 @@ def test_on_the_sample_data(spark, data_root, job):
     assert_as_defined(JOBS[job](spark, str(data_dir)), job, data_dir)
 
 
-@pytest.mark.parametrize("job", DEFINITIONS)
+@pytest.mark.parametrize("job", DEFINITIONS | PARTIAL_DEFINITIONS)
 def test_on_odd_rows(spark, odd_dir, job):
     assert_as_defined(JOBS[job](spark, str(odd_dir)), job, odd_dir)
 

@@ -2,32 +2,24 @@
 
 from itertools import product
 from random import Random
+from threading import Barrier
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.sql import functions as F
 
 from glucostride import schemas
 from glucostride.learning import anomalies, day_shapes, outlook, themes
+from glucostride.learning.clustering import best_kmeans
 from glucostride.learning.linear import LinearModel
-from glucostride.plans import learning, sql
+from glucostride.plans import learning
 from tests.building import at, frame, reading, recommendation_message, rows_of
-from tests.comparing import assert_same_rows, database
+from tests.comparing import assert_as_defined
 
 DAY = 86_400
 
 
-def held_out_slots(data_dir, select):
-    """A query over the pairs of a slot after the cut and the slots of its next half hour."""
-    statement = f"""WITH {sql.shared_terms()}, pairs AS (
-        SELECT own.account, to_timestamp(own.slot) AS slot_start, own.sensor_mean AS mean,
-            later.sensor_mean AS later_mean, later.slot - own.slot AS ahead
-        FROM slots AS own JOIN slots AS later
-            ON later.account = own.account AND later.slot BETWEEN own.slot + 300 AND own.slot + 1800
-        WHERE own.slot >= {learning.CUT.timestamp()} AND own.sensor_mean + later.sensor_mean > 0
-    ) {select}"""
-    return database(data_dir).sql(statement).to_arrow_table()
-
-
 def area_under_curve(outcome, score):
     ranks, n_true = score.rank()[outcome], outcome.sum()
     return (ranks.sum() - n_true * (n_true + 1) / 2) / (n_true * (~outcome).sum())
@@ -35,11 +27,9 @@ def area_under_curve(outcome, score):
 
 def test_the_forecast_beats_assuming_no_change(spark, data_root, tmp_path):
     data_dir = data_root / "sf0.01"
-    result = learning.forecast_glucose_30m(spark, str(data_dir), model_dir=str(tmp_path)).toArrow()
-    expected = """SELECT account, slot_start, mean AS level, later_mean AS actual
-        FROM pairs WHERE ahead = 1800"""
-    assert_same_rows(result.drop_columns("predicted"), held_out_slots(data_dir, expected))
-    slots = result.to_pandas()
+    result = learning.forecast_glucose_30m(spark, str(data_dir), model_dir=str(tmp_path))
+    assert_as_defined(result, "forecast_glucose_30m", data_dir)
+    slots = result.toArrow().to_pandas()
     naive_error = np.linalg.norm(slots.level - slots.actual)
     assert np.linalg.norm(slots.predicted - slots.actual) < 0.9 * naive_error
     assert LinearModel.load(spark, tmp_path).weights
@@ -47,11 +37,9 @@ def test_the_forecast_beats_assuming_no_change(spark, data_root, tmp_path):
 
 def test_the_risk_of_a_low_is_calibrated_and_ranks_better_than_the_level(spark, data_root):
     data_dir = data_root / "sf0.01"
-    result = learning.predict_low_glucose(spark, str(data_dir)).toArrow()
-    expected = """SELECT account, slot_start, round(mean, 6) AS level,
-        bool_or(round(later_mean, 6) < 70) AS went_low FROM pairs WHERE level >= 70 GROUP BY ALL"""
-    assert_same_rows(result.drop_columns("risk"), held_out_slots(data_dir, expected))
-    slots = result.to_pandas()
+    result = learning.predict_low_glucose(spark, str(data_dir))
+    assert_as_defined(result, "predict_low_glucose", data_dir)
+    slots = result.toArrow().to_pandas()
     assert slots.risk.between(0, 1).all()
     assert ((slots.risk - slots.went_low) ** 2).mean() < 0.85 * slots.went_low.var(ddof=0)
     by_level = area_under_curve(slots.went_low, -slots.level)
@@ -110,8 +98,28 @@ def test_as_many_clusters_are_used_as_there_are_different_days(spark, levels):
     assert used == list(enumerate(levels))
 
 
+def test_concurrent_starts_inherit_the_callers_properties_without_sharing_them(spark):
+    context, all_set, seen = spark.sparkContext, Barrier(3, timeout=60), {}
+
+    class Observed(KMeans):
+        def _fit(self, dataset):
+            inherited = context.getLocalProperty("test.owner")
+            context.setLocalProperty("test.owner", str(self.getSeed()))
+            all_set.wait()
+            seen[self.getSeed()] = inherited, context.getLocalProperty("test.owner")
+            return super()._fit(dataset)
+
+    context.setLocalProperty("test.owner", "caller")
+    vectors = spark.range(4).select(F.array(F.col("id").cast("double")).alias("features"))
+    best_kmeans(vectors, Observed(k=2), n_starts=3)
+    assert seen == {seed: ("caller", str(seed)) for seed in range(3)}
+
+
 def test_real_days_lie_nearest_to_the_centre_of_their_own_cluster(spark, data_root):
-    days = learning.cluster_day_profiles(spark, str(data_root / "sf0.01")).toArrow().to_pandas()
+    data_dir = data_root / "sf0.01"
+    result = learning.cluster_day_profiles(spark, str(data_dir))
+    assert_as_defined(result, "cluster_day_profiles", data_dir)
+    days = result.toArrow().to_pandas()
     centres = days.groupby("cluster_no")[day_shapes.QUARTERS].mean().to_numpy()
     distances = np.linalg.norm(days[day_shapes.QUARTERS].to_numpy()[:, None] - centres, axis=2)
     assert (distances.argmin(axis=1) == days.cluster_no).all()

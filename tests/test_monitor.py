@@ -8,17 +8,17 @@ from dataclasses import replace
 from threading import Event
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
 from glucostride.jobs.recommendation_table import RecommendationTable
-from glucostride.models.text import TextModel
+from glucostride.models.text import RuleModel, TextModel
 from glucostride.operators.parsing import valid_recommendation_messages, valid_step_messages
 from glucostride.plans import monitoring
 from glucostride.sources.object_stores import FileStore
 from glucostride.sources.topics import FolderTopic
 from glucostride.streaming.monitor import Monitor
 from tests.building import add_files, announcement, at, frame, line, packed, rows_of
-from tests.comparing import DEFINITIONS, assert_same_rows, database
 from tests.crashing import crash_after
 
 FILES = {
@@ -133,11 +133,34 @@ def test_while_serving_the_wall_clock_closes_the_windows_of_an_idle_feed(spark,
     assert spark.streams.active == []
 
 
-def test_the_hosted_model_is_asked_about_every_closed_window(spark, odd_dir):
+def test_serving_ends_with_the_error_of_a_failed_query(spark, monitor):
+    announce(monitor, ("first.gz", 20))
+    with pytest.raises(StreamingQueryException, match="Crash after"):
+        with crash_after(1, below="/quarantine/"):
+            monitor.serve(0.5)
+    assert spark.streams.active == []
+
+
+def test_tasks_that_die_and_are_retried_repeat_no_output(monitor):
+    class Fragile(RuleModel):
+        def connect(self):
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("made-up loss of a task")
+            return super().connect()
+
+    monitor = replace(monitor, step_topic=None, model=Fragile())
+    announce(monitor, ("first.gz", 20), ("second.gz", 370))
+    monitor.catch_up(drain=True)
+    assert recommendations(monitor) == stored(monitor)
+    assert rows_of(monitor.table.read(), "window_end", "total_steps", "avg_glucose") == [
+        (300, 3, 60),
+        (600, 4, 80),
+        (900, 0, 80),
+        (1200, 0, 100),
+    ]
+
+
+def test_without_a_url_the_hosted_model_job_says_that_it_is_a_dry_run(spark, odd_dir):
     replies = monitoring.hosted_model_recommendations(spark, str(odd_dir))
-    expected = database(odd_dir).sql(
-        f"""SELECT * EXCLUDE (recommendation, payload),
-            if(recommendation = '', 'refused', 'ok') AS status, 'dry-run' AS model
-        FROM ({DEFINITIONS["publish_recommendations"]})"""
-    )
-    assert_same_rows(replies.drop("recommendation").toArrow(), expected.to_arrow_table())
+    outcomes = replies.select("model", "status", replies.avg_glucose == 0).distinct()
+    assert rows_of(outcomes) == [("dry-run", "ok", False), ("dry-run", "refused", True)]

@@ -1,4 +1,4 @@
-"""What the upkeep jobs leave on disk, beyond the rows that they give."""
+"""What the upkeep jobs leave on disk. The faulty rows and messages are made up for the tests."""
 
 from random import Random
 

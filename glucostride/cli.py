@@ -36,11 +36,13 @@ _INTERVAL_HELP = "keep running and look for input this often; by default, catch
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name, by default those of this process."""
     options = build_parser().parse_args(arguments)
     options.command(build_session("glucostride"), options)
 
 
 def build_parser() -> ArgumentParser:
+    """A parser whose result has the chosen `command`, a function of the session and itself."""
     parser = ArgumentParser(prog="glucostride", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command, add_options in (

@@ -15,18 +15,22 @@ def name_in_folder(object_name: Column, folder: str) -> Column:
 
 
 def is_record_name(file_name: Column) -> Column:
+    """Whether the name starts like that of a record file."""
     return file_name.rlike(RECORD_NAME)
 
 
 def shard_digits(file_name: Column) -> Column:
+    """The shard as it is written, with any leading zeros."""
     return F.regexp_extract(file_name, RECORD_NAME, 1)
 
 
 def offset_digits(file_name: Column) -> Column:
+    """The device's place in its shard as it is written."""
     return F.regexp_extract(file_name, RECORD_NAME, 2)
 
 
 def file_epoch(file_name: Column) -> Column:
+    """The file's own time in epoch seconds, null if it is no record file."""
     return F.regexp_extract(file_name, RECORD_NAME, 3).try_cast("bigint")
 
 

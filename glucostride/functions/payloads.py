@@ -7,6 +7,7 @@ from glucostride import schemas
 
 
 def announcement_payload() -> Column:
+    """The message that says that a file is ready."""
     return F.to_json(F.struct(*schemas.ANNOUNCEMENT_FIELDS))
 
 
@@ -17,10 +18,12 @@ def step_payload(double_encode: bool = False) -> Column:
 
 
 def recommendation_payload() -> Column:
+    """A window's two measures with the model's reply."""
     return F.to_json(F.struct(*schemas.RECOMMENDATION_FIELDS))
 
 
 def alert_payload() -> Column:
+    """The message that an account's glucose has turned low or high."""
     return F.to_json(F.struct(*schemas.ALERT_FIELDS))
 
 

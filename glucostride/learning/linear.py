@@ -26,6 +26,7 @@ class LinearModel:
     weights: Mapping[str, float] = field(default_factory=dict)
 
     def score(self) -> Column:
+        """The intercept plus the weighted features of a row."""
         terms = (F.col(name) * weight for name, weight in self.weights.items())
         return sum(terms, F.lit(self.intercept))
 
@@ -41,6 +42,7 @@ class LinearModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LinearModel":
+        """The newest version that was saved at `path`."""
         weights = Table(spark, path).read().first().asDict()
         return cls(weights.pop("intercept"), weights)
 

@@ -81,14 +81,15 @@ class HostedModel(TextModel):
         return self.url.rsplit("/", 1)[-1]
 
     def connect(self) -> Callable[[str], str | None]:
-        headers = {"Content-Type": "application/json"}
-        if token := os.environ.get(TOKEN_VARIABLE):
-            headers["Authorization"] = f"Bearer {token}"
-        return partial(self._ask, headers)
+        return partial(self._ask, os.environ.get(TOKEN_VARIABLE))
 
-    def _ask(self, headers: dict[str, str], prompt: str) -> str | None:
+    def _ask(self, token: str | None, prompt: str) -> str | None:
         body = json.dumps(request_body(prompt)).encode()
-        request = urllib.request.Request(f"{self.url}:generateContent", body, headers)
+        request = urllib.request.Request(f"{self.url}:generateContent", body)
+        request.add_header("Content-Type", "application/json")
+        if token:
+            # A redirect must not carry the token to another host.
+            request.add_unredirected_header("Authorization", f"Bearer {token}")
         return reply_text(json.loads(self._send(request)))
 
     def _send(self, request: urllib.request.Request) -> bytes:
@@ -122,6 +123,7 @@ def open_model(address: str) -> TextModel:
 
 
 def request_body(prompt: str) -> dict:
+    """A request for one prompt, with the system instruction, decoding and safety settings."""
     return {
         "systemInstruction": {"parts": [{"text": SYSTEM_INSTRUCTION}]},
         "contents": [{"role": "user", "parts": [{"text": prompt}]}],

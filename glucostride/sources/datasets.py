@@ -29,6 +29,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table with its declared columns."""
     return read_parquet(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
 
 
@@ -38,6 +39,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, at_once: bool =
 
 
 def object_store(spark: SparkSession, data_dir: str) -> TableStore:
+    """The buckets whose objects the data folder holds."""
     return TableStore(spark, table_path(data_dir, "bucket_objects"))
 
 

@@ -68,6 +68,7 @@ class Table:
         return self._state().batch if self.exists() else None
 
     def read(self) -> DataFrame:
+        """The current rows. If there are upserts, this runs a job that measures their keys."""
         state = self._state()
         return self._current(state, state.versions)
 

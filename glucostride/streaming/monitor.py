@@ -52,10 +52,12 @@ class Monitor:
 
     @property
     def landing(self) -> Landing:
+        """The landed readings and the quarantine."""
         return Landing(self.spark, self.work_dir)
 
     @property
     def clock(self) -> ArrivalClock:
+        """The clock by which the windows of all outputs close."""
         return ArrivalClock(self.spark, f"{self.work_dir}/clock", self.disorder)
 
     @property

@@ -88,6 +88,7 @@ def test_a_recording_is_replayed_in_spans_across_a_crash(
         "quarantine_record_lines",
         "refresh_backfilled_windows",
         "retry_empty_recommendations",
+        "upsert_recommendation_table",
     ],
 )
 def test_a_batch_job_that_breaks_off_and_is_then_run_twice(spark, odd_dir, tmp_path, job):

@@ -1,18 +1,13 @@
 """Rebuilding the summary table from the files in a bucket."""
 
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from glucostride.functions import epoch
+from glucostride.operators.bundles import BundledWindow, Bundles
 from glucostride.operators.manifest import record_files
 from glucostride.operators.unpacking import read_files
-from glucostride.operators.windows import (
-    SUMMARY_WINDOWS,
-    Windows,
-    as_measures,
-    assign_windows,
-    sum_measures,
-    with_summary,
-)
+from glucostride.operators.windows import SUMMARY_WINDOWS, Windows, sum_measures, with_summary
 from glucostride.sources.object_stores import ObjectStore
 from glucostride.sources.table import Table
 from glucostride.workspace import materialize
@@ -35,14 +30,17 @@ def rebuild_summaries(
     rejected = F.col("reason").isNotNull()
     quarantine.replace(lines.where(rejected).select("object_name", "line_no", "reason", "raw_text"))
 
-    assigned = assign_windows(as_measures(lines.where(~rejected)), windows.period, windows.span)
-    measures = assigned.groupBy("account", "end").agg(
-        *sum_measures(windows), F.count_distinct("object_name").alias("n_files")
-    )
+    def measures(window: BundledWindow) -> list[Column]:
+        n_files = F.count_distinct(F.when(window.in_last(windows.span), F.col("object_name")))
+        return [*sum_measures(windows, window), n_files.alias("n_files")]
+
+    # Spark would copy the readings for each further distinct count in a row.
+    single = Bundles(windows.period, windows.span, size=1)
+    summed = single.aggregate(single.assign(lines.where(~rejected)), measures)
     output.replace(
-        with_summary(measures).select(
+        with_summary(summed).select(
             "account",
-            F.timestamp_seconds("end").alias("window_end"),
+            "window_end",
             "total_steps",
             "avg_glucose",
             "n_files",

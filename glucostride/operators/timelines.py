@@ -13,15 +13,9 @@ from glucostride import settings
 from glucostride.functions import epoch
 
 
-def stretch_length(spark: SparkSession, slot_seconds: int = epoch.SLOT) -> int:
+def stretch_length(spark: SparkSession) -> int:
     """The seconds in a stretch."""
-    return max(1, settings.max_group_rows(spark) * slot_seconds // epoch.DAY) * epoch.DAY
-
-
-def in_stretches(rows: DataFrame, first: Column, last: Column, length: int) -> DataFrame:
-    """Repeat each row for every `stretch` from that of the time `first` to that of `last`."""
-    borders = epoch.floor_to(first, length), epoch.floor_to(last, length)
-    return rows.withColumn("stretch", F.explode(F.sequence(*borders, F.lit(length))))
+    return max(1, settings.max_group_rows(spark) * epoch.SLOT // epoch.DAY) * epoch.DAY
 
 
 def timeline() -> WindowSpec:
@@ -40,8 +34,9 @@ def with_neighbours(slots: DataFrame, columns: Mapping[str, Column], reach: int)
     A slot near a border is lent to the stretch beyond it, and dropped there afterwards.
     """
     slot, length = F.col("slot"), stretch_length(slots.sparkSession)
+    first, last = epoch.floor_to(slot - reach, length), epoch.floor_to(slot + reach, length)
     return (
-        in_stretches(slots, slot - reach, slot + reach, length)
+        slots.withColumn("stretch", F.explode(F.sequence(first, last, F.lit(length))))
         .withColumns(dict(columns))
         .where(F.col("stretch") == epoch.floor_to(slot, length))
     )

@@ -1,18 +1,15 @@
 """Event-time windows per account: step totals, mean glucose, and the two side by side."""
 
-import math
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glucostride.functions import epoch
 from glucostride.functions.measures import total
+from glucostride.operators.bundles import BundledWindow, Bundles
 from glucostride.operators.readings import slots
-from glucostride.operators.timelines import in_stretches, stretch_length
-
-# Up to this many windows per reading, repeating the readings is cheaper than a second shuffle.
-_DIRECT_OVERLAP = 3
 
 
 @dataclass(frozen=True)
@@ -32,11 +29,6 @@ class Windows:
         """How far back a reading still makes a row."""
         return max(self.steps_length, self.glucose_length)
 
-    @property
-    def pane(self) -> int:
-        """The longest slot that no window starts or ends inside of."""
-        return math.gcd(self.period, self.steps_length, self.glucose_length)
-
 
 # Window sizes in seconds: what the model is shown, and what the step topic reports.
 SUMMARY_WINDOWS = Windows(period=300, steps_length=300, glucose_length=900)
@@ -54,42 +46,27 @@ def step_totals(readings: DataFrame, seconds: int) -> DataFrame:
     )
 
 
-def assign_windows(rows: DataFrame, period: int, span: int) -> DataFrame:
-    """Repeat each row for every window that holds its `epoch_time`, adding the window's `end`."""
-    first_end = epoch.window_end(F.col("epoch_time"), period)
-    assigned = rows.withColumn("end", F.explode(F.lit(list(range(0, span, period)))))
-    assigned = assigned.withColumn("end", first_end + F.col("end"))
-    return assigned.where(within(span)) if span % period else assigned
-
-
-def within(seconds: int) -> Column:
-    """Whether a row lies in the last `seconds` of the window it was assigned to."""
-    return F.col("epoch_time") >= F.col("end") - seconds
-
-
-def as_measures(readings: DataFrame) -> DataFrame:
-    """Give single readings the columns of a slot, so that `sum_measures` can add them up."""
-    return readings.withColumns(
-        {
-            "steps": F.col("steps_count"),
-            "level_sum": F.col("glucose_level"),
-            "n_levels": F.col("glucose_level").isNotNull().cast("bigint"),
-            "n_readings": F.lit(1),
-        }
-    )
+def level_measures(counted: Column) -> list[Column]:
+    """Aggregates: the sum and the number of the levels of the `counted` readings."""
+    level = F.when(counted, F.col("glucose_level"))
+    return [F.sum(level).alias("level_sum"), F.count(level).alias("n_levels")]
 
 
-def sum_measures(windows: Windows) -> list[Column]:
-    """Aggregates that add up each measure over its own length of the assigned window.
+def sum_measures(
+    windows: Windows, window: BundledWindow, counted: Column | None = None
+) -> list[Column]:
+    """Aggregates that add up each measure over its own length, of all or the `counted` readings.
 
     Both measures share the window's end, so one aggregation lines them up without a join.
     """
-    for_steps, for_glucose = within(windows.steps_length), within(windows.glucose_length)
+    inside = {
+        length: window.in_last(length) if counted is None else window.in_last(length) & counted
+        for length in {windows.steps_length, windows.glucose_length}
+    }
     return [
-        F.sum(F.when(for_steps, F.col("steps"))).alias("steps"),
-        F.sum(F.when(for_glucose, F.col("level_sum"))).alias("level_sum"),
-        total(F.when(for_glucose, F.col("n_levels"))).alias("n_levels"),
-        F.sum("n_readings").alias("n_readings"),
+        F.sum(F.when(inside[windows.steps_length], F.col("steps_count"))).alias("steps"),
+        *level_measures(inside[windows.glucose_length]),
+        F.count_if(inside[windows.span]).alias("n_readings"),
     ]
 
 
@@ -99,32 +76,15 @@ def mean_level() -> Column:
 
 
 def with_summary(measures: DataFrame) -> DataFrame:
-    """Add `total_steps` and `avg_glucose` to summed measures, each 0 if nothing is known."""
-    return measures.withColumns(
-        {
-            "total_steps": F.zeroifnull("steps"),
-            "avg_glucose": F.zeroifnull(mean_level()),
-        }
+    """The windows with a reading, and their `total_steps` and `avg_glucose`, 0 if unknown."""
+    return measures.where(F.col("n_readings") > 0).withColumns(
+        {"total_steps": F.zeroifnull("steps"), "avg_glucose": F.zeroifnull(mean_level())}
     )
 
 
-def sliding_measures(readings: DataFrame, windows: Windows) -> DataFrame:
-    """The summed measures per account and window that holds a reading.
-
-    Tasks add up their readings per window before the shuffle, so a hot account sends no more rows
-    than any other.
-    """
-    if windows.span <= _DIRECT_OVERLAP * windows.period:
-        assigned = assign_windows(as_measures(readings), windows.period, windows.span)
-        grouped = assigned.groupBy("account", "end")
-    else:
-        grouped = _shuffled_as_panes(readings, windows)
-    return grouped.agg(*sum_measures(windows)).withColumn("window_end", F.timestamp_seconds("end"))
-
-
 def summaries(readings: DataFrame, windows: Windows = SUMMARY_WINDOWS) -> DataFrame:
     """The model's input: recent steps beside recent mean glucose, per account and period."""
-    return with_summary(sliding_measures(readings, windows)).select(
+    return with_summary(_sliding_measures(readings, windows)).select(
         "account",
         _start(windows.period),
         "window_end",
@@ -136,8 +96,10 @@ def summaries(readings: DataFrame, windows: Windows = SUMMARY_WINDOWS) -> DataFr
 
 def sliding_glucose(readings: DataFrame, length: int, period: int) -> DataFrame:
     """Each account's mean level over the last `length` seconds, every `period` seconds."""
-    measured = readings.where(F.col("glucose_level").isNotNull())
-    return sliding_measures(measured, Windows(period, length, length)).select(
+    bundles = Bundles(period, length)
+    measured = bundles.assign(readings.where(F.col("glucose_level").isNotNull()))
+    sums = bundles.aggregate(measured, lambda window: level_measures(window.in_last(length)))
+    return sums.where(F.col("n_levels") > 0).select(
         "account", _start(length), "window_end", mean_level().alias("avg_glucose"), "n_levels"
     )
 
@@ -147,7 +109,7 @@ def aligned(readings: DataFrame, windows: Windows = SUMMARY_WINDOWS) -> DataFram
     has_steps, has_glucose = F.col("steps").isNotNull(), F.col("n_levels") > 0
     sides = F.when(~has_glucose, "steps_only").when(~has_steps, "glucose_only").otherwise("both")
     return (
-        sliding_measures(readings, windows)
+        _sliding_measures(readings, windows)
         .where(has_steps | has_glucose)
         .select(
             "account",
@@ -185,18 +147,10 @@ def cogroup(steps: DataFrame, glucose: DataFrame, seconds: int) -> DataFrame:
     )
 
 
-def _shuffled_as_panes(readings: DataFrame, windows: Windows) -> GroupedData:
-    """Repeat panes for their windows only after the shuffle, which then ignores the overlap."""
-    time, length = F.col("epoch_time"), stretch_length(readings.sparkSession, windows.pane)
-    panes = slots(readings, windows.pane).withColumnRenamed("slot", "epoch_time")
-    panes = in_stretches(panes, time, time + windows.span, length).repartition("account", "stretch")
-    # With an account's panes next to each other, its windows stay in the processor's cache.
-    panes = panes.sortWithinPartitions(F.xxhash64("account"))
-    return (
-        assign_windows(panes, windows.period, windows.span)
-        .where(F.col("stretch") == epoch.floor_to(F.col("end"), length))
-        .groupBy("account", "stretch", "end")
-    )
+def _sliding_measures(readings: DataFrame, windows: Windows) -> DataFrame:
+    """Tasks add up their readings before the shuffle, so a hot account weighs like any other."""
+    bundles = Bundles(windows.period, windows.span)
+    return bundles.aggregate(bundles.assign(readings), partial(sum_measures, windows))
 
 
 def _start(length: int) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from glucostride.functions.payloads import alert_payload
 from glucostride.operators.strict_json import with_fields
+from glucostride.operators.windows import SUMMARY_WINDOWS
 from glucostride.plans.inputs import reading_stream, replay_to_end
 from glucostride.schemas import ALERT_FIELDS
 from glucostride.sources.table import Table
@@ -16,6 +17,9 @@ from glucostride.streaming.runtime import Run, append_available, await_all
 from glucostride.streaming.windows import ALLOWED_LATENESS
 from glucostride.workspace import run_folder
 
+# A replay moves the clock by a whole span at once, so an hour's windows can share their state.
+_BUNDLE_SIZE = 12
+
 
 def stream_summary_with_lateness(
     spark: SparkSession,
@@ -27,7 +31,7 @@ def stream_summary_with_lateness(
     work = run_folder(spark, work_dir)
     for feed_dir, clock in replay_to_end(spark, data_dir, work, "readings"):
         readings = reading_stream(spark, feed_dir, at_once=True)
-        closed = windows.closed_summaries(readings, clock, lateness=lateness)
+        closed = windows.closed_summaries(readings, clock, SUMMARY_WINDOWS, lateness, _BUNDLE_SIZE)
         output = append_available(closed, work)
     return output
 
@@ -59,7 +63,8 @@ def stream_glucose_alerts(
     work = run_folder(spark, work_dir)
     topic = FolderTopic(spark, f"{work}/alert_topic")
     for feed_dir, clock in replay_to_end(spark, data_dir, work, "readings"):
-        alerts = windows.glucose_alerts(reading_stream(spark, feed_dir, at_once=True), clock)
+        readings = reading_stream(spark, feed_dir, at_once=True)
+        alerts = windows.glucose_alerts(readings, clock, bundle_size=_BUNDLE_SIZE)
         messages = windows.as_messages(alerts, alert_payload())
         await_all(Run.within(work).start(messages, topic.publish))
     published = with_fields(topic.read(), F.col("payload"), ALERT_FIELDS)

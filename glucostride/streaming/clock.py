@@ -57,10 +57,10 @@ class ArrivalClock:
 
 
 def expiring_at(rows: DataFrame, watermarked: str, name: str, instant: Column) -> DataFrame:
-    """Replace the `watermarked` column by `instant` as the time that state expires by.
+    """Add `instant` as the time that state expires by, in place of the `watermarked` column.
 
     The watermark still moves with the old column. An aggregation that is grouped by the new one
     emits and forgets a group when the watermark reaches it.
     """
-    marked = instant.alias(name, metadata=rows.schema[watermarked].metadata)
-    return rows.select(*(column for column in rows.columns if column != watermarked), marked)
+    mark = rows.schema[watermarked].metadata
+    return rows.withColumn(name, instant).withMetadata(name, mark).withMetadata(watermarked, {})

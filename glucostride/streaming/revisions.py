@@ -13,16 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from glucostride.functions import epoch
 from glucostride.functions.measures import total
+from glucostride.operators.bundles import BundledWindow, Bundles
 from glucostride.operators.readings import slots, with_day
 from glucostride.operators.timelines import unite_spans, unite_within
-from glucostride.operators.windows import (
-    SUMMARY_WINDOWS,
-    Windows,
-    as_measures,
-    assign_windows,
-    sum_measures,
-    with_summary,
-)
+from glucostride.operators.windows import SUMMARY_WINDOWS, Windows, sum_measures, with_summary
 from glucostride.sources.table import Table
 from glucostride.streaming.runtime import Run
 from glucostride.workspace import cached
@@ -63,17 +57,19 @@ def start_summary_revisions(
 ) -> StreamingQuery:
     """Keep one summary per account and window, with how many of its readings came late."""
     key = ["account", "window_end", "day"]
+    bundles, arrival = Bundles(windows.period, windows.span), F.col("received_at")
+
+    def measures(window: BundledWindow) -> list[Column]:
+        inside = window.in_last(windows.span)
+        return [
+            *sum_measures(windows, window),
+            F.count_if(inside & epoch.is_late(arrival, window.end)).alias("n_late"),
+            F.max(F.when(inside, arrival)).alias("last_received_at"),
+        ]
 
     def reduce(rows: DataFrame) -> DataFrame:
-        end = F.col("end")
-        assigned = assign_windows(as_measures(rows), windows.period, windows.span)
-        measures = assigned.groupBy("account", "end").agg(
-            *sum_measures(windows),
-            F.count_if(epoch.is_late(F.col("received_at"), end)).alias("n_late"),
-            F.max("received_at").alias("last_received_at"),
-        )
-        dated = {"window_end": F.timestamp_seconds(end), "day": epoch.utc_day(end)}
-        return with_summary(measures).withColumns(dated).drop("end")
+        summaries = with_summary(bundles.aggregate(bundles.assign(rows), measures))
+        return summaries.withColumn("day", epoch.utc_day(F.col("end"))).drop("end")
 
     def merge(rows: DataFrame) -> DataFrame:
         additive = ("steps", "level_sum", "n_levels", "n_readings", "n_late")

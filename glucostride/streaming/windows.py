@@ -2,24 +2,26 @@
 
 All are plain aggregations in append mode. Tasks combine their rows before the shuffle, so a hot
 account costs one row of state per open window like any other.
+
+When a recording is replayed, the clock leaps and many windows become final at the same moment. A
+`bundle_size` above 1 then lets that many adjacent ones share a row of state and leave it together.
 """
 
 from collections.abc import Iterable
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glucostride.functions import epoch
 from glucostride.functions.measures import alert_band, settled
+from glucostride.operators.bundles import BundledWindow, Bundles, WindowAggregates
 from glucostride.operators.windows import (
     STEP_WINDOWS,
     SUMMARY_WINDOWS,
     Windows,
-    as_measures,
-    assign_windows,
     sum_measures,
     with_summary,
-    within,
 )
 from glucostride.streaming.clock import ArrivalClock, expiring_at
 
@@ -28,15 +30,23 @@ ALLOWED_LATENESS = 300
 
 
 def closed_summaries(
-    readings: DataFrame, clock: ArrivalClock, windows: Windows = SUMMARY_WINDOWS, lateness: int = 0
+    readings: DataFrame,
+    clock: ArrivalClock,
+    windows: Windows = SUMMARY_WINDOWS,
+    lateness: int = 0,
+    bundle_size: int = 1,
 ) -> DataFrame:
     """The summary of each account and window, emitted when the clock has passed its end.
 
     A reading counts in a window if its `received_at` is before the window's end plus `lateness`.
     That is decided by the reading alone, so batch sizes and restarts can't change a result.
     """
-    assigned = _in_time(readings, clock, windows.period, windows.span, lateness)
-    return _summarize(assigned, "received_at", windows)
+
+    def measures(window: BundledWindow) -> list[Column]:
+        return sum_measures(windows, window, _in_time(window.end, lateness))
+
+    bundles = Bundles(windows.period, windows.span, bundle_size)
+    return _summarize(_closing_by_arrival(readings, clock, lateness, bundles, measures))
 
 
 def summaries_by_event_progress(
@@ -57,7 +67,10 @@ def summaries_by_event_progress(
         .withColumn("event_time", epoch.nearest_instant(F.col("epoch_time")))
         .withWatermark("event_time", f"{delay} seconds")
     )
-    return _summarize(assign_windows(timed, windows.period, windows.span), "event_time", windows)
+    # Spark drops late readings by the row of state, so here each window needs its own.
+    single = Bundles(windows.period, windows.span, size=1)
+    measures = partial(sum_measures, windows)
+    return _summarize(_closing(single.assign(timed), "event_time", single, measures))
 
 
 def glucose_alerts(
@@ -65,6 +78,7 @@ def glucose_alerts(
     clock: ArrivalClock,
     windows: Windows = SUMMARY_WINDOWS,
     lateness: int = ALLOWED_LATENESS,
+    bundle_size: int = 1,
 ) -> DataFrame:
     """One row whenever an account's mean glucose turns 'low' or 'high'.
 
@@ -72,18 +86,17 @@ def glucose_alerts(
     change is then visible within one group, and no state has to outlive a window.
     """
     period, length = windows.period, windows.glucose_length
-    level = F.col("glucose_level")
-    assigned = _in_time(readings, clock, period, length + period, lateness).where(level.isNotNull())
-    missed_previous = epoch.is_late(F.col("received_at"), F.col("end") - period, lateness)
-    levels = assigned.withColumns(
-        {
-            "current": F.when(within(length), level),
-            "previous": F.when(~within(period) & ~missed_previous, level),
-        }
-    )
-    means = _by_window(levels, "received_at").agg(
-        F.avg("current").alias("avg_glucose"), F.avg("previous").alias("previous")
-    )
+
+    def mean(window: BundledWindow) -> Column:
+        counted = window.in_last(length) & _in_time(window.end, lateness)
+        return F.avg(F.when(counted, F.col("glucose_level")))
+
+    def both_means(window: BundledWindow) -> list[Column]:
+        previous = BundledWindow(window.offset + period)
+        return [mean(window).alias("avg_glucose"), mean(previous).alias("previous")]
+
+    bundles = Bundles(period, length + period, bundle_size)
+    means = _closing_by_arrival(readings, clock, lateness, bundles, both_means)
     states = means.select(
         "account",
         "window_end",
@@ -126,19 +139,29 @@ def from_messages(decoded: DataFrame, fields: Iterable[str]) -> DataFrame:
     return decoded.select(account, F.col("publish_time").alias("window_end"), *values, "payload")
 
 
-def _in_time(
-    readings: DataFrame, clock: ArrivalClock, period: int, span: int, lateness: int
+def _in_time(end: Column, lateness: int) -> Column:
+    return ~epoch.is_late(F.col("received_at"), end, lateness)
+
+
+def _closing_by_arrival(
+    readings: DataFrame,
+    clock: ArrivalClock,
+    lateness: int,
+    bundles: Bundles,
+    aggregates: WindowAggregates,
 ) -> DataFrame:
-    """Each reading once for every window that it arrived in time for."""
-    assigned = assign_windows(clock.watermark(readings, "received_at", lateness), period, span)
-    return assigned.where(~epoch.is_late(F.col("received_at"), F.col("end"), lateness))
+    assigned = bundles.assign(clock.watermark(readings, "received_at", lateness))
+    in_time = assigned.where(_in_time(F.col("bundle_end"), lateness))
+    return _closing(in_time, "received_at", bundles, aggregates)
 
 
-def _by_window(assigned: DataFrame, watermarked: str) -> GroupedData:
-    expiring = expiring_at(assigned, watermarked, "window_end", F.timestamp_seconds("end"))
-    return expiring.groupBy("account", "window_end")
+def _closing(
+    assigned: DataFrame, watermarked: str, bundles: Bundles, aggregates: WindowAggregates
+) -> DataFrame:
+    """Emit the windows of each bundle when the watermark reaches its end."""
+    expiring = expiring_at(assigned, watermarked, "closes_at", F.timestamp_seconds("bundle_end"))
+    return bundles.aggregate(expiring, aggregates, "closes_at")
 
 
-def _summarize(assigned: DataFrame, watermarked: str, windows: Windows) -> DataFrame:
-    measures = _by_window(as_measures(assigned), watermarked).agg(*sum_measures(windows))
+def _summarize(measures: DataFrame) -> DataFrame:
     return with_summary(measures).select("account", "window_end", "total_steps", "avg_glucose")

@@ -27,7 +27,6 @@ MEASURING_JOBS = [
 
 # The jobs that cut an account's history into stretches of time.
 TIMELINE_JOBS = [
-    "account_summary_custom_windows",
     "fill_glucose_gaps",
     "fit_step_effect",
     "glucose_band_steady_state",

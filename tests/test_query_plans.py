@@ -34,17 +34,21 @@ def test_the_manifest_neither_reads_content_nor_shuffles(plan_of):
     assert "StringStartsWith(object_name,data/)" in plan
 
 
-def test_long_windows_are_expanded_after_the_last_shuffle_and_need_no_join(plan_of):
+def test_windows_get_rows_of_their_own_only_after_the_shuffle_and_need_no_join(plan_of):
     plan = plan_of(windowing.account_summary_custom_windows)
-    assert plan.rindex(") Exchange") < plan.index("explode([0,300,600,")
+    assert plan.rindex(") Exchange") < plan.index("inline(windows")
     assert "Join" not in plan
 
 
+def test_the_sliding_mean_does_not_read_steps(plan_of):
+    assert "steps_count" not in plan_of(windowing.glucose_15m)
+
+
 @pytest.mark.parametrize(
     ("job", "n_shuffles"),
     [
         (windowing.account_summary, 1),
-        (windowing.account_summary_custom_windows, 2),
+        (windowing.account_summary_custom_windows, 1),
         (account_reports.daily_account_report, 2),
         (account_reports.fill_glucose_gaps, 2),
         (account_reports.fit_step_effect, 3),

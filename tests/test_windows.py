@@ -5,8 +5,10 @@ from statistics import fmean
 
 import pytest
 from pyspark.errors import ArithmeticException
+from pyspark.sql import functions as F
 
 from glucostride.operators import windows
+from glucostride.operators.bundles import Bundles
 from glucostride.operators.readings import unusable, usable
 from glucostride.operators.windows import Windows
 from tests.building import MIDNIGHT, at, frame, reading, rows_of
@@ -110,6 +112,16 @@ def test_any_period_and_lengths_match_brute_force(spark, random_readings, sizes)
     assert rows_of(windows.summaries(frame(spark, random_readings), sizes), *SUMMARY) == expected
 
 
+@pytest.mark.parametrize("size", [1, 2, 7])
+def test_the_size_of_a_bundle_changes_no_window(spark, random_readings, size):
+    readings, bundles = frame(spark, random_readings), Bundles(300, 900, size)
+    counts = bundles.aggregate(
+        bundles.assign(readings), lambda window: [F.count_if(window.in_last(900)).alias("n")]
+    )
+    expected = rows_of(windows.summaries(readings), "account", "window_end", "n_readings")
+    assert rows_of(counts.where("n > 0"), "account", "window_end", "n") == expected
+
+
 def test_window_sizes_must_be_positive():
     with pytest.raises(ValueError, match="positive"):
         Windows(300, 0, 900)

@@ -86,6 +86,7 @@ def monitor(spark: SparkSession, options: Namespace) -> None:
         recommendation_topic=recommendation_topic,
         table=options.output_table and RecommendationTable(spark, options.output_table),
         model=options.model,
+        stop_on_model_failure=options.stop_on_model_failure,
         lateness=options.lateness,
         disorder=options.disorder,
         each_file_once=options.each_file_once,
@@ -164,6 +165,9 @@ def _add_monitor_options(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--model", type=open_model, default="rules", help="'rules', 'dry-run' or a model's URL"
     )
+    parser.add_argument(
+        "--stop-on-model-failure", action="store_true", help="instead of publishing an empty reply"
+    )
     parser.add_argument("--lateness", type=int, default=0, help="seconds that a window waits")
     parser.add_argument(
         "--disorder",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from glucostride.functions import epoch
 
-# In a batch query, beyond this many windows wider rows cost about as much as fewer rows save.
+# Beyond this many windows, wider rows cost about as much as fewer rows save.
 BUNDLE_SIZE = 6
 
 

@@ -52,6 +52,12 @@ def with_replies(
     return summaries.withColumn("question", question).mapInArrow(partial(_answer, model), schema)
 
 
+def raising_failures(replies: DataFrame) -> DataFrame:
+    """The same replies, except that computing the `status` of a failed call is an error."""
+    status, error = F.col("status"), F.raise_error("a model call failed; see the task's log")
+    return replies.withColumn("status", F.when(status == "failed", error).otherwise(status))
+
+
 def reply_cache(stored: DataFrame) -> DataFrame:
     """The latest stored reply for each case of steps and whole glucose value."""
     reusable = stored.where(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glucostride.functions.payloads import alert_payload
+from glucostride.operators.bundles import BUNDLE_SIZE
 from glucostride.operators.strict_json import with_fields
 from glucostride.operators.windows import SUMMARY_WINDOWS
 from glucostride.plans.inputs import reading_stream, replay_to_end
@@ -17,9 +18,6 @@ from glucostride.streaming.runtime import Run, append_available, await_all
 from glucostride.streaming.windows import ALLOWED_LATENESS
 from glucostride.workspace import run_folder
 
-# A replay moves the clock by a whole span at once, so an hour's windows can share their state.
-_BUNDLE_SIZE = 12
-
 
 def stream_summary_with_lateness(
     spark: SparkSession,
@@ -31,7 +29,7 @@ def stream_summary_with_lateness(
     work = run_folder(spark, work_dir)
     for feed_dir, clock in replay_to_end(spark, data_dir, work, "readings"):
         readings = reading_stream(spark, feed_dir, at_once=True)
-        closed = windows.closed_summaries(readings, clock, SUMMARY_WINDOWS, lateness, _BUNDLE_SIZE)
+        closed = windows.closed_summaries(readings, clock, SUMMARY_WINDOWS, lateness, BUNDLE_SIZE)
         output = append_available(closed, work)
     return output
 
@@ -64,7 +62,7 @@ def stream_glucose_alerts(
     topic = FolderTopic(spark, f"{work}/alert_topic")
     for feed_dir, clock in replay_to_end(spark, data_dir, work, "readings"):
         readings = reading_stream(spark, feed_dir, at_once=True)
-        alerts = windows.glucose_alerts(readings, clock, bundle_size=_BUNDLE_SIZE)
+        alerts = windows.glucose_alerts(readings, clock, bundle_size=BUNDLE_SIZE)
         messages = windows.as_messages(alerts, alert_payload())
         await_all(Run.within(work).start(messages, topic.publish))
     published = with_fields(topic.read(), F.col("payload"), ALERT_FIELDS)

@@ -14,7 +14,7 @@ from glucostride.functions.payloads import recommendation_payload, step_payload
 from glucostride.jobs.recommendation_table import RecommendationTable
 from glucostride.models.text import RuleModel, TextModel
 from glucostride.operators.parsing import READING_COLUMNS
-from glucostride.operators.recommending import with_replies
+from glucostride.operators.recommending import raising_failures, with_replies
 from glucostride.operators.windows import STEP_WINDOWS, SUMMARY_WINDOWS, Windows
 from glucostride.sources.batch_log import BatchLog, discard
 from glucostride.sources.object_stores import ObjectStore
@@ -33,6 +33,9 @@ class Monitor:
     step counts. Outputs that are None are left out. A reading counts in a window if it was
     announced before the window's end plus `lateness` seconds. Messages are stamped with the end of
     their window. `work_dir` holds all that is needed to resume.
+
+    A failed model call gives an empty recommendation, like a refusal. With `stop_on_model_failure`
+    it fails the run instead, and the next run asks about that batch's windows again.
     """
 
     spark: SparkSession
@@ -43,6 +46,7 @@ class Monitor:
     recommendation_topic: Topic | None = None
     table: RecommendationTable | None = None
     model: TextModel = RuleModel()
+    stop_on_model_failure: bool = False
     lateness: int = 0
     disorder: int = DEFAULT_DISORDER
     each_file_once: bool = False
@@ -131,6 +135,8 @@ class Monitor:
             discard(closed)
         else:
             asked = with_replies(closed, self.model, self.summary_windows.steps_length)
+            if self.stop_on_model_failure:
+                asked = raising_failures(asked)
             self.replies.append(asked, batch)
         replies = self.replies.read(batch)
         if replies.isEmpty():

@@ -107,6 +107,20 @@ def test_after_a_crash_topic_and_table_get_the_replies_that_were_already_paid_fo
     assert step_counts(monitor) == [("a", 600, 3)]
 
 
+def test_a_model_outage_can_stop_the_run_until_the_model_is_back(monitor):
+    class Unreachable(RuleModel):
+        def reply(self, total_steps, avg_glucose):
+            raise ConnectionError("made-up outage")
+
+    monitor = replace(monitor, step_topic=None, stop_on_model_failure=True)
+    announce(monitor, ("first.gz", 20))
+    with pytest.raises(StreamingQueryException, match="a model call failed"):
+        replace(monitor, model=Unreachable()).catch_up(drain=True)
+    assert recommendations(monitor) == []
+    monitor.catch_up(drain=True)
+    assert [text for *_, text in recommendations(monitor)] == ["low_active", "low_idle", "low_idle"]
+
+
 def test_options_for_lateness_repeated_files_and_plain_step_messages(monitor):
     monitor = replace(monitor, recommendation_topic=None, table=None)
     monitor = replace(monitor, lateness=60, each_file_once=True, double_encode_steps=False)

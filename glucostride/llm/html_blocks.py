@@ -49,9 +49,12 @@ class Page(HTMLParser):
         self._pending_text: list[str] = []
         self._pending_tags: list[str] = []
         self._pending_role = UNMARKED
-        self.feed(html)
-        self.close()
-        self._end_block()
+        # The break ends the last block. Markup that is never closed hides the rest of the page.
+        self.feed(f"{html}<br>")
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Take '<![' for the start of a comment, where the standard parser might raise an error."""
+        return self.parse_bogus_comment(i, report)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         attributes = dict(attrs)

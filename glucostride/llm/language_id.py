@@ -103,7 +103,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows, with all their columns, in which one learned language scores `min_score`."""
+    """The rows, with all their columns, in which one learned language scores `min_score`.
+
+    A model that knows no language can't judge any, and rejects only the texts without a letter.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(_LETTER))
     found = model.predict(F.col("text"))
     return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))
 

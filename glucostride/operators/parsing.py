@@ -27,6 +27,13 @@ READING_COLUMNS = ("account", "epoch_time", "steps_count", "glucose_level")
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Decode each `raw_line` as a reading; `reason` says why it is none, and is null if it is."""
+    parsed = with_fields(lines, F.col("raw_line"), RECORD_FIELDS)
+    parsed = parsed.withColumnRenamed("time", "epoch_time").withColumn("reason", why_no_reading())
+    return _parsed_once(parsed, lines.columns, [*READING_COLUMNS, "reason"])
+
+
+def why_no_reading() -> Column:
+    """The first fault of a `raw_line` whose `json` and reading columns are decoded, or null."""
     document, raw_line = F.col("json"), F.col("raw_line")
 
     def mistyped(name: str) -> Column:
@@ -40,15 +47,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(json_type(document) != "object", "not_object")
         .otherwise("bad_account")
     )
-    reason = (
+    return (
         F.when(F.col("account").isNull(), why_no_account)
         .when(~epoch.is_plausible(F.col("epoch_time")).eqNullSafe(True), "bad_time")
         .when(mistyped("steps_count"), "bad_steps")
         .when(mistyped("glucose_level"), "bad_glucose")
     )
-    parsed = with_fields(lines, raw_line, RECORD_FIELDS).withColumnRenamed("time", "epoch_time")
-    parsed = parsed.withColumn("reason", reason)
-    return _parsed_once(parsed, lines.columns, [*READING_COLUMNS, "reason"])
 
 
 def valid_lines(lines: DataFrame) -> DataFrame:

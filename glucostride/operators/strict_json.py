@@ -4,24 +4,34 @@ Spark's `from_json` is fast but forgiving: it ignores trailing text and reads th
 account "7". Its variant type keeps JSON's own types, at three times the cost. So a regular
 expression lets the texts that have the usual layout through to the first, and only the few
 others take the second. Both ways give the same result.
+
+Spark's parser also rejects sound JSON that is very deep or long, or repeats a name. Only rejects
+that may be of these kinds are sent to Python, which cuts them down to what the parser can take.
 """
 
+from collections.abc import Callable
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
+from glucostride.functions import json_outline
+from glucostride.functions.json_outline import STRING
 from glucostride.functions.json_values import as_integer, as_number, as_string, field
 
-# JSON's grammar for a string, and for numbers that are short enough not to overflow.
-_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+# JSON's grammar for integers that are short enough not to overflow.
 _INTEGER = r"-?(?:0|[1-9]\d{0,17})"
 _SPACE = r"[ \t\r\n]*"
 
 _USUAL_VALUE = {
-    "string": _STRING,
+    "string": STRING,
     "bigint": rf"(?:{_INTEGER}|null)",
     "double": rf"(?:{_INTEGER}(?:\.\d{{1,30}})?|null)",
 }
 _ACCESSOR = {"string": as_string, "bigint": as_integer, "double": as_number}
+_REDUCED = pa.struct([("text", pa.string()), ("long_strings", pa.map_(pa.string(), pa.string()))])
 
 
 def with_fields(rows: DataFrame, text: Column, fields: dict[str, str]) -> DataFrame:
@@ -33,33 +43,62 @@ def with_fields(rows: DataFrame, text: Column, fields: dict[str, str]) -> DataFr
     members = ", ?".join(f'"{name}": ?{_USUAL_VALUE[kind]}' for name, kind in fields.items())
     schema = ", ".join(f"{name} {kind}" for name, kind in fields.items())
     valid_text, usual = F.col("_text"), F.col("_usual")
-    has_usual_layout = valid_text.rlike(rf"\A\{{{members}\}}{_SPACE}\z")
+    is_short = F.octet_length(valid_text) < json_outline.MAX_STRING_CHARS
+    has_usual_layout = is_short & valid_text.rlike(rf"\A\{{{members}\}}{_SPACE}\z")
     rows = rows.withColumn("_text", F.try_validate_utf8(text))
     rows = rows.withColumn("_usual", F.when(has_usual_layout, F.from_json(valid_text, schema)))
-    values = {
-        name: F.coalesce(usual[name], _ACCESSOR[kind](field(F.col("json"), name)))
-        for name, kind in fields.items()
-    }
-    rows = with_json(rows, F.when(usual.isNull(), valid_text))
-    return rows.withColumns(values).drop("_text", "_usual")
+
+    def value(name: str, kind: str) -> Column:
+        whole = [F.col("_reduced.long_strings")[name]] if kind == "string" else []
+        return F.coalesce(usual[name], *whole, _ACCESSOR[kind](field(F.col("json"), name)))
+
+    rows = _with_variant(rows, F.when(usual.isNull(), valid_text))
+    values = {name: value(name, kind) for name, kind in fields.items()}
+    return rows.withColumns(values).drop("_text", "_usual", "_reduced")
 
 
 def with_json(rows: DataFrame, text: Column) -> DataFrame:
     """Add `json`: the text as a variant, or null unless it is exactly one strict JSON value.
 
-    Spark's parser stops after the first value and ignores the rest. So the text is parsed inside
-    an array, followed by its own hash: the hash is the second element only if nothing else was.
-    This also switches on the session's option that the last of a repeated field name counts.
+    Of a repeated name, the last counts. Only the top level is sure to be complete.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    intact = F.try_variant_get("json", "$[1]", "bigint") == seal
-    value = F.when(intact, F.try_variant_get("json", "$[0]", "variant"))
-    return rows.withColumn("json", sealed).withColumn("json", value)
+    return _with_variant(rows, F.try_validate_utf8(text)).drop("_reduced")
 
 
 def unquoted(text: Column) -> Column:
     """The content of a text that is exactly one JSON string, and otherwise null."""
+    is_string = text.rlike(rf"\A{_SPACE}{STRING}{_SPACE}\z") & F.is_valid_utf8(text)
+    is_long = F.octet_length(text) >= json_outline.MAX_STRING_CHARS
     content = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")[0]
-    return F.when(text.rlike(rf"\A{_SPACE}{_STRING}{_SPACE}\z") & F.is_valid_utf8(text), content)
+    long_content = _rarely(json_outline.decoded, pa.string(), F.when(is_long & is_string, text))
+    return F.when(is_long, long_content).when(is_string, content)
+
+
+def _with_variant(rows: DataFrame, text: Column) -> DataFrame:
+    """Add `json`, and `_reduced` for a text that was too much for Spark's parser.
+
+    That parser stops after the first value and ignores the rest. So the text is parsed inside an
+    array, followed by its own hash: the hash is the second element only if nothing else was.
+    """
+    seal, parsed = F.xxhash64(text), F.col("json")
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    intact = F.try_variant_get(parsed, "$[1]", "bigint") == seal
+    value = F.when(intact, F.try_variant_get(parsed, "$[0]", "variant"))
+    may_be_sound = (F.octet_length(text) >= json_outline.MAX_NUMBER_CHARS) | text.contains("}")
+    doubtful = F.when(parsed.isNull() & may_be_sound, text)
+    return (
+        rows.withColumn("json", sealed)
+        .withColumn("_reduced", _rarely(json_outline.reduced, _REDUCED, doubtful))
+        .withColumn("json", F.coalesce(value, F.try_parse_json("_reduced.text")))
+    )
+
+
+def _rarely(function: Callable[[str], object], returns: pa.DataType, text: Column) -> Column:
+    """A Python function of a column that is nearly always null, which it isn't called for."""
+
+    def apply(texts: pa.Array) -> pa.Array:
+        results = pa.array([function(text) for text in texts.drop_null().to_pylist()], returns)
+        places = pc.subtract(pc.cumulative_sum(texts.is_valid().cast("int64")), 1)
+        return results.take(pc.if_else(texts.is_valid(), places, None))
+
+    return F.arrow_udf(apply, from_arrow_type(returns))(text)

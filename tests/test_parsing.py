@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from glucostride import schemas
-from glucostride.functions import epoch, prompts
+from glucostride.functions import epoch, json_outline, prompts
 from glucostride.functions.payloads import recommendation_payload, step_payload
 from glucostride.operators import parsing
 from tests import brute_force
@@ -64,6 +64,35 @@ def test_a_very_long_text_full_of_escapes_is_decoded_whole(spark):
     assert_decoded_like_brute_force(spark, [line('é"\n' * 200_000, 0)])
 
 
+def test_no_size_or_depth_makes_sound_json_bad(spark):
+    extras = [
+        f'"deep": {"[" * 50_000}{"]" * 50_000}',
+        f'"number": {"9" * 1_001}',
+        f'"{"n" * 50_001}": 1',
+        f'"text": "{"x" * 21_000_000}"',
+        f'"glucose_level": 100.{"0" * 1_001}',
+    ]
+    sound = [f"{line('a', 0, 3)[:-1]}, {extra}}}" for extra in extras]
+    long_account = line("a" * 21_000_000, 0, 3)
+    broken = [sound[0].replace("[]", "[,]"), sound[1].replace("number", "steps_count")]
+    texts = enumerate([*sound, long_account, *broken])
+    parsed = parsing.parse_lines(frame(spark, list(texts), "n bigint, raw_line string"))
+    assert rows_of(parsed.select("n", "reason", F.length("account"), "glucose_level")) == [
+        *((n, None, 1, 100) for n in range(5)),
+        (5, None, 21_000_000, 100),
+        (6, "bad_json", None, None),
+        (7, "bad_steps", 1, 100),
+    ]
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.sampled_from([*'{}[]:, 1-"', '"a"', '"a":', "{}", "null"])).map("".join))
+def test_the_outline_accepts_what_the_standard_parser_does(text):
+    reason, _ = brute_force.decode_line(text.encode())
+    assert (json_outline.reduced(text) is None) == (reason in ("blank", "bad_json"))
+
+
 def test_a_line_is_parsed_once_however_often_its_fields_are_filtered(spark, odd_dir):
     lines = spark.read.parquet(f"{odd_dir}/record_lines.parquet")
     filtered = parsing.valid_lines(lines).where("steps_count > 1 AND account <> ''")

@@ -94,12 +94,22 @@ def summaries(readings: DataFrame, windows: Windows = SUMMARY_WINDOWS) -> DataFr
     )
 
 
-def sliding_glucose(readings: DataFrame, length: int, period: int) -> DataFrame:
-    """Each account's mean level over the last `length` seconds, every `period` seconds."""
+def sliding_glucose(
+    readings: DataFrame, length: int, period: int, keep_unmeasured: bool = False
+) -> DataFrame:
+    """Each account's mean level over the last `length` seconds, every `period` seconds.
+
+    With `keep_unmeasured`, a window whose readings have no level is given too, with a null mean.
+    """
+
+    def measures(window: BundledWindow) -> list[Column]:
+        inside = window.in_last(length)
+        return [*level_measures(inside), F.count_if(inside).alias("n_readings")]
+
     bundles = Bundles(period, length)
-    measured = bundles.assign(readings.where(F.col("glucose_level").isNotNull()))
-    sums = bundles.aggregate(measured, lambda window: level_measures(window.in_last(length)))
-    return sums.where(F.col("n_levels") > 0).select(
+    counted = readings if keep_unmeasured else readings.where(F.col("glucose_level").isNotNull())
+    sums = bundles.aggregate(bundles.assign(counted), measures)
+    return sums.where(F.col("n_readings") > 0).select(
         "account", _start(length), "window_end", mean_level().alias("avg_glucose"), "n_levels"
     )
 

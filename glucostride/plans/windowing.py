@@ -42,13 +42,11 @@ def account_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_summary_two_pass(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The account summary, merged from separately windowed steps and glucose.
-
-    Unlike `account_summary`, it has no row for a window with neither a reading nor a recent level.
-    """
-    return windows.cogroup(
-        steps_5m(spark, data_dir), glucose_15m(spark, data_dir), SUMMARY_WINDOWS.period
-    )
+    """The account summary, merged from separately windowed steps and glucose."""
+    period, length = SUMMARY_WINDOWS.period, SUMMARY_WINDOWS.glucose_length
+    readings = usable_readings(spark, data_dir)
+    glucose = windows.sliding_glucose(readings, length, period, keep_unmeasured=True)
+    return windows.cogroup(steps_5m(spark, data_dir), glucose, period)
 
 
 def account_summary_custom_windows(

@@ -79,9 +79,10 @@ def test_every_reading_is_either_usable_or_has_a_reason(spark):
 
 
 def test_one_pass_equals_merging_separate_aggregates(spark, random_readings):
-    readings = frame(spark, random_readings)
-    steps, glucose = windows.step_totals(readings, 300), windows.sliding_glucose(readings, 900, 300)
-    merged = windows.cogroup(steps, glucose, 300)
+    unmeasured = [reading("d", 0, 1, None), reading("e", 0, 2, math.nan), reading("a", 0, 3, None)]
+    readings = usable(frame(spark, random_readings + unmeasured))
+    glucose = windows.sliding_glucose(readings, 900, 300, keep_unmeasured=True)
+    merged = windows.cogroup(windows.step_totals(readings, 300), glucose, 300)
     assert rows_of(windows.summaries(readings), *merged.columns) == rows_of(merged)
 
 

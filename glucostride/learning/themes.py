@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, StopWordsRemover
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,26 +12,29 @@ from glucostride.learning.clustering import best_kmeans
 from glucostride.operators.parsing import valid_recommendation_messages
 from glucostride.workspace import materialize
 
-VOCABULARY_SIZE = 16_384
 TERMS_PER_THEME = 6
 
-_WORD = r"\p{L}{3,}"
+_WORD = r"\p{L}+"
 _STARTS = 3
 
 
-def reply_themes(messages: DataFrame, n_themes: int) -> DataFrame:
+def reply_themes(messages: DataFrame, n_themes: int, n_features: int = 2**15) -> DataFrame:
     """Cluster the replies by their words (k-means on TF-IDF), and tell who gets which theme.
 
     One row per `theme`, glucose `band`, and whether the account was `active`. `terms` are the words
     that set the theme apart. `share` is the theme's part of the replies in that band and activity,
     and `lift` is that over its part of all replies. Replies without any word have no theme.
+
+    Every word but the English stop words counts. They are hashed to `n_features` dimensions, so no
+    vocabulary has to fit anywhere.
     """
     replies = materialize(_worded_replies(messages))
     if replies.isEmpty():
         return _by_situation(replies.withColumn("theme", F.lit(0)), terms=[""], shares=[1.0])
+    hashing = HashingTF(inputCol="words", outputCol="counts", numFeatures=n_features)
     weighting = Pipeline(
         stages=[
-            CountVectorizer(inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE),
+            hashing,
             IDF(inputCol="counts", outputCol="weights"),
             Normalizer(inputCol="weights", outputCol="features"),
         ]
@@ -41,7 +44,9 @@ def reply_themes(messages: DataFrame, n_themes: int) -> DataFrame:
     centres = np.array(themes.clusterCenters())
     sizes = np.array(themes.summary.clusterSizes[: len(centres)])
     shares = sizes / sizes.sum()
-    terms = _telling_terms(centres, shares @ centres, weighting.stages[0].vocabulary)
+    telling = [_telling_features(centre, shares @ centres) for centre in centres]
+    words = _commonest_words(replies, hashing, {feature for own in telling for feature in own})
+    terms = [", ".join(words[feature] for feature in own) for own in telling]
     return _by_situation(themes.transform(vectors), terms, shares.tolist())
 
 
@@ -57,16 +62,19 @@ def _worded_replies(messages: DataFrame) -> DataFrame:
     )
 
 
-def _telling_terms(centres: np.ndarray, overall: np.ndarray, vocabulary: list[str]) -> list[str]:
-    """For each theme, the words whose weight in it most exceeds that in all replies."""
-    return [
-        ", ".join(
-            vocabulary[word]
-            for word in np.argsort(overall - centre, kind="stable")[:TERMS_PER_THEME]
-            if centre[word] >= overall[word]
-        )
-        for centre in centres
-    ]
+def _telling_features(centre: np.ndarray, overall: np.ndarray) -> list[int]:
+    """The features whose weight in a theme most exceeds that in all replies."""
+    above = np.flatnonzero((centre > 0) & (centre >= overall))
+    return above[np.argsort((overall - centre)[above], kind="stable")][:TERMS_PER_THEME].tolist()
+
+
+def _commonest_words(replies: DataFrame, hashing: HashingTF, features: set[int]) -> dict[int, str]:
+    """For each of the features, the commonest word that is hashed to it."""
+    counted = replies.select(F.explode("words").alias("word")).groupBy("word").count()
+    hashed = hashing.transform(counted.withColumn("words", F.array("word")))
+    feature = F.unwrap_udt("counts")["indices"][0]
+    commonest = F.max(F.struct("count", "word"))["word"]
+    return dict(hashed.where(feature.isin(features)).groupBy(feature).agg(commonest).collect())
 
 
 def _by_situation(themed: DataFrame, terms: list[str], shares: list[float]) -> DataFrame:

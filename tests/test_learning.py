@@ -2,6 +2,7 @@
 
 from itertools import product
 from random import Random
+from string import ascii_lowercase
 from threading import Barrier
 
 import numpy as np
@@ -180,3 +181,11 @@ def test_planted_themes_are_found_with_the_bands_that_get_them(spark):
 def test_equal_replies_form_a_single_theme(spark):
     found = themes.reply_themes(replies_with(spark, [(100, "Walk.")] * 10), 4)
     assert rows_of(found, "terms", "n_replies", "share") == [("walk", 10, 1)]
+
+
+def test_the_rarest_of_very_many_words_still_make_a_theme(spark):
+    # These replies are made up for the test.
+    common = " ".join("x" + "".join(letters) for letters in product(ascii_lowercase, repeat=3))
+    replies = replies_with(spark, [(100, common)] * 6 + [(60, "ox")] * 2 + [(200, "ax")] * 2)
+    found = dict(rows_of(themes.reply_themes(replies, 3), "band", "terms"))
+    assert len(common.split()) > 2**14 and (found["low"], found["high"]) == ("ox", "ax")

@@ -7,8 +7,9 @@ An INSTANT is ISO 8601 text, in UTC unless it has an offset.
 
 import inspect
 import signal
-from argparse import SUPPRESS, ArgumentParser, Namespace
+from argparse import SUPPRESS, ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
 from threading import Event
@@ -16,10 +17,12 @@ from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
+from glucostride.functions import epoch
 from glucostride.jobs.announcer import Announcer
 from glucostride.jobs.rebuild import rebuild_summaries
 from glucostride.jobs.recommendation_table import RecommendationTable
-from glucostride.models.hosted import open_model
+from glucostride.jobs.retention import expire_readings
+from glucostride.models.hosted import HostedModel, open_model
 from glucostride.models.text import TextModel
 from glucostride.plans import catalog
 from glucostride.plans.inputs import FOLDER, N_SHARDS
@@ -27,7 +30,7 @@ from glucostride.session import build_session
 from glucostride.sources.object_stores import open_store
 from glucostride.sources.table import Table
 from glucostride.sources.topics import open_topic
-from glucostride.streaming.clock import DEFAULT_DISORDER
+from glucostride.streaming.feed import DEFAULT_DISORDER
 from glucostride.streaming.ingestion import Landing, start_folder_ingestion
 from glucostride.streaming.monitor import Monitor
 from glucostride.streaming.runtime import Run, await_all
@@ -50,6 +53,7 @@ def build_parser() -> ArgumentParser:
         (monitor, _add_monitor_options),
         (watch, _add_watch_options),
         (rebuild, _add_rebuild_options),
+        (expire, _add_expire_options),
     ):
         add_options(_add_command(commands, command, command))
     run = commands.add_parser("run", help="Run a ready-made job on a data folder.")
@@ -77,6 +81,9 @@ def monitor(spark: SparkSession, options: Namespace) -> None:
         address and open_topic(spark, address)
         for address in (options.step_topic, options.recommendation_topic)
     )
+    model = options.model
+    if options.max_model_calls and isinstance(model, HostedModel):
+        model = replace(model, max_calls=options.max_model_calls)
     application = Monitor(
         spark,
         open_topic(spark, options.subscription),
@@ -85,8 +92,8 @@ def monitor(spark: SparkSession, options: Namespace) -> None:
         step_topic=step_topic,
         recommendation_topic=recommendation_topic,
         table=options.output_table and RecommendationTable(spark, options.output_table),
-        model=options.model,
-        stop_on_model_failure=options.stop_on_model_failure,
+        model=model,
+        stop_on_model_failure=not options.publish_failures,
         lateness=options.lateness,
         disorder=options.disorder,
         each_file_once=options.each_file_once,
@@ -114,6 +121,13 @@ def rebuild(spark: SparkSession, options: Namespace) -> None:
     rebuild_summaries(store, options.bucket, options.folder, output, quarantine)
 
 
+def expire(spark: SparkSession, options: Namespace) -> None:
+    """Fold an archive's old readings into 5-minute aggregates, and take them out of it."""
+    archive = Table(spark, options.archive, by_day=True)
+    aggregates = Table(spark, options.aggregate_table, by_day=True)
+    expire_readings(archive, aggregates, options.now or datetime.now(UTC), options.keep_seconds)
+
+
 def run_job(job: Callable[..., DataFrame], spark: SparkSession, options: Namespace) -> None:
     """Call a job with those of its parameters that were given, and store or show its result."""
     parameters = inspect.signature(job).parameters
@@ -165,8 +179,9 @@ def _add_monitor_options(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--model", type=open_model, default="rules", help="'rules', 'dry-run' or a model's URL"
     )
+    parser.add_argument("--max-model-calls", type=int, help="under way at once in the whole job")
     parser.add_argument(
-        "--stop-on-model-failure", action="store_true", help="instead of publishing an empty reply"
+        "--publish-failures", action="store_true", help="as empty replies, instead of stopping"
     )
     parser.add_argument("--lateness", type=int, default=0, help="seconds that a window waits")
     parser.add_argument(
@@ -194,6 +209,13 @@ def _add_rebuild_options(parser: ArgumentParser) -> None:
     parser.add_argument("--quarantine-table", required=True)
 
 
+def _add_expire_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--archive", required=True, help="a table of readings, laid out by day")
+    parser.add_argument("--aggregate-table", required=True)
+    parser.add_argument("--now", type=instant, metavar="INSTANT", help="instead of the clock")
+    parser.add_argument("--keep-seconds", type=int, default=epoch.DAY)
+
+
 def _add_job_options(parser: ArgumentParser, job: Callable[..., DataFrame]) -> None:
     """Offer each optional parameter of the job as a flag."""
     parser.add_argument("--data-dir", required=True, help="the folder with the input tables")
@@ -205,5 +227,5 @@ def _add_job_options(parser: ArgumentParser, job: Callable[..., DataFrame]) -> N
             f"--{parameter.name.replace('_', '-')}",
             default=SUPPRESS,
             help=f"default: {parameter.default}",
-            **({"action": "store_true"} if kind is bool else {"type": convert}),
+            **({"action": BooleanOptionalAction} if kind is bool else {"type": convert}),
         )

@@ -8,6 +8,7 @@ from glucostride.functions.measures import settled
 
 # How the two measures are stated: the level, the minutes that the steps cover, and the steps.
 DATA_FORMAT = "glucose level:%.1f mg/dL, steps counted for the last %s mins:%d steps"
+UNKNOWN_LEVEL = "unknown"
 
 REQUEST_FORMAT = (
     "A class of medical students is discussing these readings from a patient's wearable: %s. "
@@ -18,7 +19,9 @@ REQUEST_FORMAT = (
 def prompt_data(total_steps: Column, avg_glucose: Column, steps_length: int) -> Column:
     """The measures as one phrase. `steps_length` is the seconds that the steps cover."""
     minutes = F.lit(f"{steps_length / epoch.MINUTE:g}")
-    return F.format_string(DATA_FORMAT, F.round(settled(avg_glucose), 1), minutes, total_steps)
+    stated = F.format_string(DATA_FORMAT, F.round(settled(avg_glucose), 1), minutes, total_steps)
+    unknown = F.format_string(DATA_FORMAT.replace("%.1f", UNKNOWN_LEVEL), minutes, total_steps)
+    return F.when(avg_glucose.isNull(), unknown).otherwise(stated)
 
 
 def prompt(data: Column) -> Column:

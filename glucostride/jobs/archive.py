@@ -9,7 +9,7 @@ from glucostride.operators.joins import join_to, union_all
 from glucostride.operators.parsing import READING_COLUMNS, parse_lines, valid_lines
 from glucostride.operators.readings import unusable, usable, with_day
 from glucostride.operators.windows import STEP_WINDOWS, step_totals
-from glucostride.sources.parquet import in_even_files, on_days_of
+from glucostride.sources.parquet import on_days_of
 from glucostride.sources.table import Table
 from glucostride.workspace import materialize
 
@@ -21,7 +21,7 @@ def compact_readings(raw: DataFrame, archive: Table, quarantine: Table) -> None:
     """Rewrite raw readings without unusable rows and whole repeats; `n_copies` counts these."""
     quarantine.replace(unusable(raw))
     distinct = usable(raw).groupBy(*raw.columns).agg(F.count("*").alias("n_copies"))
-    archive.replace(in_even_files(with_day(distinct), "day"))
+    archive.replace(with_day(distinct))
 
 
 def describe_days(compacted: DataFrame) -> DataFrame:
@@ -51,8 +51,7 @@ def quarantine_lines(parsed: DataFrame, quarantine: Table) -> None:
 def merge_backfill(archive: Table, lines: DataFrame, quarantine: Table) -> None:
     """Let uploaded lines replace the archived readings of their account and time, or fill gaps.
 
-    Only the backfill is written. Of the archive, only the keys on the backfill's days are read,
-    to mark each line's `origin` as 'updated' or 'inserted'.
+    Only the backfill's days are read and rewritten. A line's `origin` is 'updated' or 'inserted'.
     """
     valid = F.col("reason").isNull()
     rejected_text = F.when(~valid, F.col("raw_line"))

@@ -25,8 +25,8 @@ def rebuild_summaries(
 
     Nothing counts as late. `n_files` tells how many files went into a window.
     """
-    files = record_files(store.listing(bucket, folder), folder).select("object_name", "gz_bytes")
-    lines = materialize(read_files(files))
+    files = store.with_content(record_files(store.listing(bucket, folder), folder))
+    lines = materialize(read_files(files.select("object_name", "gz_bytes")))
     rejected = F.col("reason").isNotNull()
     quarantine.replace(lines.where(rejected).select("object_name", "line_no", "reason", "raw_text"))
 

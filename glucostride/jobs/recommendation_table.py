@@ -9,8 +9,9 @@ from glucostride.functions.payloads import recommendation_payload
 from glucostride.models.text import TextModel
 from glucostride.operators.joins import join_to
 from glucostride.operators.recommending import with_replies
-from glucostride.sources.table import Table
+from glucostride.sources.table import Table, by_hour
 from glucostride.sources.topics import Topic
+from glucostride.workspace import materialize
 
 KEY = ["account", "window_end"]
 
@@ -18,7 +19,7 @@ _VALUES = ["total_steps", "avg_glucose", "recommendation"]
 
 
 class RecommendationTable:
-    """Recommendations by account and window end, laid out by the window's day.
+    """A plain Parquet table by account and window end, laid out by the window's day and hour.
 
     `origin` says where a row's reply comes from: 'stored' before this table was kept, 'new' from
     the feed, or 'filled', 'refused' or 'failed' on a retry. `n_versions` counts the rows that
@@ -26,7 +27,8 @@ class RecommendationTable:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = Table(spark, path, by_day=True)
+        hours = by_hour(F.unix_seconds("window_end"))
+        self._table = Table(spark, path, by_day=True, within_day=hours)
 
     def exists(self) -> bool:
         return self._table.exists()
@@ -46,7 +48,7 @@ class RecommendationTable:
         self._table.upsert(_as_rows(stamped, "new"), KEY)
 
     def retry_empty(self, model: TextModel) -> None:
-        """Ask the model again about the rows without a reply, and rewrite only their windows."""
+        """Ask the model again about the rows without a reply, and rewrite only their hours."""
         rows = self.read()
         is_empty = is_blank(F.col("recommendation"))
         empty = rows.where(is_empty).drop("recommendation")
@@ -54,8 +56,8 @@ class RecommendationTable:
         retried = with_replies(empty, model, level=F.col("avg_glucose"))
         # An upsert replaces every row of a window, so its other versions are written back too.
         siblings = join_to(rows.where(~is_empty), empty.select(*KEY).distinct(), KEY, "left_semi")
-        changes = retried.withColumn("origin", origin).drop("status").unionByName(siblings)
-        self._table.upsert(changes, KEY)
+        changes = retried.withColumn("origin", origin).select(*rows.columns)
+        self._table.upsert(materialize(changes.unionByName(siblings)), KEY)
 
     def compact(self, quarantine: Table, stored: DataFrame | None = None) -> None:
         """Keep only the latest version of each window, of this table's rows or of `stored` ones.
@@ -88,7 +90,8 @@ def republish(stored: DataFrame, topic: Topic, batch: str | None = None) -> Data
         F.coalesce("recommendation", F.lit("")).alias("recommendation"),
     )
     messages = complete.withColumn("payload", recommendation_payload())
-    topic.publish(messages.withColumn("publish_time", F.col("window_end")), batch)
+    beside = {"publish_time": F.col("window_end"), "key": F.col("account")}
+    topic.publish(messages.withColumns(beside), batch)
     return messages
 
 

@@ -6,18 +6,27 @@ import random
 import re
 import time
 import urllib.request
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 from http import HTTPStatus
+from pathlib import Path
+from threading import Lock
 from urllib.error import HTTPError
 
 from pyspark.sql import SparkSession
 
+from glucostride.functions.prompts import UNKNOWN_LEVEL
 from glucostride.models.text import RuleModel, TextModel
 
 URL_SETTING = "spark.glucostride.modelUrl"
+MAX_CALLS_SETTING = "spark.glucostride.maxModelCalls"
 TOKEN_VARIABLE = "GLUCOSTRIDE_MODEL_TOKEN"
+TOKEN_FILE_VARIABLE = "GLUCOSTRIDE_MODEL_TOKEN_FILE"
+DEFAULT_MAX_CALLS = 32
+
+# A header that is the same in all attempts at one question.
+REQUEST_ID = "X-request-id"
 
 SYSTEM_INSTRUCTION = (
     "You advise on health in a course for medical students. From a patient's recent glucose "
@@ -41,9 +50,18 @@ HARM_CATEGORIES = (
 HARM_THRESHOLD = "BLOCK_ONLY_HIGH"
 
 _TIMEOUT_SECONDS = 60
+_RENEWALS_PER_ATTEMPT = 5
 _MEASURES_IN_PROMPT = r"glucose level:(\S+) mg/dL.* mins:(\S+) steps"
 
 Transport = Callable[[urllib.request.Request], bytes]
+# Gives a bearer token that is valid now. It runs on the executors, at first and after a rejection.
+TokenProvider = Callable[[], str | None]
+
+
+def token_from_environment() -> str | None:
+    """The content of a named token file, which another process keeps fresh, or a fixed token."""
+    file = os.environ.get(TOKEN_FILE_VARIABLE)
+    return Path(file).read_text().strip() if file else os.environ.get(TOKEN_VARIABLE)
 
 
 def over_network(request: urllib.request.Request) -> bytes:
@@ -54,25 +72,23 @@ def over_network(request: urllib.request.Request) -> bytes:
 
 def dry_run(request: urllib.request.Request) -> bytes:
     """Answer a request in-process with a `RuleModel` label, to rehearse a job without quota."""
-    prompt = json.loads(request.data)["contents"][0]["parts"][0]["text"]
-    level, steps = re.search(_MEASURES_IN_PROMPT, prompt).groups()
-    text = RuleModel().reply(int(steps), float(level))
-    candidates = [{"content": {"parts": [{"text": text}]}}] if text else []
-    return json.dumps({"candidates": candidates}).encode()
+    return json.dumps(response_body(RuleModel().reply(*measures_asked(request)))).encode()
 
 
 @dataclass(frozen=True)
 class HostedModel(TextModel):
     """The model that answers at `<url>:generateContent`. The URL ends in the model's name.
 
-    Throttled and broken calls are repeated with growing, jittered pauses. A reply without text,
-    such as a blocked one, is a refusal. The bearer token is read on the executors from the
-    environment, so that it never stands in a plan, a checkpoint or an event log.
+    Throttled and broken calls are repeated with growing, jittered pauses. A call whose token is
+    rejected is sent again with a new one, and is no attempt. A reply without text, such as a
+    blocked one, is a refusal. Tokens are fetched on the executors, so that none ever stands in a
+    plan, a checkpoint or an event log.
     """
 
     url: str
     transport: Transport = over_network
-    concurrency: int = 8
+    token_provider: TokenProvider = token_from_environment
+    max_calls: int | None = DEFAULT_MAX_CALLS
     attempts: int = 4
     first_pause: float = 1.0
 
@@ -81,35 +97,65 @@ class HostedModel(TextModel):
         return self.url.rsplit("/", 1)[-1]
 
     def connect(self) -> Callable[[str], str | None]:
-        return partial(self._ask, os.environ.get(TOKEN_VARIABLE))
+        ask = self.connect_counting()
+        return lambda prompt: ask(prompt)[0]
 
-    def _ask(self, token: str | None, prompt: str) -> str | None:
-        body = json.dumps(request_body(prompt)).encode()
-        request = urllib.request.Request(f"{self.url}:generateContent", body)
-        request.add_header("Content-Type", "application/json")
-        if token:
-            # A redirect must not carry the token to another host.
-            request.add_unredirected_header("Authorization", f"Bearer {token}")
-        return reply_text(json.loads(self._send(request)))
+    def connect_counting(self) -> Callable[[str], tuple[str | None, int]]:
+        return _Client(self).ask
+
+
+class _Client:
+    """One task's connection. Its threads share a token."""
 
-    def _send(self, request: urllib.request.Request) -> bytes:
-        for retry in range(self.attempts - 1):
+    def __init__(self, model: HostedModel):
+        self._model = model
+        self._token = model.token_provider()
+        self._renewing = Lock()
+
+    def ask(self, prompt: str) -> tuple[str | None, int]:
+        body, request_id, attempt = json.dumps(request_body(prompt)).encode(), uuid.uuid4().hex, 1
+        while True:
             try:
-                return self.transport(request)
+                return reply_text(json.loads(self._attempt(body, request_id))), attempt
             except OSError as error:
-                if not _may_pass(error):
+                if attempt >= self._model.attempts or not _may_pass(error):
                     raise
-                time.sleep(self.first_pause * 2**retry * random.uniform(0.5, 1.5))
-        return self.transport(request)
+            time.sleep(self._model.first_pause * 2 ** (attempt - 1) * random.uniform(0.5, 1.5))
+            attempt += 1
 
+    def _attempt(self, body: bytes, request_id: str) -> bytes:
+        for _ in range(_RENEWALS_PER_ATTEMPT):
+            token = self._token
+            try:
+                return self._send(body, request_id, token)
+            except HTTPError as error:
+                if error.code != HTTPStatus.UNAUTHORIZED or self._renewed(token) == token:
+                    raise
+        return self._send(body, request_id, self._token)
 
-DRY_RUN_MODEL = HostedModel("https://model.invalid/dry-run", transport=dry_run, concurrency=1)
+    def _renewed(self, rejected: str | None) -> str | None:
+        with self._renewing:
+            if self._token == rejected:
+                self._token = self._model.token_provider()
+            return self._token
+
+    def _send(self, body: bytes, request_id: str, token: str | None) -> bytes:
+        headers = {"Content-Type": "application/json", REQUEST_ID: request_id}
+        request = urllib.request.Request(f"{self._model.url}:generateContent", body, headers)
+        if token:
+            # A redirect must not carry the token to another host.
+            request.add_unredirected_header("Authorization", f"Bearer {token}")
+        return self._model.transport(request)
+
+
+DRY_RUN_MODEL = HostedModel("https://model.invalid/dry-run", transport=dry_run, max_calls=None)
 
 
 def configured_model(spark: SparkSession) -> HostedModel:
-    """The hosted model whose URL the session names, or the dry run if it names none."""
+    """The hosted model whose URL and load the session names, or the dry run if it names none."""
     url = spark.conf.get(URL_SETTING, None)
-    return HostedModel(url) if url else DRY_RUN_MODEL
+    max_calls = int(spark.conf.get(MAX_CALLS_SETTING, str(DEFAULT_MAX_CALLS)))
+    return HostedModel(url, max_calls=max_calls) if url else DRY_RUN_MODEL
 
 
 def open_model(address: str) -> TextModel:
@@ -134,6 +180,18 @@ def request_body(prompt: str) -> dict:
     }
 
 
+def measures_asked(request: urllib.request.Request) -> tuple[int, float | None]:
+    """For stand-in services: the steps and the level, if known, that a request's prompt states."""
+    prompt = json.loads(request.data)["contents"][0]["parts"][0]["text"]
+    level, steps = re.search(_MEASURES_IN_PROMPT, prompt).groups()
+    return int(steps), None if level == UNKNOWN_LEVEL else float(level)
+
+
+def response_body(text: str | None) -> dict:
+    """For stand-in services: the response with a reply, or for None a refusal."""
+    return {"candidates": [{"content": {"parts": [{"text": text}]}}] if text else []}
+
+
 def reply_text(response: dict) -> str | None:
     """The text of a response's first candidate, or None if it has none."""
     candidate = (response.get("candidates") or [{}])[0]

@@ -12,11 +12,12 @@ class TextModel(ABC):
     """Something that writes a recommendation. It is pickled and sent to the executors.
 
     `inputs` names what it is asked with, out of 'prompt', 'total_steps' and 'avg_glucose'.
-    `concurrency` is how many questions one task may have open at a time.
+    `max_calls` is how many questions the whole job may have open at a time, however large the
+    cluster. It is None for a model that runs inside the tasks.
     """
 
     inputs: tuple[str, ...] = ("prompt",)
-    concurrency: int = 1
+    max_calls: int | None = None
 
     @abstractmethod
     def connect(self) -> Callable[..., str | None]:
@@ -25,6 +26,11 @@ class TextModel(ABC):
         That function returns None if the model refuses, and may raise if the call fails.
         """
 
+    def connect_counting(self) -> Callable[..., tuple[str | None, int]]:
+        """Like `connect`, but the function also says how many attempts the answer took."""
+        ask = self.connect()
+        return lambda *inputs: (ask(*inputs), 1)
+
 
 @dataclass(frozen=True)
 class RuleModel(TextModel):

@@ -9,6 +9,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from glucostride import settings
 from glucostride.functions.measures import total
@@ -35,9 +36,15 @@ def union_all(parts: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def row_bytes(rows: DataFrame) -> Column:
+    """About how large a row is in memory."""
+    sizes = (_value_bytes(F.col(field.name), field.dataType) for field in rows.schema)
+    return sum(sizes, F.lit(_WORD_BYTES).cast("bigint"))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure rows of flat columns against the broadcast limit. This runs a job over them."""
-    size = rows.agg(total(_row_bytes(rows))).first()[0]
+    """Measure rows against the broadcast limit. This runs a job over them."""
+    size = rows.agg(total(row_bytes(rows))).first()[0]
     return size <= settings.max_broadcast_bytes(rows.sparkSession)
 
 
@@ -66,26 +73,34 @@ def join_to(
 def look_up(requests: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
     """Left join `requests` to a much larger `table` that has at most one row per `key`.
 
-    One pass over the requests, which should be cached or stored, measures the demand for keys. If
-    few keys are wanted, the table is cut down to them while it is scanned, before any shuffle.
+    One pass over the requests, which should be cached or stored, measures the demand for keys. The
+    scan skips what lies outside their range, and is cut down to them before any shuffle: exactly
+    if they fit a broadcast, and otherwise by a bitmap that does.
     """
     spark = requests.sparkSession
     demand = requests.groupBy(*key).count()
-    key_bytes, busiest = demand.agg(total(_row_bytes(demand)), F.max("count")).first()
+    ranges = (F.struct(F.min(name), F.max(name)) for name in key)
+    key_bytes, busiest, *ends = demand.agg(total(row_bytes(demand)), F.max("count"), *ranges).first()
+    for name, (least, greatest) in zip(key, ends):
+        table = table.where(F.col(name).between(least, greatest) | F.col(name).isNull())
     if key_bytes <= settings.max_broadcast_bytes(spark):
         table = _join(table, F.broadcast(demand.select(*key)), key, "left_semi")
+    else:
+        table = _sieved(table, demand, key)
     if (busiest or 0) <= settings.max_group_rows(spark):
         return _join(requests, table, key, "left")
     return _salted_join(requests, table, key, "left", demand)
 
 
-def newest_per_key(versions: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
-    """For each key, all its rows in the last of two or more versions that has it."""
-    numbered = [rows.withColumn("_version", F.lit(n)) for n, rows in enumerate(versions)]
-    newest = union_all(numbered[1:]).groupBy(*key).agg(F.max("_version").alias("_newest"))
-    older = join_to(union_all(numbered[:-1]), newest, key)
-    current = older.where(F.col("_version") == F.zeroifnull("_newest"))
-    return current.drop("_version", "_newest").unionByName(versions[-1])
+def _sieved(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows with a wanted key, and a few others whose keys hash alike."""
+    n_words = max(1, settings.max_broadcast_bytes(table.sparkSession) // (3 * _WORD_BYTES))
+    hashed = F.xxhash64(*key)
+    word, place = F.pmod(F.shiftright(hashed, 6), F.lit(n_words)), hashed.bitwiseAND(63).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.getbit("_bits", place) == 1)
+    return table.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
 def _salted_join(
@@ -118,7 +133,13 @@ def _join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> Da
     return left.join(right.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
-def _row_bytes(rows: DataFrame) -> Column:
-    texts = (name for name, kind in rows.dtypes if kind in ("string", "binary"))
-    fixed = F.lit(_WORD_BYTES * (len(rows.columns) + 1)).cast("bigint")
-    return sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed)
+def _value_bytes(value: Column, kind: DataType) -> Column | int:
+    if isinstance(kind, StringType | BinaryType):
+        return _WORD_BYTES + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[part.name], part.dataType) for part in kind), _WORD_BYTES)
+    if isinstance(kind, ArrayType):
+        nothing = F.lit(0).cast("bigint")
+        held = F.aggregate(value, nothing, lambda n, item: n + _value_bytes(item, kind.elementType))
+        return _WORD_BYTES + F.coalesce(held, nothing)
+    return _WORD_BYTES

@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from glucostride import settings
 from glucostride.functions import prompts
 from glucostride.functions.measures import is_blank, settled, whole_level
 from glucostride.models.text import TextModel
-from glucostride.operators.joins import join_to, spread
+from glucostride.operators.joins import join_to
 from glucostride.operators.windows import SUMMARY_WINDOWS
 from glucostride.workspace import materialize
 
@@ -22,7 +23,7 @@ CASE = ["total_steps", "whole_glucose"]
 # A stored mean above this many mg/dL is garbage, and its reply isn't worth reusing.
 MAX_CACHED_LEVEL = 10_000
 
-_REPLY = "recommendation string, status string"
+_REPLY = "recommendation string, status string, n_attempts int"
 
 
 def with_replies(
@@ -34,8 +35,8 @@ def with_replies(
     """Add the model's `recommendation` for each row's `total_steps` and `avg_glucose`.
 
     `status` is 'ok', or 'refused' or 'failed' with an empty recommendation; no row is lost to
-    either. The model is shown `level`, by default the settled mean. Every evaluation of the
-    result asks again, so store it before using it twice.
+    either. `n_attempts` is how many calls an answer took. The model is shown `level`, by default
+    the settled mean. Every evaluation of the result asks again, so store it before using it twice.
     """
     steps = F.col("total_steps")
     level = settled(F.col("avg_glucose")) if level is None else level
@@ -45,11 +46,14 @@ def with_replies(
         "prompt": prompts.prompt(prompts.prompt_data(steps, level, steps_length)),
     }
     question = F.struct(*(offered[name].alias(name) for name in model.inputs))
-    if model.concurrency > 1:
-        # Rows are tiny and calls slow, so sizing tasks by bytes would leave executors idle.
-        summaries = spread(summaries)
+    n_threads = 1
+    if model.max_calls:
+        # A fixed number of tasks with a fixed number of threads each bounds the job's load.
+        n_tasks = min(model.max_calls, settings.shuffle_partitions(summaries.sparkSession))
+        summaries, n_threads = summaries.repartition(n_tasks), model.max_calls // n_tasks
     schema = StructType(summaries.schema.fields + StructType.fromDDL(_REPLY).fields)
-    return summaries.withColumn("question", question).mapInArrow(partial(_answer, model), schema)
+    asking = summaries.withColumn("question", question)
+    return asking.mapInArrow(partial(_answer, model, n_threads), schema)
 
 
 def raising_failures(replies: DataFrame) -> DataFrame:
@@ -84,31 +88,37 @@ def with_cached_replies(summaries: DataFrame, replies: DataFrame, model: TextMod
     asked = with_replies(uncached, model, level=F.col("whole_glucose").cast("double"))
     answers = materialize(
         replies.withColumn("source", F.lit("cache")).unionByName(
-            asked.drop("status").withColumn("source", F.lit("model"))
+            asked.drop("status", "n_attempts").withColumn("source", F.lit("model"))
         )
     )
     return join_to(windows, answers, CASE)
 
 
-def _answer(model: TextModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _answer(
+    model: TextModel, n_threads: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Ask about every row, connecting once per task and only if it has rows."""
-    connect = cache(model.connect)
-    with ThreadPoolExecutor(model.concurrency) as pool:
-        ask_all = pool.map if model.concurrency > 1 else map
+    connect = cache(model.connect_counting)
+    with ThreadPoolExecutor(n_threads) as pool:
+        ask_all = pool.map if n_threads > 1 else map
         for batch in filter(len, batches):
             inputs = [values.to_pylist() for values in batch["question"].flatten()]
-            texts, statuses, errors = zip(*ask_all(partial(_ask_safely, connect()), *inputs))
+            outcomes = ask_all(partial(_ask_safely, connect()), *inputs)
+            texts, statuses, attempts, errors = zip(*outcomes)
             if failures := [error for error in errors if error]:
                 log = logging.getLogger(__name__)
                 log.warning("%d model calls failed, the first with %s", len(failures), failures[0])
             batch = batch.append_column("recommendation", pa.array(texts, pa.string()))
             batch = batch.append_column("status", pa.array(statuses, pa.string()))
+            batch = batch.append_column("n_attempts", pa.array(attempts, pa.int32()))
             yield batch.drop_columns(["question"])
 
 
-def _ask_safely(ask: Callable[..., str | None], *inputs) -> tuple[str, str, str | None]:
+def _ask_safely(
+    ask: Callable[..., tuple[str | None, int]], *inputs
+) -> tuple[str, str, int | None, str | None]:
     try:
-        text = ask(*inputs)
+        text, n_attempts = ask(*inputs)
     except Exception as error:
-        return "", "failed", repr(error)
-    return (text, "ok", None) if text else ("", "refused", None)
+        return "", "failed", None, repr(error)
+    return text or "", "ok" if text else "refused", n_attempts, None

@@ -1,13 +1,18 @@
 """The inputs that most jobs start from, and where the live feed lies unless they are told."""
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from glucostride import schemas
+from glucostride.operators.parsing import READING_COLUMNS
 from glucostride.operators.readings import usable
+from glucostride.operators.windows import SUMMARY_WINDOWS
 from glucostride.sources.datasets import read_table, stream_table
-from glucostride.streaming.clock import ArrivalClock
+from glucostride.streaming.feed import Feed, Pace
 from glucostride.streaming.replay import replay
+from glucostride.streaming.windows import why_late
 
 BUCKET = "wearable-feed"
 FOLDER = "data"
@@ -24,12 +29,19 @@ def reading_stream(spark: SparkSession, data_dir: str, at_once: bool = False) ->
     return usable(stream_table(spark, data_dir, "readings", at_once))
 
 
-def replay_to_end(
-    spark: SparkSession, data_dir: str, work_dir: str, *tables: str
-) -> Iterator[tuple[str, ArrivalClock]]:
-    """The data folder for each run of a `replay`, with a clock that the last run finds closed."""
-    clock = ArrivalClock(spark, f"{work_dir}/clock")
-    for feed_dir, is_last in replay(spark, data_dir, tables, work_dir):
-        if is_last:
-            clock.close()
-        yield feed_dir, clock
+def reading_feed(
+    spark: SparkSession, work_dir: str, pace: Pace, arrival: Column, lateness: int
+) -> Feed:
+    """A feed for the summary windows. Its side table is `<work_dir>/feed/late`."""
+    reason = why_late(arrival, [SUMMARY_WINDOWS.period], lateness)
+    return Feed(spark, f"{work_dir}/feed", schemas.READINGS, pace, reason)
+
+
+@contextmanager
+def replayed_readings(
+    spark: SparkSession, data_dir: str, feed: Feed, drain: bool, min_spans: int = 1
+) -> Iterator[DataFrame]:
+    """Replay new readings into a feed, and give its stream to a block that runs it to its end."""
+    replay(reading_stream(spark, data_dir, at_once=True), "received_at", feed, drain, min_spans)
+    yield feed.stream(*READING_COLUMNS, "received_at")
+    feed.retire()

@@ -1,65 +1,108 @@
-"""The monitoring application on a recorded feed: with one of its outputs, or with all."""
+"""The monitoring application on a recorded feed: with one of its outputs, or with all.
+
+Readings that miss a window go to `<work_dir>/feed/late`, with a reason. The jobs `drain` by
+default: the feed is taken to have ended, all windows close, and new input for the same `work_dir`
+is an error. Without that, the newest windows stay open for the next run.
+"""
+
+from dataclasses import replace
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from glucostride.analytics.balance import step_balance
 from glucostride.jobs.recommendation_table import RecommendationTable
+from glucostride.models.flaky import flaky_model
 from glucostride.models.hosted import configured_model
 from glucostride.models.text import RuleModel, TextModel
 from glucostride.operators import parsing
 from glucostride.operators.joins import union_all
+from glucostride.plans.inputs import BUCKET, FOLDER
 from glucostride.schemas import RECOMMENDATION_FIELDS, STEP_FIELDS
-from glucostride.sources.datasets import announcement_topic, object_store, read_table
+from glucostride.sources.datasets import announcement_topic, object_store, read_table, stream_table
 from glucostride.sources.topics import FolderTopic, Topic
+from glucostride.streaming.feed import DEFAULT_DISORDER
 from glucostride.streaming.monitor import Monitor
-from glucostride.streaming.replay import replay
+from glucostride.streaming.runtime import Run, await_all
 from glucostride.streaming.windows import from_messages
 from glucostride.workspace import run_folder
 
+_MIDWAY = datetime(2025, 3, 9, tzinfo=UTC)
+
 
 def publish_step_counts(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    disorder: int = DEFAULT_DISORDER,
+    drain: bool = True,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Publish each account's steps per closed 10-minute window, and give the topic's messages."""
     work = run_folder(spark, work_dir)
     topic = FolderTopic(spark, f"{work}/step_topic")
-    _monitor(spark, data_dir, work, step_topic=topic).catch_up(drain=True)
+    _monitor(spark, data_dir, work, step_topic=topic, disorder=disorder).catch_up(drain)
     return _published_steps(topic)
 
 
 def publish_recommendations(
-    spark: SparkSession, data_dir: str, model: TextModel = RuleModel(), work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model: TextModel = RuleModel(),
+    disorder: int = DEFAULT_DISORDER,
+    drain: bool = True,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Publish the model's reply for every closed 5-minute window, and give the topic's messages."""
-    work = run_folder(spark, work_dir)
-    topic = FolderTopic(spark, f"{work}/recommendation_topic")
-    _monitor(spark, data_dir, work, recommendation_topic=topic, model=model).catch_up(drain=True)
-    return _published_recommendations(topic)
+    monitor = _recommender(spark, data_dir, work_dir, model=model, disorder=disorder)
+    monitor.catch_up(drain)
+    return _published_recommendations(monitor.recommendation_topic)
 
 
 def hosted_model_recommendations(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, drain: bool = True, work_dir: str | None = None
 ) -> DataFrame:
     """Publish recommendations from the hosted model, and give each reply with its status.
 
     If the session names no model URL, the requests are built but answered in-process, and `model`
     says 'dry-run'.
     """
-    work, model = run_folder(spark, work_dir), configured_model(spark)
-    topic = FolderTopic(spark, f"{work}/recommendation_topic")
-    monitor = _monitor(spark, data_dir, work, recommendation_topic=topic, model=model)
-    monitor.catch_up(drain=True)
+    model = configured_model(spark)
+    monitor = _recommender(spark, data_dir, work_dir, model=model)
+    monitor.catch_up(drain)
     return monitor.replies.read().withColumn("model", F.lit(model.name))
 
 
+def recommend_within_service_limits(
+    spark: SparkSession,
+    data_dir: str,
+    max_calls: int = 4,
+    drain: bool = True,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Rehearse recommending through a service whose credentials expire and whose calls fail.
+
+    The hosted model's client asks an in-process stand-in, with at most `max_calls` under way in the
+    whole job. Gives each published reply, and how many attempts it took.
+    """
+    model = flaky_model(max_calls)
+    monitor = _recommender(spark, data_dir, work_dir, model=model, unknown_level_as_zero=False)
+    monitor.catch_up(drain)
+    return monitor.replies.read().drop("status")
+
+
 def upsert_recommendation_table(
-    spark: SparkSession, data_dir: str, model: TextModel = RuleModel(), work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model: TextModel = RuleModel(),
+    drain: bool = True,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Bring a copy of the stored recommendations up to date from the feed, and give that table."""
     work = run_folder(spark, work_dir)
     table = RecommendationTable(spark, f"{work}/recommendations")
     table.seed(read_table(spark, data_dir, "stored_recommendations"))
-    _monitor(spark, data_dir, work, table=table, model=model).catch_up(drain=True)
+    _monitor(spark, data_dir, work, table=table, model=model).catch_up(drain)
     return table.read().select(
         "account", "window_end", "total_steps", "avg_glucose", "recommendation", "origin"
     )
@@ -69,41 +112,77 @@ def run_monitoring_app(
     spark: SparkSession,
     data_dir: str,
     model: TextModel = RuleModel(),
-    n_runs: int = 2,
+    pause_at: datetime = _MIDWAY,
+    drain: bool = True,
     work_dir: str | None = None,
 ) -> DataFrame:
     """Replay the feed through the whole application, and give the messages of both topics.
 
-    The feed is cut into `n_runs` spans of time. After each the application stops, with its open
-    windows in the checkpoint, and the next run resumes from there.
+    The application stops after the announcements before `pause_at`, with its open windows in the
+    checkpoint, and a second run resumes from there.
     """
     work = run_folder(spark, work_dir)
     steps = FolderTopic(spark, f"{work}/step_topic")
-    recommendations = FolderTopic(spark, f"{work}/recommendation_topic")
-    for feed_dir, is_last in replay(spark, data_dir, ["announcements"], work, n_runs):
-        Monitor(
-            spark,
-            announcement_topic(spark, feed_dir),
-            object_store(spark, data_dir),
-            work,
-            step_topic=steps,
-            recommendation_topic=recommendations,
-            table=RecommendationTable(spark, f"{work}/recommendations"),
-            model=model,
-        ).catch_up(drain=is_last)
+    table = RecommendationTable(spark, f"{work}/recommendations")
+    monitor = _recommender(spark, data_dir, work, step_topic=steps, table=table, model=model)
+    _run_twice(monitor, data_dir, pause_at, drain)
     topics = {
         "steps": _published_steps(steps),
-        "recommendations": _published_recommendations(recommendations),
+        "recommendations": _published_recommendations(monitor.recommendation_topic),
     }
     messages = union_all([rows.withColumn("topic", F.lit(name)) for name, rows in topics.items()])
     return messages.select("topic", "account", "window_end", "total_steps", "avg_glucose")
 
 
+def balance_step_feed(
+    spark: SparkSession,
+    data_dir: str,
+    bucket: str = BUCKET,
+    folder: str = FOLDER,
+    pause_at: datetime = _MIDWAY,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Publish the steps in two instalments, and account for every step in the bucket.
+
+    Per account and window, each stored step was published, came only late, or was never announced.
+    It is an error if that doesn't add up.
+    """
+    work = run_folder(spark, work_dir)
+    topic = FolderTopic(spark, f"{work}/step_topic")
+    monitor = _monitor(spark, data_dir, work, step_topic=topic)
+    _run_twice(monitor, data_dir, pause_at, drain=True)
+    return step_balance(
+        monitor.store,
+        bucket,
+        folder,
+        announcements=read_table(spark, data_dir, "announcements"),
+        published=_published_steps(topic),
+        late=monitor.feed.late.read(),
+    )
+
+
 def _monitor(spark: SparkSession, data_dir: str, work: str, **options) -> Monitor:
     subscription, store = announcement_topic(spark, data_dir), object_store(spark, data_dir)
     return Monitor(spark, subscription, store, work, **options)
 
 
+def _recommender(spark: SparkSession, data_dir: str, work_dir: str | None, **options) -> Monitor:
+    work = run_folder(spark, work_dir)
+    topic = FolderTopic(spark, f"{work}/recommendation_topic")
+    return _monitor(spark, data_dir, work, recommendation_topic=topic, **options)
+
+
+def _run_twice(monitor: Monitor, data_dir: str, pause_at: datetime, drain: bool) -> None:
+    """Let the announcements from `pause_at` on reach the subscription only after a first run."""
+    spark, work = monitor.spark, monitor.work_dir
+    subscription = FolderTopic(spark, f"{work}/subscription", at_once=True)
+    is_early = F.col("publish_time") < F.lit(pause_at)
+    for name, chosen, is_last in (("early", is_early, False), ("rest", ~is_early, True)):
+        instalment = stream_table(spark, data_dir, "announcements").where(chosen)
+        await_all(Run(f"{work}/instalments/{name}").start(instalment, subscription.publish))
+        replace(monitor, subscription=subscription).catch_up(drain and is_last)
+
+
 def _published_steps(topic: Topic) -> DataFrame:
     return from_messages(parsing.parse_step_messages(topic.read()), STEP_FIELDS)
 

@@ -1,4 +1,9 @@
-"""Streaming jobs on the readings. Each runs to the end of its input and gives what it wrote."""
+"""Streaming jobs on the readings. Each runs to the end of its input and gives what it wrote.
+
+Jobs that close windows write the readings that miss one to `<work_dir>/feed/late`, with a reason.
+They `drain` by default: the input is taken to be complete, all windows close, and new input for the
+same `work_dir` is an error. Without that, the newest windows stay open for the next run.
+"""
 
 from datetime import UTC, datetime
 
@@ -9,11 +14,12 @@ from glucostride.functions.payloads import alert_payload
 from glucostride.operators.bundles import BUNDLE_SIZE
 from glucostride.operators.strict_json import with_fields
 from glucostride.operators.windows import SUMMARY_WINDOWS
-from glucostride.plans.inputs import reading_stream, replay_to_end
+from glucostride.plans.inputs import reading_feed, reading_stream, replayed_readings
 from glucostride.schemas import ALERT_FIELDS
-from glucostride.sources.table import Table
+from glucostride.sources.table import Table, by_hash, by_hour
 from glucostride.sources.topics import FolderTopic
 from glucostride.streaming import revisions, status, windows
+from glucostride.streaming.feed import DEFAULT_DISORDER, by_arrival, by_event_progress
 from glucostride.streaming.runtime import Run, append_available, await_all
 from glucostride.streaming.windows import ALLOWED_LATENESS
 from glucostride.workspace import run_folder
@@ -23,27 +29,37 @@ def stream_summary_with_lateness(
     spark: SparkSession,
     data_dir: str,
     lateness: int = ALLOWED_LATENESS,
+    disorder: int = DEFAULT_DISORDER,
+    drain: bool = True,
     work_dir: str | None = None,
 ) -> DataFrame:
     """Append each account summary once, after waiting `lateness` seconds for late readings."""
-    work = run_folder(spark, work_dir)
-    for feed_dir, clock in replay_to_end(spark, data_dir, work, "readings"):
-        readings = reading_stream(spark, feed_dir, at_once=True)
-        closed = windows.closed_summaries(readings, clock, SUMMARY_WINDOWS, lateness, BUNDLE_SIZE)
-        output = append_available(closed, work)
-    return output
+    work, pace = run_folder(spark, work_dir), by_arrival("received_at", disorder)
+    feed = reading_feed(spark, work, pace, F.col("received_at"), lateness)
+    with replayed_readings(spark, data_dir, feed, drain) as readings:
+        closed = windows.closed_summaries(readings, SUMMARY_WINDOWS, lateness, BUNDLE_SIZE)
+        return append_available(closed.drop("n_levels"), work)
 
 
 def stream_summary_by_event_progress(
-    spark: SparkSession, data_dir: str, delay: int = ALLOWED_LATENESS, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    delay: int = ALLOWED_LATENESS,
+    min_batches: int = 4,
+    drain: bool = True,
+    work_dir: str | None = None,
 ) -> DataFrame:
-    """Append each account summary when the newest device time is `delay` seconds past its end.
+    """Append each account summary when many devices' clocks are `delay` seconds past its end.
 
-    Arrival times aren't used. The newest windows stay open, in the checkpoint, for the next run.
+    Arrival times only put the recording back in its order, in `min_batches` or more. They neither
+    close a window nor make a reading late.
     """
-    readings = reading_stream(spark, data_dir, at_once=True)
-    closed = windows.summaries_by_event_progress(readings, delay)
-    return append_available(closed, run_folder(spark, work_dir))
+    work, unknown = run_folder(spark, work_dir), F.lit(None).cast("timestamp")
+    feed = reading_feed(spark, work, by_event_progress(), unknown, delay)
+    with replayed_readings(spark, data_dir, feed, drain, min_batches) as readings:
+        undated = readings.withColumn("received_at", unknown)
+        closed = windows.closed_summaries(undated, SUMMARY_WINDOWS, delay)
+        return append_available(closed.drop("n_levels"), work)
 
 
 def stream_late_readings(
@@ -55,14 +71,18 @@ def stream_late_readings(
 
 
 def stream_glucose_alerts(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    disorder: int = DEFAULT_DISORDER,
+    drain: bool = True,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Publish one alert each time an account's 15-minute mean glucose turns low or high."""
-    work = run_folder(spark, work_dir)
+    work, pace = run_folder(spark, work_dir), by_arrival("received_at", disorder)
     topic = FolderTopic(spark, f"{work}/alert_topic")
-    for feed_dir, clock in replay_to_end(spark, data_dir, work, "readings"):
-        readings = reading_stream(spark, feed_dir, at_once=True)
-        alerts = windows.glucose_alerts(readings, clock, bundle_size=BUNDLE_SIZE)
+    feed = reading_feed(spark, work, pace, F.col("received_at"), ALLOWED_LATENESS)
+    with replayed_readings(spark, data_dir, feed, drain) as readings:
+        alerts = windows.glucose_alerts(readings, bundle_size=BUNDLE_SIZE)
         messages = windows.as_messages(alerts, alert_payload())
         await_all(Run.within(work).start(messages, topic.publish))
     published = with_fields(topic.read(), F.col("payload"), ALERT_FIELDS)
@@ -74,8 +94,9 @@ def stream_summary_revisions(
 ) -> DataFrame:
     """Keep a summary table that shows windows at once and revises them for late readings."""
     work = run_folder(spark, work_dir)
-    table = Table(spark, f"{work}/summaries", by_day=True)
-    readings = reading_stream(spark, data_dir, at_once=True)
+    hours = by_hour(F.unix_seconds("window_end"))
+    table = Table(spark, f"{work}/summaries", by_day=True, within_day=hours)
+    readings = reading_stream(spark, data_dir)
     await_all(revisions.start_summary_revisions(readings, table, Run.within(work)))
     return table.read().select(
         "account", "window_end", "total_steps", "avg_glucose", "n_late", "last_received_at"
@@ -87,8 +108,8 @@ def stream_dedup_readings(
 ) -> DataFrame:
     """Keep a table with one reading per account and time: the copy that arrived first."""
     work = run_folder(spark, work_dir)
-    table = Table(spark, f"{work}/readings", by_day=True)
-    readings = reading_stream(spark, data_dir, at_once=True)
+    table = Table(spark, f"{work}/readings", by_day=True, within_day=by_hour(F.col("epoch_time")))
+    readings = reading_stream(spark, data_dir)
     await_all(revisions.start_deduplication(readings, table, Run.within(work)))
     return table.read().drop("day")
 
@@ -101,8 +122,8 @@ def stream_daily_step_goal(
 ) -> DataFrame:
     """Keep each account's steps per day, and the 5-minute window in which it reached the goal."""
     work = run_folder(spark, work_dir)
-    table = Table(spark, f"{work}/goals", by_day=True)
-    readings = reading_stream(spark, data_dir, at_once=True)
+    table = Table(spark, f"{work}/goals", by_day=True, within_day=by_hash("account"))
+    readings = reading_stream(spark, data_dir)
     await_all(revisions.start_step_goals(readings, table, Run.within(work), goal))
     return table.read().drop("slots")
 
@@ -115,8 +136,8 @@ def stream_wear_sessions(
 ) -> DataFrame:
     """Keep each account's wear sessions, which a silence of more than `gap` seconds ends."""
     work = run_folder(spark, work_dir)
-    table = Table(spark, f"{work}/sessions", by_day=True)
-    readings = reading_stream(spark, data_dir, at_once=True)
+    table = Table(spark, f"{work}/sessions", by_day=True, within_day=by_hash("account"))
+    readings = reading_stream(spark, data_dir)
     await_all(revisions.start_wear_sessions(readings, table, Run.within(work), gap))
     return revisions.read_wear_sessions(table, gap)
 

@@ -43,7 +43,8 @@ def recommend_archive(
 ) -> DataFrame:
     """Ask the model about every archived window and store the replies, failed ones too."""
     table = Table(spark, f"{run_folder(spark, work_dir)}/replies")
-    return table.replace(with_replies(_summaries(spark, data_dir), model)).read()
+    replies = with_replies(_summaries(spark, data_dir), model)
+    return table.replace(replies).read().drop("n_attempts")
 
 
 def recommend_with_reply_cache(

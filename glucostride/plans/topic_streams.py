@@ -1,15 +1,23 @@
 """Streaming jobs on the topics. Each runs to the end of its input and gives what it wrote."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from glucostride import schemas
-from glucostride.plans.inputs import replay_to_end
+from glucostride.functions.payloads import step_payload
+from glucostride.operators.parsing import valid_step_messages
+from glucostride.operators.windows import STEP_WINDOWS, step_totals
+from glucostride.plans.inputs import usable_readings
 from glucostride.sources.batch_log import BatchLog
 from glucostride.sources.datasets import announcement_topic, object_store, stream_table
-from glucostride.sources.table import Table
-from glucostride.streaming import consumers
+from glucostride.sources.table import Table, by_hour
+from glucostride.sources.topics import PartitionedTopic, partition_and_offset
+from glucostride.streaming import consumers, matching
+from glucostride.streaming.feed import DEFAULT_DISORDER
+from glucostride.streaming.replay import replay
 from glucostride.streaming.runtime import Run, append_available, await_all
-from glucostride.workspace import run_folder
+from glucostride.streaming.windows import as_messages
+from glucostride.workspace import materialize, run_folder
 
 
 def load_recommendation_messages(
@@ -17,23 +25,67 @@ def load_recommendation_messages(
 ) -> DataFrame:
     """Load the recommendation topic into a table, each valid message once."""
     work = run_folder(spark, work_dir)
-    table = Table(spark, f"{work}/recommendations", by_day=True)
+    hours = by_hour(F.unix_seconds("publish_time"))
+    table = Table(spark, f"{work}/recommendations", by_day=True, within_day=hours)
     quarantine = BatchLog(spark, f"{work}/quarantine", schemas.QUARANTINE)
     messages = stream_table(spark, data_dir, "recommendation_messages")
     await_all(consumers.start_recommendation_loading(messages, table, quarantine, Run.within(work)))
     return table.read().drop("day")
 
 
+def keyed_topic_round_trip(
+    spark: SparkSession, data_dir: str, n_partitions: int = 8, work_dir: str | None = None
+) -> DataFrame:
+    """Send the 10-minute step totals through a topic keyed by account, and consume it again.
+
+    Gives what the consumer stored, with each message's place in its partition and among its
+    account's messages. A later run sends only the totals that are new or have changed.
+    """
+    work = run_folder(spark, work_dir)
+    topic = PartitionedTopic(spark, f"{work}/step_topic", n_partitions)
+    totals = step_totals(usable_readings(spark, data_dir), STEP_WINDOWS.period)
+    messages = as_messages(totals, step_payload(double_encode=True))
+    unsent = materialize(messages.join(topic.read(), ["key", "window_end", "payload"], "left_anti"))
+    if not unsent.isEmpty():
+        topic.publish(unsent)
+
+    partition, offset = partition_and_offset(F.col("message_id"))
+    values = ("account", "window_end", "total_steps")
+    consumed = valid_step_messages(topic.stream()).select(
+        *values, partition.alias("partition_no"), offset.alias("record_offset")
+    )
+    turn = F.row_number().over(Window.partitionBy("account").orderBy("record_offset"))
+    return append_available(consumed, work).select(
+        *values, turn.cast("bigint").alias("account_seq"), "partition_no", "record_offset"
+    )
+
+
 def stream_match_output_topics(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    disorder: int = DEFAULT_DISORDER,
+    drain: bool = True,
+    work_dir: str | None = None,
 ) -> DataFrame:
-    """Pair each step message with its account's recommendations of about the same time, if any."""
+    """Pair each step message with its account's recommendations of about the same time, if any.
+
+    Without `drain`, the newest messages wait for the next run. With it, later input is an error.
+    """
     work = run_folder(spark, work_dir)
-    tables = "step_messages", "recommendation_messages"
-    for feed_dir, clock in replay_to_end(spark, data_dir, work, *tables):
-        steps, replies = (stream_table(spark, feed_dir, name, at_once=True) for name in tables)
-        output = append_available(consumers.match_topics(steps, replies, clock), work)
-    return output
+    steps, replies = matching.message_feeds(spark, work, disorder)
+    for feed, table, decode in (
+        (steps, "step_messages", valid_step_messages),
+        (replies, "recommendation_messages", matching.decode_replies),
+    ):
+        recording = stream_table(spark, data_dir, table, at_once=True)
+        replay(recording, "publish_time", feed, drain, decode=decode)
+    busy = Table(spark, f"{work}/busy_accounts")
+    if not busy.exists():
+        busy.replace(matching.busy_accounts(steps, replies))
+    pairs = append_available(matching.match_topics(steps, replies, busy.read()), work)
+    steps.retire()
+    replies.retire()
+    return pairs
 
 
 def stream_feed_throughput(
@@ -41,11 +93,12 @@ def stream_feed_throughput(
 ) -> DataFrame:
     """Meter the input topic per minute: deliveries, faults, and the bytes that it asks to fetch."""
     work = run_folder(spark, work_dir)
-    minutes = Table(spark, f"{work}/minutes")
+    minutes = Table(spark, f"{work}/minutes", by_day=True)
+    hours = by_hour(F.unix_seconds("minute_start"))
     metering = consumers.start_feed_metering(
         announcement_topic(spark, data_dir).stream(),
         object_store(spark, data_dir),
-        Table(spark, f"{work}/messages", by_day=True),
+        Table(spark, f"{work}/messages", by_day=True, within_day=hours),
         minutes,
         Run.within(work),
     )

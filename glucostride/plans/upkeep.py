@@ -1,10 +1,20 @@
 """Keeping the reading archive and the tables derived from it in order."""
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from glucostride.jobs import archive
-from glucostride.plans.inputs import usable_readings
-from glucostride.sources.datasets import read_table
+from glucostride.functions import epoch
+from glucostride.functions.measures import total
+from glucostride.jobs import archive, recovery, retention, staging
+from glucostride.operators.joins import union_all
+from glucostride.operators.parsing import parse_lines
+from glucostride.operators.readings import with_day
+from glucostride.operators.unpacking import read_files
+from glucostride.operators.windows import mean_level
+from glucostride.plans.inputs import BUCKET, FOLDER, N_SHARDS, usable_readings
+from glucostride.sources.datasets import read_table, table_path
 from glucostride.sources.table import Table
 from glucostride.workspace import run_folder
 
@@ -41,3 +51,70 @@ def refresh_backfilled_windows(
     archive.seed_step_totals(totals, readings)
     lines = read_table(spark, data_dir, "record_lines")
     return archive.refresh_step_totals(totals, readings, lines)
+
+
+def recover_rejected_lines(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Land the readings in lines that were only wrapped, glued or mistyped; keep the rest aside."""
+    work = run_folder(spark, work_dir)
+    quarantine = Table(spark, f"{work}/quarantine")
+    recovered = Table(spark, f"{work}/recovered", by_day=True)
+    archive.quarantine_lines(parse_lines(read_table(spark, data_dir, "record_lines")), quarantine)
+    recovery.recover_lines(quarantine, recovered)
+    return recovered.read().drop("day")
+
+
+def expire_raw_readings(
+    spark: SparkSession,
+    data_dir: str,
+    first_run: datetime = datetime(2025, 3, 4, tzinfo=UTC),
+    n_runs: int = 3,
+    run_every: int = 2 * epoch.DAY,
+    keep_seconds: int = epoch.DAY,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Run retention on a copy of the archive, and give the 5-minute windows of both tiers.
+
+    Each run folds the readings that have arrived by then and are over `keep_seconds` old. `tier` is
+    'folded' for the stored aggregates, and 'raw' for what the archive still holds.
+    """
+    work = run_folder(spark, work_dir)
+    raw, folded = (Table(spark, f"{work}/{name}", by_day=True) for name in ("archive", "folded"))
+    if not raw.exists():
+        raw.replace(with_day(usable_readings(spark, data_dir)))
+    for number in range(n_runs):
+        now = first_run + timedelta(seconds=number * run_every)
+        retention.expire_readings(raw, folded, now, keep_seconds)
+    tiers = {"folded": folded.read(), "raw": retention.window_sums(raw.read())}
+    both = union_all([rows.withColumn("tier", F.lit(tier)) for tier, rows in tiers.items()])
+    counts = ("n_readings", "total_steps", "n_levels")
+    return both.select("tier", "account", "window_end", *counts, mean_level().alias("avg_glucose"))
+
+
+def stage_archive_as_feed(
+    spark: SparkSession,
+    data_dir: str,
+    bucket: str = BUCKET,
+    folder: str = FOLDER,
+    n_shards: int = N_SHARDS,
+    shift: int = 15 * epoch.DAY,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Write the archive as gzip minute files, `shift` seconds later, and describe each file.
+
+    They go to the table of objects `<work_dir>/bucket_objects.parquet`, which the announcer and the
+    monitor take as a store. The description is read back from the files' content.
+    """
+    work = run_folder(spark, work_dir)
+    objects = Table(spark, table_path(work, "bucket_objects"))
+    raw, quarantine = read_table(spark, data_dir, "readings"), Table(spark, f"{work}/quarantine")
+    staging.stage_readings(raw, objects, quarantine, bucket, folder, n_shards, shift)
+    lines = read_files(objects.read().select("object_name", "gz_bytes"))
+    return lines.groupBy("object_name", "account").agg(
+        F.count("*").alias("n_lines"),
+        F.min("epoch_time").alias("first_time"),
+        F.max("epoch_time").alias("last_time"),
+        total("steps_count").alias("total_steps"),
+        F.avg("glucose_level").alias("avg_glucose"),
+    )

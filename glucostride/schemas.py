@@ -39,6 +39,13 @@ STORED_RECOMMENDATIONS = (
     "recommendation string, written_at timestamp"
 )
 
+# A message on a topic, which may have a key and be about a window, and the record that carries it.
+TOPIC_MESSAGES = f"{MESSAGES}, key string, window_end timestamp"
+BROKER_RECORDS = (
+    "key binary, value binary, headers array<struct<key: string, value: binary>>, "
+    "partition int, offset bigint, timestamp timestamp"
+)
+
 # The tables that the monitoring application appends to.
 LANDED_READINGS = (
     "message_id bigint, publish_time timestamp, bucket_name string, object_name string, "
@@ -51,5 +58,5 @@ QUARANTINE = (
 )
 REPLIES = (
     "account string, window_end timestamp, total_steps bigint, avg_glucose double, "
-    "recommendation string, status string"
+    "recommendation string, status string, n_attempts int"
 )

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.glucostride.maxBroadcastBytes"
 GROUP_ROWS = "spark.glucostride.maxGroupRows"
 BATCH_BYTES = "spark.glucostride.maxBatchBytes"
+BATCH_FILES = "spark.glucostride.maxBatchFiles"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -26,5 +27,10 @@ def max_group_rows(spark: SparkSession) -> int:
 
 
 def max_batch_bytes(spark: SparkSession) -> int:
-    """The most bytes of input files that a stream takes into one micro-batch."""
+    """The most bytes of input that a stream works on at a time."""
     return int(spark.conf.get(BATCH_BYTES, str(256 * 1024**3)))
+
+
+def max_batch_files(spark: SparkSession) -> int:
+    """The most announced files that a stream fetches and unpacks at a time."""
+    return int(spark.conf.get(BATCH_FILES, "5000000"))

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from glucostride import settings
 from glucostride.sources.folders import Folder
-from glucostride.sources.parquet import DAY_COLUMN
+from glucostride.sources.parquet import DAY_COLUMN, in_even_files
 
 _BATCH_PREFIX = "batch="
 
@@ -47,8 +48,11 @@ class BatchLog:
             .alias(field.name)
             for field in self._schema
         ]
+        rows = rows.select(*declared)
+        if self._day_columns:
+            rows = in_even_files(rows, *self._day_columns)
         with self._batch_folder(batch).staged() as staging:
-            rows.select(*declared).write.partitionBy(*self._day_columns).parquet(staging.path)
+            rows.write.partitionBy(*self._day_columns).parquet(staging.path)
 
     def read(self, batch: str | None = None) -> DataFrame:
         """The rows of all batches, or of the named one."""
@@ -56,8 +60,10 @@ class BatchLog:
         return self._load(self._spark.read, folder)
 
     def stream(self) -> DataFrame:
-        """The rows as a stream. A micro-batch takes whole batches, so their order is kept."""
-        return self._load(self._spark.readStream, self._folder.create())
+        """The rows as a stream. Micro-batches are of bounded size, the oldest rows first."""
+        limit = settings.max_batch_bytes(self._spark)
+        reader = self._spark.readStream.option("maxBytesPerTrigger", limit)
+        return self._load(reader, self._folder.create())
 
     def _load(self, reader, folder: Folder) -> DataFrame:
         # A stream that starts on an empty folder can't discover the partition columns.

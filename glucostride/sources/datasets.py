@@ -16,12 +16,6 @@ TABLE_SCHEMAS = {
     "recommendation_messages": schemas.MESSAGES,
     "stored_recommendations": schemas.STORED_RECOMMENDATIONS,
 }
-ARRIVAL_COLUMNS = {
-    "readings": "received_at",
-    "announcements": "publish_time",
-    "step_messages": "publish_time",
-    "recommendation_messages": "publish_time",
-}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -44,5 +38,5 @@ def object_store(spark: SparkSession, data_dir: str) -> TableStore:
 
 
 def announcement_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
-    """The input topic. It is read at once, since every batch of it scans the table of objects."""
+    """The recorded input topic. Its files are in no order, so its consumers sort it into spans."""
     return FolderTopic(spark, table_path(data_dir, "announcements"), at_once=True)

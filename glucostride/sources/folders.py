@@ -22,6 +22,14 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
+    @property
+    def parent(self) -> "Folder":
+        return Folder(self.spark, self._fs.makeQualified(self._path).getParent().toString())
+
     def qualified(self) -> str:
         """The absolute path with its scheme, as Spark's file sources report it."""
         return self._fs.makeQualified(self._path).toString().rstrip("/")
@@ -50,10 +58,13 @@ class Folder:
         return self._fs.getContentSummary(self._path).getLength()
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Make a new small file in the folder; it is an error if the file exists."""
         stream = self._fs.create((self / name)._path, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
@@ -68,6 +79,8 @@ class Folder:
         """Give the folder a new path in one step. It is an error if something is there."""
         if target.exists():
             raise FileExistsError(f"{target.path} was written by another job meanwhile")
+        if not self._fs.exists(above := target._path.getParent()):
+            self._fs.mkdirs(above)
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
@@ -78,6 +91,6 @@ class Folder:
         A write that breaks off leaves only the hidden folder, which no reader sees. Nothing is
         ever overwritten: it is an error if this folder exists by then.
         """
-        staging = Folder(self.spark, self._path.getParent().toString()) / f"_{uuid.uuid4().hex}"
+        staging = self.parent / f"_{uuid.uuid4().hex}"
         yield staging
         staging.rename(self)

@@ -1,45 +1,64 @@
 """The buckets that devices upload their gzip files to."""
 
+import errno
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache, partial
+from itertools import accumulate, groupby
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from glucostride import schemas, settings
-from glucostride.operators.joins import look_up, spread
+from glucostride import schemas
+from glucostride.operators.joins import look_up, spread, union_all
 from glucostride.operators.unpacking import read_files
+from glucostride.sources.batch_log import BatchLog
 from glucostride.sources.folders import Folder
 from glucostride.sources.parquet import read_parquet, stream_parquet
+from glucostride.workspace import materialize
 
 OBJECT_KEY = ["bucket_name", "object_name"]
 
 # Files are tiny, so a task would spend most of its time waiting if it fetched them one by one.
 _FETCHES_AT_ONCE = 16
-_FILES_PER_ARROW_BATCH = 64
-_MAX_NAME_BYTES = 1024
-_MAX_STEP_BYTES = 255
+_FETCHED_BYTES_AT_ONCE = 32 * 1024 * 1024
+# Object stores reject a request for a longer name, instead of saying that there is no such object.
+_MAX_OBJECT_NAME_BYTES = 1024
 
+_ENTRY = pa.schema(
+    [
+        ("object_name", pa.string()),
+        ("size_bytes", pa.int64()),
+        ("updated_at", pa.timestamp("us", "UTC")),
+        ("is_folder", pa.bool_()),
+    ]
+)
 
-class ObjectStore(ABC):
-    """Objects as rows of `bucket_name`, `object_name`, `size_bytes`, `updated_at` and `gz_bytes`.
 
-    Spark reads an object's content only if the plan uses `gz_bytes`.
-    """
+class ObjectStore(ABC):
+    """Objects as rows of `bucket_name`, `object_name`, `size_bytes` and `updated_at`."""
 
     @abstractmethod
     def listing(self, bucket: str, folder: str) -> DataFrame:
-        """The objects anywhere below a folder."""
+        """The objects anywhere below a folder. No content is read until `with_content` asks."""
+
+    @abstractmethod
+    def with_content(self, listed: DataFrame) -> DataFrame:
+        """Some whole rows of a listing, with their `gz_bytes`."""
 
     @abstractmethod
     def watch(self, bucket: str, folder: str) -> DataFrame:
-        """The same objects as a stream, each once when it appears."""
+        """A stream with a micro-batch whenever objects may have appeared below a folder."""
+
+    @abstractmethod
+    def appeared(self, watched: DataFrame, memory_dir: str, batch: str) -> DataFrame:
+        """The listing of the objects that are new in a micro-batch of `watch`, or in its repeat."""
 
     @abstractmethod
     def fetch(self, requests: DataFrame, content: bool = True) -> DataFrame:
@@ -68,10 +87,16 @@ class TableStore(ObjectStore):
     def listing(self, bucket: str, folder: str) -> DataFrame:
         return self._below(self.objects(), bucket, folder)
 
+    def with_content(self, listed: DataFrame) -> DataFrame:
+        return listed
+
     def watch(self, bucket: str, folder: str) -> DataFrame:
         arriving = stream_parquet(self._spark, self._path, schemas.BUCKET_OBJECTS)
         return self._below(arriving, bucket, folder)
 
+    def appeared(self, watched: DataFrame, memory_dir: str, batch: str) -> DataFrame:
+        return watched
+
     def fetch(self, requests: DataFrame, content: bool = True) -> DataFrame:
         wanted = ["size_bytes", "gz_bytes"] if content else ["size_bytes"]
         return look_up(requests, self.objects().select(*OBJECT_KEY, *wanted), OBJECT_KEY)
@@ -85,8 +110,8 @@ class TableStore(ObjectStore):
 class FileStore(ObjectStore):
     """Real files at `<root><bucket>/<object>`; `root` is like `/mnt/buckets/` or `s3a://`.
 
-    Announced files are opened by name on the executors, so fetching never lists the bucket.
-    Listing is Spark's own, which leaves out empty files and names starting with `_` or `.`.
+    Files are listed and opened on the executors, whatever their names and sizes. Announced files
+    are opened by name, so fetching never lists the bucket.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -94,12 +119,35 @@ class FileStore(ObjectStore):
         self._root = root if root.endswith("://") else f"{Folder(spark, root).qualified()}/"
 
     def listing(self, bucket: str, folder: str) -> DataFrame:
-        return self._load(self._spark.read, bucket, folder)
+        """The folders of each level are listed in parallel, into the shared folder."""
+        folders = self._spark.range(1).select(F.lit(folder).alias("object_name"))
+        list_folders, levels = partial(_list_folders, self._root, bucket), []
+        while not folders.isEmpty():
+            entries = spread(folders).mapInArrow(list_folders, from_arrow_schema(_ENTRY))
+            levels.append(materialize(entries))
+            folders = levels[-1].where("is_folder").select("object_name")
+        files = union_all(levels).where(~F.col("is_folder")).drop("is_folder")
+        return files.select(F.lit(bucket).alias("bucket_name"), "*")
+
+    def with_content(self, listed: DataFrame) -> DataFrame:
+        return self.fetch(listed.drop("size_bytes"))
 
     def watch(self, bucket: str, folder: str) -> DataFrame:
-        limit = settings.max_batch_bytes(self._spark)
-        reader = self._spark.readStream.option("maxBytesPerTrigger", limit)
-        return self._load(reader, bucket, folder)
+        """Each trigger is one look at the folder. Spark's own source would hide some files."""
+        looks = self._spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        return looks.select(F.lit(bucket).alias("bucket_name"), F.lit(folder).alias("folder"))
+
+    def appeared(self, watched: DataFrame, memory_dir: str, batch: str) -> DataFrame:
+        """A file that was empty when it was first seen appears again once it has content."""
+        schema = "bucket_name string, object_name string, is_empty boolean"
+        seen = BatchLog(self._spark, memory_dir, schema)
+        if not seen.has(batch):
+            listed = self.listing(*watched.first()).withColumn("is_empty", F.col("size_bytes") == 0)
+            new = listed.join(seen.read(), [*OBJECT_KEY, "is_empty"], "left_anti")
+            if new.isEmpty():
+                return new.limit(0)
+            seen.append(new, batch)
+        return seen.read(batch)
 
     def fetch(self, requests: DataFrame, content: bool = True) -> DataFrame:
         added = StructType.fromDDL("size_bytes bigint, gz_bytes binary")
@@ -107,66 +155,70 @@ class FileStore(ObjectStore):
         fetched = spread(requests).mapInArrow(partial(_fetch_files, self._root, content), schema)
         return fetched if content else fetched.drop("gz_bytes")
 
-    def _load(self, reader, bucket: str, folder: str) -> DataFrame:
-        bucket_path = Folder(self._spark, self._root + bucket).qualified()
-        files = (
-            reader.format("binaryFile")
-            .schema("path string, modificationTime timestamp, length bigint, content binary")
-            .option("recursiveFileLookup", True)
-            .load(f"{bucket_path}/{folder}")
-        )
-        return files.select(
-            F.lit(bucket).alias("bucket_name"),
-            F.substr("path", F.lit(len(bucket_path) + 2)).alias("object_name"),
-            F.col("length").alias("size_bytes"),
-            F.col("modificationTime").alias("updated_at"),
-            F.col("content").alias("gz_bytes"),
-        )
+
+def _open_bucket(root: str, bucket: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(root.replace("s3a://", "s3://") + quote(bucket, safe=""))
+
+
+def _list_folders(
+    root: str, bucket: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    files, bucket_path = _open_bucket(root, bucket)
+    for batch in batches:
+        for folder in batch["object_name"].to_pylist():
+            inside = fs.FileSelector(f"{bucket_path}/{folder}", allow_not_found=True)
+            entries = [
+                (f"{folder}/{info.base_name}", info.size, info.mtime, not info.is_file)
+                for info in files.get_file_info(inside)
+                if info.type in (fs.FileType.File, fs.FileType.Directory)
+            ]
+            yield pa.RecordBatch.from_struct_array(pa.array(entries, pa.struct(_ENTRY)))
 
 
 def _fetch_files(
     root: str, content: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Add each named file's size and content, holding only a few files in memory at a time."""
+    """Add each named file's size and content, holding a bounded number of bytes at a time."""
+    open_bucket = cache(partial(_open_bucket, root))
 
-    @cache
-    def open_bucket(bucket: str) -> tuple[fs.FileSystem, str]:
-        return fs.FileSystem.from_uri(root.replace("s3a://", "s3://") + quote(bucket, safe=""))
+    def size_of(bucket: str, name: str) -> int | None:
+        return file_size(*open_bucket(bucket), name) if _is_literal_path(bucket, name) else None
 
-    def fetch_one(bucket: str, name: str) -> tuple[int | None, bytes | None]:
-        if not _is_literal_path(bucket, name):
-            return None, None
+    def content_of(bucket: str, name: str, size: int | None) -> bytes | None:
+        if size is None or not content:
+            return None
         files, bucket_path = open_bucket(bucket)
-        info = files.get_file_info(f"{bucket_path}/{name}")
-        if not info.is_file or not content:
-            return info.size, None
-        with files.open_input_stream(info.path, compression=None) as stream:
-            return info.size, stream.read()
+        with files.open_input_stream(f"{bucket_path}/{name}", compression=None) as stream:
+            return stream.read()
 
     with ThreadPoolExecutor(_FETCHES_AT_ONCE) as pool:
         for batch in batches:
-            for start in range(0, batch.num_rows, _FILES_PER_ARROW_BATCH):
-                part = batch.slice(start, _FILES_PER_ARROW_BATCH)
-                buckets, names = (part[name].to_pylist() for name in OBJECT_KEY)
-                sizes, contents = zip(*pool.map(fetch_one, buckets, names))
-                part = part.append_column("size_bytes", pa.array(sizes, pa.int64()))
-                yield part.append_column("gz_bytes", pa.array(contents, pa.binary()))
+            sizes = list(pool.map(size_of, *(batch[name].to_pylist() for name in OBJECT_KEY)))
+            batch = batch.append_column("size_bytes", pa.array(sizes, pa.int64()))
+            loads = [held // _FETCHED_BYTES_AT_ONCE for held in accumulate(s or 0 for s in sizes)]
+            for _, rows in groupby(range(len(batch)), loads.__getitem__):
+                part = batch.take(list(rows))
+                named = (part[name].to_pylist() for name in (*OBJECT_KEY, "size_bytes"))
+                contents = pa.array(list(pool.map(content_of, *named)), pa.binary())
+                yield part.append_column("gz_bytes", contents)
+
+
+def file_size(files: fs.FileSystem, bucket_path: str, name: str) -> int | None:
+    """The size of a file, or None if there is none, as with a name too long for its file system."""
+    if files.type_name != "local" and len(name.encode()) > _MAX_OBJECT_NAME_BYTES:
+        return None
+    try:
+        return files.get_file_info(f"{bucket_path}/{name}").size
+    except OSError as error:
+        if error.errno != errno.ENAMETOOLONG:
+            raise
+        return None
 
 
 def _is_literal_path(bucket: str, name: str) -> bool:
-    """Whether a file system takes the name as it stands.
-
-    Names come from messages, so one with `..` must not lead out of its bucket, and one that no
-    file can have must count as missing instead of stopping the job.
-    """
+    """Names come from messages, so one with `..` must not lead out of its bucket."""
     steps = [bucket, *name.split("/")]
-    return (
-        "/" not in bucket
-        and "\0" not in bucket + name
-        and len(name.encode()) <= _MAX_NAME_BYTES
-        and all(step not in ("", ".", "..") for step in steps)
-        and all(len(step.encode()) <= _MAX_STEP_BYTES for step in steps)
-    )
+    return "/" not in bucket and all(s not in ("", ".", "..") and "\0" not in s for s in steps)
 
 
 def open_store(spark: SparkSession, location: str) -> ObjectStore:

@@ -10,6 +10,9 @@ from glucostride.sources.folders import Folder
 
 DAY_COLUMN = "day"
 
+# By default, Spark passes over a new file that is a week older than the newest one.
+_ANY_AGE = "36500d"
+
 
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The declared columns of a Parquet file or folder."""
@@ -20,10 +23,9 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, at_once: bool =
     """A Parquet file, or the files appearing anywhere below a folder, as a stream.
 
     Micro-batches are of bounded size and take the oldest files first, unless all waiting files are
-    taken `at_once`. That is for jobs that close windows, since the files are in no order, and for
-    jobs that scan a large table for every batch, which should pay for that once.
+    taken `at_once`. That is for jobs that sort them by arrival first, since they are in no order.
     """
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
     if not at_once:
         reader = reader.option("maxBytesPerTrigger", settings.max_batch_bytes(spark))
     if Folder(spark, path).is_file():

@@ -1,169 +1,169 @@
-"""A Parquet table that can be replaced or upserted into without ever being half written.
+"""A plain Parquet table that is updated by rewriting only the partitions that change.
 
-Plain Parquet has no MERGE, and Spark's overwrite mode deletes a table before it writes the new one.
-So each write goes to a new numbered folder, and a read joins older folders to newer ones.
+Spark's overwrite mode can't write a table that the same job reads, and deletes before the new rows
+are safe. So the new partitions are written beside the table, and then renamed into it.
 """
 
 import json
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
-from datetime import date
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from glucostride.operators.joins import broadcast_if_small, newest_per_key, union_all
+from glucostride.functions import epoch
+from glucostride.operators.joins import join_to
 from glucostride.sources.folders import Folder
-from glucostride.sources.parquet import DAY_COLUMN, in_even_files, on_days_of
+from glucostride.sources.parquet import DAY_COLUMN, in_even_files
+from glucostride.workspace import cached
 
-_STATE_FILE = "_table.json"
+Transform = Callable[[DataFrame], DataFrame]
 
-# A folder is merged with the later ones once these together are so many times its size.
-_MERGE_RATIO = 3
+# Holds the schema, which an empty table can't show, and the name of the latest batch.
+_NOTE = "_table.json"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-@dataclass(frozen=True)
-class _Version:
-    """One numbered Parquet folder of a table."""
+def by_hour(epoch_seconds: Column) -> dict[str, Column]:
+    """Cuts a day into hours, for changes that lie close together in time."""
+    return {"hour": F.floor(epoch.second_of_day(epoch_seconds) / epoch.HOUR)}
 
-    name: str
-    size: int
-    days: list[str]
 
-
-@dataclass(frozen=True)
-class _State:
-    """What a table consists of: a full version, then the upserts on top of it."""
-
-    schema: dict
-    key: list[str]
-    batch: str | None
-    versions: list[_Version]
+def by_hash(column: str, n_buckets: int = 16) -> dict[str, Column]:
+    """Cuts a day into buckets of a column, for rows that stand for whole days."""
+    return {"bucket": F.pmod(F.xxhash64(column), F.lit(n_buckets))}
 
 
 class Table:
-    """Numbered Parquet folders, of which the last says which ones make up the table.
+    """A folder that holds exactly the current rows, for any Parquet reader.
 
-    Every write adds a folder in one step and changes no earlier one. A run that breaks off thus
-    leaves the table as it was, a job may read the table that it is rewriting, and an upsert costs
-    only as much as its changes. Beyond `merge_after` folders, upserts also merge the small ones.
-    There must be one writer at a time.
+    With `by_day`, rows need a `day` column and are partitioned by it, and then by the expressions
+    `within_day`. The partition must follow from the key of any upsert.
 
-    With `by_day`, rows need a `day` column and are laid out by it. The day must follow from the
-    key of any upsert; days that no upsert touched are then read with a plain scan.
+    A job that breaks off while it writes leaves the table as it was. If it breaks off during the
+    renames, they are finished when the table is next used. Replaced files are moved to `replaced`,
+    and never deleted. Only one job at a time may use a table through this class.
     """
 
-    def __init__(self, spark: SparkSession, path: str, by_day: bool = False, merge_after: int = 8):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        by_day: bool = False,
+        within_day: Mapping[str, Column] | None = None,
+    ):
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._layout = [DAY_COLUMN] if by_day else []
-        self._merge_after = merge_after
+        self._within_day = dict(within_day or {})
+        self._layout = [*([DAY_COLUMN] if by_day else []), *self._within_day]
+        writes = self._folder.parent / f"_{self._folder.name}.writes"
+        self._pending, self.replaced = writes / "pending", writes / "replaced"
 
     def exists(self) -> bool:
-        return bool(self._folder.names())
+        return self._pending.exists() or (self._folder / _NOTE).exists()
 
     def last_batch(self) -> str | None:
-        """The batch name given to the latest upsert, by which a repeated batch is recognised."""
-        return self._state().batch if self.exists() else None
+        """The latest batch name given to a write, by which a repeated batch is recognised."""
+        return self._note()["batch"] if self.exists() else None
 
     def read(self) -> DataFrame:
-        """The current rows. If there are upserts, this runs a job that measures their keys."""
-        state = self._state()
-        return self._current(state, state.versions)
+        """The current rows. The result is good until the next write."""
+        return self._scan([self._folder])
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The rows that equal a row of `keys`, whose columns follow from the key and aren't null.
+        """The rows that equal one of the distinct `keys`, from only their partitions."""
+        return join_to(self._scan_parts(self._parts_of(keys)), keys, keys.columns, "left_semi")
 
-        Only the days in `keys` are scanned, and they aren't shuffled if `keys` is small. This is
-        meant for tables with few rows per key.
-        """
-        state = self._state()
-        rows = union_all(
-            [self._scan(state, old).withColumn("_name", F.lit(old.name)) for old in state.versions]
-        )
-        if DAY_COLUMN in keys.columns:
-            rows = on_days_of(rows, keys)
-        rows = rows.join(broadcast_if_small(keys), keys.columns, "left_semi").select(*rows.columns)
-        if len(state.versions) > 1:
-            newest = F.col("_name") == F.max("_name").over(Window.partitionBy(*state.key))
-            rows = rows.withColumn("_newest", newest).where("_newest")
-        return rows.drop("_name", "_newest")
-
-    def replace(self, rows: DataFrame) -> "Table":
+    def replace(self, rows: DataFrame, batch: str | None = None) -> "Table":
         """Make `rows` the whole table."""
-        self._commit(rows, beneath=[], key=[], batch=None)
+        if not self.exists() and self._folder.names():
+            raise FileExistsError(f"{self._folder.path} holds something other than this table")
+        self._write(rows, None, batch)
         return self
 
-    def upsert(self, changes: DataFrame, key: Sequence[str], batch: str | None = None) -> "Table":
-        """Replace all rows that share their `key` with a row of `changes`, and add the rest."""
-        beneath = []
-        if self.exists():
-            state = self._state()
-            if len(state.versions) > 1 and state.key != list(key):
-                raise ValueError(f"{self._folder.path} has upserts by {state.key}, not by {key}")
-            beneath = state.versions
-        self._commit(changes, beneath, list(key), batch)
-        if len(beneath) >= self._merge_after:
-            self._merge_small_versions()
+    def rewrite(self, touched: DataFrame, change: Transform, batch: str | None = None) -> "Table":
+        """Replace the rows of the partitions that `touched` has by what `change` makes of them."""
+        parts = self._parts_of(touched)
+        self._write(change(self._scan_parts(parts)), parts, batch)
         return self
 
-    def compact(self) -> "Table":
-        """Rewrite the table as one folder, which any Parquet reader can open by itself."""
-        self._merge_from(0)
-        return self
+    def upsert(
+        self,
+        changes: DataFrame,
+        key: Sequence[str],
+        batch: str | None = None,
+        merge: Transform | None = None,
+    ) -> "Table":
+        """Replace all rows that share their `key` with a row of `changes`, and add the rest.
+
+        With `merge`, those rows and the changes are replaced by what it makes of them together.
+        Repeating the latest `batch` changes nothing.
+        """
+        if not self.exists():
+            return self.replace(changes, batch)
+        if merge and batch and batch == self.last_batch():
+            return self
+        keys = changes.select(*key).distinct()
+
+        def change(stored: DataFrame) -> DataFrame:
+            new = changes
+            if merge:
+                new = merge(join_to(stored, keys, key, "left_semi").unionByName(changes))
+            return join_to(stored, keys, key, "left_anti").unionByName(new)
+
+        with cached(changes):
+            return self.rewrite(changes, change, batch)
+
+    def _parts_of(self, rows: DataFrame) -> list[str] | None:
+        """The rows' partition folders, which the calendar bounds; None without partitions."""
+        if not self._layout:
+            return None
+        steps = (
+            F.concat(F.lit(f"{name}="), F.ifnull(F.col(name).cast("string"), F.lit(_NULL_PARTITION)))
+            for name in self._layout
+        )
+        paths = rows.withColumns(self._within_day).select(F.concat_ws("/", *steps)).distinct()
+        return sorted(path for (path,) in paths.collect())
 
-    def superseded(self) -> list[str]:
-        """The folders that are no longer part of the table, for a retention job to expire."""
-        live = {version.name for version in self._state().versions}
-        return [f"{self._folder.path}/{name}" for name in self._folder.names() if name not in live]
-
-    def _merge_small_versions(self) -> None:
-        """Keep reads cheap. A row is only rewritten into a folder four times the size."""
-        sizes = [version.size for version in self._state().versions]
-        for first, size in enumerate(sizes[:-1]):
-            if sum(sizes[first + 1 :]) >= _MERGE_RATIO * size:
-                self._merge_from(first)
-                return
-
-    def _merge_from(self, first: int) -> None:
-        state = self._state()
-        merged = in_even_files(self._current(state, state.versions[first:]), *self._layout)
-        self._commit(merged, state.versions[:first], state.key, state.batch)
-
-    def _scan(self, state: _State, version: _Version) -> DataFrame:
-        schema = StructType.fromJson(state.schema)
-        rows = self._spark.read.schema(schema).parquet(f"{self._folder.path}/{version.name}")
-        return rows.select(*schema.names)
-
-    def _current(self, state: _State, versions: list[_Version]) -> DataFrame:
-        """The rows of these versions that no later one of them replaces."""
-        oldest, *later = (self._scan(state, version) for version in versions)
-        if not later:
-            return oldest
-        if not versions[0].days:
-            return newest_per_key([oldest, *later], state.key)
-        days = {date.fromisoformat(day) for version in versions[1:] for day in version.days}
-        touched = F.col(DAY_COLUMN).isin(sorted(days))
-        merged = newest_per_key([oldest.where(touched), *later], state.key)
-        return oldest.where(~touched).unionByName(merged)
-
-    def _commit(
-        self, rows: DataFrame, beneath: list[_Version], key: list[str], batch: str | None
-    ) -> None:
-        names = self._folder.names()
-        name = f"{int(names[-1]) + 1 if names else 0:010d}"
-        with (self._folder / name).staged() as staging:
-            rows.write.partitionBy(*self._layout).parquet(staging.path)
-            days = [folder.split("=")[1] for folder in staging.names()] if self._layout else []
-            versions = [*beneath, _Version(name, staging.size(), days)]
-            state = _State(rows.schema.jsonValue(), key, batch, versions)
-            staging.write_text(_STATE_FILE, json.dumps(asdict(state)))
-
-    def _state(self) -> _State:
-        names = self._folder.names()
-        if not names:
+    def _scan_parts(self, parts: list[str] | None) -> DataFrame:
+        return self.read() if parts is None else self._scan([self._folder / p for p in parts])
+
+    def _scan(self, folders: list[Folder]) -> DataFrame:
+        schema = StructType.fromJson(self._note()["schema"])
+        reader = self._spark.read.schema(schema).option("basePath", self._folder.path)
+        return reader.parquet(*(f.path for f in folders if f.exists())).select(*schema.names)
+
+    def _note(self) -> dict:
+        if not self.exists():
             raise FileNotFoundError(f"no table has been written to {self._folder.path}")
-        stored = json.loads((self._folder / names[-1]).read_text(_STATE_FILE))
-        versions = [_Version(**version) for version in stored.pop("versions")]
-        return _State(versions=versions, **stored)
+        self._install_pending()
+        return json.loads(self._folder.read_text(_NOTE))
+
+    def _write(self, rows: DataFrame, parts: list[str] | None, batch: str | None) -> None:
+        self._install_pending()
+        note = {"schema": rows.schema.jsonValue(), "batch": batch or self.last_batch()}
+        if self._layout:
+            rows = in_even_files(rows.withColumns(self._within_day), *self._layout)
+        with self._pending.staged() as staging:
+            rows.write.partitionBy(*self._layout).parquet(staging.path)
+            for part in parts or []:
+                (staging / part).create()
+            staging.write_text(_NOTE, json.dumps({**note, "parts": parts}))
+        self._install_pending()
+
+    def _install_pending(self) -> None:
+        """Rename a finished write into the table. What is done has left the pending folder."""
+        if not self._pending.exists():
+            return
+        old = self.replaced / uuid.uuid4().hex
+        if (self._pending / _NOTE).exists():
+            parts = json.loads(self._pending.read_text(_NOTE))["parts"]
+            for name in [""] if parts is None else [*parts, _NOTE]:
+                new, current = self._pending / name, self._folder / name
+                if new.exists():
+                    if current.exists():
+                        current.rename(old / name)
+                    new.rename(current)
+        if self._pending.exists():
+            self._pending.rename(old / "_installed")

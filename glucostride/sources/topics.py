@@ -4,21 +4,24 @@ import uuid
 from abc import ABC, abstractmethod
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glucostride import schemas
+from glucostride.operators.groups import running_sums
 from glucostride.sources.batch_log import BatchLog
 from glucostride.sources.folders import Folder
 from glucostride.sources.parquet import stream_parquet
 
 _KAFKA_OFFSET_BITS = 48
+_WINDOW_END_HEADER = "window_end_micros"
 
 
 class Topic(ABC):
-    """Messages as rows of `message_id`, `publish_time` and `payload`.
+    """Messages as rows of `message_id`, `publish_time`, `payload`, `key` and `window_end`.
 
-    A message that is delivered twice gives two equal rows.
+    The last two travel beside the payload, and may be null. A message that is delivered twice gives
+    two equal rows, while equal messages that were sent separately have different ids.
     """
 
     @abstractmethod
@@ -46,20 +49,57 @@ class FolderTopic(Topic):
     def __init__(self, spark: SparkSession, path: str, at_once: bool = False):
         self._at_once = at_once
         self._folder = Folder(spark, path)
-        self._log = BatchLog(spark, path, schemas.MESSAGES)
+        self._log = BatchLog(spark, path, schemas.TOPIC_MESSAGES)
 
     def read(self) -> DataFrame:
         return self._log.read()
 
     def stream(self) -> DataFrame:
         folder = self._folder.create()
-        return stream_parquet(folder.spark, folder.path, schemas.MESSAGES, self._at_once)
+        return stream_parquet(folder.spark, folder.path, schemas.TOPIC_MESSAGES, self._at_once)
 
     def publish(self, messages: DataFrame, batch: str | None = None) -> None:
-        """Messages keep a `message_id` that they have; others get one from their content."""
+        """Messages keep a `message_id` that they have; others get one from their place."""
+        batch = batch or uuid.uuid4().hex
         if "message_id" not in messages.columns:
-            messages = messages.withColumn("message_id", F.xxhash64("publish_time", "payload"))
-        self._log.append(messages, batch or uuid.uuid4().hex)
+            place = F.xxhash64(F.lit(batch), F.monotonically_increasing_id())
+            messages = messages.withColumn("message_id", place)
+        self._log.append(messages, batch)
+
+
+class PartitionedTopic(Topic):
+    """A folder with the records that a Kafka topic would hold. Each named batch is published once.
+
+    A key's messages share a partition, in which those of one batch are in order of `window_end`.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, n_partitions: int):
+        self._n_partitions = n_partitions
+        self._log = BatchLog(spark, path, schemas.BROKER_RECORDS)
+
+    def read(self) -> DataFrame:
+        return from_kafka_records(self._log.read())
+
+    def stream(self) -> DataFrame:
+        return from_kafka_records(self._log.stream())
+
+    def publish(self, messages: DataFrame, batch: str | None = None) -> None:
+        """A partition is a large share of all rows, so it is numbered in sorted blocks."""
+        held = dict(self._log.read().groupBy("partition").count().collect())
+        next_offsets = F.lit([held.get(n, 0) for n in range(self._n_partitions)])
+        order = F.struct(_optional(messages, "window_end"), F.monotonically_increasing_id())
+        records = messages.select(
+            *_record_columns(messages),
+            F.pmod(F.hash(_optional(messages, "key")), F.lit(self._n_partitions)).alias("partition"),
+            order.alias("order"),
+            F.lit(1).alias("one"),
+        )
+        stamps = {
+            "offset": next_offsets[F.col("partition")] + F.col("one_so_far") - 1,
+            "timestamp": F.current_timestamp(),
+        }
+        numbered = running_sums(records, ["partition"], "order", ["one"])
+        self._log.append(numbered.withColumns(stamps), batch or uuid.uuid4().hex)
 
 
 class KafkaTopic(Topic):
@@ -81,27 +121,37 @@ class KafkaTopic(Topic):
         writer.options(topic=self.name, **self.options).save()
 
     def _load(self, reader) -> DataFrame:
-        options = {"subscribe": self.name, "startingOffsets": "earliest", **self.options}
-        return from_kafka_records(reader.format("kafka").options(**options).load())
+        own = {"subscribe": self.name, "startingOffsets": "earliest", "includeHeaders": "true"}
+        return from_kafka_records(reader.format("kafka").options(**own | self.options).load())
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Kafka's rows as messages. Partition and offset together identify one."""
     partition = F.shiftleft(F.col("partition").cast("bigint"), _KAFKA_OFFSET_BITS)
+    header = F.get(F.filter("headers", lambda header: header["key"] == _WINDOW_END_HEADER), 0)
     return records.select(
         (partition + F.col("offset")).alias("message_id"),
         F.col("timestamp").alias("publish_time"),
         F.col("value").cast("string").alias("payload"),
+        F.col("key").cast("string"),
+        F.timestamp_micros(header["value"].cast("string").try_cast("bigint")).alias("window_end"),
     )
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """Messages as Kafka's rows. Kafka stamps records itself, so ours travels in a header."""
-    stamp = F.unix_micros("publish_time").cast("string").cast("binary")
-    header = F.struct(F.lit("publish_time_micros").alias("key"), stamp.alias("value"))
-    return messages.select(
-        F.col("payload").cast("binary").alias("value"), F.array(header).alias("headers")
-    )
+    """Messages as Kafka's rows, which Kafka stamps itself.
+
+    Messages about windows, of which a key has few per hour, are sent by one task per key, in order.
+    """
+    if {"key", "window_end"} <= set(messages.columns):
+        messages = messages.repartition("key").sortWithinPartitions("window_end")
+    return messages.select(*_record_columns(messages))
+
+
+def partition_and_offset(message_id: Column) -> tuple[Column, Column]:
+    """Where a message from `from_kafka_records` stands in its topic."""
+    partition = F.shiftright(message_id, _KAFKA_OFFSET_BITS).cast("int")
+    return partition, message_id.bitwiseAND(2**_KAFKA_OFFSET_BITS - 1)
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:
@@ -110,3 +160,17 @@ def open_topic(spark: SparkSession, address: str) -> Topic:
     if parts.scheme != "kafka":
         return FolderTopic(spark, address)
     return KafkaTopic(spark, parts.netloc, parts.path.strip("/"), **dict(parse_qsl(parts.query)))
+
+
+def _record_columns(messages: DataFrame) -> list[Column]:
+    micros = F.unix_micros(_optional(messages, "window_end")).cast("string").cast("binary")
+    header = F.struct(F.lit(_WINDOW_END_HEADER).alias("key"), micros.alias("value"))
+    return [
+        _optional(messages, "key").cast("binary").alias("key"),
+        F.col("payload").cast("binary").alias("value"),
+        F.when(micros.isNotNull(), F.array(header)).alias("headers"),
+    ]
+
+
+def _optional(messages: DataFrame, name: str) -> Column:
+    return F.col(name) if name in messages.columns else F.lit(None)

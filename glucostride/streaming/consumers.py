@@ -1,22 +1,20 @@
-"""Streams that consume the topics: loading, matching and metering messages."""
+"""Streams that consume the topics: loading and metering messages."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from glucostride import settings
 from glucostride.functions import epoch
 from glucostride.functions.measures import total
 from glucostride.operators import parsing
 from glucostride.sources.batch_log import BatchLog
 from glucostride.sources.object_stores import OBJECT_KEY, ObjectStore
 from glucostride.sources.table import Table
-from glucostride.streaming.clock import ArrivalClock
-from glucostride.streaming.revisions import fold_batch
+from glucostride.streaming.replay import in_spans
 from glucostride.streaming.runtime import Run
 from glucostride.workspace import cached
 
-MATCH_TOLERANCE = 300
-
 # All deliveries of a message share its publish time, which tells where to look for earlier ones.
 _MESSAGE_KEY = ["message_id", "publish_time"]
 _DELIVERY_COUNTS = ("n_deliveries", "n_invalid", "n_missing", "bytes_to_fetch")
@@ -39,54 +37,6 @@ def start_recommendation_loading(
     return run.start(messages, load)
 
 
-def match_topics(
-    step_messages: DataFrame,
-    recommendation_messages: DataFrame,
-    clock: ArrivalClock,
-    tolerance: int = MATCH_TOLERANCE,
-) -> DataFrame:
-    """Pair each step message with its account's recommendations within `tolerance` seconds.
-
-    A step message without any is emitted, with nulls, once none can come any more. The join is by
-    account and stretch of time, which splits a busy account over tasks and lets a message meet only
-    its neighbours. A recommendation waits in the two stretches that it can reach.
-    """
-    stretch = 2 * tolerance
-    published = F.unix_seconds("publish_time")
-
-    def once_each(valid: DataFrame) -> DataFrame:
-        # Unlike dropDuplicates on a stream, an aggregation merges copies before the shuffle.
-        return clock.watermark(valid, "publish_time").groupBy(*valid.columns).count().drop("count")
-
-    steps = once_each(parsing.valid_step_messages(step_messages))
-    steps = steps.withColumn("stretch", epoch.floor_to(published, stretch))
-    replies = parsing.valid_recommendation_messages(recommendation_messages).select(
-        *_MESSAGE_KEY, "account", "avg_glucose", (F.col("recommendation") == "").alias("refused")
-    )
-    reach = F.array(*(epoch.floor_to(published + way * tolerance, stretch) for way in (-1, 1)))
-    replies = once_each(replies).withColumn("stretch", F.explode(reach))
-
-    margin = F.expr(f"INTERVAL {tolerance:d} SECONDS")
-    step_time = F.col("step.publish_time")
-    near = [
-        F.col("step.account") == F.col("reply.account"),
-        F.col("step.stretch") == F.col("reply.stretch"),
-        F.col("reply.publish_time").between(step_time - margin, step_time + margin),
-    ]
-    return (
-        steps.alias("step")
-        .join(replies.alias("reply"), near, "left")
-        .select(
-            F.col("step.message_id").alias("step_id"),
-            F.col("reply.message_id").alias("recommendation_id"),
-            "step.account",
-            F.col("total_steps").alias("steps_10m"),
-            "avg_glucose",
-            "refused",
-        )
-    )
-
-
 def start_feed_metering(
     announcements: DataFrame, store: ObjectStore, messages: Table, minutes: Table, run: Run
 ) -> StreamingQuery:
@@ -95,7 +45,8 @@ def start_feed_metering(
     `messages` remembers the counts of each message, so that a redelivery is never taken for a new
     one. Only the minutes that a batch touches are added up again.
     """
-    key = [*_MESSAGE_KEY, "minute_start", "day"]
+    minute = ["minute_start", "day"]
+    key = [*_MESSAGE_KEY, *minute]
     sums = [total(name).alias(name) for name in _DELIVERY_COUNTS]
 
     def meter(deliveries: DataFrame, batch: str) -> None:
@@ -104,12 +55,13 @@ def start_feed_metering(
             cached(parsed.groupBy(*_MESSAGE_KEY, *OBJECT_KEY).count()) as named,
             cached(_delivery_counts(named, store)) as counts,
         ):
-            fold_batch(messages, counts, key, lambda rows: rows.groupBy(*key).agg(*sums), batch)
-            touched = messages.read_keys(counts.select("minute_start", "day").distinct())
-            totals = touched.groupBy("minute_start").agg(F.count("*").alias("n_messages"), *sums)
-            minutes.upsert(totals, ["minute_start"], batch)
+            messages.upsert(counts, key, batch, lambda rows: rows.groupBy(*key).agg(*sums))
+            touched = messages.read_keys(counts.select(*minute).distinct())
+            totals = touched.groupBy(*minute).agg(F.count("*").alias("n_messages"), *sums)
+            minutes.upsert(totals, minute, batch)
 
-    return run.start(announcements, meter)
+    limit = settings.max_batch_files(announcements.sparkSession)
+    return run.start(announcements, in_spans(meter, run, "publish_time", max_rows=limit))
 
 
 def _delivery_counts(named: DataFrame, store: ObjectStore) -> DataFrame:

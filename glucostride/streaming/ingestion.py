@@ -1,10 +1,10 @@
 """Landing the readings of gzip files, led by announcements or by watching their folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from glucostride import schemas
+from glucostride import schemas, settings
 from glucostride.functions import epoch
 from glucostride.functions.file_names import file_epoch, name_in_folder
 from glucostride.operators.joins import union_all
@@ -13,7 +13,9 @@ from glucostride.operators.readings import with_day
 from glucostride.operators.unpacking import read_files
 from glucostride.sources.batch_log import BatchLog
 from glucostride.sources.object_stores import OBJECT_KEY, ObjectStore
-from glucostride.sources.table import Table
+from glucostride.sources.table import Table, by_hour
+from glucostride.streaming.feed import Feed
+from glucostride.streaming.replay import in_spans
 from glucostride.streaming.runtime import Run
 from glucostride.workspace import cached
 
@@ -23,13 +25,14 @@ class Landing:
 
     `readings` is laid out by day and can be read as a stream. `quarantine` holds bad messages,
     missing or unreadable objects and bad lines, each with its reason. `loaded` lists the objects
-    that were read, where each is to be read only once.
+    that were read, where each is to be read only once. For windows that close, the readings go to
+    a `feed` instead.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.readings = BatchLog(spark, f"{path}/readings", schemas.LANDED_READINGS)
+    def __init__(self, spark: SparkSession, path: str, feed: Feed | None = None):
+        self.readings = feed or BatchLog(spark, f"{path}/readings", schemas.LANDED_READINGS)
         self.quarantine = BatchLog(spark, f"{path}/quarantine", schemas.QUARANTINE)
-        self.loaded = Table(spark, f"{path}/loaded", by_day=True)
+        self.loaded = Table(spark, f"{path}/loaded", by_day=True, within_day=by_hour(_file_time()))
 
     def land(self, lines: DataFrame, batch: str, *other_rejects: DataFrame) -> None:
         """Split cached rows of `read_files` into readings and rejects."""
@@ -48,7 +51,8 @@ def start_announced_ingestion(
     """Land the readings of every announced file.
 
     A file lands once per delivery of an announcement, or with `each_file_once` only for the
-    first. An object that was missing or unreadable is tried again when it is next announced.
+    first. An object that was missing or unreadable is tried again when it is next announced. A
+    backlog is worked off in bounded spans, the earliest announcements first.
     """
 
     def ingest(messages: DataFrame, batch: str) -> None:
@@ -65,7 +69,8 @@ def start_announced_ingestion(
                     loaded = _filed_by_day(readable.select(*OBJECT_KEY).distinct())
                     landing.loaded.upsert(loaded, OBJECT_KEY)
 
-    return run.start(announcements, ingest)
+    limit = settings.max_batch_files(announcements.sparkSession)
+    return run.start(announcements, in_spans(ingest, run, "publish_time", max_rows=limit))
 
 
 def start_folder_ingestion(
@@ -73,13 +78,16 @@ def start_folder_ingestion(
 ) -> StreamingQuery:
     """Land the readings of each `.gz` file that appears directly in a folder."""
     file_name = name_in_folder(F.col("object_name"), folder)
-    files = store.watch(bucket, folder).where(file_name.endswith(".gz") & ~file_name.contains("/"))
 
-    def ingest(objects: DataFrame, batch: str) -> None:
-        with cached(read_files(objects)) as lines:
-            landing.land(lines, batch)
+    def ingest(watched: DataFrame, batch: str) -> None:
+        appeared = store.appeared(watched, f"{run.checkpoint}/seen", batch)
+        files = appeared.where(file_name.endswith(".gz") & ~file_name.contains("/"))
+        if not files.isEmpty():
+            objects = store.with_content(files).select(*OBJECT_KEY, "gz_bytes")
+            with cached(read_files(objects)) as lines:
+                landing.land(lines, batch)
 
-    return run.start(files.select(*OBJECT_KEY, "gz_bytes"), ingest)
+    return run.start(store.watch(bucket, folder), ingest)
 
 
 def _requests(messages: DataFrame) -> DataFrame:
@@ -104,7 +112,10 @@ def _first_deliveries(deliveries: DataFrame, loaded: Table) -> DataFrame:
 
 
 def _filed_by_day(objects: DataFrame) -> DataFrame:
-    """Add the `day` in a record file's name, so that a batch only searches the days it names."""
+    """Add the `day` in a record file's name, so that a batch only searches the hours it names."""
+    return objects.withColumn("day", epoch.utc_day(_file_time()))
+
+
+def _file_time() -> Column:
     time = file_epoch(F.substring_index("object_name", "/", -1))
-    time = F.when(epoch.is_plausible(time), time).otherwise(0)
-    return objects.withColumn("day", epoch.utc_day(time))
+    return F.when(epoch.is_plausible(time), time).otherwise(0)

@@ -2,6 +2,7 @@
 
 import time
 from dataclasses import dataclass
+from functools import cached_property
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from glucostride import schemas
 from glucostride.functions import epoch
+from glucostride.functions.measures import settled
 from glucostride.functions.payloads import recommendation_payload, step_payload
 from glucostride.jobs.recommendation_table import RecommendationTable
 from glucostride.models.text import RuleModel, TextModel
@@ -17,12 +19,13 @@ from glucostride.operators.parsing import READING_COLUMNS
 from glucostride.operators.recommending import raising_failures, with_replies
 from glucostride.operators.windows import STEP_WINDOWS, SUMMARY_WINDOWS, Windows
 from glucostride.sources.batch_log import BatchLog, discard
+from glucostride.sources.folders import Folder
 from glucostride.sources.object_stores import ObjectStore
 from glucostride.sources.topics import Topic
-from glucostride.streaming.clock import DEFAULT_DISORDER, ArrivalClock
+from glucostride.streaming.feed import DEFAULT_DISORDER, Feed, by_arrival
 from glucostride.streaming.ingestion import Landing, start_announced_ingestion
-from glucostride.streaming.runtime import Run, await_all, stop_all
-from glucostride.streaming.windows import as_messages, closed_summaries
+from glucostride.streaming.runtime import BatchWriter, Run, await_all, stop_all
+from glucostride.streaming.windows import as_messages, closed_summaries, why_late
 
 
 @dataclass(frozen=True)
@@ -31,11 +34,12 @@ class Monitor:
 
     So each file is fetched once per delivery, and a slow model holds up neither ingestion nor the
     step counts. Outputs that are None are left out. A reading counts in a window if it was
-    announced before the window's end plus `lateness` seconds. Messages are stamped with the end of
-    their window. `work_dir` holds all that is needed to resume.
+    announced before the window's end plus `lateness` seconds, and delivered at most `disorder`
+    seconds out of order. Any other goes to the side table `feed.late` with its reason. `work_dir`
+    holds all that is needed to resume.
 
-    A failed model call gives an empty recommendation, like a refusal. With `stop_on_model_failure`
-    it fails the run instead, and the next run asks about that batch's windows again.
+    A model call that fails all its attempts fails the run, and the next run asks about that batch's
+    windows again. Without `stop_on_model_failure` it gives an empty recommendation instead.
     """
 
     spark: SparkSession
@@ -46,23 +50,32 @@ class Monitor:
     recommendation_topic: Topic | None = None
     table: RecommendationTable | None = None
     model: TextModel = RuleModel()
-    stop_on_model_failure: bool = False
+    stop_on_model_failure: bool = True
+    unknown_level_as_zero: bool = True
     lateness: int = 0
     disorder: int = DEFAULT_DISORDER
     each_file_once: bool = False
     double_encode_steps: bool = True
     step_windows: Windows = STEP_WINDOWS
     summary_windows: Windows = SUMMARY_WINDOWS
+    max_open_folders: int = 500
 
     @property
     def landing(self) -> Landing:
         """The landed readings and the quarantine."""
-        return Landing(self.spark, self.work_dir)
-
-    @property
-    def clock(self) -> ArrivalClock:
-        """The clock by which the windows of all outputs close."""
-        return ArrivalClock(self.spark, f"{self.work_dir}/clock", self.disorder)
+        return Landing(self.spark, self.work_dir, self.feed)
+
+    @cached_property
+    def feed(self) -> Feed:
+        """The landed readings, with the clock by which the windows of all outputs close."""
+        periods = [windows.period for windows, _ in self._outputs().values()]
+        return Feed(
+            self.spark,
+            f"{self.work_dir}/feed",
+            schemas.LANDED_READINGS,
+            by_arrival("publish_time", self.disorder),
+            why_late(F.col("publish_time"), periods, self.lateness),
+        )
 
     @property
     def replies(self) -> BatchLog:
@@ -73,32 +86,62 @@ class Monitor:
         """Work off all waiting announcements, then stop.
 
         Windows that are still open stay in the checkpoint for the next run. With `drain` the feed
-        is taken to have ended, and they are published too.
+        is taken to have ended: they are published too, and any later reading is an error.
         """
+        self._check_outputs()
         await_all(self._start_ingestion(interval=None))
         if drain:
-            self.clock.close()
+            self.feed.close()
         await_all(*self._start_outputs(interval=None))
+        if self._outputs() and self._started_outputs() == self._outputs().keys():
+            self.feed.retire()
 
     def serve(self, interval: float, stop: Event | None = None) -> None:
         """Run, looking for input every `interval` seconds, until `stop` is set or a query fails.
 
-        While the feed is idle, the wall clock closes the windows. A batch that stopping interrupts
-        is repeated by the next run.
+        While the feed is idle, the wall clock closes the windows. Whenever the feed has grown by
+        `max_open_folders`, the queries catch up and restart without them, so looking for input
+        never gets slower. A batch that stopping interrupts is repeated by the next run.
         """
+        self._check_outputs()
         stop = stop or Event()
+        while self._serve_shift(interval, stop):
+            self.catch_up()
+
+    def _serve_shift(self, interval: float, stop: Event) -> bool:
+        """Whether serving ended only because the feed had grown."""
+        crowded = self.feed.n_open_folders() + self.max_open_folders
         ingestion = self._start_ingestion(interval)
         queries = [ingestion]
         try:
             queries += self._start_outputs(interval)
             while not stop.wait(interval) and all(query.isActive for query in queries):
+                if self.feed.n_open_folders() >= crowded:
+                    return True
                 if _is_idle(ingestion):
-                    surely_read = int(time.time() - 2 * interval)
-                    self.clock.advance(surely_read - surely_read % epoch.MINUTE)
+                    surely_read = int(time.time() - 2 * interval) - self.disorder
+                    self.feed.advance(surely_read - surely_read % epoch.MINUTE)
             await_all(*(query for query in queries if not query.isActive))
+            return False
         finally:
             stop_all(*queries)
 
+    def _outputs(self) -> dict[str, tuple[Windows, BatchWriter]]:
+        outputs = {}
+        if self.step_topic:
+            outputs["steps"] = self.step_windows, self._publish_steps
+        if self.recommendation_topic or self.table:
+            outputs["recommendations"] = self.summary_windows, self._recommend
+        return outputs
+
+    def _started_outputs(self) -> set[str]:
+        return set(Folder(self.spark, f"{self.work_dir}/checkpoints").names()) - {"ingestion"}
+
+    def _check_outputs(self) -> None:
+        added = self._outputs().keys() - self._started_outputs()
+        if added and self.feed.has_retired_rows():
+            raise ValueError(f"{sorted(added)} would miss earlier readings; use a new work folder")
+
     def _start_ingestion(self, interval: float | None) -> StreamingQuery:
         return start_announced_ingestion(
             self.subscription.stream(),
@@ -109,22 +152,18 @@ class Monitor:
         )
 
     def _start_outputs(self, interval: float | None) -> list[StreamingQuery]:
-        queries = []
-        if self.step_topic:
-            closed = self._closed(self.step_windows)
-            queries.append(self._run("steps", interval).start(closed, self._publish_steps))
-        if self.recommendation_topic or self.table:
-            closed = self._closed(self.summary_windows)
-            queries.append(self._run("recommendations", interval).start(closed, self._recommend))
-        return queries
+        return [
+            self._run(name, interval).start(self._closed(windows), write)
+            for name, (windows, write) in self._outputs().items()
+        ]
 
     def _run(self, name: str, interval: float | None) -> Run:
         return Run(f"{self.work_dir}/checkpoints/{name}", interval)
 
     def _closed(self, windows: Windows) -> DataFrame:
-        landed = self.landing.readings.stream()
-        readings = landed.select(*READING_COLUMNS, F.col("publish_time").alias("received_at"))
-        return closed_summaries(readings, self.clock, windows, self.lateness)
+        landed = self.feed.stream(*READING_COLUMNS, "publish_time")
+        readings = landed.withColumnRenamed("publish_time", "received_at")
+        return closed_summaries(readings, windows, self.lateness)
 
     def _publish_steps(self, closed: DataFrame, batch: str) -> None:
         self.step_topic.publish(as_messages(closed, step_payload(self.double_encode_steps)), batch)
@@ -134,7 +173,9 @@ class Monitor:
         if self.replies.has(batch):
             discard(closed)
         else:
-            asked = with_replies(closed, self.model, self.summary_windows.steps_length)
+            is_shown = F.lit(self.unknown_level_as_zero) | (F.col("n_levels") > 0)
+            level = F.when(is_shown, settled(F.col("avg_glucose")))
+            asked = with_replies(closed, self.model, self.summary_windows.steps_length, level)
             if self.stop_on_model_failure:
                 asked = raising_failures(asked)
             self.replies.append(asked, batch)

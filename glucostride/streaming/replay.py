@@ -1,64 +1,84 @@
-"""Feeding recorded tables to a stream in the order in which their rows first arrived.
+"""Taking a backlog in spans of bounded size, in the order in which its rows first arrived.
 
-A stream that closes windows can't take a table's files a few at a time, because they are in no
-order. Nor can it take a huge table at once, because all its windows would be open together. So such
-a table is sorted into spans of arrival time, and the stream is shown one more span for each run.
+A stream that closes windows can't take a recording's files a few at a time, because they are in no
+order. Nor can it take a huge one at once, because all its windows would be open together. So a
+large micro-batch is only sorted into spans of arrival time, which are then worked off one by one.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from glucostride import settings
-from glucostride.sources.datasets import ARRIVAL_COLUMNS, read_table, table_path
+from glucostride.functions import epoch
+from glucostride.functions.measures import total
+from glucostride.operators.joins import join_to, row_bytes
 from glucostride.sources.folders import Folder
+from glucostride.sources.parquet import in_even_files
+from glucostride.streaming.feed import Feed
+from glucostride.streaming.runtime import BatchWriter, Run, await_all
 
+# Below this many rows, starting a span's jobs costs far more than running them.
+_LEAST_SPAN_ROWS = 100
 
-def replay(
-    spark: SparkSession,
-    data_dir: str,
-    tables: Sequence[str],
-    work_dir: str,
-    n_spans: int | None = None,
-) -> Iterator[tuple[str, bool]]:
-    """For each span, give a data folder with the tables up to it, and whether it is the last.
 
-    By default a span is as large as a micro-batch may be, and tables that fit in one are given as
-    they are. With the same `work_dir`, a replay that broke off goes on where it was.
+def in_spans(
+    write: BatchWriter, run: Run, arrival: str, min_spans: int = 1, max_rows: float = math.inf
+) -> BatchWriter:
+    """A writer that hands a micro-batch to `write` in spans, each under a name of its own.
+
+    A span has whole minutes of `arrival`, and about as many bytes as a batch may have, or
+    `max_rows`. A batch that fits in one is handed on as it is. A repeated batch is cut as before,
+    and goes on at its first unfinished span.
     """
-    if n_spans is None:
-        size = sum(Folder(spark, table_path(data_dir, name)).size() for name in tables)
-        n_spans = size // settings.max_batch_bytes(spark) + 1
-    waiting, feed_dir = Folder(spark, f"{work_dir}/replay/waiting"), f"{work_dir}/replay/feed"
-    if n_spans == 1 and not waiting.exists():
-        yield data_dir, True
-        return
 
-    feeds = {name: Folder(spark, table_path(feed_dir, name)).create() for name in tables}
-    for name in tables:
-        if not (waiting / name).exists():
-            rows = _in_spans(read_table(spark, data_dir, name), ARRIVAL_COLUMNS[name], n_spans)
-            with (waiting / name).staged() as staging:
-                rows.write.partitionBy("span").parquet(staging.path)
+    def write_spans(rows: DataFrame, batch: str) -> None:
+        spark = rows.sparkSession
+        progress = Folder(spark, f"{run.checkpoint}/spans/{batch}")
+        spans, whole = progress / "sorted", progress / "whole"
+        if not (spans.exists() or whole.exists()):
+            n_rows, n_bytes = rows.agg(F.count("*"), total(row_bytes(rows))).first()
+            needed = max(n_bytes / settings.max_batch_bytes(spark), n_rows / max_rows)
+            n_spans = max(min_spans, math.ceil(min(needed, n_rows / _LEAST_SPAN_ROWS)))
+            if n_spans == 1 or n_rows == 0:
+                whole.create()
+            else:
+                with spans.staged() as staging:
+                    cut = in_even_files(_with_span(rows, arrival, n_rows, n_spans), "span")
+                    cut.write.partitionBy("span").parquet(staging.path)
+        if whole.exists():
+            write(rows, batch)
+        for span in spans.names():
+            if not (progress / span).exists():
+                part = spark.read.schema(rows.schema).parquet((spans / span).path)
+                write(part, f"{batch}-{span.removeprefix('span=')}")
+                (progress / span).create()
+
+    return write_spans
 
-    spans = sorted({span for name in tables for span in (waiting / name).names()})
-    for span in spans:
-        for name, feed in feeds.items():
-            if (waiting / name / span).exists():
-                (waiting / name / span).rename(feed / span)
-        if span != spans[-1]:
-            yield feed_dir, False
-    yield feed_dir, True
+
+def replay(
+    recording: DataFrame,
+    arrival: str,
+    feed: Feed,
+    drain: bool,
+    min_spans: int = 1,
+    decode: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """Land the new rows of a streamed recording in a feed. With `drain`, the feed then ends."""
+    run = Run.within(feed.path)
+    land = in_spans(lambda rows, span: feed.append(decode(rows), span), run, arrival, min_spans)
+    await_all(run.start(recording, land))
+    if drain:
+        feed.close()
 
 
-def _in_spans(rows: DataFrame, arrival: str, n_spans: int) -> DataFrame:
-    """Add the `span`, whose names sort by time. Spans hold about equally many rows."""
-    n_tasks = max(n_spans, settings.shuffle_partitions(rows.sparkSession))
-    number = F.floor(F.spark_partition_id() / n_tasks * n_spans)
-    # The row number splits an instant at which too many rows arrived for one task.
-    return (
-        rows.withColumn("span", F.monotonically_increasing_id())
-        .repartitionByRange(n_tasks, arrival, "span")
-        .withColumn("span", F.format_string("%06d", number))
-    )
+def _with_span(rows: DataFrame, arrival: str, n_rows: int, n_spans: int) -> DataFrame:
+    """Add the `span`, whose names sort by time. Only the counts per minute are put in one order."""
+    timed = rows.withColumn("_minute", epoch.floor_to(F.unix_seconds(arrival), epoch.MINUTE))
+    before = F.sum("count").over(Window.orderBy("_minute")) - F.col("count")
+    span = F.format_string("%06d", F.floor(before * n_spans / n_rows)).alias("span")
+    minutes = timed.groupBy("_minute").count().select("_minute", span)
+    return join_to(timed, minutes, ["_minute"]).drop("_minute")

@@ -1,11 +1,12 @@
 """Tables that a stream keeps revising, however late a reading comes.
 
 Nothing here ever closes, so Spark's state would grow without end. The table itself is the memory
-instead: a batch is reduced to one partial result per key, merged with the stored rows of just
-those keys, and upserted. Merging gives the same result in any order, and so do these jobs.
+instead: a batch is reduced to one partial result per key and merged with the stored rows of just
+those keys, which rewrites only their partitions. Merging gives the same result in any order, and so
+do these jobs.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,29 +18,12 @@ from glucostride.operators.bundles import BundledWindow, Bundles
 from glucostride.operators.readings import slots, with_day
 from glucostride.operators.timelines import unite_spans, unite_within
 from glucostride.operators.windows import SUMMARY_WINDOWS, Windows, sum_measures, with_summary
-from glucostride.sources.table import Table
+from glucostride.sources.table import Table, Transform
 from glucostride.streaming.runtime import Run
-from glucostride.workspace import cached
 
 SESSION_GAP = 1_800
 DAILY_STEP_GOAL = 10_000
 
-Transform = Callable[[DataFrame], DataFrame]
-
-
-def fold_batch(
-    table: Table, partial: DataFrame, key: Sequence[str], merge: Transform, batch: str
-) -> None:
-    """Merge a batch's partial results into the table, unless that batch is in it already."""
-    if table.last_batch() == batch:
-        return
-    if not table.exists():
-        table.upsert(partial, key, batch)
-        return
-    with cached(partial):
-        stored = table.read_keys(partial.select(*key))
-        table.upsert(merge(partial.unionByName(stored)), key, batch)
-
 
 def _start_folding(
     readings: DataFrame,
@@ -49,7 +33,7 @@ def _start_folding(
     reduce: Transform,
     merge: Transform,
 ) -> StreamingQuery:
-    return run.start(readings, lambda rows, name: fold_batch(table, reduce(rows), key, merge, name))
+    return run.start(readings, lambda rows, name: table.upsert(reduce(rows), key, name, merge))
 
 
 def start_summary_revisions(

@@ -1,14 +1,13 @@
 """Streaming windows that close: each is emitted once and then leaves Spark's state.
 
-All are plain aggregations in append mode. Tasks combine their rows before the shuffle, so a hot
-account costs one row of state per open window like any other.
+All are plain aggregations in append mode over a `Feed.stream`. Tasks combine their rows before the
+shuffle, so a hot account costs one row of state per open window like any other.
 
 When a recording is replayed, the clock leaps and many windows become final at the same moment. A
 `bundle_size` above 1 then lets that many adjacent ones share a row of state and leave it together.
 """
 
 from collections.abc import Iterable
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +22,7 @@ from glucostride.operators.windows import (
     sum_measures,
     with_summary,
 )
-from glucostride.streaming.clock import ArrivalClock, expiring_at
+from glucostride.streaming.feed import expiring_at
 
 # Seconds that a window waits for late readings where a job waits at all.
 ALLOWED_LATENESS = 300
@@ -31,51 +30,38 @@ ALLOWED_LATENESS = 300
 
 def closed_summaries(
     readings: DataFrame,
-    clock: ArrivalClock,
     windows: Windows = SUMMARY_WINDOWS,
     lateness: int = 0,
     bundle_size: int = 1,
 ) -> DataFrame:
     """The summary of each account and window, emitted when the clock has passed its end.
 
-    A reading counts in a window if its `received_at` is before the window's end plus `lateness`.
-    That is decided by the reading alone, so batch sizes and restarts can't change a result.
+    A reading counts in a window if its `clock`, and its `received_at` if that isn't null, are
+    before the window's end plus `lateness`. That is decided by the row alone, so the sizes of
+    micro-batches and restarts can't change a result.
     """
 
     def measures(window: BundledWindow) -> list[Column]:
         return sum_measures(windows, window, _in_time(window.end, lateness))
 
     bundles = Bundles(windows.period, windows.span, bundle_size)
-    return _summarize(_closing_by_arrival(readings, clock, lateness, bundles, measures))
+    return _summarize(_closing(readings, lateness, bundles, measures))
 
 
-def summaries_by_event_progress(
-    readings: DataFrame,
-    delay: int = ALLOWED_LATENESS,
-    windows: Windows = SUMMARY_WINDOWS,
-    now: Column | None = None,
-) -> DataFrame:
-    """The same summaries for a feed without arrival times.
+def why_late(arrival: Column, periods: Iterable[int], lateness: int) -> Column:
+    """Why a reading in a feed misses its first window of one of the periods; null if it doesn't.
 
-    A window closes when the newest device time is `delay` seconds past its end, and what comes
-    later is dropped. Readings dated ahead of `now`, by default the processing time, are left out:
-    a single one would close the windows of all accounts.
+    It is 'late' by its own `arrival`, or else 'window_closed' if it was delivered so far out of
+    order that the clock had passed the window.
     """
-    now = F.current_timestamp() if now is None else now
-    timed = (
-        readings.where(~epoch.is_ahead(F.col("epoch_time"), now))
-        .withColumn("event_time", epoch.nearest_instant(F.col("epoch_time")))
-        .withWatermark("event_time", f"{delay} seconds")
-    )
-    # Spark drops late readings by the row of state, so here each window needs its own.
-    single = Bundles(windows.period, windows.span, size=1)
-    measures = partial(sum_measures, windows)
-    return _summarize(_closing(single.assign(timed), "event_time", single, measures))
+    ends = [epoch.window_end(F.col("epoch_time"), period) for period in periods]
+    end = F.array_min(F.array(ends).cast("array<bigint>"))
+    is_closed = epoch.is_late(F.col("clock"), end, lateness)
+    return F.when(epoch.is_late(arrival, end, lateness), "late").when(is_closed, "window_closed")
 
 
 def glucose_alerts(
     readings: DataFrame,
-    clock: ArrivalClock,
     windows: Windows = SUMMARY_WINDOWS,
     lateness: int = ALLOWED_LATENESS,
     bundle_size: int = 1,
@@ -96,7 +82,7 @@ def glucose_alerts(
         return [mean(window).alias("avg_glucose"), mean(previous).alias("previous")]
 
     bundles = Bundles(period, length + period, bundle_size)
-    means = _closing_by_arrival(readings, clock, lateness, bundles, both_means)
+    means = _closing(readings, lateness, bundles, both_means)
     states = means.select(
         "account",
         "window_end",
@@ -129,39 +115,36 @@ def late_readings(readings: DataFrame) -> DataFrame:
 
 
 def as_messages(windows: DataFrame, payload: Column) -> DataFrame:
-    """One message per window. Payloads don't name the window, so it is stamped with its end."""
-    return windows.select(F.col("window_end").alias("publish_time"), payload.alias("payload"))
+    """One message per window, keyed by its account, and stamped with its end where that can be."""
+    return windows.select(
+        F.col("window_end").alias("publish_time"),
+        payload.alias("payload"),
+        F.col("account").alias("key"),
+        "window_end",
+    )
 
 
 def from_messages(decoded: DataFrame, fields: Iterable[str]) -> DataFrame:
     """The windows, each with its payload, behind such messages once their `fields` are decoded."""
     account, *values = fields
-    return decoded.select(account, F.col("publish_time").alias("window_end"), *values, "payload")
+    return decoded.select(account, "window_end", *values, "payload")
 
 
 def _in_time(end: Column, lateness: int) -> Column:
-    return ~epoch.is_late(F.col("received_at"), end, lateness)
-
-
-def _closing_by_arrival(
-    readings: DataFrame,
-    clock: ArrivalClock,
-    lateness: int,
-    bundles: Bundles,
-    aggregates: WindowAggregates,
-) -> DataFrame:
-    assigned = bundles.assign(clock.watermark(readings, "received_at", lateness))
-    in_time = assigned.where(_in_time(F.col("bundle_end"), lateness))
-    return _closing(in_time, "received_at", bundles, aggregates)
+    return ~epoch.is_late(F.col("landed_at"), end, lateness)
 
 
 def _closing(
-    assigned: DataFrame, watermarked: str, bundles: Bundles, aggregates: WindowAggregates
+    readings: DataFrame, lateness: int, bundles: Bundles, aggregates: WindowAggregates
 ) -> DataFrame:
-    """Emit the windows of each bundle when the watermark reaches its end."""
-    expiring = expiring_at(assigned, watermarked, "closes_at", F.timestamp_seconds("bundle_end"))
+    """Emit the windows of each bundle when the clock is `lateness` seconds past its end."""
+    end = F.col("bundle_end")
+    landed = readings.withColumn("landed_at", F.greatest("received_at", "clock"))
+    in_time = bundles.assign(landed).where(_in_time(end, lateness))
+    expiring = expiring_at(in_time, "closes_at", F.timestamp_seconds(end + lateness))
     return bundles.aggregate(expiring, aggregates, "closes_at")
 
 
 def _summarize(measures: DataFrame) -> DataFrame:
-    return with_summary(measures).select("account", "window_end", "total_steps", "avg_glucose")
+    summaries = with_summary(measures)
+    return summaries.select("account", "window_end", "total_steps", "avg_glucose", "n_levels")

@@ -44,8 +44,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors during a `with` block. Lost blocks are recomputed."""
-    rows.persist()
+    was_cached = rows.is_cached
+    if not was_cached:
+        rows.persist()
     try:
         yield rows
     finally:
-        rows.unpersist()
+        if not was_cached:
+            rows.unpersist()

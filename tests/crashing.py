@@ -25,3 +25,17 @@ def crash_after(n_writes: int, below: str = ""):
 
     with patch.object(Folder, "staged", staged_then_crash):
         yield
+
+
+@contextmanager
+def crash_after_renames(n_renames: int):
+    """Raise `Crash` right after the n-th rename of a file or folder."""
+    rename, finished = Folder.rename, count(1)
+
+    def rename_then_crash(folder, target):
+        rename(folder, target)
+        if next(finished) == n_renames:
+            raise Crash(f"Crash after renaming {folder.path}")
+
+    with patch.object(Folder, "rename", rename_then_crash):
+        yield

@@ -62,10 +62,22 @@ def test_an_announcer_with_a_record_sends_each_file_once(spark, tmp_path, run):
 def test_watching_a_folder_lands_only_the_new_files(spark, tmp_path, run, feed):
     run(f"watch {feed} --work-dir ~/work")
     content = packed(line("new", 0))
-    add_files(tmp_path / "buckets", {"new.gz": content, "new.tmp": content, "old/new.gz": content})
-    run(f"watch {feed} --work-dir ~/work")
-    landed = Landing(spark, tmp_path / "work").readings.read()
-    assert rows_of(landed, "account") == [("01",), ("01",), ("new",)]
+    add_files(tmp_path / "buckets", {"_b.gz": content, "new.tmp": content, "old/new.gz": content})
+    add_files(tmp_path / "buckets", {"empty.gz": b""})
+    for _ in range(2):
+        run(f"watch {feed} --work-dir ~/work")
+    landing = Landing(spark, tmp_path / "work")
+    assert rows_of(landing.readings.read(), "account") == [("01",), ("01",), ("new",)]
+    rejects = rows_of(landing.quarantine.read(), "object_name", "reason")
+    assert rejects == [("data/empty.gz", "no_content")]
+
+
+def test_expiring_folds_an_archive_that_a_job_has_written(spark, tmp_path, run):
+    add_rows(tmp_path, readings=[reading("a", 0, 3), reading("a", 600, 4)])
+    run("run expire_raw_readings --data-dir ~ --work-dir ~ --n-runs 1")
+    run("expire --archive ~/archive --aggregate-table ~/folded --now 2025-03-10T00:05:00")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/folded"), "total_steps") == [(3,)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/archive"), "steps_count") == [(4,)]
 
 
 def test_rebuilding_counts_the_files_behind_each_window(spark, tmp_path, run, feed):

@@ -1,18 +1,23 @@
 """When streaming windows close, and what becomes of late readings. Every step is a restart."""
 
+import pyarrow.parquet as pq
 import pytest
-
-from glucostride.plans.inputs import reading_stream
-from glucostride.plans.reading_streams import stream_summary_by_event_progress
-from glucostride.sources.datasets import stream_table
-from glucostride.streaming.clock import ArrivalClock
-from glucostride.streaming.consumers import match_topics
-from glucostride.streaming.runtime import append_available
-from glucostride.streaming.windows import closed_summaries, glucose_alerts
-from tests.building import MIDNIGHT, add_rows, at, reading, rows_of
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
+
+from glucostride import settings
+from glucostride.operators.parsing import READING_COLUMNS
+from glucostride.plans import catalog
+from glucostride.plans.inputs import reading_feed, replayed_readings, usable_readings
+from glucostride.streaming import matching
+from glucostride.streaming.feed import FeedEndedError, by_arrival, expiring_at
+from glucostride.streaming.runtime import Run, append_available, await_all
+from glucostride.streaming.windows import closed_summaries
+from tests.building import MIDNIGHT, add_rows, at, frame, reading, rows_of
 from tests.comparing import assert_as_defined
 from tests.odd_tables import odd_tables
 
+JOBS = catalog.jobs()
 YEAR = 365 * 86_400
 
 
@@ -25,59 +30,129 @@ def spans_of_arrival(rows, position):
     ]
 
 
+def sample_in_parts(data_root, data_dir, table, arrival, n_parts):
+    """Add one part of a sample table after the other, and say whether it is the last."""
+    rows = pq.read_table(data_root / "sf0.01" / f"{table}.parquet").sort_by(arrival)
+    folder, size = data_dir / f"{table}.parquet", -(-len(rows) // n_parts)
+    folder.mkdir()
+    for part in range(n_parts):
+        pq.write_table(rows.slice(part * size, size), folder / f"{part}.parquet")
+        yield part == n_parts - 1
+
+
+def late_rows(spark, tmp_path, feed="feed"):
+    return spark.read.parquet(f"{tmp_path}/work/{feed}/late")
+
+
+@pytest.fixture
+def run(spark, tmp_path):
+    """Run a job on the test's data folder, always with the same work folder."""
+    return lambda job, **more: JOBS[job](spark, str(tmp_path), work_dir=f"{tmp_path}/work", **more)
+
+
 def test_windows_close_by_the_arrival_clock_and_only_then(spark, tmp_path):
-    clock = ArrivalClock(spark, tmp_path / "clock", disorder=0)
+    feed = reading_feed(spark, tmp_path, by_arrival("received_at", 0), F.col("received_at"), 60)
 
     def closed_after(*rows):
-        readings = reading_stream(spark, add_rows(tmp_path, readings=list(rows)))
-        closed = append_available(closed_summaries(readings, clock, lateness=60), tmp_path)
+        feed.append(frame(spark, list(rows)), f"batch-{abs(hash(rows))}")
+        readings = feed.stream(*READING_COLUMNS, "received_at")
+        closed = append_available(closed_summaries(readings, lateness=60), tmp_path)
+        feed.retire()
+        assert feed.n_open_folders() == 1
         return rows_of(closed, "window_end", "total_steps")
 
     from_a_wrong_clock = reading("b", YEAR, 7, received=20)
     assert closed_after(reading("a", 10, 1), from_a_wrong_clock) == []
     assert closed_after(reading("a", 20, 2, received=359.9)) == []
     assert closed_after(reading("a", 30, 4, received=360)) == [(300, 3)]
-    clock.advance(MIDNIGHT + 660)
+    feed.advance(MIDNIGHT + 660)
     assert closed_after() == [(300, 3), (600, 0)]
-    clock.close()
+    feed.close()
     assert closed_after()[2:] == [(900, 0), (YEAR + 300, 7), (YEAR + 600, 0), (YEAR + 900, 0)]
+    assert rows_of(feed.late.read(), "steps_count", "reason") == [(4, "late")]
+    assert feed.read().count() == 4
+    with pytest.raises(FeedEndedError):
+        closed_after(reading("a", 40, 8))
 
 
-@pytest.mark.parametrize(
-    ("job", "transform"),
-    [("stream_summary_with_lateness", closed_summaries), ("stream_glucose_alerts", glucose_alerts)],
-)
-def test_windows_are_the_same_for_a_feed_in_parts(spark, odd_dir, tmp_path, job, transform):
-    clock = ArrivalClock(spark, tmp_path / "clock")
+def test_a_stream_without_a_watermark_fails_before_it_starts(spark):
+    with pytest.raises(RuntimeError, match="isn't marked"):
+        expiring_at(frame(spark, [], "clock timestamp"), "closes_at", F.col("clock"))
 
-    def run():
-        readings = reading_stream(spark, tmp_path)
-        return append_available(transform(readings, clock, lateness=300), tmp_path)
 
+def test_a_reading_two_minutes_out_of_order_is_set_aside_and_counts_where_it_can(
+    spark, tmp_path, run
+):
+    add_rows(tmp_path, readings=[reading("b", 419)])
+    run("stream_summary_with_lateness", lateness=0, drain=False)
+    add_rows(tmp_path, readings=[reading("a", 299, 50, 80.0)])
+    closed = run("stream_summary_with_lateness", lateness=0).where("account = 'a'")
+    assert rows_of(closed, "window_end", "avg_glucose") == [(600, 80), (900, 80)]
+    assert rows_of(late_rows(spark, tmp_path), "steps_count", "reason") == [(50, "window_closed")]
+
+
+@pytest.mark.parametrize("job", ["stream_summary_with_lateness", "stream_glucose_alerts"])
+def test_windows_are_the_same_for_a_feed_in_parts(odd_dir, tmp_path, run, job):
     sizes = []
     for rows in spans_of_arrival(odd_tables()["readings"], position=4):
         add_rows(tmp_path, readings=rows)
-        sizes.append(run().count())
-    clock.close()
-    assert_as_defined(run(), job, odd_dir)
+        sizes.append(run(job, drain=False).count())
+    assert_as_defined(run(job), job, odd_dir)
     assert 0 < sizes[0] < sizes[1] < sizes[2]
 
 
-def test_matches_are_the_same_when_the_topics_come_in_parts(spark, odd_dir, tmp_path):
-    names = ("step_messages", "recommendation_messages")
-    clock = ArrivalClock(spark, tmp_path / "clock")
-
-    def run():
-        streams = (stream_table(spark, tmp_path, name) for name in names)
-        return append_available(match_topics(*streams, clock), tmp_path)
-
+def test_step_counts_are_the_same_in_two_halves_and_input_after_the_end_is_an_error(
+    data_root, tmp_path, run
+):
+    sample = data_root / "sf0.01"
+    (tmp_path / "bucket_objects.parquet").symlink_to(sample / "bucket_objects.parquet")
+    for is_last in sample_in_parts(data_root, tmp_path, "announcements", "publish_time", 2):
+        published = run("publish_step_counts", drain=is_last)
+    assert_as_defined(published, "publish_step_counts", sample)
+    again = pq.read_table(sample / "announcements.parquet")
+    pq.write_table(again, tmp_path / "announcements.parquet" / "again.parquet")
+    with pytest.raises(StreamingQueryException, match="was drained"):
+        run("publish_step_counts")
+
+
+def test_state_holds_only_the_windows_of_a_bounded_batch(spark, configure, tmp_path):
+    rocksdb = "spark.sql.streaming.stateStore.rocksdb"
+    configure({settings.BATCH_BYTES: 8_000, f"{rocksdb}.trackTotalNumberOfRows": "true"})
+    data_dir = add_rows(tmp_path, readings=[reading("a", n * 300) for n in range(1_200)][::-1])
+    feed = reading_feed(spark, tmp_path, by_arrival("received_at"), F.col("received_at"), 0)
+    emitted = []
+    with replayed_readings(spark, data_dir, feed, drain=True) as readings:
+        closed = closed_summaries(readings)
+        query = Run.within(tmp_path).start(closed, lambda rows, _: emitted.append(rows.count()))
+        await_all(query)
+    held = [progress.stateOperators[0].numRowsTotal for progress in query.recentProgress]
+    assert sum(emitted) == 1_202 and len(held) > 3 and 0 < max(held) < 1_202 / 2
+
+
+def test_matches_are_the_same_when_the_topics_come_in_parts(spark, odd_dir, tmp_path, run):
+    job, names = "stream_match_output_topics", ("step_messages", "recommendation_messages")
     steps, replies = (spans_of_arrival(odd_tables()[name], position=1) for name in names)
     # The step topic runs ahead, as it does when the model is slow.
     add_rows(tmp_path, step_messages=steps[0] + steps[1], recommendation_messages=replies[0])
-    assert not run().isEmpty()
-    add_rows(tmp_path, step_messages=steps[2], recommendation_messages=replies[1] + replies[2])
-    clock.close()
-    assert_as_defined(run(), "stream_match_output_topics", odd_dir)
+    assert not run(job, drain=False).isEmpty()
+    redelivered = steps[2] + steps[0]
+    add_rows(tmp_path, step_messages=redelivered, recommendation_messages=replies[1] + replies[2])
+    assert_as_defined(run(job), job, odd_dir)
+    assert set(rows_of(late_rows(spark, tmp_path, "steps"), "reason")) == {("out_of_order",)}
+
+
+def test_no_task_builds_over_a_quarter_of_a_hot_accounts_pairs(spark, configure, tmp_path):
+    configure({settings.GROUP_ROWS: 250})
+    feeds = matching.message_feeds(spark, tmp_path)
+    rows = [(n, at(n), "00") for n in range(150)]
+    for feed in feeds:
+        schema = "message_id bigint, publish_time timestamp, account string"
+        feed.append(frame(spark, rows, schema), "only")
+        feed.close()
+    pairs = matching.match_topics(*feeds, matching.busy_accounts(*feeds))
+    built = append_available(pairs.withColumn("task", F.spark_partition_id()), tmp_path)
+    sizes = [size for _, size in built.groupBy("task").count().collect()]
+    assert sum(sizes) == 150 * 150 and max(sizes) < sum(sizes) / 4
 
 
 @pytest.mark.parametrize(
@@ -89,19 +164,34 @@ def test_matches_are_the_same_when_the_topics_come_in_parts(spark, odd_dir, tmp_
     ],
 )
 def test_by_event_progress_late_readings_miss_only_closed_windows(
-    spark, tmp_path, delay, first_windows
+    tmp_path, run, delay, first_windows
 ):
     batches = [
         [(1, 1, 10.0), (4, 2, 20.0), (13, 4, 40.0)],
         [(3, 100, 999.0), (9, 7, 70.0), (60, 1, 1.0)],
     ]
     for batch in batches:
-        rows = [reading("a", minute * 60, steps, level) for minute, steps, level in batch]
-        # A clock that is decades ahead must not close anybody's windows.
-        data_dir = add_rows(tmp_path, readings=[*rows, reading("b", 70 * YEAR)])
-        closed = stream_summary_by_event_progress(spark, data_dir, delay, f"{tmp_path}/work")
-    assert rows_of(closed, "window_end", "total_steps", "avg_glucose") == [
+        rows = [reading(name, minute * 60, *values) for minute, *values in batch for name in "abc"]
+        # A clock that is a year ahead must not close anybody's windows.
+        add_rows(tmp_path, readings=[*rows, reading("wrong", YEAR, received=0)])
+        closed = run("stream_summary_by_event_progress", delay=delay, min_batches=1, drain=False)
+    assert rows_of(closed.where("account = 'a'"), "window_end", "total_steps", "avg_glucose") == [
         *first_windows,
         (1200, 0, 55),
         (1500, 0, 40),
     ]
+
+
+def test_by_event_progress_each_sample_reading_is_counted_or_set_aside(
+    spark, data_root, tmp_path, run
+):
+    for is_last in sample_in_parts(data_root, tmp_path, "readings", "received_at", 4):
+        closed = run("stream_summary_by_event_progress", min_batches=1, drain=is_last)
+    readings, late = usable_readings(spark, tmp_path), late_rows(spark, tmp_path)
+    end = F.timestamp_seconds((F.floor(F.col("epoch_time") / 300) + 1) * 300)
+    counted = readings.exceptAll(late.select(*readings.columns)).groupBy("account", end)
+    expected = counted.agg(F.sum("steps_count").alias("steps")).where("steps <> 0")
+    assert rows_of(closed.where("total_steps <> 0").drop("avg_glucose")) == rows_of(expected)
+    # Clocks may lead by 3 minutes, so only a reading that was really delayed can miss 5.
+    delays = late.select(F.unix_seconds("received_at") - F.col("epoch_time"))
+    assert min(delays.collect())[0] > 120

@@ -14,6 +14,8 @@ JOBS = catalog.jobs()
 MEASURING_JOBS = [
     "announcement_dead_letters",
     "announcement_delay_by_shard",
+    "balance_step_feed",
+    "expire_raw_readings",
     "glucose_day_profile",
     "ingest_announced_files",
     "merge_backfill_readings",
@@ -22,6 +24,7 @@ MEASURING_JOBS = [
     "refresh_backfilled_windows",
     "retry_empty_recommendations",
     "robust_glucose_baseline",
+    "stage_archive_as_feed",
     "stream_feed_throughput",
 ]
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from glucostride import settings
 from glucostride.operators.groups import exact_percentiles, running_sums, split_by_size
-from glucostride.operators.joins import fits_broadcast, join_to, look_up, newest_per_key
+from glucostride.operators.joins import fits_broadcast, join_to, look_up
 from tests.building import frame, rows_of
 
 PAIRS = "key string, value bigint"
@@ -29,6 +29,7 @@ def test_broadcasts_are_measured_in_bytes_and_not_in_rows(spark, configure):
     configure({settings.BROADCAST_BYTES: 1_000})
     assert fits_broadcast(frame(spark, [("short", 1)] * 10, PAIRS))
     assert not fits_broadcast(frame(spark, [("long" * 300, 1)], PAIRS))
+    assert not fits_broadcast(spark.range(1).select(F.array_repeat(F.struct("id"), 99).alias("a")))
 
 
 @pytest.mark.parametrize("limit", [0, 10**6], ids=["too large to broadcast", "small"])
@@ -87,13 +88,3 @@ def test_percentiles_are_exact_for_groups_of_any_size(spark, configure, limit):
         (key, len(own), *(own[math.ceil(len(own) * p / 100) - 1] for p in percents.values()))
         for key, own in groups.items()
     ]
-
-
-def test_the_newest_version_of_a_key_brings_all_its_rows(spark):
-    versions = [
-        [("a", 1), ("a", 1), ("b", 1), (None, 1), ("c", 1)],
-        [("b", 2), ("b", 3), ("c", 2)],
-        [("c", 4), (None, 4)],
-    ]
-    newest = newest_per_key([frame(spark, rows, PAIRS) for rows in versions], ["key"])
-    assert rows_of(newest) == [(None, 4), ("a", 1), ("a", 1), ("b", 2), ("b", 3), ("c", 4)]

@@ -97,7 +97,7 @@ def test_after_a_crash_topic_and_table_get_the_replies_that_were_already_paid_fo
 
     monitor = replace(monitor, model=Fickle())
     announce(monitor, ("first.gz", 20))
-    for output in ("/replies/", "/advice/", "/table/"):
+    for output in ("/replies/", "/advice/", "/_table.writes/"):
         with pytest.raises(StreamingQueryException, match="Crash after"):
             with crash_after(2 if output == "/replies/" else 1, below=output):
                 monitor.catch_up(drain=True)
@@ -107,12 +107,12 @@ def test_after_a_crash_topic_and_table_get_the_replies_that_were_already_paid_fo
     assert step_counts(monitor) == [("a", 600, 3)]
 
 
-def test_a_model_outage_can_stop_the_run_until_the_model_is_back(monitor):
+def test_a_model_outage_stops_the_run_until_the_model_is_back(monitor):
     class Unreachable(RuleModel):
         def reply(self, total_steps, avg_glucose):
             raise ConnectionError("made-up outage")
 
-    monitor = replace(monitor, step_topic=None, stop_on_model_failure=True)
+    monitor = replace(monitor, step_topic=None)
     announce(monitor, ("first.gz", 20))
     with pytest.raises(StreamingQueryException, match="a model call failed"):
         replace(monitor, model=Unreachable()).catch_up(drain=True)
@@ -147,6 +147,24 @@ def test_while_serving_the_wall_clock_closes_the_windows_of_an_idle_feed(spark,
     assert spark.streams.active == []
 
 
+def test_serving_moves_consumed_batches_out_of_sight_and_loses_none(spark, monitor):
+    monitor = replace(monitor, recommendation_topic=None, table=None, max_open_folders=2)
+    announce(monitor, ("first.gz", 20))
+    stop, deadline = Event(), time.monotonic() + 120
+    with ThreadPoolExecutor(1) as pool:
+        serving = pool.submit(monitor.serve, 0.5, stop)
+        try:
+            while not (monitor.feed.has_retired_rows() and step_counts(monitor)):
+                assert time.monotonic() < deadline and not serving.done()
+                time.sleep(0.5)
+        finally:
+            stop.set()
+    serving.result()
+    assert step_counts(monitor) == [("a", 600, 3)]
+    with pytest.raises(ValueError, match="would miss earlier readings"):
+        replace(monitor, recommendation_topic=monitor.step_topic).catch_up()
+
+
 def test_serving_ends_with_the_error_of_a_failed_query(spark, monitor):
     announce(monitor, ("first.gz", 20))
     with pytest.raises(StreamingQueryException, match="Crash after"):

@@ -1,6 +1,7 @@
 """Asking text models. Replies, the URL and the token are made up; no call leaves the process."""
 
 import json
+import time
 from urllib.error import HTTPError, URLError
 
 import pytest
@@ -74,7 +75,7 @@ def test_a_task_connects_once_for_all_its_rows(spark, configure):
 
 def test_concurrent_replies_stay_with_their_rows(spark):
     summaries = frame(spark, [(str(n), n % 3, float(n)) for n in range(200)], SUMMARIES)
-    concurrent = with_replies(summaries, HostedModel(URL, hosted.dry_run, concurrency=8))
+    concurrent = with_replies(summaries, HostedModel(URL, hosted.dry_run, max_calls=64))
     assert rows_of(concurrent) == rows_of(with_replies(summaries, RuleModel()))
 
 
@@ -119,7 +120,7 @@ def test_throttled_and_broken_calls_are_repeated():
     assert model.connect()("How am I?") == "Rest."
 
 
-@pytest.mark.parametrize(("code", "n_requests"), [(400, 1), (503, 3)])
+@pytest.mark.parametrize(("code", "n_requests"), [(400, 1), (401, 1), (503, 3)])
 def test_a_call_fails_when_it_is_rejected_or_out_of_attempts(code, n_requests):
     model, requests = scripted_model(*[http_error(code)] * 3)
     with pytest.raises(HTTPError):
@@ -127,6 +128,32 @@ def test_a_call_fails_when_it_is_rejected_or_out_of_attempts(code, n_requests):
     assert len(requests) == n_requests
 
 
+def test_a_rejected_token_is_read_again_and_costs_no_attempt(monkeypatch, tmp_path):
+    file = tmp_path / "token"
+    monkeypatch.setenv(hosted.TOKEN_FILE_VARIABLE, str(file))
+    model, requests = scripted_model(http_error(401), http_error(503), reply("Rest."))
+    file.write_text("made-up-old\n")
+    ask = model.connect_counting()
+    file.write_text("made-up-new\n")
+    assert ask("How am I?") == ("Rest.", 2)
+    tokens = [request.get_header("Authorization") for request in requests]
+    assert tokens == ["Bearer made-up-old", "Bearer made-up-new", "Bearer made-up-new"]
+
+
+@pytest.mark.parametrize("max_calls", [3, 20])
+def test_the_whole_job_has_no_more_calls_under_way_than_allowed(spark, max_calls):
+    def slow_transport(request):
+        start = time.time()
+        time.sleep(0.05)
+        return json.dumps(hosted.response_body(f"{start} {time.time()}")).encode()
+
+    summaries = frame(spark, [("a", n, 90.0) for n in range(80)], SUMMARIES).repartition(40)
+    replies = with_replies(summaries, HostedModel(URL, slow_transport, max_calls=max_calls))
+    calls = [tuple(map(float, row.recommendation.split())) for row in replies.collect()]
+    under_way = [sum(start <= now < end for start, end in calls) for now, _ in calls]
+    assert len(calls) == 80 and 1 < max(under_way) <= max_calls
+
+
 def test_the_session_names_the_hosted_model(spark, configure):
     assert hosted.configured_model(spark).name == "dry-run"
     configure({hosted.URL_SETTING: URL})

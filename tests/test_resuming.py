@@ -2,11 +2,12 @@
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from glucostride import settings
+from glucostride.operators.joins import row_bytes
 from glucostride.plans import catalog
-from glucostride.sources.datasets import table_path
-from glucostride.sources.folders import Folder
+from glucostride.sources.datasets import read_table
 from tests.building import add_rows
 from tests.comparing import assert_as_defined
 from tests.crashing import Crash, crash_after
@@ -51,10 +52,15 @@ def test_a_stream_in_shuffled_batches_that_crashes_after_each_write(
 
 
 @pytest.mark.parametrize(
-    "job", ["stream_glucose_alerts", "stream_match_output_topics", "stream_summary_with_lateness"]
+    ("job", "output"),
+    [
+        ("stream_glucose_alerts", "/alert_topic/"),
+        ("stream_match_output_topics", "/output/"),
+        ("stream_summary_with_lateness", "/output/"),
+    ],
 )
-def test_a_stream_that_crashes_just_after_closing_its_windows(spark, odd_dir, tmp_path, job):
-    with pytest.raises(StreamingQueryException, match="Crash after"), crash_after(2):
+def test_a_stream_that_crashes_just_after_closing_its_windows(spark, odd_dir, tmp_path, job, output):
+    with pytest.raises(StreamingQueryException, match="Crash after"), crash_after(2, output):
         JOBS[job](spark, str(odd_dir), work_dir=str(tmp_path))
     assert_as_defined(JOBS[job](spark, str(odd_dir), work_dir=str(tmp_path)), job, odd_dir)
 
@@ -62,6 +68,10 @@ def test_a_stream_that_crashes_just_after_closing_its_windows(spark, odd_dir, tm
 @pytest.mark.parametrize(
     ("job", "largest_table"),
     [
+        ("ingest_announced_files", "announcements"),
+        ("ingest_each_file_once", "announcements"),
+        ("publish_recommendations", "announcements"),
+        ("publish_step_counts", "announcements"),
         ("run_monitoring_app", "announcements"),
         ("stream_glucose_alerts", "readings"),
         ("stream_match_output_topics", "recommendation_messages"),
@@ -71,11 +81,12 @@ def test_a_stream_that_crashes_just_after_closing_its_windows(spark, odd_dir, tm
 def test_a_recording_is_replayed_in_spans_across_a_crash(
     spark, configure, odd_dir, tmp_path, job, largest_table
 ):
-    configure({settings.BATCH_BYTES: Folder(spark, table_path(odd_dir, largest_table)).size() // 2})
+    rows = read_table(spark, odd_dir, largest_table)
+    configure({settings.BATCH_BYTES: rows.agg(F.sum(row_bytes(rows))).first()[0] // 3 + 1})
     with pytest.raises(StreamingQueryException, match="Crash after"), crash_after(3, "/batch="):
         JOBS[job](spark, str(odd_dir), work_dir=str(tmp_path))
     assert_as_defined(JOBS[job](spark, str(odd_dir), work_dir=str(tmp_path)), job, odd_dir)
-    assert len(list(tmp_path.glob(f"replay/feed/{largest_table}.parquet/span=*"))) >= 2
+    assert len(list(tmp_path.rglob("sorted/span=*"))) >= 3
 
 
 @pytest.mark.parametrize(
@@ -84,10 +95,12 @@ def test_a_recording_is_replayed_in_spans_across_a_crash(
         "backfill_summary_from_bucket",
         "compact_reading_archive",
         "compact_recommendation_table",
+        "keyed_topic_round_trip",
         "merge_backfill_readings",
         "quarantine_record_lines",
         "refresh_backfilled_windows",
         "retry_empty_recommendations",
+        "stage_archive_as_feed",
         "upsert_recommendation_table",
     ],
 )

@@ -1,9 +1,11 @@
 """Tables, batch logs, topics and the shared folder."""
 
+from collections import Counter
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -13,8 +15,9 @@ from glucostride.session import temporary_defaults
 from glucostride.sources import topics
 from glucostride.sources.batch_log import BatchLog
 from glucostride.sources.folders import Folder
-from glucostride.sources.table import Table
+from glucostride.sources.table import Table, by_hash, by_hour
 from tests.building import at, frame, rows_of
+from tests.crashing import Crash, crash_after_renames
 
 DATED = "key string, value bigint, day date"
 MONDAY, TUESDAY = date(2025, 3, 3), date(2025, 3, 4)
@@ -24,30 +27,40 @@ def failing(rows):
     return rows.withColumn("value", F.raise_error("made-up failure").cast("bigint"))
 
 
-@pytest.mark.parametrize("by_day", [False, True])
-def test_upserts_replace_all_rows_of_a_key_through_merges_of_folders(spark, tmp_path, by_day):
-    table = Table(spark, tmp_path, by_day, merge_after=2)
+@pytest.mark.parametrize("layout", ["none", "day", "bucket"])
+def test_after_upserts_any_reader_sees_exactly_the_current_rows(spark, tmp_path, layout):
+    table = Table(spark, tmp_path, layout != "none", by_hash("key") if layout == "bucket" else None)
     untouched = [("kept", 0, MONDAY)] * 2
-    table.replace(frame(spark, untouched + [(None, 0, TUESDAY)] * 2, DATED).coalesce(1))
+    table.replace(frame(spark, untouched + [(None, 0, TUESDAY)] * 2, DATED))
     latest = {}
-    for number, key in enumerate([None, "a", "b", "a", None, "c", "a", "b"], start=1):
+    for number, key in enumerate([None, "a", "b", "a"], start=1):
         latest[key] = (key, number, TUESDAY)
         table.upsert(frame(spark, [latest[key]], DATED), ["key"], f"batch {number}")
     expected = rows_of(frame(spark, untouched + list(latest.values()), DATED))
-    assert rows_of(table.read()) == expected
-    assert len(Folder(spark, tmp_path).names()) - len(table.superseded()) < 9
+    assert rows_of(table.read()) == expected and table.last_batch() == "batch 4"
+    assert rows_of(spark.read.parquet(str(tmp_path)), "key", "value", "day") == expected
+    assert sum(pq.read_metadata(f).num_rows for f in tmp_path.rglob("*.parquet")) == len(expected)
 
-    table.compact()
-    assert table.last_batch() == "batch 8"
-    assert rows_of(spark.read.parquet(str(max(tmp_path.iterdir())))) == expected
 
+def test_a_small_upsert_reads_and_rewrites_only_its_own_partition(spark, tmp_path):
+    table = Table(spark, tmp_path, by_day=True, within_day=by_hour(F.col("value")))
+    table.replace(frame(spark, [("a", hour * 3_600, MONDAY) for hour in range(24)], DATED))
+    others = [file for file in tmp_path.rglob("*.parquet") if file.parent.name != "hour=5"]
+    for file in others:
+        file.write_text("damaged for the test, so that reading it would fail")
+    change = frame(spark, [("b", 5 * 3_600, MONDAY)], DATED)
+    table.upsert(change, ["value"], merge=lambda both: both)
+    assert rows_of(table.read_keys(change.select("value", "day")), "key") == [("a",), ("b",)]
+    assert len(others) == 23 and all(file.exists() for file in others)
 
-def test_small_upserts_leave_a_large_version_alone(spark, tmp_path):
-    table = Table(spark, tmp_path, merge_after=1).replace(spark.range(200_000))
-    for number in range(5):
-        table.upsert(spark.range(number, number + 1, numPartitions=1), ["id"])
-    assert table.superseded() and str(min(tmp_path.iterdir())) not in table.superseded()
-    assert table.read().count() == 200_000
+
+@pytest.mark.parametrize("n_renames", range(1, 7))
+def test_renames_that_break_off_are_finished_by_the_next_use(spark, tmp_path, n_renames):
+    table = Table(spark, tmp_path, by_day=True).replace(frame(spark, [("a", 1, MONDAY)], DATED))
+    changes = [("a", 2, MONDAY), ("b", 3, TUESDAY)]
+    with pytest.raises(Crash), crash_after_renames(n_renames):
+        table.upsert(frame(spark, changes, DATED), ["key"], "second")
+    assert rows_of(table.read()) == changes and table.last_batch() == "second"
 
 
 def test_a_write_that_breaks_off_leaves_the_table_as_it_was(spark, tmp_path):
@@ -67,11 +80,10 @@ def test_reading_keys_gives_their_current_rows(spark, tmp_path):
     assert rows_of(table.read_keys(keys)) == [("a", 4, TUESDAY)]
 
 
-def test_upserts_must_agree_on_the_key(spark, tmp_path):
-    rows = frame(spark, [("a", 1, MONDAY)], DATED)
-    table = Table(spark, tmp_path).replace(rows).upsert(rows, ["key"])
-    with pytest.raises(ValueError, match="upserts by"):
-        table.upsert(rows, ["value"])
+def test_a_folder_with_other_content_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("not a table")
+    with pytest.raises(FileExistsError, match="something other"):
+        Table(spark, tmp_path).replace(spark.range(1))
 
 
 def test_reading_a_table_that_was_never_written_says_so(spark, tmp_path):
@@ -111,15 +123,29 @@ def test_an_address_names_a_kafka_topic_or_a_folder(spark, tmp_path):
 
 
 def test_messages_survive_the_conversion_to_kafka_records_and_back(spark):
-    sent = topics.to_kafka_records(frame(spark, [(1, at(0), "é😀")], schemas.MESSAGES))
-    assert sent.first().value == "é😀".encode()
-    stored = sent.select(
-        "value",
-        F.explode(F.lit([0, 1])).alias("partition"),
-        F.lit(5).alias("offset"),
-        F.lit(at(2)).alias("timestamp"),
-    )
-    assert rows_of(topics.from_kafka_records(stored)) == [(5, 2, "é😀"), (2**48 + 5, 2, "é😀")]
+    rows = [(1, at(0), "é😀", "", at(600.5)), (2, at(0), "plain", None, None)]
+    sent = topics.to_kafka_records(frame(spark, rows, schemas.TOPIC_MESSAGES))
+    assert rows_of(sent, "key", "value") == [(None, b"plain"), (b"", "é😀".encode())]
+    partition = F.isnull("key").cast("int")
+    stored = sent.withColumns({"partition": partition, "offset": F.lit(5), "timestamp": F.lit(at(2))})
+    assert rows_of(topics.from_kafka_records(stored)) == [
+        (5, 2, "é😀", "", 600.5),
+        (2**48 + 5, 2, "plain", None, None),
+    ]
+
+
+def test_a_partitioned_topic_numbers_on_without_gaps_and_keeps_each_keys_order(spark, tmp_path):
+    topic = topics.PartitionedTopic(spark, tmp_path, n_partitions=8)
+    for batch, ends in (("first", (1_200, 600)), ("second", (1_800,)), ("first", (1_200, 600))):
+        rows = [("x", "k" * n, at(end)) for n in range(100) for end in ends]
+        topic.publish(frame(spark, rows, "payload string, key string, window_end timestamp"), batch)
+    partition, offset = topics.partition_and_offset(F.col("message_id"))
+    records = rows_of(topic.read().select(partition, offset, "key", "window_end"))
+    sizes = Counter(record[0] for record in records)
+    assert len(sizes) >= 4 and len({(record[0], record[2]) for record in records}) == 100
+    assert [record[:2] for record in records] == [(p, n) for p in sizes for n in range(sizes[p])]
+    by_key = sorted(records, key=lambda record: record[2])
+    assert [record[3] for record in by_key] == [600, 1_200, 1_800] * 100
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):

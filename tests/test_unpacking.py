@@ -2,13 +2,14 @@
 
 import gzip
 from random import Random
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from glucostride.operators.unpacking import read_files
 from glucostride.plans.inputs import BUCKET, FOLDER
-from glucostride.sources.object_stores import open_store
+from glucostride.sources.object_stores import file_size, open_store
 from tests.building import add_files, add_rows, frame, line, packed, rows_of, stored_object
 
 SOUND = packed(line("a", 0), line("a", 1))
@@ -89,3 +90,8 @@ def test_named_files_are_read_once_per_request_and_names_are_taken_literally(spa
         ("a", None, 4),
         ("b", None, 1),
     ]
+
+
+def test_an_object_store_is_asked_about_names_too_long_for_a_disk():
+    store = SimpleNamespace(type_name="s3", get_file_info=lambda path: SimpleNamespace(size=7))
+    assert file_size(store, "bucket", "data/" + "x" * 300) == 7

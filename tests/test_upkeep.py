@@ -1,13 +1,18 @@
 """What the upkeep jobs leave on disk. The faulty rows and messages are made up for the tests."""
 
+import json
 from random import Random
 
 import pyarrow.parquet as pq
+import pytest
 
-from glucostride.plans import recommending, topic_streams, upkeep
+from glucostride.jobs.retention import expire_readings
+from glucostride.operators.readings import with_day
+from glucostride.plans import ingesting, recommending, topic_streams, upkeep
 from glucostride.sources.table import Table
 from glucostride.sources.topics import FolderTopic
-from tests.building import add_rows, at, line, reading, rows_of
+from tests.building import MIDNIGHT, add_rows, at, frame, line, reading, rows_of
+from tests.crashing import Crash, crash_after
 
 
 def test_compaction_writes_even_files_despite_a_hot_account(spark, configure, tmp_path):
@@ -21,7 +26,7 @@ def test_compaction_writes_even_files_despite_a_hot_account(spark, configure, tm
     unusable = [reading(None, 0), reading("a", -2e9, received=0)]
     data_dir = add_rows(tmp_path, readings=rows + unusable)
     upkeep.compact_reading_archive(spark, data_dir, str(tmp_path))
-    files = (tmp_path / "archive").glob("*/day=2025-03-09/*.parquet")
+    files = (tmp_path / "archive").glob("day=2025-03-09/*.parquet")
     sizes = [pq.read_metadata(file).num_rows for file in files]
     assert sum(sizes) == len(rows)
     assert len(sizes) >= 4 and max(sizes) < 2 * min(sizes)
@@ -29,23 +34,25 @@ def test_compaction_writes_even_files_despite_a_hot_account(spark, configure, tm
     assert rows_of(quarantined, "reason") == [("bad_account",), ("bad_time",)]
 
 
-def test_a_backfill_rewrites_only_the_windows_that_it_touches(spark, tmp_path):
+def test_a_backfill_changes_only_the_windows_that_it_touches(spark, tmp_path):
     readings = [reading("a", 0, 5), reading("a", 600, 6), reading("b", 0, None)]
     uploads = [line("a", 0, 99), line("a", 1, 1), line("a", 1, 2), line("c", 0, None)]
     lines = [("f", line_no, text) for line_no, text in enumerate(uploads)]
     data_dir = add_rows(tmp_path, readings=readings, record_lines=lines)
     columns = ("account", "window_end", "total_steps")
     for _ in range(2):
-        upkeep.refresh_backfilled_windows(spark, data_dir, str(tmp_path))
+        changed = upkeep.refresh_backfilled_windows(spark, data_dir, str(tmp_path))
         totals = rows_of(Table(spark, tmp_path / "step_totals").read(), *columns)
         assert totals == [("a", 600, 7), ("a", 1200, 6), ("b", 600, 0), ("c", 600, 0)]
-    last_write = spark.read.parquet(str(max((tmp_path / "step_totals").iterdir())))
-    assert rows_of(last_write, *columns) == [("a", 600, 7), ("c", 600, 0)]
+    assert rows_of(changed, "account", "window_end") == [("a", 600), ("c", 600)]
 
 
 def test_republished_recommendations_reach_the_topic_as_they_are_returned(spark, odd_dir, tmp_path):
     sent = recommending.republish_stored_recommendations(spark, str(odd_dir), str(tmp_path))
-    assert rows_of(FolderTopic(spark, tmp_path).read(), "payload") == rows_of(sent, "payload")
+    messages = FolderTopic(spark, tmp_path).read()
+    expected = rows_of(sent, "account", "window_end", "payload")
+    assert rows_of(messages, "key", "window_end", "payload") == expected
+    assert len(set(expected)) < len(expected) == len(set(rows_of(messages, "message_id")))
 
 
 def test_recommendations_without_an_account_are_quarantined_once(spark, tmp_path):
@@ -63,3 +70,59 @@ def test_invalid_recommendation_messages_are_quarantined_with_their_text(spark,
     assert rows_of(quarantined, "message_id", "reason", "raw_text") == [
         (1, "invalid_message", '{"account": 1}')
     ]
+
+
+def test_retention_that_breaks_off_between_its_tables_folds_no_reading_twice(spark, tmp_path):
+    archive, folded = (Table(spark, tmp_path / name, by_day=True) for name in ("raw", "folded"))
+    rows = [reading("a", 0, 1), reading("a", 100, 2), reading("a", 1, 4, received=1_100)]
+    archive.replace(with_day(frame(spark, [*rows, reading("a", 200, 8), reading("b", -1, 16)])))
+    with pytest.raises(Crash), crash_after(1):
+        expire_readings(archive, folded, at(1_100), retention=1_000)
+    assert rows_of(folded.read(), "account", "total_steps") == [("a", 1), ("b", 16)]
+    for _ in range(2):
+        expire_readings(archive, folded, at(1_200), retention=1_000)
+    assert rows_of(folded.read(), "n_readings", "total_steps") == [(1, 16), (3, 7)]
+    left = [pq.ParquetFile(file).read() for file in (tmp_path / "raw").rglob("*.parquet")]
+    assert [steps for rows in left for steps in rows["steps_count"].to_pylist()] == [8]
+
+
+def test_a_staged_archive_can_be_ingested_as_a_feed(spark, tmp_path):
+    rows = [reading("b", 59.5, 3, None), reading("b", 60, None), reading("a", 0, 1), reading(None, 0)]
+    data_dir, staged = add_rows(tmp_path, readings=rows), f"{tmp_path}/staged"
+    upkeep.stage_archive_as_feed(spark, data_dir, n_shards=1, shift=600, work_dir=staged)
+    assert rows_of(ingesting.ingest_folder_files(spark, staged).drop("line_no", "day")) == [
+        (f"records_0_0_{MIDNIGHT + 600}.gz", "a", MIDNIGHT + 600, 1, 100),
+        (f"records_0_1_{MIDNIGHT + 600}.gz", "b", MIDNIGHT + 659.5, 3, None),
+        (f"records_0_1_{MIDNIGHT + 660}.gz", "b", MIDNIGHT + 660, None, 100),
+    ]
+    assert rows_of(spark.read.parquet(f"{staged}/quarantine"), "reason") == [("bad_account",)]
+
+
+def test_only_wrapped_glued_and_plainly_mistyped_lines_are_recovered(spark, tmp_path):
+    def record(time=5, **fields):
+        return json.dumps({"account": "a", "time": time, **fields})
+
+    mendable = {
+        f"[{record()} , {record(6)}]": [(1, 5, None, None), (2, 6, None, None)],
+        f" {record()}\t{record(note='}{')}": [(1, 5, None, None), (2, 5, None, None)],
+        record("5.5", steps_count="-3", glucose_level="1E2"): [(1, 5.5, -3, 100)],
+        record("1970-01-01T01:00:00.5+01:00"): [(1, 0.5, None, None)],
+        record("1000000000000"): [(1, 1e9, None, None)],
+    }
+    partly = {f"[7, {record()}]": [(2, 5, None, None)]}
+    beyond_help = [
+        *(record(time) for time in (" 5", "05", "+5", 999_999_999_999, 1e15, "1970-02-30T00:00:00")),
+        *(record(steps_count=steps) for steps in ("1.0", "1e2", 1.5, str(2**63))),
+        *(record(glucose_level=level) for level in ("HIGH", "1e999", "NaN")),
+        *(record() + rest for rest in (record()[:-1], f",{record()}", " 1", "[]")),
+        *("", "[]", f"[[{record()}]]", record(account=7)),
+    ]
+    texts = [record(), *mendable, *partly, *beyond_help]
+    data_dir = add_rows(tmp_path, record_lines=[("f", n, text) for n, text in enumerate(texts)])
+    for _ in range(2):
+        recovered = upkeep.recover_rejected_lines(spark, data_dir, str(tmp_path))
+    assert rows_of(recovered.drop("file_name", "account")) == [
+        (texts.index(text), *part) for text, parts in (mendable | partly).items() for part in parts
+    ]
+    left = spark.read.parquet(f"{tmp_path}/quarantine").where("reason IS NOT NULL")
+    assert rows_of(left, "raw_line") == sorted((text,) for text in [*partly, *beyond_help])

@@ -107,6 +107,7 @@ def test_a_reading_is_dropped_from_the_instant_that_its_lateness_runs_out(report
     assert rows_of(result.where("n_dropped > 0")) == [
         (300, 0, 3, 2, 6, 2, 2, 1),
         (300, 60, 3, 1, 4, 2, 1, 1),
+        (300, 300, 3, 1, 4, 2, 1, 1),
         (600, 0, 3, 1, 4, 2, 1, 1),
     ]
 

@@ -65,9 +65,12 @@ class TextEncoder:
 
 
 def _folded(words: pa.Array) -> pa.Array:
-    """Write 'Word,' as 'word ,', so that the forms of a word are encoded only once."""
+    """Write 'Word,' as 'word ,', so that the forms of a word are encoded only once.
+
+    Other letters than small ones may turn into a letter and a mark, which joins the punctuation.
+    """
     simple = pc.utf8_is_alpha(pc.ascii_rtrim(words, ".,"))
-    spaced = pc.replace_substring_regex(pc.ascii_lower(words), r"[.,]+$", r" \0")
+    spaced = pc.replace_substring_regex(pc.ascii_lower(words), r"(\p{Ll})([.,]+)$", r"\1 \2")
     return pc.if_else(simple, spaced, words)
 
 

@@ -10,7 +10,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -47,6 +47,7 @@ def fills(pieces):
     return [sum(length for _, length in own) for own in by_sequence.values()]
 
 
+@example(texts=["İ.", "a\u0958."])
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1))
 def test_the_encoder_gives_the_ids_of_the_tokenizer(encoder_and_tokenizer, texts):
     encoder, tokenizer = encoder_and_tokenizer

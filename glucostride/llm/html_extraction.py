@@ -47,7 +47,7 @@ _PAGE_OVERHEAD_BYTES = 200
 
 @dataclass(frozen=True)
 class Boilerplate:
-    """When a block is boilerplate: `coverage` of its words lie in frequent `tokens`-long substrings.
+    """A block is boilerplate if `coverage` of its words lie in frequent `tokens`-long substrings.
 
     Frequent means on `min_pages` pages and on `min_share` of the host's pages. Articles quote each
     other and share licence lines, so within a marked article the stricter limits hold.

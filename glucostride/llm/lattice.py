@@ -1,4 +1,4 @@
-"""The probability of a word under a unigram model of subwords, summed over all its segmentations."""
+"""The probability of a word under a unigram model of subwords, summed over its segmentations."""
 
 from dataclasses import dataclass, replace
 

@@ -28,7 +28,7 @@ def suffix_array(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
 def shared_substrings(
     symbols: np.ndarray, offsets: np.ndarray, length: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each distinct substring of `length` within a row: one start, and how many rows have it."""
+    """For each distinct substring of `length` in a row: one start, and how many rows have it."""
     order, ranks = suffix_array(symbols, length)
     rows = owners(offsets)[order]
     whole = order + length <= offsets[rows + 1]

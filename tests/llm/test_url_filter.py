@@ -23,8 +23,10 @@ def made_up_url(seed):
     """Blocked if it has a numeric host, or a suspect suffix together with many parameters."""
     random = Random(seed)
     numeric, suspect, n_parameters = random.random() < 0.2, seed % 3 == 0, random.randrange(6)
-    name = "".join(random.choices("0123456789x" if numeric else "abcdefgh", k=random.randint(6, 12)))
-    query = "&".join(f"p={random.randrange(10 ** random.randrange(9))}" for _ in range(n_parameters))
+    alphabet = "0123456789x" if numeric else "abcdefgh"
+    name = "".join(random.choices(alphabet, k=random.randint(6, 12)))
+    values = (random.randrange(10 ** random.randrange(9)) for _ in range(n_parameters))
+    query = "&".join(f"p={value}" for value in values)
     url = f"https://{name}.{'zzzz' if suspect else 'test'}/{'a/' * random.randrange(4)}?{query}"
     return url, numeric or (suspect and n_parameters >= 3)
 
@@ -65,7 +67,8 @@ def test_the_longest_fitting_rule_wins_and_odd_urls_are_scored(spark):
         *[(None, "", "", None, "allow")] * 2,
     ]
     model = train_url_model(labelled(spark, []))
-    judged = judge_urls(pages(spark, [(None, url) for url, *_ in cases]), model, queries.CRAWL_RULES)
+    rows = pages(spark, [(None, url) for url, *_ in cases])
+    judged = judge_urls(rows, model, queries.CRAWL_RULES)
     assert in_any_order(judged) == in_any_order((None, *case[1:], 0.5) for case in cases)
     assert judge_urls(pages(spark, []), model).isEmpty()
 

@@ -43,7 +43,8 @@ def step_balance(
     end = F.timestamp_seconds(epoch.window_end(F.col("epoch_time"), STEP_WINDOWS.period))
     # A delivery is timely for exactly the windows that end after the start of its own period.
     period = epoch.floor_instant(F.col("publish_time"), STEP_WINDOWS.period).alias("period")
-    deliveries = materialize(valid_announcements(announcements).groupBy(*OBJECT_KEY, period).count())
+    valid = valid_announcements(announcements)
+    deliveries = materialize(valid.groupBy(*OBJECT_KEY, period).count())
     names = union_all([record_files(store.listing(bucket, folder), folder), deliveries])
     lines = store.read_lines(materialize(names.select(*OBJECT_KEY).distinct()))
     stored = (

@@ -72,7 +72,7 @@ def _quoted(name: str, grammar: str, kind: str) -> Column:
 
 
 def _split(lines: pa.Array) -> pa.Array:
-    return pa.array([_parts(line) for line in lines.cast("binary").to_pylist()], pa.list_(pa.utf8()))
+    return pa.array(map(_parts, lines.cast("binary").to_pylist()), pa.list_(pa.string()))
 
 
 def _parts(line: bytes | None) -> list[str]:

@@ -80,7 +80,8 @@ def look_up(requests: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFr
     spark = requests.sparkSession
     demand = requests.groupBy(*key).count()
     ranges = (F.struct(F.min(name), F.max(name)) for name in key)
-    key_bytes, busiest, *ends = demand.agg(total(row_bytes(demand)), F.max("count"), *ranges).first()
+    measured = demand.agg(total(row_bytes(demand)), F.max("count"), *ranges)
+    key_bytes, busiest, *ends = measured.first()
     for name, (least, greatest) in zip(key, ends):
         table = table.where(F.col(name).between(least, greatest) | F.col(name).isNull())
     if key_bytes <= settings.max_broadcast_bytes(spark):

@@ -22,7 +22,7 @@ Transform = Callable[[DataFrame], DataFrame]
 
 # Holds the schema, which an empty table can't show, and the name of the latest batch.
 _NOTE = "_table.json"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 
 
 def by_hour(epoch_seconds: Column) -> dict[str, Column]:
@@ -119,11 +119,9 @@ class Table:
         """The rows' partition folders, which the calendar bounds; None without partitions."""
         if not self._layout:
             return None
-        steps = (
-            F.concat(F.lit(f"{name}="), F.ifnull(F.col(name).cast("string"), F.lit(_NULL_PARTITION)))
-            for name in self._layout
-        )
-        paths = rows.withColumns(self._within_day).select(F.concat_ws("/", *steps)).distinct()
+        values = (F.ifnull(F.col(name).cast("string"), F.lit(_NULL_PART)) for name in self._layout)
+        path = F.format_string("/".join(f"{name}=%s" for name in self._layout), *values)
+        paths = rows.withColumns(self._within_day).select(path).distinct()
         return sorted(path for (path,) in paths.collect())
 
     def _scan_parts(self, parts: list[str] | None) -> DataFrame:

@@ -88,9 +88,10 @@ class PartitionedTopic(Topic):
         held = dict(self._log.read().groupBy("partition").count().collect())
         next_offsets = F.lit([held.get(n, 0) for n in range(self._n_partitions)])
         order = F.struct(_optional(messages, "window_end"), F.monotonically_increasing_id())
+        partition = F.pmod(F.hash(_optional(messages, "key")), F.lit(self._n_partitions))
         records = messages.select(
             *_record_columns(messages),
-            F.pmod(F.hash(_optional(messages, "key")), F.lit(self._n_partitions)).alias("partition"),
+            partition.alias("partition"),
             order.alias("order"),
             F.lit(1).alias("one"),
         )

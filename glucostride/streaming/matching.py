@@ -108,7 +108,9 @@ def _is_in_time() -> Column:
 def _once_each(feed: Feed, *values: str) -> DataFrame:
     """Unlike dropDuplicates on a stream, an aggregation merges copies before the shuffle."""
     in_time = feed.stream(*_MESSAGE, *values).where(_is_in_time())
-    expiring = expiring_at(in_time, "publish_time", F.timestamp_micros(F.unix_micros("publish_time")))
+    # Computed anew, because Spark may drop a mere alias together with its watermark.
+    published = F.timestamp_micros(F.unix_micros("publish_time"))
+    expiring = expiring_at(in_time, "publish_time", published)
     return expiring.groupBy(*_MESSAGE, *values).count().drop("count")
 
 

@@ -35,7 +35,8 @@ def close_to(*rows):
 
 def test_a_day_ends_at_midnight_and_its_earliest_best_window_wins(report):
     rows = [reading("a", -1, 9, None), reading("a", 0, 2, 90.0), reading("a", 599, 3, 100.0)]
-    days = report(account_reports.daily_account_report, readings=[*rows, reading("a", 600, 5, 110.0)])
+    rows.append(reading("a", 600, 5, 110.0))
+    days = report(account_reports.daily_account_report, readings=rows)
     assert rows_of(days.drop("day")) == close_to(
         ("a", 9, 9, -600, 5, None, None, None, None), ("a", 10, 5, 0, 15, 100, 90, 110, 10)
     )
@@ -103,7 +104,8 @@ def test_follow_ups_lie_over_ten_and_up_to_forty_minutes_after_the_advice(report
 
 def test_a_reading_is_dropped_from_the_instant_that_its_lateness_runs_out(report):
     rows = [reading("a", 0, 1, received=299.9), reading("a", 1, 2, received=300)]
-    result = report(feed_audits.lateness_tradeoff, readings=[*rows, reading("b", 0, 4, received=600)])
+    rows.append(reading("b", 0, 4, received=600))
+    result = report(feed_audits.lateness_tradeoff, readings=rows)
     assert rows_of(result.where("n_dropped > 0")) == [
         (300, 0, 3, 2, 6, 2, 2, 1),
         (300, 60, 3, 1, 4, 2, 1, 1),

@@ -59,7 +59,7 @@ def test_a_stream_in_shuffled_batches_that_crashes_after_each_write(
         ("stream_summary_with_lateness", "/output/"),
     ],
 )
-def test_a_stream_that_crashes_just_after_closing_its_windows(spark, odd_dir, tmp_path, job, output):
+def test_a_stream_that_crashes_after_closing_its_windows(spark, odd_dir, tmp_path, job, output):
     with pytest.raises(StreamingQueryException, match="Crash after"), crash_after(2, output):
         JOBS[job](spark, str(odd_dir), work_dir=str(tmp_path))
     assert_as_defined(JOBS[job](spark, str(odd_dir), work_dir=str(tmp_path)), job, odd_dir)

@@ -126,8 +126,8 @@ def test_messages_survive_the_conversion_to_kafka_records_and_back(spark):
     rows = [(1, at(0), "é😀", "", at(600.5)), (2, at(0), "plain", None, None)]
     sent = topics.to_kafka_records(frame(spark, rows, schemas.TOPIC_MESSAGES))
     assert rows_of(sent, "key", "value") == [(None, b"plain"), (b"", "é😀".encode())]
-    partition = F.isnull("key").cast("int")
-    stored = sent.withColumns({"partition": partition, "offset": F.lit(5), "timestamp": F.lit(at(2))})
+    stamps = {"offset": F.lit(5), "timestamp": F.lit(at(2))}
+    stored = sent.withColumns({"partition": F.isnull("key").cast("int"), **stamps})
     assert rows_of(topics.from_kafka_records(stored)) == [
         (5, 2, "é😀", "", 600.5),
         (2**48 + 5, 2, "plain", None, None),

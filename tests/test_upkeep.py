@@ -87,8 +87,8 @@ def test_retention_that_breaks_off_between_its_tables_folds_no_reading_twice(spa
 
 
 def test_a_staged_archive_can_be_ingested_as_a_feed(spark, tmp_path):
-    rows = [reading("b", 59.5, 3, None), reading("b", 60, None), reading("a", 0, 1), reading(None, 0)]
-    data_dir, staged = add_rows(tmp_path, readings=rows), f"{tmp_path}/staged"
+    rows = [reading("b", 59.5, 3, None), reading("b", 60, None), reading("a", 0, 1)]
+    data_dir, staged = add_rows(tmp_path, readings=[*rows, reading(None, 0)]), f"{tmp_path}/staged"
     upkeep.stage_archive_as_feed(spark, data_dir, n_shards=1, shift=600, work_dir=staged)
     assert rows_of(ingesting.ingest_folder_files(spark, staged).drop("line_no", "day")) == [
         (f"records_0_0_{MIDNIGHT + 600}.gz", "a", MIDNIGHT + 600, 1, 100),
@@ -111,7 +111,8 @@ def test_only_wrapped_glued_and_plainly_mistyped_lines_are_recovered(spark, tmp_
     }
     partly = {f"[7, {record()}]": [(2, 5, None, None)]}
     beyond_help = [
-        *(record(time) for time in (" 5", "05", "+5", 999_999_999_999, 1e15, "1970-02-30T00:00:00")),
+        *(record(time) for time in (" 5", "05", "+5", 999_999_999_999, 1e15)),
+        record("1970-02-30T00:00:00"),
         *(record(steps_count=steps) for steps in ("1.0", "1e2", 1.5, str(2**63))),
         *(record(glucose_level=level) for level in ("HIGH", "1e999", "NaN")),
         *(record() + rest for rest in (record()[:-1], f",{record()}", " 1", "[]")),

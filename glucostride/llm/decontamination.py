@@ -18,7 +18,7 @@ from glucostride.llm import arrays
 from glucostride.llm.frames import stored, without
 from glucostride.llm.texts import Words, binary_array, chunks, flat_bytes, list_array, text_function
 from glucostride.llm.tiling import greedy_tiles
-from glucostride.operators.joins import broadcast_if_small, join_to, spread
+from glucostride.operators.joins import join_to, spread
 
 _TILES = "array<struct<item_start: bigint, doc_start: bigint, length: bigint>>"
 _TILE_FIELDS = [("item_start", "int64"), ("doc_start", "int64"), ("length", "int64")]
@@ -80,18 +80,16 @@ def _matches_by_text(
     frequency = stored(item_seeds.groupBy("seed").count())
     excerpts = stored(_excerpts(docs, _SeedFilter(frequency), min_match))
     telling = stored(_telling_seeds(join_to(item_seeds, frequency, ["seed"]), min_match))
+    seeds = excerpts.select("digest", F.explode("seeds").alias("seed"))
     pairs = (
-        excerpts.select("digest", F.explode("seeds").alias("seed"))
-        .join(broadcast_if_small(telling), "seed")
+        join_to(seeds, telling, ["seed"])
+        .select("digest", F.inline("items"))
         .groupBy("digest", "item", "shortfall")
         .count()
         .where(F.col("count") * min_match >= F.col("shortfall"))
     )
-    both = (
-        pairs.select("digest", "item")
-        .join(excerpts.drop("seeds"), "digest")
-        .join(items.select("item", "item_id", "needed", F.col("tokens").alias("pattern")), "item")
-    )
+    patterns = items.select("item", "item_id", "needed", F.col("tokens").alias("pattern"))
+    both = join_to(stored(pairs).join(excerpts.drop("seeds"), "digest"), patterns, ["item"])
 
     def tile(patterns: pa.Array, tokens: pa.Array, positions: pa.Array) -> pa.Array:
         found = []
@@ -145,11 +143,11 @@ def _items(benchmark: DataFrame, min_match: int, min_coverage: float) -> DataFra
 
 
 def _telling_seeds(item_seeds: DataFrame, min_match: int) -> DataFrame:
-    """Each item's seeds without its commonest, which alone cover too little of it.
+    """For each seed, the `items` that have it, but not among their commonest seeds.
 
     A phrase that many items share would pair them all with every document that has it. It is left
-    out of the join, though not out of the tiling, and no match is lost: the other seeds must cover
-    at least the item's `shortfall` of tokens.
+    out of the join, though not out of the tiling, and no match is lost: those seeds cover too
+    little of the item, so the others must cover at least its `shortfall` of tokens.
     """
     in_order = F.sort_array(F.collect_list(F.struct("position", "seed", "count"))).alias("seeds")
     items = item_seeds.groupBy("item", "needed").agg(in_order)
@@ -161,11 +159,12 @@ def _telling_seeds(item_seeds: DataFrame, min_match: int) -> DataFrame:
     levels = F.transform(F.sequence(F.lit(0), F.size("seeds") + min_match - 2), commonest_over)
     items = items.withColumn("levels", F.sort_array(levels, asc=False))
     cutoff = F.element_at("levels", F.col("needed"))
-    return items.select(
+    telling = items.select(
         "item",
         (F.col("needed") + 1 - F.array_position("levels", cutoff)).alias("shortfall"),
         F.explode(F.filter("seeds", lambda seed: seed["count"] <= cutoff)["seed"]).alias("seed"),
     )
+    return telling.groupBy("seed").agg(F.collect_list(F.struct("item", "shortfall")).alias("items"))
 
 
 class _SeedFilter:

@@ -4,8 +4,8 @@ import re
 from collections import Counter
 from html.parser import HTMLParser
 
-# The role of a block: within the page's marked article, marked as something else, or unmarked.
-ARTICLE, FURNITURE, UNMARKED = "afu"
+# The roles of a block. The later a role sorts, the surer its markup says that it is main text.
+FURNITURE, UNMARKED, MAIN, ARTICLE = "0123"
 
 # HTML elements by what they mean for the text.
 _BLOCK = frozenset(
@@ -27,16 +27,18 @@ _FURNITURE_NAMES = frozenset(
     "consent contentinfo cookie cookies footer masthead menu nav navbar navigation newsletter "
     "notice popup promo related share sidebar sponsored".split()
 )
+_WORD_CHARACTER = re.compile(r"\w")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# Classes like 'has-sidebar' describe a layout, not the element that carries them.
-_LAYOUT_CLASS = re.compile(r"\S*\b(?:has|no|with)[-_]\S+")
+# Classes like 'has-sidebar' and 'tag-cookies' describe a layout or a topic, not their element.
+_LAYOUT_CLASS = re.compile(r"(?<!\S)(?:\S*-)?(?:category|has|no|tag|with)[-_]\S+")
 
 
 class Page(HTMLParser):
     """The blocks of a page as three lists: their `texts`, their `roles` and the `tags` before each.
 
     Character references are decoded, and white space within a block becomes one space. As in a
-    browser, an end tag also ends whatever is open inside it, and a stray end tag ends nothing.
+    browser, an end tag also ends whatever is open inside it, and a stray end tag ends nothing. A
+    block outside an article that has only links is a menu, and so furniture.
     """
 
     def __init__(self, html: str):
@@ -49,6 +51,7 @@ class Page(HTMLParser):
         self._pending_text: list[str] = []
         self._pending_tags: list[str] = []
         self._pending_role = UNMARKED
+        self._has_unlinked_words = False
         # The break ends the last block. Markup that is never closed hides the rest of the page.
         self.feed(f"{html}<br>")
 
@@ -65,7 +68,7 @@ class Page(HTMLParser):
             self._end_element("p")
         elif tag in _ENDED_BY_SIBLING and self._open[-1][0] == tag:
             self._end_element(tag)
-        if tag not in _VOID:
+        if tag not in _VOID and (tag != "a" or "href" in attributes):
             self._open.append((tag, _role(tag, attributes, self._open[-1][1])))
             self._n_open[tag] += 1
 
@@ -84,6 +87,8 @@ class Page(HTMLParser):
             self._end_block()
             self._pending_role = role
         self._pending_text.append(data)
+        if not self._n_open["a"] and _WORD_CHARACTER.search(data):
+            self._has_unlinked_words = True
 
     def _end_element(self, tag: str) -> None:
         ended = None
@@ -94,10 +99,12 @@ class Page(HTMLParser):
     def _end_block(self) -> None:
         if self._pending_text and (text := " ".join("".join(self._pending_text).split())):
             self.texts.append(text)
-            self.roles.append(self._pending_role)
+            is_prose = self._has_unlinked_words or self._pending_role == ARTICLE
+            self.roles.append(self._pending_role if is_prose else FURNITURE)
             self.tags.append(" ".join(self._pending_tags))
             self._pending_tags.clear()
         self._pending_text.clear()
+        self._has_unlinked_words = False
 
 
 def _classes(attributes: dict[str, str | None]) -> list[str]:
@@ -108,13 +115,17 @@ def _role(tag: str, attributes: dict[str, str | None], inherited: str | None) ->
     """The role of the text in an element, or None if no reader sees it as text."""
     if inherited is None or tag in _UNSEEN or "hidden" in attributes:
         return None
+    if tag == "main" or attributes.get("role") == "main":
+        return max(MAIN, inherited)
     if inherited == FURNITURE or tag in ("html", "body"):
         return inherited
-    if tag in _FURNITURE and (tag, inherited) != ("header", ARTICLE):
+    # Within the main text, a header holds its title. Within an article, an article is a comment.
+    is_title = tag == "header" and inherited >= MAIN
+    if (tag in _FURNITURE and not is_title) or (tag, inherited) == ("article", ARTICLE):
         return FURNITURE
     if attributes and tag in _BLOCK:
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
         parts = _NAME_PART.findall(_LAYOUT_CLASS.sub("", names))
         if not _FURNITURE_NAMES.isdisjoint(map(str.lower, parts)):
             return FURNITURE
-    return ARTICLE if tag in ("article", "main") or attributes.get("role") == "main" else inherited
+    return ARTICLE if tag == "article" else inherited

@@ -24,7 +24,7 @@ from glucostride import settings
 from glucostride.functions.measures import total
 from glucostride.llm import arrays
 from glucostride.llm.frames import stored
-from glucostride.llm.html_blocks import ARTICLE, UNMARKED, Page
+from glucostride.llm.html_blocks import MAIN, UNMARKED, Page
 from glucostride.llm.suffix_array import shared_substrings
 from glucostride.llm.texts import Words, chunks, flat_bytes, list_array
 from glucostride.llm.urls import host_of
@@ -67,9 +67,9 @@ def extract_main_text(
     """Give each row's `page_id`, `url` and main `text`: its kept blocks, one to a line.
 
     The counts say how many blocks the page has, how many are boilerplate of its host, and how many
-    are kept. If a page marks an article, nothing outside is kept. If all that could be kept is
-    boilerplate, the page is a copy of others rather than a template, and it stays. One suffix array
-    covers about `part_bytes` of HTML, which doesn't affect the result.
+    are kept. If a page marks an article, or else a main part, nothing outside is kept. If all that
+    could be kept is boilerplate, the page is a copy of others rather than a template, and it stays.
+    One suffix array covers about `part_bytes` of HTML, which doesn't affect the result.
 
     Null or empty `html` gives an empty text, and long or broken HTML is read to its end. Pages
     whose `url` is null or has no host count as one host. Repeated rows count as pages and are all
@@ -188,7 +188,7 @@ class _TokenStreams:
 
     def stripped(self, substrings: pa.Table) -> pa.Table:
         """The pages' main texts, given the substrings with their counts over the whole host."""
-        in_article = self._roles == ord(ARTICLE)
+        in_article = self._roles >= ord(MAIN)
         starts, which = self._occurrences(substrings)
         n_pages, host_pages = (substrings[n].to_numpy()[which] for n in ("n_pages", "host_pages"))
         inside, outside = (
@@ -202,7 +202,9 @@ class _TokenStreams:
         def per_page(blocks: np.ndarray) -> np.ndarray:
             return np.bincount(page[blocks], minlength=len(self._pages))
 
-        eligible = np.where(per_page(in_article)[page], in_article, self._roles == ord(UNMARKED))
+        surest = np.full(len(self._pages), ord(UNMARKED), np.uint8)
+        np.maximum.at(surest, page, self._roles)
+        eligible = self._roles == surest[page]
         unique = eligible & ~repeated
         kept = np.where(per_page(unique)[page], unique, eligible)
         lines = list_array(self._texts.filter(kept), arrays.offsets_of(per_page(kept)))

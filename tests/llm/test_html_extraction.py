@@ -43,15 +43,17 @@ def test_the_suffix_array_is_sorted_and_counts_rows_per_substring(rows, length):
 @pytest.mark.parametrize(
     ("source", "texts", "roles"),
     [
-        ("<p>a <b>b</b>c\n &amp;&#233;&nbsp;<p>d<br>e", ["a bc &é", "d", "e"], "uuu"),
-        ('<title>t</title><script>x="</p>y"</script><style>p{}</style><!-- c -->z', ["z"], "u"),
-        ("<header>a</header><main><header>b</header><footer>c</footer></main>", [*"abc"], "faf"),
-        ('<article>a<div id="userComments"><p>b</div>c</article>d', [*"abcd"], "afau"),
-        ('<div class="has-sidebar shadow">a</div><div class="x ad-slot">b</div>', [*"ab"], "uf"),
-        ("<nav><b>a</nav></b></div>b<p hidden>c<p>d < e", ["a", "b", "d < e"], "fuu"),
-        ("<div>" * 20_000 + "deep", ["deep"], "u"),
+        ("<p>a <b>b</b>c\n &amp;&#233;&nbsp;<p>d<br>e", ["a bc &é", "d", "e"], "111"),
+        ('<title>t</title><script>x="</p>y"</script><style>p{}</style><!-- c -->z', ["z"], "1"),
+        ("<header>a</header><main><header>b</header><footer>c</footer></main>", [*"abc"], "020"),
+        ('<article>a<div id="userComments"><p>b</div>c</article>d', [*"abcd"], "3031"),
+        ('<div class="has-sidebar shadow">a</div><div class="x ad-slot">b</div>', [*"ab"], "10"),
+        ("<nav><b>a</nav></b></div>b<p hidden>c<p>d < e", ["a", "b", "d < e"], "011"),
+        ("<div>" * 20_000 + "deep", ["deep"], "1"),
+        ("<form><main>a<article>b<article>c</article></article></main>d", [*"abcd"], "2300"),
+        ("<p><a href>a</a> | <a href>b</a><p><a name>c <a href>d</a>", ["a | b", "c d"], "01"),
     ],
-    ids=range(7),
+    ids=range(9),
 )
 def test_blocks_and_their_roles(source, texts, roles):
     page = Page(source)
@@ -102,9 +104,10 @@ def test_odd_rows(spark):
         *[(3, "http://copies.test/", unmarked_page(copied))] * 4,
         (4, "http://long.test/", f"<p>{long}"),
         (5, "http://bare.test/", "<nav>only a menu</nav>"),
+        (6, "http://nested.test/", "a<main>b<article>c</article></main>"),
     ]
     expected = [(1, ""), (2, ""), (None, "plain"), *[(3, copied)] * 4, (4, long), (5, "")]
-    assert extracted(spark, rows) == in_any_order(expected)
+    assert extracted(spark, rows) == in_any_order([*expected, (6, "c")])
     assert extracted(spark, []) == []
 
 

@@ -23,6 +23,23 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def bounded_sample(rows: DataFrame, max_rows: int, balanced_by: str | None = None) -> DataFrame:
+    """At most `max_rows` distinct rows, chosen by their hash, and so the same in every run.
+
+    The places are shared evenly among the values of `balanced_by`. A row's hash tells its rank
+    roughly, so rows far from the sample never leave their task, however many tasks there are.
+    """
+    if balanced_by:
+        sizes = rows.groupBy(balanced_by).agg(F.count("*").alias("_rivals"))
+        sized = join_to(rows, sizes, [balanced_by])
+    else:
+        sized = rows.withColumn("_rivals", F.lit(rows.count()))
+    draw = F.shiftrightunsigned(F.xxhash64(*rows.columns), 11) / 2**53
+    ranked = sized.select((draw * F.col("_rivals")).alias("_rank"), *rows.columns)
+    contenders = ranked.where(F.col("_rank") < max_rows).distinct()
+    return contenders.orderBy(*contenders.columns).limit(max_rows).drop("_rank")
+
+
 def ascii_lower(text: Column) -> Column:
     """The text with A-Z, and no other letters, in lower case."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glucostride.llm.boosting import BoostedTrees, fit_boosted_trees
-from glucostride.llm.frames import stored
+from glucostride.llm.frames import bounded_sample, stored
 from glucostride.llm.urls import host_of, path_of, query_of
 
 ALLOW, BLOCK = "allow", "block"
@@ -70,8 +70,7 @@ def train_url_model(
     Rows with a null are passed over, and repeated rows count once. Without both labels there are no
     trees, and every URL gets the smoothed share of blocked rows as its score.
     """
-    usable = labelled.select("url", "blocked").dropna().distinct()
-    sample = usable.orderBy(F.xxhash64("url"), "url", "blocked").limit(max_examples)
+    sample = bounded_sample(labelled.select("url", "blocked").dropna(), max_examples)
     sample = stored(_with_parts(sample, "blocked"))
     blocked = F.col("blocked").cast("int")
     n_rows, share = sample.agg(F.count("*"), F.zeroifnull(F.avg(blocked))).first()

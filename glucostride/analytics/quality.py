@@ -11,7 +11,7 @@ from glucostride.functions.json_values import json_type
 from glucostride.functions.measures import finite, in_sensor_range, total
 from glucostride.operators.joins import join_to
 from glucostride.operators.parsing import valid_lines
-from glucostride.operators.strict_json import with_json
+from glucostride.operators.strict_json import with_members
 from glucostride.workspace import materialize
 
 WINDOW_SIZES = (300, 600)
@@ -20,10 +20,9 @@ LATENESS_CHOICES = (0, 60, 300, 900, 3_600)
 
 def field_profile(lines: DataFrame) -> DataFrame:
     """Which top-level fields the JSON objects among the lines have, and with which types."""
-    fields = F.try_variant_get("json", "$", "map<string, variant>")
     return (
-        with_json(lines, F.col("raw_line"))
-        .select("file_name", F.explode(fields).alias("field_name", "value"))
+        with_members(lines, F.col("raw_line"))
+        .select("file_name", F.explode("members").alias("field_name", "value"))
         .groupBy("field_name", json_type(F.col("value")).alias("json_type"), "file_name")
         .count()
         .groupBy("field_name", "json_type")

@@ -28,6 +28,14 @@ class Value(NamedTuple):
     members: list[tuple[str | None, str]]
 
 
+class Reduced(NamedTuple):
+    """A JSON text that Spark can parse, and by name what had to be taken out of it."""
+
+    text: str
+    long_names: dict[str, str]
+    long_strings: dict[str, str]
+
+
 def values_in_a_row(text: str) -> list[Value]:
     """The JSON values that make up a text, or none if it holds anything else."""
     values, members, opened = [], [], []
@@ -59,26 +67,25 @@ def values_in_a_row(text: str) -> list[Value]:
     return [] if opened else values
 
 
-def reduced(text: str) -> tuple[str, dict[str, str]] | None:
-    """A small JSON text with the same top level, and the long strings that were taken out of it.
+def reduced(text: str) -> Reduced | None:
+    """What is needed of a text's top level, or None unless it is exactly one JSON value.
 
-    Nested values are emptied, and of a repeated name only the last is kept. The result is None
-    unless `text` is exactly one JSON value.
+    Nested values are emptied, and of a repeated name only the last is kept.
     """
     values = values_in_a_row(text)
     if len(values) != 1:
         return None
     if not values[0].text.startswith("{"):
-        return _small(values[0].text), {}
-    fields = {decoded(name): value for name, value in values[0].members}
-    fields = {name: value for name, value in fields.items() if len(name.encode()) < MAX_NAME_CHARS}
-    members = (f"{json.dumps(name)}:{_small(value)}" for name, value in fields.items())
-    long_strings = {
-        name: decoded(value)
-        for name, value in fields.items()
-        if value.startswith('"') and _small(value) != value
-    }
-    return f"{{{','.join(members)}}}", long_strings
+        return Reduced(_small(values[0].text), {}, {})
+    members, long_names, long_strings = [], {}, {}
+    for name, value in {decoded(name): value for name, value in values[0].members}.items():
+        if len(name.encode()) >= MAX_NAME_CHARS:
+            long_names[name] = _small(value)
+        else:
+            members.append(f"{json.dumps(name)}:{_small(value)}")
+        if value.startswith('"') and _small(value) != value:
+            long_strings[name] = decoded(value)
+    return Reduced(f"{{{','.join(members)}}}", long_names, long_strings)
 
 
 def decoded(string: str) -> str:

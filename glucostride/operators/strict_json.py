@@ -31,14 +31,15 @@ _USUAL_VALUE = {
     "double": rf"(?:{_INTEGER}(?:\.\d{{1,30}})?|null)",
 }
 _ACCESSOR = {"string": as_string, "bigint": as_integer, "double": as_number}
-_REDUCED = pa.struct([("text", pa.string()), ("long_strings", pa.map_(pa.string(), pa.string()))])
+_BY_NAME = pa.map_(pa.string(), pa.string())
+_REDUCED = pa.struct([("text", pa.string()), ("long_names", _BY_NAME), ("long_strings", _BY_NAME)])
 
 
 def with_fields(rows: DataFrame, text: Column, fields: dict[str, str]) -> DataFrame:
     """Add the `fields` of the JSON object in `text`, each null unless it has its declared type.
 
-    A text with a missing or mistyped field also gets `json` as `with_json` gives it, from which the
-    fault can be told.
+    A text with a missing or mistyped field also gets `json`, from which the fault can be told: a
+    variant with its top level, or null unless it is exactly one strict JSON value.
     """
     members = ", ?".join(f'"{name}": ?{_USUAL_VALUE[kind]}' for name, kind in fields.items())
     schema = ", ".join(f"{name} {kind}" for name, kind in fields.items())
@@ -57,12 +58,16 @@ def with_fields(rows: DataFrame, text: Column, fields: dict[str, str]) -> DataFr
     return rows.withColumns(values).drop("_text", "_usual", "_reduced")
 
 
-def with_json(rows: DataFrame, text: Column) -> DataFrame:
-    """Add `json`: the text as a variant, or null unless it is exactly one strict JSON value.
+def with_members(rows: DataFrame, text: Column) -> DataFrame:
+    """Add `members`: the top-level values by name if the text is one JSON object, and else null.
 
-    Of a repeated name, the last counts. Only the top level is sure to be complete.
+    They are variants of the right type. Of a repeated name, the last counts.
     """
-    return _with_variant(rows, F.try_validate_utf8(text)).drop("_reduced")
+    parsed = F.try_variant_get("json", "$", "map<string, variant>")
+    others = F.transform_values("_reduced.long_names", lambda _, value: F.try_parse_json(value))
+    members = F.when(others.isNull(), parsed).otherwise(F.map_concat(parsed, others))
+    rows = _with_variant(rows, F.try_validate_utf8(text))
+    return rows.withColumn("members", members).drop("json", "_reduced")
 
 
 def unquoted(text: Column) -> Column:

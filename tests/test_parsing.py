@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from glucostride import schemas
+from glucostride.analytics.quality import field_profile
 from glucostride.functions import epoch, json_outline, prompts
 from glucostride.functions.payloads import recommendation_payload, step_payload
 from glucostride.operators import parsing
@@ -83,6 +84,8 @@ def test_no_size_or_depth_makes_sound_json_bad(spark):
         (6, "bad_json", None, None),
         (7, "bad_steps", 1, 100),
     ]
+    profile = field_profile(frame(spark, [("f", 1, sound[2])], schemas.RECORD_LINES))
+    assert ("n" * 50_001, "number") in rows_of(profile, "field_name", "json_type")
     assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
 
 

@@ -19,14 +19,12 @@ from glucostride.functions.measures import total
 from glucostride.llm.arrays import owners
 from glucostride.llm.frames import stored
 from glucostride.llm.lattice import PieceModel
-from glucostride.llm.texts import CHUNK_BYTES, Words, chunks, list_array
+from glucostride.llm.texts import LARGE_CHUNK_BYTES, Words, chunks, list_array
 from glucostride.operators.joins import join_to
 
 # Among the words, the end of a text is counted as the empty one.
 _END = ""
 _SMOOTHING = 0.5
-# Work is per distinct word of a chunk, and larger chunks have fewer of them to a byte.
-_CHUNK_BYTES = 4 * CHUNK_BYTES
 _PARTLY_SCORED = (
     "doc_id bigint, n_tokens bigint, score double, "
     "n_known bigint, log_gain double, rare_words array<string>"
@@ -78,7 +76,7 @@ def score_documents(docs: DataFrame, model: CorpusModel, common_words: int = 250
     common = common.limit(common_words + 1).toArrow().combine_chunks()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, limit=_CHUNK_BYTES):
+        for chunk in chunks(batches, limit=LARGE_CHUNK_BYTES):
             yield _partly_scored(chunk, pieces, common)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
@@ -104,7 +102,7 @@ def score_documents(docs: DataFrame, model: CorpusModel, common_words: int = 250
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches, limit=_CHUNK_BYTES):
+    for chunk in chunks(batches, limit=LARGE_CHUNK_BYTES):
         words = Words(pc.ascii_lower(chunk["text"]))
         yield pa.record_batch(
             {

@@ -16,7 +16,7 @@ from glucostride import settings
 from glucostride.llm.arrays import offsets_of
 from glucostride.llm.bm25 import CorpusStatistics, InvertedIndex, term_frequencies
 from glucostride.llm.frames import stored
-from glucostride.llm.texts import binary_array, chunks, flat_bytes
+from glucostride.llm.texts import LARGE_CHUNK_BYTES, binary_array, chunks, flat_bytes
 from glucostride.llm.tokenizing import TextEncoder
 
 PIECES = (
@@ -97,7 +97,7 @@ def retrieval_order(index: InvertedIndex, window: int, query_terms: int) -> list
 def _encoded(docs: DataFrame, tokenizer_json: str, end_id: int, id_type: np.dtype) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(tokenizer_json)
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, limit=LARGE_CHUNK_BYTES):
             ids, offsets = encoder.encode(chunk["text"])
             ids = np.insert(ids.astype(id_type), offsets[1:], end_id)
             offsets = offsets + np.arange(len(offsets))

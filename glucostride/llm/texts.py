@@ -13,6 +13,8 @@ from glucostride.llm.arrays import offsets_of, slices_of_size
 
 # Working arrays are some tens of times as large as their text, so this bounds a worker's memory.
 CHUNK_BYTES = 2 * 1024 * 1024
+# For work that is done per distinct word, of which larger chunks have fewer to a byte.
+LARGE_CHUNK_BYTES = 4 * CHUNK_BYTES
 
 
 def byte_lengths(texts: pa.Array) -> np.ndarray:

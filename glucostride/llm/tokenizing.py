@@ -29,7 +29,7 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._bare_model = Tokenizer(self._tokenizer.model)
-        self._known: dict[str, bytes] = {}
+        self._known = _with_ids(self._tokenizer, pa.array([], pa.string()))
         self.vocabulary_size: int = self._tokenizer.get_vocab_size()
         self._by_word = self._wordwise(pa.array(_PROBES)).equals(self._whole(pa.array(_PROBES)))
 
@@ -47,21 +47,19 @@ class TextEncoder:
     def _wordwise(self, texts: pa.Array) -> pa.Array:
         words = Words(texts)
         stems = Words(_folded(words.vocabulary))
-        word_ids = _concatenated(self._looked_up(stems.vocabulary.to_pylist()), stems)
+        word_ids = _concatenated(self._looked_up(stems.vocabulary), stems)
         return _concatenated(word_ids, words)
 
-    def _looked_up(self, words: list[str]) -> pa.Array:
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        plain, other = [], []
-        for word in words:
-            if word not in self._known:
-                is_plain = word.isascii() and word.isalpha() and word.islower()
-                (plain if is_plain else other).append(word)
+    def _looked_up(self, words: pa.Array) -> pa.Array:
+        # The words that came first, and so most of the common ones, are remembered for good.
+        known = self._known[:_CACHED_WORDS]
+        new = words.filter(pc.invert(pc.is_in(words, known["word"])))
         # Normalising and splitting take half of the time, and change nothing in a plain word.
-        self._known.update(zip(plain, _ids_of_each(self._bare_model, plain)))
-        self._known.update(zip(other, _ids_of_each(self._tokenizer, other)))
-        return pa.array([self._known[word] for word in words], pa.binary())
+        is_plain = pc.and_(pc.ascii_is_alpha(new), pc.ascii_is_lower(new))
+        plain = _with_ids(self._bare_model, new.filter(is_plain))
+        other = _with_ids(self._tokenizer, new.filter(pc.invert(is_plain)))
+        self._known = pa.concat_batches([known, plain, other])
+        return self._known["ids"].take(pc.index_in(words, self._known["word"]))
 
 
 def _folded(words: pa.Array) -> pa.Array:
@@ -79,12 +77,14 @@ def _concatenated(ids_by_word: pa.Array, words: Words) -> pa.Array:
     return binary_array(data, offsets[words.offsets])
 
 
-def _ids_of_each(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
+def _with_ids(tokenizer: Tokenizer, words: pa.Array) -> pa.RecordBatch:
     ids, lengths = [], [np.zeros(0, np.int64)]
+    spelled = words.to_numpy(zero_copy_only=False).tolist()
     for start in range(0, len(words), _WORDS_PER_CALL):
-        some = words[start : start + _WORDS_PER_CALL]
+        some = spelled[start : start + _WORDS_PER_CALL]
         encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
         ids.append(encoding.ids)
         lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
     flat = np.fromiter(chain.from_iterable(ids), np.uint32)
-    return binary_array(flat, offsets_of(np.concatenate(lengths))).to_numpy(False).tolist()
+    packed = binary_array(flat, offsets_of(np.concatenate(lengths)))
+    return pa.record_batch({"word": words, "ids": packed})

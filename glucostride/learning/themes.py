@@ -40,11 +40,14 @@ def reply_themes(messages: DataFrame, n_themes: int, n_features: int = 2**15) ->
         ]
     ).fit(replies)
     vectors = weighting.transform(replies)
-    themes = best_kmeans(vectors, KMeans(k=n_themes, predictionCol="theme", tol=0.01), _STARTS)
+    # Spark's other solver fails if there are fewer distinct replies than themes.
+    kmeans = KMeans(k=n_themes, predictionCol="theme", tol=0.01, solver="row")
+    themes = best_kmeans(vectors, kmeans, _STARTS)
     centres = np.array(themes.clusterCenters())
     sizes = np.array(themes.summary.clusterSizes[: len(centres)])
     shares = sizes / sizes.sum()
-    telling = [_telling_features(centre, shares @ centres) for centre in centres]
+    in_use = np.array(weighting.stages[1].docFreq) > 0
+    telling = [_telling_features(centre - shares @ centres, in_use) for centre in centres]
     words = _commonest_words(replies, hashing, {feature for own in telling for feature in own})
     terms = [", ".join(words[feature] for feature in own) for own in telling]
     return _by_situation(themes.transform(vectors), terms, shares.tolist())
@@ -62,10 +65,10 @@ def _worded_replies(messages: DataFrame) -> DataFrame:
     )
 
 
-def _telling_features(centre: np.ndarray, overall: np.ndarray) -> list[int]:
-    """The features whose weight in a theme most exceeds that in all replies."""
-    above = np.flatnonzero((centre > 0) & (centre >= overall))
-    return above[np.argsort((overall - centre)[above], kind="stable")][:TERMS_PER_THEME].tolist()
+def _telling_features(excess: np.ndarray, in_use: np.ndarray) -> list[int]:
+    """The features whose weight in a theme most exceeds the overall one. A lone theme takes any."""
+    above = np.flatnonzero(excess > 0 if excess.any() else in_use)
+    return above[np.argsort(-excess[above], kind="stable")][:TERMS_PER_THEME].tolist()
 
 
 def _commonest_words(replies: DataFrame, hashing: HashingTF, features: set[int]) -> dict[int, str]:

@@ -3,33 +3,55 @@
 Each stage takes `(spark, docs, sf_dir)`, where `docs` is all that the stage before kept and
 `sf_dir` is the data folder. All but the last return the columns of `docs`. Odd rows fare as the
 stage's operator says, and no rows give no rows.
+
+The stages bound the size of the session's Arrow batches, unless it has a bound of its own. That
+changes no result, and has to outlast the call, because the caller runs the plan.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glucostride.llm import language_id, queries, secret_scan
 from glucostride.llm.decontamination import drop_contaminated
-from glucostride.llm.frames import stored
+from glucostride.llm.frames import SMALL_ARROW_BATCHES, stored
 from glucostride.llm.packing import pack_documents
 from glucostride.llm.simhash import drop_near_duplicates
+from glucostride.session import apply_defaults
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    @wraps(stage)
+    def bounded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        apply_defaults(spark, SMALL_ARROW_BATCHES)
+        return stage(spark, docs, sf_dir)
+
+    return bounded
 
 
+@_in_small_batches
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter, or aren't mostly in one labelled language."""
     return language_id.keep_identified(docs, language_id.train_language_model(docs))
 
 
+@_in_small_batches
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group whose SimHashes are within 3 bits."""
     return drop_near_duplicates(docs, shingle_words=3, radius=3)
 
 
+@_in_small_batches
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold at least half of an item of the data folder's benchmark."""
     return drop_contaminated(docs, queries.read(spark, sf_dir, "benchmark"))
 
 
+@_in_small_batches
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a placeholder, and bring `n_chars` up to date."""
     formats = secret_scan.infer_formats(secret_scan.label_tokens(docs))
@@ -37,6 +59,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+@_in_small_batches
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' token ids as pieces of sequences of 4096 tokens."""
     tokenizer = queries.tokenizer_file(queries.PACKING_TOKENIZER)

@@ -10,6 +10,9 @@ from glucostride.operators.joins import join_to
 from glucostride.session import temporary_defaults
 from glucostride.workspace import materialize
 
+# Spark's usual batches of 10,000 documents are held several times over, outside the JVM's heap.
+SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8000000"}
+
 _SPARING_DISK = {
     "spark.sql.parquet.compression.codec": "zstd",
     # Otherwise shuffle files stay until the JVM happens to collect its garbage.
@@ -19,7 +22,7 @@ _SPARING_DISK = {
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder and read them back, freeing the shuffles that made them."""
-    with temporary_defaults(rows.sparkSession, _SPARING_DISK):
+    with temporary_defaults(rows.sparkSession, _SPARING_DISK | SMALL_ARROW_BATCHES):
         return materialize(rows)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from glucostride.functions import epoch
 from glucostride.sources.table import Table
 from glucostride.streaming.runtime import Run
+from glucostride.workspace import materialize
 
 SILENCE = timedelta(minutes=15)
 
@@ -32,7 +33,12 @@ def start_account_status(readings: DataFrame, table: Table, run: Run) -> Streami
             F.max(measured)["epoch_time"].alias("last_level_time"),
         )
     )
-    return run.start(status, lambda rows, batch: table.upsert(rows, ["account"], batch), "update")
+
+    def store(news: DataFrame, batch: str) -> None:
+        # An upsert reads its changes several times, and Spark can't cache this kind of batch.
+        table.upsert(materialize(news), ["account"], batch)
+
+    return run.start(status, store, "update")
 
 
 def read_account_status(table: Table, now: datetime, silence: timedelta = SILENCE) -> DataFrame:

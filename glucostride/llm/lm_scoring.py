@@ -8,6 +8,7 @@ of whole words is scored beside it, as a yardstick.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from glucostride.operators.joins import join_to
 # Among the words, the end of a text is counted as the empty one.
 _END = ""
 _SMOOTHING = 0.5
+_COMMON_WORD_BYTES = 64
 _PARTLY_SCORED = (
     "doc_id bigint, n_tokens bigint, score double, "
     "n_known bigint, log_gain double, rare_words array<string>"
@@ -65,15 +67,14 @@ def score_documents(docs: DataFrame, model: CorpusModel, common_words: int = 250
     """Give each row's `doc_id` and the log10 probabilities of its whole `text`.
 
     `score` is that of the subword model and `base_score` that of the word model. `n_known` of the
-    `n_tokens` were seen in training. The counts of the `common_words` commonest words go to every
+    `n_tokens` were seen in training. The counts of at most `common_words` words go to every
     task, and only other words are joined with theirs; this doesn't affect the result.
 
     A null or empty text is just the end token. Null ids and repeated rows are each scored, no rows
     give no rows, and other columns are ignored.
     """
     pieces = model.pieces
-    common = model.counts.orderBy(F.desc(F.col("word") == _END), F.desc("count"), "word")
-    common = common.limit(common_words + 1).toArrow().combine_chunks()
+    common = _commonest(model.counts, common_words)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, limit=LARGE_CHUNK_BYTES):
@@ -112,6 +113,16 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _commonest(counts: DataFrame, limit: int) -> pa.Table:
+    """The end token and at most `limit` short words. A histogram finds them without any sorting."""
+    short = counts.where(F.octet_length("word") <= _COMMON_WORD_BYTES)
+    magnitude = F.floor(F.log2("count"))
+    histogram = sorted(short.groupBy(magnitude).count().collect(), reverse=True)
+    so_far = accumulate(n_words for _, n_words in histogram)
+    fitting = [row[0] for row, n_words in zip(histogram, so_far) if n_words <= limit]
+    return short.where(magnitude.isin(fitting) | (F.col("word") == _END)).toArrow().combine_chunks()
+
+
 def _expected_counts(counts: DataFrame, pieces: PieceModel) -> np.ndarray:
     """Summed over the corpus. What is collected has at most one row per piece."""
     size = len(pieces.log_probabilities)

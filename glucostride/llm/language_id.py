@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glucostride.llm.arrays import offsets_of, owners, ranges
+from glucostride.llm.frames import bounded_sample
 from glucostride.llm.gru import PADDING, Network
 from glucostride.llm.texts import flat_bytes, text_function
-from glucostride.operators.joins import join_to
 
 UNDETERMINED = "und"
 
@@ -67,26 +67,17 @@ def train_language_model(
     from anywhere in each text. Rows with a null `lang` or without a letter teach nothing; if there
     are only such rows, the model knows no language.
     """
-    usable = labelled.select("lang", "text").where(F.col("lang").isNotNull())
-    text, draw = F.col("text"), F.pmod(F.xxhash64("text"), F.lit(2**31))
-    start = 1 + draw % F.greatest(F.length(text) - _EXCERPT_CHARS + 1, F.lit(1))
-    sample = (
-        join_to(usable.where(text.rlike(_LETTER)), usable.groupBy("lang").count(), ["lang"])
-        .select(
-            (draw.cast("double") * F.col("count")).alias("priority"),
-            "lang",
-            F.substring(text, start, _EXCERPT_CHARS).alias("excerpt"),
-        )
-        .orderBy("priority", "lang", "excerpt")
-        .limit(max_examples)
-        .toArrow()
-    )
+    room = F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1))
+    excerpt = F.substring("text", 1 + F.pmod(F.xxhash64("text"), room), _EXCERPT_CHARS)
+    excerpts = labelled.where(F.col("lang").isNotNull()).select("lang", excerpt.alias("excerpt"))
+    sample = bounded_sample(excerpts, max_examples, balanced_by="lang").toArrow()
+    sample = sample.filter(pc.match_substring_regex(sample["excerpt"], _LETTER))
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     network = Network(hidden, len(languages))
     if len(languages) > 1:
         data, offsets = flat_bytes(sample["excerpt"].combine_chunks())
-        excerpt, starts, ends = _window_bounds(offsets)
-        network.fit(_windows(data, starts, ends), labels[excerpt], steps)
+        row, starts, ends = _window_bounds(offsets)
+        network.fit(_windows(data, starts, ends), labels[row], steps)
     return LanguageModel(languages.tolist(), network)
 
 

@@ -25,7 +25,7 @@ from glucostride.llm import arrays
 from glucostride.llm.frames import stored, text_checksum
 from glucostride.llm.suffix_tree import maximal_repeats
 from glucostride.llm.texts import Words, chunks, list_array, list_offsets
-from glucostride.operators.joins import join_to, union_all
+from glucostride.operators.joins import union_all
 
 DEDUPLICATED = (
     "doc_id bigint, n_words bigint, n_removed bigint, kept_text string, "
@@ -85,10 +85,12 @@ def remove_repeated_passages(
         stored(_repeated_spans(texts, shape, extended, group_suffixes, turn, passes))
         for turn in range(passes)
     ]
-    by_document = stored(
-        union_all(spans).groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("start", "end")).alias("s"))
-    )
-    return join_to(texts, by_document, _DOCUMENT).mapInArrow(_cut_out, DEDUPLICATED)
+    gathered = F.collect_set(F.struct("start", "end")).alias("spans")
+    by_document = stored(union_all(spans).groupBy(*_DOCUMENT).agg(gathered))
+    # The spans grow with the corpus, so they are never broadcast.
+    same_document = [texts[name].eqNullSafe(by_document[name]) for name in _DOCUMENT]
+    marked = texts.join(by_document, same_document, "left").select(texts["doc_id"], "text", "spans")
+    return marked.mapInArrow(_cut_out, DEDUPLICATED)
 
 
 class _Stretches:
@@ -254,8 +256,8 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         words = Words(chunk["text"])
         offsets = words.offsets
-        base = offsets[arrays.owners(list_offsets(chunk["s"]))]
-        starts, ends = (base + bound.to_numpy() for bound in chunk["s"].flatten().flatten())
+        base = offsets[arrays.owners(list_offsets(chunk["spans"]))]
+        starts, ends = (base + bound.to_numpy() for bound in chunk["spans"].flatten().flatten())
         removed = arrays.covered(starts, ends, len(words.ids))
         kept = np.flatnonzero(~removed)
         kept_offsets = np.searchsorted(kept, offsets)

@@ -58,12 +58,21 @@ def join_to(
 ) -> DataFrame:
     """Join many `facts` to a `dimension` that has at most one row per `key`.
 
-    `how` is 'left', 'left_semi' or 'left_anti'. The dimension is broadcast if it fits. Otherwise a
-    sample of the facts finds the hot keys, and all facts are shuffled with those keys salted. Both
-    sides may be read twice.
+    `how` is 'left', 'left_semi' or 'left_anti'. The dimension is broadcast if it fits, and is
+    otherwise left to `shuffle_join_to`. Both sides may be read twice.
     """
     if fits_broadcast(dimension):
         return _join(facts, F.broadcast(dimension), key, how)
+    return shuffle_join_to(facts, dimension, key, how)
+
+
+def shuffle_join_to(
+    facts: DataFrame, dimension: DataFrame, key: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Like `join_to`, for a dimension that grows with the facts.
+
+    A sample of the facts finds the hot keys, and all facts are shuffled with those keys salted.
+    """
     share = min(1.0, _SAMPLED_PER_HOT_KEY / settings.max_group_rows(facts.sparkSession))
     sample = facts.select(*key).sample(share, seed=0)
     demand = sample.groupBy(*key).agg((F.count("*") / share).alias("count"))

@@ -113,7 +113,8 @@ def _parsed_by_bucket(pages: DataFrame, part_bytes: int) -> tuple[DataFrame, int
     size = F.sum(F.zeroifnull(F.octet_length("html")) + _PAGE_OVERHEAD_BYTES) / part_bytes
     hosts = stored(hosted.groupBy("host").agg(F.count("*").alias("host_pages"), size.alias("size")))
     n_buckets = 1 + int(hosts.agg(total("size")).first()[0])
-    scatter = F.xxhash64("url", F.coalesce("page_id", F.spark_partition_id()))
+    # The partition number separates whole copies of a row, and unlike rand() survives a retry.
+    scatter = F.xxhash64("url", "page_id", F.spark_partition_id())
     placed = (
         join_to(hosted, hosts, ["host"])
         .withColumn("n_parts", F.ceil("size"))
@@ -140,11 +141,15 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class _TokenStreams:
-    """The pages of one bucket, host by host, as one sequence of tokens."""
+    """The pages of one bucket, host by host, as one sequence of tokens.
+
+    There may be none, since a host with a few long pages has more parts than pages.
+    """
 
     def __init__(self, bucket: pa.Table, boilerplate: Boilerplate):
         self._rule = boilerplate
-        self._pages = bucket.sort_by("host").combine_chunks().to_batches()[0]
+        columns = [column.combine_chunks() for column in bucket.sort_by("host").columns]
+        self._pages = pa.record_batch(columns, bucket.column_names)
         self._roles, self._block_offsets = flat_bytes(self._pages["roles"])
         has_blocks = np.diff(self._block_offsets) > 0
         tags, self._texts = (

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from glucostride.llm import queries
 from glucostride.llm.arrays import offsets_of
@@ -95,6 +96,19 @@ def test_an_article_keeps_quotations_but_not_what_nearly_every_page_has(spark):
     assert extracted(spark, rows) == in_any_order((n, "\n".join(own(n))) for n in range(10))
 
 
+def test_the_copies_of_one_row_are_spread_over_the_tasks(spark):
+    rows = [(1, "http://a.test/", unmarked_page(prose(1, 50)))] * 600
+    pages = table(spark, rows, page_id="int64", url="string", html="string").repartition(16)
+    texts = extract_main_text(pages, part_bytes=5000).where(F.col("text") == prose(1, 50))
+    per_task = Counter(texts.select(F.spark_partition_id()).collect())
+    assert per_task.total() == 600 and max(per_task.values()) < 300
+
+
+def test_a_host_may_have_more_parts_than_pages(spark):
+    rows = [(n, "http://a.test/", unmarked_page(prose(n, 3000), prose(9, 12))) for n in range(3)]
+    assert extracted(spark, rows, part_bytes=2000) == [(n, prose(n, 3000)) for n in range(3)]
+
+
 def test_odd_rows(spark):
     copied, long = prose(1, 30), prose(2, 200_000)
     rows = [

@@ -18,6 +18,7 @@ from glucostride.llm.bm25 import CorpusStatistics, InvertedIndex, term_frequenci
 from glucostride.llm.frames import stored
 from glucostride.llm.texts import LARGE_CHUNK_BYTES, binary_array, chunks, flat_bytes
 from glucostride.llm.tokenizing import TextEncoder
+from glucostride.operators.joins import join_to
 
 PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, "
@@ -25,6 +26,8 @@ PIECES = (
 )
 _ENCODED = "doc_id bigint, doc_tokens bigint, rarest_term bigint, ids binary"
 _SEQUENCES_PER_SHARD = 2**32
+# Rows that have one id may fill this much of a shard before they are scattered one by one.
+_MAX_SHARE_OF_ONE_ID = 0.1
 
 
 def pack_documents(
@@ -126,14 +129,25 @@ def _sharded(encoded: DataFrame, shard_tokens: int) -> tuple[DataFrame, int, int
     stretches = encoded.sparkSession.createDataFrame(
         pa.table({"rarest_term": terms, "first": offsets_of(tokens)[:-1], "extent": tokens})
     )
-    scatter = F.xxhash64(F.coalesce("doc_id", F.monotonically_increasing_id()))
-    place = F.col("first") + F.pmod(scatter, F.col("extent"))
-    sharded = encoded.join(F.broadcast(stretches), "rarest_term").select(
-        F.floor(place / shard_tokens).alias("shard"), "doc_id", "ids"
-    )
+    place = F.col("first") + F.pmod("draw", F.col("extent"))
+    drawn = _with_draw(encoded, shard_tokens).join(F.broadcast(stretches), "rarest_term")
+    sharded = drawn.select(F.floor(place / shard_tokens).alias("shard"), "doc_id", "ids")
     return sharded, int(documents.sum()), int(tokens.sum())
 
 
+def _with_draw(encoded: DataFrame, shard_tokens: int) -> DataFrame:
+    """Add a pseudo-random `draw`. It follows from the id, so that it is the same on any cluster.
+
+    The rows of a crowded id, null included, would all meet in one shard. They draw by their place
+    in the stored table instead, which a retried task finds unchanged.
+    """
+    is_heavy = F.sum("doc_tokens") > _MAX_SHARE_OF_ONE_ID * shard_tokens
+    by_id = encoded.groupBy("doc_id").agg(((F.count("*") > 1) & is_heavy).alias("crowded"))
+    numbered = encoded.withColumn("row", F.monotonically_increasing_id())
+    marked = join_to(numbered, stored(by_id.where("crowded")), ["doc_id"])
+    return marked.withColumn("draw", F.xxhash64("doc_id", F.when(F.col("crowded"), F.col("row"))))
+
+
 def _document_frequency(encoded: DataFrame, n_terms: int, id_type: np.dtype) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(n_terms, np.int64)

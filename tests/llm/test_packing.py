@@ -100,9 +100,11 @@ def test_a_window_is_filled_with_documents_on_its_seeds_topic(spark):
     assert len({(piece.sequence_id, piece.doc_id % 3) for piece in pieces}) == 12
 
 
-def test_copies_of_one_text_are_split_over_shards(spark):
-    copies = documents(spark, [(n, "one and the same text") for n in range(1000)])
+@pytest.mark.parametrize("doc_ids", [range(1000), [7] * 1000, [None] * 1000])
+def test_copies_of_one_text_are_split_over_shards_whatever_their_ids(spark, doc_ids):
+    copies = documents(spark, [(doc_id, "one and the same text") for doc_id in doc_ids])
     pieces = pack_documents(copies, TOKENIZER, 2, shard_tokens=600).collect()
+    assert Counter(piece.doc_id for piece in pieces) == Counter(doc_ids)
     assert max(Counter(piece.sequence_id >> 32 for piece in pieces).values()) < 150
 
 

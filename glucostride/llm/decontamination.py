@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from glucostride.llm import arrays
 from glucostride.llm.frames import stored, without
 from glucostride.llm.texts import Words, binary_array, chunks, flat_bytes, list_array, text_function
-from glucostride.llm.tiling import greedy_tiles
+from glucostride.llm.tiling import tile_each, under_windows
 from glucostride.operators.joins import join_to, spread
 
 _TILES = "array<struct<item_start: bigint, doc_start: bigint, length: bigint>>"
@@ -32,6 +32,7 @@ _TOKEN_BYTES = bytes(
 # The filter of seeds goes to every task, and has at most 16 MiB whatever the benchmark's size.
 _FILTER_WORDS_PER_SEED = 64
 _MAX_FILTER_WORDS = 2**21
+_ITEMS_PER_BLOCK = 1024
 
 
 def find_contamination(
@@ -88,23 +89,7 @@ def _matches_by_text(
         .count()
         .where(F.col("count") * min_match >= F.col("shortfall"))
     )
-    patterns = items.select("item", "item_id", "needed", F.col("tokens").alias("pattern"))
-    both = join_to(stored(pairs).join(excerpts.drop("seeds"), "digest"), patterns, ["item"])
-
-    def tile(patterns: pa.Array, tokens: pa.Array, positions: pa.Array) -> pa.Array:
-        found = []
-        for row in zip(patterns, tokens, positions):
-            pattern, excerpt, places = (column.values.to_numpy() for column in row)
-            tiles = greedy_tiles(pattern, excerpt, min_match)
-            found.append([(start, places[other], length) for start, other, length in tiles])
-        return pa.array(found, pa.list_(pa.struct(_TILE_FIELDS)))
-
-    tiles = F.arrow_udf(tile, _TILES)("pattern", "tokens", "positions")
-    tiled = stored(
-        spread(both).select(
-            "digest", "item_id", "needed", F.size("pattern").alias("size"), tiles.alias("tiles")
-        )
-    )
+    tiled = stored(_tiled(stored(pairs.select("digest", "item")), excerpts, items, min_match))
     covered = F.aggregate("tiles.length", F.lit(0).cast("bigint"), lambda n, length: n + length)
     match = F.struct("item_id", (covered / F.col("size")).alias("coverage"), "tiles")
     ranked = F.struct((-covered / F.col("size")).alias("rank"), match.alias("match"))
@@ -112,6 +97,39 @@ def _matches_by_text(
     return stored(tiled.where(covered >= F.col("needed")).groupBy("digest").agg(best_first))
 
 
+def _tiled(pairs: DataFrame, excerpts: DataFrame, items: DataFrame, min_match: int) -> DataFrame:
+    """The `tiles` of each pair of a text and an item.
+
+    A text meets its items in blocks. So one that quotes a whole benchmark is neither copied for
+    each item nor left to one task.
+    """
+    n_blocks = F.ceil(F.count("*") / _ITEMS_PER_BLOCK).alias("n_blocks")
+    crowded = pairs.groupBy("digest").agg(n_blocks).where(F.col("n_blocks") > 1)
+    block = F.pmod(F.xxhash64("item"), F.coalesce("n_blocks", F.lit(1))).alias("block")
+    blocks = (
+        join_to(join_to(pairs, crowded, ["digest"]), items.drop("seeds"), ["item"])
+        .groupBy("digest", block)
+        .agg(F.collect_list(F.struct("item_id", "needed", "tokens")).alias("item"))
+    )
+
+    def tile(patterns: pa.Array, tokens: pa.Array, positions: pa.Array) -> pa.Array:
+        found = []
+        for own, excerpt, at in zip(patterns, tokens, positions):
+            each, places = (pattern.values.to_numpy() for pattern in own), at.values.to_numpy()
+            tilings = tile_each(each, excerpt.values.to_numpy(), min_match)
+            found.append([[(i, places[j], n) for i, j, n in tiles] for tiles in tilings])
+        return pa.array(found, pa.list_(pa.list_(pa.struct(_TILE_FIELDS))))
+
+    tiles = F.arrow_udf(tile, f"array<{_TILES}>")("item.tokens", "tokens", "positions")
+    size = F.size("item.tokens").alias("size")
+    return (
+        spread(blocks.join(excerpts.drop("seeds"), "digest"))
+        .withColumn("tiles", tiles)
+        .select("digest", F.inline(F.arrays_zip("item", "tiles")))
+        .select("digest", "item.item_id", "item.needed", size, "tiles")
+    )
+
+
 def _tokens(texts: pa.Array) -> Words:
     lowered = pc.replace_substring_regex(pc.utf8_lower(texts.fill_null("")), _OTHER_SEPARATOR, " ")
     data, offsets = flat_bytes(lowered)
@@ -198,9 +216,7 @@ def _excerpts(docs: DataFrame, seed_filter: _SeedFilter, min_match: int) -> Data
             seeds = arrays.RunningHash(tokens).windows(min_match)[starts]
             hit = seed_filter.may_hold(seeds)
             seeds, starts = seeds[hit].view(np.int64), starts[hit]
-            under = np.unique(starts[:, None] + np.arange(min_match))
-            kept = np.union1d(under, np.minimum(starts + min_match, len(tokens) - 1))
-            excerpt = np.where(np.isin(kept, under), tokens[kept], 0).view(np.int64)
+            kept, excerpt = under_windows(tokens.view(np.int64), starts, min_match)
             bounds, seed_bounds = (np.searchsorted(at, words.offsets) for at in (kept, starts))
             positions = kept - words.offsets[arrays.owners(bounds)]
             yield pa.record_batch(

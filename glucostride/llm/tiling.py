@@ -1,15 +1,43 @@
 """Greedy string tiling of two token sequences, with running Karp-Rabin matching."""
 
 from collections import defaultdict, deque
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-from glucostride.llm.arrays import RunningHash, offsets_of
+from glucostride.llm.arrays import RunningHash, offsets_of, ranges
 
+Tile = tuple[int, int, int]
 
-def greedy_tiles(
-    pattern: np.ndarray, text: np.ndarray, min_match: int
-) -> list[tuple[int, int, int]]:
+
+def tile_each(
+    patterns: Iterable[np.ndarray], text: np.ndarray, min_match: int
+) -> Iterator[list[Tile]]:
+    """The `greedy_tiles` of each pattern in one text.
+
+    The text is indexed once, and a pattern is held only against the stretches that it has seeds in.
+    """
+    seeds = RunningHash(text.view(np.uint64)).windows(min_match)
+    order = np.argsort(seeds)
+    rising = seeds[order]
+    for pattern in patterns:
+        wanted = np.unique(RunningHash(pattern.view(np.uint64)).windows(min_match))
+        first, last = np.searchsorted(rising, wanted), np.searchsorted(rising, wanted, "right")
+        places, excerpt = under_windows(text, order[ranges(first, last - first)], min_match)
+        tiles = greedy_tiles(pattern, excerpt, min_match)
+        yield [(start, int(places[other]), length) for start, other, length in tiles]
+
+
+def under_windows(
+    tokens: np.ndarray, starts: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The places and values of the tokens that windows cover, with a 0 after each stretch."""
+    under = np.unique(starts[:, None] + np.arange(length))
+    places = np.union1d(under, np.minimum(starts + length, len(tokens) - 1))
+    return places, np.where(np.isin(places, under), tokens[places], 0)
+
+
+def greedy_tiles(pattern: np.ndarray, text: np.ndarray, min_match: int) -> list[Tile]:
     """Mark the longest common run of unmarked tokens again and again, down to `min_match` tokens.
 
     Tokens are 64-bit hashes. A tile is its start in the pattern, its start in the text, and its

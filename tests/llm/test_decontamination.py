@@ -12,7 +12,7 @@ from glucostride import settings
 from glucostride.llm import queries
 from glucostride.llm.arrays import mixed
 from glucostride.llm.decontamination import drop_contaminated, find_contamination
-from glucostride.llm.tiling import greedy_tiles
+from glucostride.llm.tiling import greedy_tiles, tile_each
 from tests.llm.building import documents, in_any_order, odd_rows, prose, table
 
 TOKENS = st.lists(st.integers(1, 3), max_size=25)
@@ -45,6 +45,13 @@ def test_running_hashes_give_the_greedy_tiling(pattern, text, min_match):
     assert greedy_tiles(*hashed, min_match) == plain_tiles(pattern, text, min_match)
 
 
+@given(st.lists(TOKENS, max_size=3), TOKENS, st.integers(1, 4))
+def test_an_index_of_the_text_changes_no_tiling(patterns, text, min_match):
+    *each, whole = (mixed(np.array(tokens, np.uint64)) for tokens in (*patterns, text))
+    expected = [plain_tiles(pattern, text, min_match) for pattern in patterns]
+    assert list(tile_each(each, whole, min_match)) == expected
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
 def test_the_seed_join_loses_no_pair_even_with_a_common_phrase(spark, configure, broadcast_bytes):
     configure({settings.BROADCAST_BYTES: broadcast_bytes})
@@ -84,6 +91,14 @@ def test_reordered_and_restyled_passages_are_caught_among_odd_rows(spark):
     assert in_any_order(drop_contaminated(docs, tests)) == in_any_order(clean)
 
 
+def test_every_item_is_located_in_a_document_that_quotes_the_whole_benchmark(spark):
+    items = [(n, prose(n, 12)) for n in range(2500)]
+    docs = documents(spark, [(1, "\n".join(text for _, text in items))])
+    matches = find_contamination(docs, benchmark(spark, items)).first().matches
+    located = [(match.item_id, *map(tuple, match.tiles)) for match in matches]
+    assert located == [(n, (0, 12 * n, 12)) for n, _ in items]
+
+
 def test_either_table_may_be_empty(spark):
     rows = [(1, prose(1, 20))]
     assert find_contamination(documents(spark, []), benchmark(spark, rows)).isEmpty()

@@ -50,10 +50,19 @@ def ascii_lower(text: Column) -> Column:
 
 def text_checksum() -> Column:
     """Beside `doc_id`, this tells apart different documents whose ids are null or equal."""
-    return F.hash("text")
+    return F.xxhash64("text")
 
 
 def without(docs: DataFrame, unwanted: DataFrame, key: Mapping[str, Column]) -> DataFrame:
     """The rows of `docs`, with all their columns, whose `key` is not a row of `unwanted`."""
+    return _sifted(docs, unwanted, key, "left_anti")
+
+
+def among(docs: DataFrame, wanted: DataFrame, key: Mapping[str, Column]) -> DataFrame:
+    """The rows of `docs`, with all their columns, whose `key` is a row of `wanted`."""
+    return _sifted(docs, wanted, key, "left_semi")
+
+
+def _sifted(docs: DataFrame, listed: DataFrame, key: Mapping[str, Column], how: str) -> DataFrame:
     keyed = docs.select(F.struct("*").alias("row"), *(key[name].alias(name) for name in key))
-    return join_to(keyed, unwanted.select(*key), list(key), "left_anti").select("row.*")
+    return join_to(keyed, listed.select(*key), list(key), how).select("row.*")

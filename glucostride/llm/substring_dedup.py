@@ -25,14 +25,14 @@ from glucostride.llm import arrays
 from glucostride.llm.frames import stored, text_checksum
 from glucostride.llm.suffix_tree import maximal_repeats
 from glucostride.llm.texts import Words, chunks, list_array, list_offsets
-from glucostride.operators.joins import union_all
+from glucostride.operators.joins import shuffle_join_to, union_all
 
 DEDUPLICATED = (
     "doc_id bigint, n_words bigint, n_removed bigint, kept_text string, "
     "removed array<struct<start: bigint, end: bigint>>"
 )
 _DOCUMENT = ["doc_id", "checksum"]
-_SPANS = "doc_id bigint, checksum int, start bigint, end bigint"
+_SPANS = "doc_id bigint, checksum bigint, start bigint, end bigint"
 _SUFFIXES = f"{_SPANS}, prefix int, route bigint, anchor bigint, text string"
 
 # Only the most crowded prefixes are broadcast. Any other that is too large is cut by its task.
@@ -87,9 +87,7 @@ def remove_repeated_passages(
     ]
     gathered = F.collect_set(F.struct("start", "end")).alias("spans")
     by_document = stored(union_all(spans).groupBy(*_DOCUMENT).agg(gathered))
-    # The spans grow with the corpus, so they are never broadcast.
-    same_document = [texts[name].eqNullSafe(by_document[name]) for name in _DOCUMENT]
-    marked = texts.join(by_document, same_document, "left").select(texts["doc_id"], "text", "spans")
+    marked = shuffle_join_to(texts, by_document, _DOCUMENT).drop("checksum")
     return marked.mapInArrow(_cut_out, DEDUPLICATED)
 
 

@@ -6,6 +6,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from glucostride import settings
 from glucostride.llm import definitions, queries
@@ -73,6 +74,15 @@ def test_hot_copies_hot_lines_and_odd_rows_without_any_broadcast(spark, configur
     assert_as_counted(spark, rows + odd_rows(), 35, group_suffixes=32)
 
 
+def test_the_copies_of_one_row_are_spread_over_the_tasks(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"})
+    configure({settings.GROUP_ROWS: 20})
+    copies = documents(spark, [(7, prose(7, 40))] * 600).repartition(16)
+    emptied = remove_repeated_passages(copies).where("n_removed = 40")
+    per_task = Counter(emptied.select(F.spark_partition_id()).collect())
+    assert per_task.total() == 600 and max(per_task.values()) < 300
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
 

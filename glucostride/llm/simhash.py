@@ -7,6 +7,7 @@ population counts do, so tiles whose counts differ by more than the radius are n
 
 import math
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +16,14 @@ from pyspark.sql import functions as F
 
 from glucostride.llm.arrays import slices_of_size
 from glucostride.llm.components import spanning_edges, with_components
-from glucostride.llm.frames import ascii_lower, stored, text_checksum, without
+from glucostride.llm.frames import among, ascii_lower, stored, text_checksum, without
 from glucostride.llm.texts import list_offsets
 from glucostride.operators.joins import join_to, spread
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _BITS = 64
+# At a radius of 3, this keeps zones at their size for over ten trillion fingerprints.
+_MAX_FIELDS_PER_MASK = 3
 # Arrays of this many 64-bit values stay in the processor's cache.
 _CACHED_VALUES = 32_768
 
@@ -63,10 +66,11 @@ def drop_near_duplicates(
     counts = grouped.groupBy("doc_id", "checksum", stays).count()
     surplus = stored(counts.where(~F.col("stays") | (F.col("count") > 1)))
     key = {"doc_id": F.col("doc_id"), "checksum": text_checksum()}
-    kept = without(docs, surplus.where(~F.col("stays")), key)
-    if surplus.where("stays").isEmpty():
-        return kept
-    return kept.groupBy(*key.values()).agg(F.first(F.struct("*")).alias("row")).select("row.*")
+    single, repeated = without(docs, surplus, key), surplus.where("stays")
+    if repeated.isEmpty():
+        return single
+    copies = among(docs, repeated, key).groupBy(*key.values())
+    return single.union(copies.agg(F.first(F.struct("*")).alias("row")).select("row.*"))
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -95,7 +99,9 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 def links(points: DataFrame, radius: int, tile_rows: int, zone_rows: int) -> DataFrame:
     """Edges `a`, `b` that connect the distinct values of `fingerprint` as all near pairs would."""
-    zones = _zones(points.count(), radius, zone_rows)
+    masks = np.array(zone_masks(points.count(), radius, zone_rows), np.uint64).view(np.int64)
+    fields = (F.col("fingerprint").bitwiseAND(mask) for mask in masks.tolist())
+    zones = F.array(*(F.xxhash64(F.lit(n), field) for n, field in enumerate(fields)))
     placed = points.select(
         F.explode(zones).alias("zone"), F.bit_count("fingerprint").alias("ones"), "fingerprint"
     )
@@ -132,6 +138,28 @@ def links(points: DataFrame, radius: int, tile_rows: int, zone_rows: int) -> Dat
     return spread(pairs).mapInArrow(compare, "a bigint, b bigint")
 
 
+def zone_masks(n_points: int, radius: int, zone_rows: int) -> list[int]:
+    """Bit masks such that any two fingerprints within the radius are equal under one of them.
+
+    Comparing all tiles would take time in the square of the corpus, so they are paired only within
+    a zone: one value under one mask. `radius` differing bits leave `k` of `radius + k` separate bit
+    fields untouched, and so there is a mask for each choice of `k` fields. A greater `k` gives more
+    masks but allows wider ones. The one that needs the fewest comparisons is taken.
+    """
+    width = math.ceil(math.log2(max(1, n_points / zone_rows)))
+
+    def field_bits(k: int) -> int:
+        return _BITS // max(1, radius + k)
+
+    def comparisons(k: int) -> float:
+        return math.comb(radius + k, k) / 2 ** min(width, k * field_bits(k))
+
+    k = min(range(min(_MAX_FIELDS_PER_MASK, _BITS - radius) + 1), key=comparisons)
+    fields = [range(n * field_bits(k), (n + 1) * field_bits(k)) for n in range(radius + k)]
+    chosen = ([bit for field in choice for bit in field] for choice in combinations(fields, k))
+    return sorted({sum(1 << bit for bit in bits[:width]) for bits in chosen})
+
+
 def _grouped(
     docs: DataFrame, shingle_words: int, radius: int, tile_rows: int, zone_rows: int
 ) -> DataFrame:
@@ -164,20 +192,6 @@ def _precedence() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "checksum")
 
 
-def _zones(n_points: int, radius: int, zone_rows: int) -> Column:
-    """The zones of a fingerprint. Any two within the radius have one in common.
-
-    Comparing all tiles would take time in the square of the corpus. But `radius` differing bits
-    leave one of `radius + 1` separate bit fields untouched, so a zone is one value of one field.
-    The fields are only as wide as the size of the corpus calls for.
-    """
-    stride = _BITS // (radius + 1)
-    width = min(stride, math.ceil(math.log2(max(1, n_points / zone_rows))))
-    fields = range(radius + 1) if width else [0]
-    values = (F.shiftrightunsigned("fingerprint", field * stride) for field in fields)
-    return F.array(*(v.bitwiseAND(2**width - 1) + (n << width) for n, v in enumerate(values)))
-
-
 def _majority_bits(hashes: pa.Array) -> pa.Array:
     offsets = list_offsets(hashes)
     flat = hashes.flatten().to_numpy().view(np.uint64)

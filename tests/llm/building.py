@@ -37,6 +37,13 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
     ]
 
 
+def hashing_alike(spark: SparkSession) -> tuple[str, str]:
+    """Two one-word texts with the same 32-bit hash, as any large corpus has."""
+    texts = spark.range(400_000).select(F.md5(F.col("id").cast("string")).alias("text"))
+    pairs = texts.groupBy(F.hash("text")).agg(F.min("text").alias("a"), F.max("text").alias("b"))
+    return tuple(pairs.where("a != b").select("a", "b").first())
+
+
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     extras = (F.lit("extra").alias(name) for name in CLASHING_NAMES if name not in rows.columns)
     return rows.select("*", *extras)

@@ -10,8 +10,8 @@ import xxhash
 from glucostride import settings
 from glucostride.llm import queries
 from glucostride.llm.components import with_components
-from glucostride.llm.simhash import drop_near_duplicates, links, near_duplicate_groups
-from tests.llm.building import documents, in_any_order, odd_rows, prose, table
+from glucostride.llm.simhash import drop_near_duplicates, links, near_duplicate_groups, zone_masks
+from tests.llm.building import documents, hashing_alike, in_any_order, odd_rows, prose, table
 
 
 def simhash(text):
@@ -46,7 +46,19 @@ def copies_and_odd_rows():
     return [*odd_rows(), *near, (1, "One"), (2, "oNE"), (3, "É"), (4, "é"), (None, "one")]
 
 
-@pytest.mark.parametrize(("radius", "tile_rows", "zone_rows"), [(3, 8, 10**6), (2, 3, 20)])
+@pytest.mark.parametrize("radius", [0, 1, 3])
+@pytest.mark.parametrize("n_points", [0, 10**4, 10**6, 10**9, 10**11, 10**13])
+def test_zones_stay_small_at_any_size_and_no_near_pair_escapes_them(n_points, radius):
+    masks = zone_masks(n_points, radius, zone_rows=16_384)
+    assert sum(n_points >> mask.bit_count() for mask in masks) <= 20 * 16_384
+    for bits in combinations(range(64), radius):
+        differing = sum(1 << bit for bit in bits)
+        assert any(differing & mask == 0 for mask in masks)
+
+
+@pytest.mark.parametrize(
+    ("radius", "tile_rows", "zone_rows"), [(3, 8, 10**6), (2, 3, 20), (3, 8, 2**-14)]
+)
 def test_tiles_and_zones_lose_no_link(spark, radius, tile_rows, zone_rows):
     random, values = Random(radius), {0, 2**64 - 1, 2**63}
     for _ in range(40):
@@ -81,6 +93,12 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert in_any_order(kept.select("doc_id", "text")) == in_any_order(expected)
 
 
+def test_a_nameless_document_is_not_dropped_for_one_whose_short_hash_is_equal(spark):
+    copied, unique = hashing_alike(spark)
+    kept = drop_near_duplicates(documents(spark, [(1, copied), (None, copied), (None, unique)]))
+    assert in_any_order(kept.select("doc_id", "text")) == [(1, copied), (None, unique)]
+
+
 def test_no_rows_give_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 

@@ -5,7 +5,8 @@ Each stage takes `(spark, docs, sf_dir)`, where `docs` is all that the stage bef
 stage's operator says, and no rows give no rows.
 
 The stages bound the size of the session's Arrow batches, unless it has a bound of its own. That
-changes no result, and has to outlast the call, because the caller runs the plan.
+changes no result, and has to outlast the call, because the caller runs the plan. `run` leaves the
+session as it was.
 """
 
 from collections.abc import Callable
@@ -19,7 +20,7 @@ from glucostride.llm.decontamination import drop_contaminated
 from glucostride.llm.frames import SMALL_ARROW_BATCHES, stored
 from glucostride.llm.packing import pack_documents
 from glucostride.llm.simhash import drop_near_duplicates
-from glucostride.session import apply_defaults
+from glucostride.session import apply_defaults, temporary_defaults
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -78,6 +79,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`, writing each one's result to the shared folder."""
     docs = queries.read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    with temporary_defaults(spark, SMALL_ARROW_BATCHES):
+        for _, stage in STAGES:
+            docs = stored(stage(spark, docs, sf_dir))
     return docs

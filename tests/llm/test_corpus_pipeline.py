@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from glucostride.llm.frames import stored
+from glucostride.llm.frames import SMALL_ARROW_BATCHES, stored
 from tests.llm.building import odd_rows, prose, table
 
 
@@ -43,6 +43,10 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "alone")]])
-def test_a_whole_run_on_no_rows_or_one(spark, tmp_path, rows):
+def test_a_whole_run_on_no_rows_or_one_leaves_the_session_as_it_was(spark, tmp_path, rows):
+    for key in SMALL_ARROW_BATCHES:
+        spark.conf.unset(key)
+    settings = spark.conf.getAll
     pieces = corpus_pipeline.run(spark, data_folder(spark, tmp_path, rows, []))
     assert [(piece.doc_id, piece.length) for piece in pieces.collect()] == [(1, 2)] * len(rows)
+    assert spark.conf.getAll == settings

@@ -51,15 +51,20 @@ class TextEncoder:
         return _concatenated(word_ids, words)
 
     def _looked_up(self, words: pa.Array) -> pa.Array:
-        # The words that came first, and so most of the common ones, are remembered for good.
-        known = self._known[:_CACHED_WORDS]
-        new = words.filter(pc.invert(pc.is_in(words, known["word"])))
+        """The ids of distinct words. Only they go into a hash table, and not the larger cache."""
+        places = pc.index_in(self._known["word"], words)
+        known_at = places.drop_null().to_numpy()
+        new_at = np.delete(np.arange(len(words)), known_at)
         # Normalising and splitting take half of the time, and change nothing in a plain word.
-        is_plain = pc.and_(pc.ascii_is_alpha(new), pc.ascii_is_lower(new))
-        plain = _with_ids(self._bare_model, new.filter(is_plain))
-        other = _with_ids(self._tokenizer, new.filter(pc.invert(is_plain)))
-        self._known = pa.concat_batches([known, plain, other])
-        return self._known["ids"].take(pc.index_in(words, self._known["word"]))
+        is_plain = np.asarray(pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words)))[new_at]
+        plain_at, other_at = new_at[is_plain], new_at[~is_plain]
+        plain = _with_ids(self._bare_model, words.take(plain_at))
+        other = _with_ids(self._tokenizer, words.take(other_at))
+        found = pa.concat_batches([self._known.filter(places.is_valid()), plain, other])
+        # The words that came first, and so most of the common ones, are remembered for good.
+        if len(self._known) < _CACHED_WORDS:
+            self._known = pa.concat_batches([self._known, plain, other])[:_CACHED_WORDS]
+        return found["ids"].take(np.argsort(np.concatenate([known_at, plain_at, other_at])))
 
 
 def _folded(words: pa.Array) -> pa.Array:

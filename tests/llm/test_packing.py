@@ -14,7 +14,7 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from glucostride.llm import queries
+from glucostride.llm import queries, tokenizing
 from glucostride.llm.arrays import offsets_of
 from glucostride.llm.bm25 import CorpusStatistics, InvertedIndex
 from glucostride.llm.packing import pack_documents, training_sequences
@@ -56,6 +56,13 @@ def test_the_encoder_gives_the_ids_of_the_tokenizer(encoder_and_tokenizer, texts
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
+def test_words_that_find_the_cache_full_still_get_their_ids(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_CACHED_WORDS", 40)
+    encoder = TextEncoder(Path(TOKENIZER).read_text())
+    texts = [f"{prose(n, 30, vocabulary=80)} Plain {'ab' * n} words." for n in range(6)]
+    assert [[*encoder.encode(pa.array([text]))[0], 2] for text in texts] == ids_of(texts)
+
+
 def test_index_scores_follow_the_formula():
     random = Random(1)
     texts = [[random.randrange(12) for _ in range(random.randint(1, 30))] for _ in range(20)]

@@ -28,6 +28,8 @@ def chunks(
     for batch in batches:
         for rows in slices_of_size(byte_lengths(batch[column]), limit):
             yield batch[rows]
+    # Spark keeps the worker for later tasks, and Arrow would keep all that this one has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def text_function(

@@ -1,14 +1,20 @@
-"""An inverted index with BM25 weights over the documents of one shard."""
+"""An inverted index with BM25 weights over one shard, and the scoring of many queries at once."""
 
 from dataclasses import dataclass
 
 import numpy as np
 
-from glucostride.llm.arrays import counted, offsets_of, owners, ranges
+from glucostride.llm.arrays import counted, offsets_of, owners, ranges, slices_of_size
 
 # The customary constants of BM25: how soon repeats of a term saturate, and how much length counts.
 _K1 = 1.2
 _B = 0.75
+# Stored weights are whole multiples of one in this many, so their sums don't depend on the order.
+_WEIGHT_STEPS = 1024
+# A term that this share of all pairs of a query and a document have is cheaper in a matrix product.
+_DENSE_SHARE = 0.002
+_MAX_DENSE_TERMS = 2048
+_POSTINGS_AT_ONCE = 250_000
 
 
 @dataclass(frozen=True)
@@ -48,6 +54,11 @@ class InvertedIndex:
         self._posted_documents = documents[by_term]
         self._posted_weights = self._weights[by_term]
 
+    def weighted_terms(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The documents' distinct terms, their weights as 16-bit integers, and their offsets."""
+        weights = np.rint(self._weights * _WEIGHT_STEPS).astype(np.uint16)
+        return self._terms, weights, self._term_offsets
+
     def key_terms(self, document: int, count: int) -> np.ndarray:
         """The `count` terms that weigh most in a document."""
         own = slice(*self._term_offsets[document : document + 2])
@@ -61,3 +72,37 @@ class InvertedIndex:
         return np.bincount(
             self._posted_documents[postings], self._posted_weights[postings], len(self.lengths)
         )
+
+
+class QueryBatch:
+    """Queries of distinct terms. Common terms are scored as a matrix, all others by postings."""
+
+    def __init__(self, queries: list[np.ndarray], statistics: CorpusStatistics):
+        terms, query = np.concatenate(queries), owners(offsets_of([*map(len, queries)]))
+        asked = np.bincount(terms, minlength=len(statistics.document_frequency))
+        share = asked / len(queries) * statistics.document_frequency / statistics.n_documents
+        common = np.argsort(-share)[: min(np.sum(share >= _DENSE_SHARE), _MAX_DENSE_TERMS)]
+        self._column = np.full(len(asked), -1, np.int32)
+        self._column[common] = np.arange(len(common))
+        dense = self._column[terms] >= 0
+        self._matrix = np.zeros((len(queries), len(common)), np.float32)
+        self._matrix[query[dense], self._column[terms[dense]]] = 1
+        asked[common] = 0
+        self._n_posted, self._posting_offsets = asked, offsets_of(asked)
+        self._posted_queries = query[~dense][np.argsort(terms[~dense], kind="stable")]
+
+    def scores(self, terms: np.ndarray, weights: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """A row for each query, with the scores of the documents that have these weighted terms."""
+        document, column, weights = owners(offsets), self._column[terms], weights.astype(np.float32)
+        n_documents, dense = len(offsets) - 1, column >= 0
+        matrix = np.zeros((n_documents, self._matrix.shape[1]), np.float32)
+        matrix[document[dense], column[dense]] = weights[dense]
+        scores = self._matrix @ matrix.T
+        rare = np.flatnonzero(self._n_posted[terms])
+        sizes = self._n_posted[terms[rare]]
+        for part in slices_of_size(sizes, _POSTINGS_AT_ONCE):
+            at, size = rare[part], sizes[part]
+            query = self._posted_queries[ranges(self._posting_offsets[terms[at]], size)]
+            cells = query * n_documents + np.repeat(document[at], size)
+            np.add.at(scores.reshape(-1), cells, np.repeat(weights[at], size))
+        return scores

@@ -1,7 +1,8 @@
 """Packing documents into training sequences so that related documents share a window.
 
-The corpus is cut into shards of a fixed number of tokens. Within a shard, the document that opens a
-window is the seed: a BM25 index ranks the unused documents for it, and the best fill the window.
+The document that opens a window is the seed: BM25 ranks all unused documents of the corpus for it,
+and the best fill the window. A corpus of one shard is ordered by one task, and a larger one by
+sending the seeds to all its shards.
 """
 
 from collections.abc import Iterator
@@ -9,22 +10,24 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from glucostride import settings
-from glucostride.llm.arrays import offsets_of
+from glucostride.llm.arrays import ranges, run_starts
 from glucostride.llm.bm25 import CorpusStatistics, InvertedIndex, term_frequencies
-from glucostride.llm.frames import stored
+from glucostride.llm.frames import SMALL_ARROW_BATCHES, stored
+from glucostride.llm.neighbours import CorpusIndex, chained
 from glucostride.llm.texts import LARGE_CHUNK_BYTES, binary_array, chunks, flat_bytes
 from glucostride.llm.tokenizing import TextEncoder
 from glucostride.operators.joins import join_to
+from glucostride.session import temporary_defaults
 
 PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, "
     "sequence_id bigint, offset bigint, ids binary"
 )
-_ENCODED = "doc_id bigint, doc_tokens bigint, rarest_term bigint, ids binary"
+_ENCODED = "doc_id bigint, doc_tokens bigint, ids binary"
+_INDEXED = f"number bigint, {_ENCODED}, terms binary, weights binary"
 _SEQUENCES_PER_SHARD = 2**32
 # Rows that have one id may fill this much of a shard before they are scattered one by one.
 _MAX_SHARE_OF_ONE_ID = 0.1
@@ -46,25 +49,56 @@ def pack_documents(
     full. A seed's query is the `query_terms` tokens that weigh most in it.
 
     A null or empty text is just `end_id`, and a long one runs on over several sequences. Every row
-    is packed, also if it is repeated or its id is null. Equal scores go to the lower id. No rows
-    give no pieces, and other columns are ignored.
+    is packed, also if it is repeated or its id is null. Equal scores go to the document that
+    comes earlier in its shard, which is sorted by id. No rows give no pieces, and other columns are
+    ignored.
     """
     tokenizer_json = Path(tokenizer_path).read_text(encoding="utf-8")
     n_terms = max(TextEncoder(tokenizer_json).vocabulary_size, end_id + 1)
     id_type = np.min_scalar_type(n_terms - 1)
     encoded = stored(_encoded(docs, tokenizer_json, end_id, id_type))
-    sharded, n_documents, n_tokens = _sharded(encoded, shard_tokens)
+    n_documents, n_tokens = encoded.agg(F.count("*"), F.zeroifnull(F.sum("doc_tokens"))).first()
+    n_shards = -(-n_tokens // shard_tokens)
     frequency = _document_frequency(encoded, n_terms, id_type)
     statistics = CorpusStatistics(n_documents, n_tokens / max(n_documents, 1), frequency)
 
-    def pack(shard: pa.Table) -> pa.Table:
+    def indexed(shard: pa.Table) -> tuple[pa.Table, InvertedIndex]:
         shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
         data, offsets = flat_bytes(shard["ids"].combine_chunks())
-        index = InvertedIndex(data.view(id_type), offsets // id_type.itemsize, statistics)
+        return shard, InvertedIndex(data.view(id_type), offsets // id_type.itemsize, statistics)
+
+    def pack(shard: pa.Table) -> pa.Table:
+        shard, index = indexed(shard)
         return _cut(shard.take(retrieval_order(index, window, query_terms)), window, id_type)
 
-    tasks = settings.shuffle_partitions(docs.sparkSession)
-    return sharded.repartition(tasks, "shard").groupBy("shard").applyInArrow(pack, PIECES)
+    def weigh(shard: pa.Table) -> pa.Table:
+        shard, index = indexed(shard)
+        terms, weights, offsets = index.weighted_terms()
+        return pa.table(
+            {
+                "number": np.arange(len(shard)) * n_shards + shard["shard"][0].as_py(),
+                **{name: shard[name] for name in ("doc_id", "doc_tokens", "ids")},
+                "terms": binary_array(terms, offsets),
+                "weights": binary_array(weights, offsets),
+            }
+        )
+
+    def cut(shard: pa.Table) -> pa.Table:
+        return _cut(shard.sort_by("turn"), window, id_type)
+
+    def by_shard(rows: DataFrame) -> GroupedData:
+        numbered = rows.withColumn("shard", F.col("shard").cast("int"))
+        return numbered.repartitionById(n_shards, "shard").groupBy("shard")
+
+    if n_shards <= 1:
+        whole = encoded.withColumns({"shard": F.lit(0), "chain": F.lit(0)})
+        return whole.groupBy("shard").applyInArrow(pack, PIECES)
+    dealt = _with_draw(encoded, shard_tokens).withColumn("shard", F.pmod("draw", F.lit(n_shards)))
+    weighed = stored(by_shard(dealt.drop("row", "crowded", "draw")).applyInArrow(weigh, _INDEXED))
+    with temporary_defaults(docs.sparkSession, SMALL_ARROW_BATCHES):
+        places = chained(CorpusIndex(weighed, statistics, id_type), n_shards, window, query_terms)
+    placed = join_to(weighed.select("number", "doc_id", "ids"), places, ["number"])
+    return by_shard(placed).applyInArrow(cut, PIECES)
 
 
 def training_sequences(pieces: DataFrame, pad_id: int, window: int = 4096) -> DataFrame:
@@ -108,8 +142,6 @@ def _encoded(docs: DataFrame, tokenizer_json: str, end_id: int, id_type: np.dtyp
                 {
                     "doc_id": chunk["doc_id"],
                     "doc_tokens": np.diff(offsets),
-                    # Subword vocabularies are numbered from common to rare.
-                    "rarest_term": np.maximum.reduceat(ids, offsets[:-1]).astype(np.int64),
                     "ids": binary_array(ids, offsets),
                 }
             )
@@ -117,24 +149,6 @@ def _encoded(docs: DataFrame, tokenizer_json: str, end_id: int, id_type: np.dtyp
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(encode, _ENCODED)
 
 
-def _sharded(encoded: DataFrame, shard_tokens: int) -> tuple[DataFrame, int, int]:
-    """The documents with their `shard`, and how many documents and tokens there are.
-
-    Documents with the same rarest term, which similar ones tend to have, get one stretch on a line
-    of all tokens, and shards are equal cuts of that line. So a crowded term spans many shards. The
-    table of stretches has at most one row per term of the vocabulary.
-    """
-    sizes = encoded.groupBy("rarest_term").agg(F.count("*"), F.sum("doc_tokens")).toArrow()
-    terms, documents, tokens = (column.to_numpy() for column in sizes.sort_by("rarest_term"))
-    stretches = encoded.sparkSession.createDataFrame(
-        pa.table({"rarest_term": terms, "first": offsets_of(tokens)[:-1], "extent": tokens})
-    )
-    place = F.col("first") + F.pmod("draw", F.col("extent"))
-    drawn = _with_draw(encoded, shard_tokens).join(F.broadcast(stretches), "rarest_term")
-    sharded = drawn.select(F.floor(place / shard_tokens).alias("shard"), "doc_id", "ids")
-    return sharded, int(documents.sum()), int(tokens.sum())
-
-
 def _with_draw(encoded: DataFrame, shard_tokens: int) -> DataFrame:
     """Add a pseudo-random `draw`. It follows from the id, so that it is the same on any cluster.
 
@@ -163,20 +177,30 @@ def _document_frequency(encoded: DataFrame, n_terms: int, id_type: np.dtype) ->
 
 
 def _cut(shard: pa.Table, window: int, id_type: np.dtype) -> pa.Table:
-    """Lay the documents end to end, and cut wherever a document or a window ends."""
+    """Lay the documents end to end, and cut wherever a document or a window ends.
+
+    The full windows of all chains come first. Their unfinished ones follow, joined to save padding.
+    """
     data, offsets = flat_bytes(shard["ids"].combine_chunks())
     offsets = offsets // id_type.itemsize
-    cuts = np.union1d(offsets, np.arange(0, offsets[-1], window))
+    heads = offsets[run_starts(shard["chain"].to_numpy())]
+    sizes = np.diff(heads, append=offsets[-1])
+    full = sizes - sizes % window
+    source = ranges(np.append(heads, heads + full), np.append(full, sizes - full))
+    place = np.empty_like(source)
+    place[source] = np.arange(len(source))
+    cuts = np.unique(np.concatenate([offsets, heads + full, source[::window]]))
     starts = cuts[:-1]
     document = np.searchsorted(offsets, starts, "right") - 1
+    first_sequence = shard["shard"][0].as_py() * _SEQUENCES_PER_SHARD
     return pa.table(
         {
             "doc_id": shard["doc_id"].take(document),
             "start": starts - offsets[document],
             "length": np.diff(cuts),
             "doc_tokens": np.diff(offsets)[document],
-            "sequence_id": shard["shard"][0].as_py() * _SEQUENCES_PER_SHARD + starts // window,
-            "offset": starts % window,
+            "sequence_id": first_sequence + place[starts] // window,
+            "offset": place[starts] % window,
             "ids": binary_array(data.view(id_type).astype("<u4"), cuts),
         }
     )

@@ -14,7 +14,7 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from glucostride.llm import queries, tokenizing
+from glucostride.llm import bm25, neighbours, queries, tokenizing
 from glucostride.llm.arrays import offsets_of
 from glucostride.llm.bm25 import CorpusStatistics, InvertedIndex
 from glucostride.llm.packing import pack_documents, training_sequences
@@ -107,6 +107,28 @@ def test_a_window_is_filled_with_documents_on_its_seeds_topic(spark):
     assert len({(piece.sequence_id, piece.doc_id % 3) for piece in pieces}) == 12
 
 
+@pytest.mark.parametrize(("hits", "chains"), [(1, 1), (10_000, 4)])
+def test_a_seed_finds_its_neighbours_in_all_shards(spark, monkeypatch, hits, chains):
+    monkeypatch.setattr(neighbours, "_HITS_AT_ONCE", hits)
+    monkeypatch.setattr(neighbours, "_CHAINS_AT_ONCE", chains)
+    topics = "water house music money paper light".split()
+    rows = [(n, f"{topics[n % 6]} {topics[n % 6]} violin") for n in range(24)]
+    packed = pack_documents(documents(spark, rows), TOKENIZER, 2, window=16, shard_tokens=16)
+    pieces = packed.collect()
+    assert fills(pieces) == [16] * 6
+    assert len({(piece.sequence_id, piece.doc_id % 6) for piece in pieces}) == 6
+
+
+def test_a_batch_of_queries_scores_common_and_rare_terms_as_the_index_does(monkeypatch):
+    monkeypatch.setattr(bm25, "_MAX_DENSE_TERMS", 10)
+    texts = np.random.default_rng(1).integers(40, size=(20, 15), dtype=np.uint16)
+    asked = [np.unique(text) for text in texts]
+    statistics = CorpusStatistics(20, 15.0, np.bincount(np.concatenate(asked)))
+    index = InvertedIndex(texts.ravel(), offsets_of([15] * 20), statistics)
+    scores = bm25.QueryBatch(asked, statistics).scores(*index.weighted_terms())
+    assert scores / 1024 == pytest.approx(np.array([*map(index.scores, asked)]), abs=15 / 2048)
+
+
 @pytest.mark.parametrize("doc_ids", [range(1000), [7] * 1000, [None] * 1000])
 def test_copies_of_one_text_are_split_over_shards_whatever_their_ids(spark, doc_ids):
     copies = documents(spark, [(doc_id, "one and the same text") for doc_id in doc_ids])

@@ -6,7 +6,9 @@ are boilerplate, and the unique runs of blocks between them stay. A last check o
 furniture whose wording changes from page to page, like adverts and comments.
 
 A large host is cut into parts. What is frequent in a host is frequent in one of its parts, so the
-parts' suffix arrays nominate substrings, which are then counted over all pages of the host.
+parts' suffix arrays nominate substrings, which are then counted over all pages of the host. Outside
+articles a few pages are enough, and each may lie in another part, so there every substring is
+counted across the parts.
 """
 
 from collections.abc import Iterator
@@ -17,7 +19,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from glucostride import settings
@@ -28,7 +30,7 @@ from glucostride.llm.html_blocks import MAIN, UNMARKED, Page
 from glucostride.llm.suffix_array import shared_substrings
 from glucostride.llm.texts import Words, chunks, flat_bytes, list_array
 from glucostride.llm.urls import host_of
-from glucostride.operators.joins import join_to
+from glucostride.operators.joins import join_to, union_all
 
 EXTRACTED = (
     "page_id bigint, url string, text string, "
@@ -41,6 +43,7 @@ _PARSED = (
     "texts string, tags string, roles string"
 )
 _SUBSTRINGS = f"{_HOST_SCHEMA}, substring bigint, n_pages bigint"
+_SIGHTINGS = "bucket bigint, substring bigint, page bigint"
 # Counted for each page beside its HTML, so that a host of empty pages is cut into parts too.
 _PAGE_OVERHEAD_BYTES = 200
 
@@ -49,8 +52,12 @@ _PAGE_OVERHEAD_BYTES = 200
 class Boilerplate:
     """A block is boilerplate if `coverage` of its words lie in frequent `tokens`-long substrings.
 
-    Frequent means on `min_pages` pages and on `min_share` of the host's pages. Articles quote each
-    other and share licence lines, so within a marked article the stricter limits hold.
+    Outside a marked article, frequent means on `min_pages` distinct pages, whatever the host's
+    size. Pages that agree in all the blocks that could be kept are copies, and count once.
+
+    Articles quote each other and share licence lines. So within one, a substring must be on
+    `min_pages_in_article` pages and on `min_share_in_article` of the host's. And a page that has a
+    substring only in its article counts towards `min_pages` if `min_share` of the pages have it.
     """
 
     tokens: int = 8
@@ -72,8 +79,8 @@ def extract_main_text(
     One suffix array covers about `part_bytes` of HTML, which doesn't affect the result.
 
     Null or empty `html` gives an empty text, and long or broken HTML is read to its end. Pages
-    whose `url` is null or has no host count as one host. Repeated rows count as pages and are all
-    returned, as are null ids. No rows give no rows, and other columns are ignored.
+    whose `url` is null or has no host count as one host. Repeated rows are all returned, as are
+    null ids. No rows give no rows, and other columns are ignored.
     """
     parsed, n_buckets = _parsed_by_bucket(pages, part_bytes)
 
@@ -87,10 +94,13 @@ def extract_main_text(
     def count(bucket: pa.Table, nominated: pa.Table) -> pa.Table:
         return _TokenStreams(bucket, boilerplate).recounted(nominated)
 
+    def sight(bucket: pa.Table, counted: pa.Table) -> pa.Table:
+        return _TokenStreams(bucket, boilerplate).sightings(counted)
+
     def strip(bucket: pa.Table, counted: pa.Table) -> pa.Table:
         return _TokenStreams(bucket, boilerplate).stripped(counted)
 
-    # All three steps read the same shuffle of the parsed pages.
+    # All four steps read the same shuffle of the parsed pages.
     buckets = parsed.groupBy("bucket")
     nominated = buckets.applyInArrow(nominate, _SUBSTRINGS).drop("n_pages").distinct()
     counted = (
@@ -99,7 +109,18 @@ def extract_main_text(
         .groupBy(*_HOST, "substring")
         .agg(F.sum("n_pages").alias("n_pages"))
     )
-    return buckets.cogroup(to_parts(counted).groupBy("bucket")).applyInArrow(strip, EXTRACTED)
+    frequent = to_parts(counted)
+    sightings = buckets.cogroup(frequent.groupBy("bucket")).applyInArrow(sight, _SIGHTINGS)
+    known = union_all([frequent, _on_several_pages(sightings, boilerplate.min_pages)])
+    return buckets.cogroup(known.groupBy("bucket")).applyInArrow(strip, EXTRACTED)
+
+
+def _on_several_pages(sightings: DataFrame, min_pages: int) -> DataFrame:
+    """Each `substring` that is `repeated` on enough distinct pages, for each `bucket` with it."""
+    everywhere = Window.partitionBy("substring")
+    ranked = sightings.withColumn("rank", F.dense_rank().over(everywhere.orderBy("page")))
+    marked = ranked.withColumn("repeated", F.max("rank").over(everywhere) >= min_pages)
+    return marked.where("repeated").select("bucket", "substring", "repeated").distinct()
 
 
 def _parsed_by_bucket(pages: DataFrame, part_bytes: int) -> tuple[DataFrame, int]:
@@ -163,6 +184,10 @@ class _TokenStreams:
         # The host is part of each token's hash, so substrings of different hosts never match.
         host_at = self._pages["host"].to_numpy().view(np.uint64)[self._page_at]
         self._hashes = arrays.RunningHash(arrays.mixed(self._tokens.hashes() ^ host_at))
+        self._page_of_block = arrays.owners(self._block_offsets)
+        surest = np.full(len(self._pages), ord(UNMARKED), np.uint8)
+        np.maximum.at(surest, self._page_of_block, self._roles)
+        self._eligible = self._roles == surest[self._page_of_block]
 
     def frequent(self) -> pa.Table:
         """The substrings that are frequent among the pages that a host has here."""
@@ -191,25 +216,44 @@ class _TokenStreams:
         n_pages = np.bincount(on_page >> 32, minlength=len(substrings))
         return substrings.select([*_HOST, "substring"]).append_column("n_pages", [n_pages])
 
+    def sightings(self, frequent: pa.Table) -> pa.Table:
+        """The substrings that reach outside articles or are `frequent`, and pages that have them.
+
+        A page is its digest. `min_pages` of them prove a repeat, so no more are named.
+        """
+        rule = self._rule
+        starts = arrays.window_starts(self._offsets, rule.tokens)
+        is_outside = np.repeat(self._roles < ord(MAIN), np.diff(self._tokens.offsets[::2]))
+        outside = arrays.offsets_of(is_outside)
+        starts = starts[outside[starts + rule.tokens] > outside[starts]]
+        starts = np.append(starts, self._frequent_starts(frequent, in_article=False))
+        page = self._page_at[starts]
+        seen = pd.DataFrame(
+            {
+                "bucket": self._pages["bucket"].to_numpy()[page],
+                "substring": self._hashes.at(starts, rule.tokens).view(np.int64),
+                "page": self._digests()[page],
+                "is_split": self._pages["n_parts"].to_numpy()[page] > 1,
+            }
+        ).drop_duplicates(["substring", "page"])
+        pages = seen.groupby("substring", sort=False)["page"]
+        may_repeat = seen["is_split"] | (pages.transform("size") >= rule.min_pages)
+        named = seen[may_repeat & (pages.cumcount() < rule.min_pages)].drop(columns="is_split")
+        return pa.table({name: column.to_numpy() for name, column in named.items()})
+
     def stripped(self, substrings: pa.Table) -> pa.Table:
-        """The pages' main texts, given the substrings with their counts over the whole host."""
-        in_article = self._roles >= ord(MAIN)
-        starts, which = self._occurrences(substrings)
-        n_pages, host_pages = (substrings[n].to_numpy()[which] for n in ("n_pages", "host_pages"))
-        inside, outside = (
-            self._covered_blocks(starts[n_pages >= self._needed(host_pages, within)])
-            for within in (True, False)
-        )
-        repeated = np.where(in_article, inside, outside)
+        """The pages' main texts, given the `repeated` substrings and the frequent ones' counts."""
+        is_repeated = substrings["repeated"].is_valid()
+        frequent = substrings.filter(pc.invert(is_repeated))
+        inside = self._covered_blocks(self._frequent_starts(frequent, in_article=True))
+        outside = self._covered_blocks(self._occurrences(substrings.filter(is_repeated))[0])
+        repeated = np.where(self._roles >= ord(MAIN), inside, outside)
 
-        page = arrays.owners(self._block_offsets)
+        page, eligible = self._page_of_block, self._eligible
 
         def per_page(blocks: np.ndarray) -> np.ndarray:
             return np.bincount(page[blocks], minlength=len(self._pages))
 
-        surest = np.full(len(self._pages), ord(UNMARKED), np.uint8)
-        np.maximum.at(surest, page, self._roles)
-        eligible = self._roles == surest[page]
         unique = eligible & ~repeated
         kept = np.where(per_page(unique)[page], unique, eligible)
         lines = list_array(self._texts.filter(kept), arrays.offsets_of(per_page(kept)))
@@ -224,6 +268,21 @@ class _TokenStreams:
             }
         )
 
+    def _digests(self) -> np.ndarray:
+        """For each page, a hash of the words of the blocks that could be kept."""
+        first, last = (self._tokens.offsets[n::2][self._eligible] for n in (1, 2))
+        worded = last > first
+        hashes = arrays.mixed(self._hashes.at(first[worded], (last - first)[worded]))
+        digests = np.zeros(len(self._pages), np.uint64)
+        np.add.at(digests, self._page_of_block[self._eligible][worded], hashes)
+        return digests.view(np.int64)
+
+    def _frequent_starts(self, counted: pa.Table, in_article: bool) -> np.ndarray:
+        """Where a substring starts that is on the needed share of its host's pages."""
+        starts, which = self._occurrences(counted)
+        n_pages, host_pages = (counted[n].to_numpy()[which] for n in ("n_pages", "host_pages"))
+        return starts[n_pages >= self._needed(host_pages, in_article)]
+
     def _needed(self, host_pages: int | np.ndarray, in_article: bool) -> np.ndarray:
         """On how many of a host's pages a substring must be."""
         rule = self._rule

@@ -69,22 +69,34 @@ def test_no_markup_is_too_broken_to_read(fragments):
 @pytest.mark.parametrize("part_bytes", [1500, 10**6])
 def test_unmarked_boilerplate_goes_by_its_count_over_the_whole_host(spark, part_bytes):
     menu = "<ul><li>Home<li>News<li>Sport<li>Weather</ul>"
-    on_a_tenth, on_fewer = prose(101, 12), prose(102, 12)
+    on_a_tenth, on_three, on_two = prose(101, 12), prose(102, 12), prose(103, 12)
 
     def extras(n):
-        return [on_a_tenth] * (n % 10 == 0) + [on_fewer] * (n in (1, 2, 3))
+        return [on_a_tenth] * (n % 10 == 0) + [on_three] * (1 <= n <= 3) + [on_two] * (n in (4, 5))
 
     rows = [
         (n, f"http://A.test/{n}", menu + unmarked_page(prose(n, 30), *extras(n), prose(100, 9)))
         for n in range(40)
     ]
     elsewhere = (40, "http://b.test/", unmarked_page(prose(40, 30), on_a_tenth))
-    expected = [(n, "\n".join([prose(n, 30)] + [on_fewer] * (n in (1, 2, 3)))) for n in range(40)]
+    expected = [(n, "\n".join([prose(n, 30)] + [on_two] * (n in (4, 5)))) for n in range(40)]
     assert extracted(spark, [*rows, elsewhere], part_bytes=part_bytes) == in_any_order(
         [*expected, (40, f"{prose(40, 30)}\n{on_a_tenth}")]
     )
 
 
+@pytest.mark.parametrize("part_bytes", [3000, 10**6])
+def test_a_large_host_loses_all_its_templates_and_copies_count_once(spark, part_bytes):
+    bodies = [(n, unmarked_page(prose(n, 30), prose(1000 + n % 100, 12))) for n in range(300)]
+    quoted = prose(2000, 20)
+    copies = [(n, unmarked_page(prose(300, 30), quoted)) for n in range(300, 350)]
+    quoting = (350, unmarked_page(prose(350, 30), quoted))
+    rows = [(n, f"http://a.test/{n}", body) for n, body in [*bodies, *copies, quoting]]
+    expected = [(n, prose(n, 30)) for n, _ in bodies] + [(350, f"{prose(350, 30)}\n{quoted}")]
+    expected += [(n, f"{prose(300, 30)}\n{quoted}") for n, _ in copies]
+    assert extracted(spark, rows, part_bytes=part_bytes) == in_any_order(expected)
+
+
 def test_an_article_keeps_quotations_but_not_what_nearly_every_page_has(spark):
     def own(n):
         return [prose(n, 20)] + [prose(100, 20)] * (n < 5)

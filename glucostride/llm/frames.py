@@ -33,7 +33,8 @@ def bounded_sample(rows: DataFrame, max_rows: int, balanced_by: str | None = Non
     roughly, so rows far from the sample never leave their task, however many tasks there are.
     """
     if balanced_by:
-        sizes = rows.groupBy(balanced_by).agg(F.count("*").alias("_rivals"))
+        n_distinct = F.count_distinct(F.xxhash64(*rows.columns))
+        sizes = stored(rows.groupBy(balanced_by).agg(n_distinct.alias("_rivals")))
         sized = join_to(rows, sizes, [balanced_by])
     else:
         sized = rows.withColumn("_rivals", F.lit(rows.count()))

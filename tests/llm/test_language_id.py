@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from glucostride.llm import queries
+from glucostride.llm.frames import bounded_sample
 from glucostride.llm.gru import PADDING, Network
 from glucostride.llm.language_id import identify_languages, keep_identified, train_language_model
 from tests.llm.building import documents, in_any_order, odd_rows, table
@@ -30,6 +31,13 @@ def model(spark):
     return train_language_model(labelled(spark, rows + unusable), steps=60)
 
 
+def test_a_language_with_a_huge_group_of_copies_gets_its_share_of_examples(spark):
+    rows = [(speech(language, 40, n), language) for n in range(500) for language in SYLLABLES]
+    copied = labelled(spark, rows + rows[:1] * 10_000).select("lang", "text")
+    shares = dict(bounded_sample(copied, 400, balanced_by="lang").groupBy("lang").count().collect())
+    assert shares == pytest.approx({"up": 200, "down": 200}, abs=30)
+
+
 def test_backpropagation_agrees_with_finite_differences():
     network, random = Network(hidden=3, n_classes=3), np.random.default_rng(1)
     windows, labels = random.integers(4, size=(7, 5)), random.integers(3, size=5)

@@ -59,8 +59,8 @@ class InvertedIndex:
         weights = np.rint(self._weights * _WEIGHT_STEPS).astype(np.uint16)
         return self._terms, weights, self._term_offsets
 
-    def key_terms(self, document: int, count: int) -> np.ndarray:
-        """The `count` terms that weigh most in a document."""
+    def key_terms(self, document: int, count: int | None) -> np.ndarray:
+        """The `count` terms that weigh most in a document, or without a count all of them."""
         own = slice(*self._term_offsets[document : document + 2])
         heaviest = np.argsort(-self._weights[own], kind="stable")[:count]
         return self._terms[own][heaviest].astype(np.int64)

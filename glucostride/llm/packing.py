@@ -39,14 +39,14 @@ def pack_documents(
     end_id: int,
     window: int = 4096,
     shard_tokens: int = 1_500_000,
-    query_terms: int = 32,
+    query_terms: int | None = None,
 ) -> DataFrame:
     """Cut documents (`doc_id`, `text`) into pieces that fill sequences of `window` tokens.
 
     A document is its ids from the tokenizer file, followed by `end_id`. Each id lies in exactly one
     piece. A piece has the `length` ids from `start` of its document as `ids`, in little-endian
     unsigned 32 bits, and lies at `offset` of its sequence. Only the last sequence of a shard is not
-    full. A seed's query is the `query_terms` tokens that weigh most in it.
+    full. A seed's query is all its distinct tokens, or if given its `query_terms` heaviest.
 
     A null or empty text is just `end_id`, and a long one runs on over several sequences. Every row
     is packed, also if it is repeated or its id is null. Equal scores go to the document that
@@ -111,7 +111,7 @@ def training_sequences(pieces: DataFrame, pad_id: int, window: int = 4096) -> Da
     )
 
 
-def retrieval_order(index: InvertedIndex, window: int, query_terms: int) -> list[int]:
+def retrieval_order(index: InvertedIndex, window: int, query_terms: int | None) -> list[int]:
     """The order in which to lay down a shard's documents, window after window.
 
     A document that runs over a window's end seeds the next one. After an exact fit, the first

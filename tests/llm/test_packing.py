@@ -119,6 +119,22 @@ def test_a_seed_finds_its_neighbours_in_all_shards(spark, monkeypatch, hits, cha
     assert len({(piece.sequence_id, piece.doc_id % 6) for piece in pieces}) == 6
 
 
+@pytest.mark.parametrize("shard_tokens", [600, 10**6])
+def test_a_neighbour_may_share_only_the_lightest_term_of_a_long_seed(spark, shard_tokens):
+    vocabulary = Tokenizer.from_file(TOKENIZER)
+    spelled = {vocabulary.decode([n]).strip() for n in range(1000, 1400)} - {"violin", "drum"}
+    words = sorted(word for word in spelled if word.isascii() and word.isalpha())[:60]
+    seed = " ".join([*words, "violin"])
+    ids = ids_of([seed])[0]
+    assert len(set(ids)) > 40
+    # The ids are such that the seed comes first however the shards are dealt.
+    first = spark.range(100).where("pmod(xxhash64(id), 2) = 0").first().id
+    rows = [(first, seed), *((100 + n, "drum") for n in range(300)), (999, "violin")]
+    docs, window = documents(spark, rows), len(ids) + 2
+    pieces = pack_documents(docs, TOKENIZER, 2, window, shard_tokens).collect()
+    assert {piece.doc_id for piece in pieces if piece.sequence_id == 0} == {first, 999}
+
+
 def test_a_batch_of_queries_scores_common_and_rare_terms_as_the_index_does(monkeypatch):
     monkeypatch.setattr(bm25, "_MAX_DENSE_TERMS", 10)
     texts = np.random.default_rng(1).integers(40, size=(20, 15), dtype=np.uint16)

@@ -63,6 +63,17 @@ def test_held_out_keys_are_found_without_a_name_before_them_and_words_are_not(sp
     assert scanned(spark, rows, formats) == in_any_order((n, [("format", 3, 30)]) for n, _ in rows)
 
 
+@pytest.mark.parametrize(("length", "padding"), [(12, ""), (15, ""), (10, "=="), (10, "")])
+def test_bare_keys_as_short_as_the_labelled_ones_are_found(spark, length, padding):
+    keys = [made_up_key(n)[:length] + padding for n in range(320)]
+    examples = [("key", key) for key in keys[:300]]
+    examples += [("ordinary", long_word(n)[: 10 + n % 9]) for n in range(300)]
+    short = infer_formats(table(spark, examples, kind="string", value="string"))
+    rows = [(n, f"a {keys[n]}. {long_word(n)[:12]}") for n in range(300, 320)]
+    expected = [(n, [("format", 2, 2 + len(keys[n]))]) for n, _ in rows]
+    assert scanned(spark, rows, short) == in_any_order(expected)
+
+
 def test_base_patterns_at_their_limits_and_on_odd_rows(spark):
     texts = [
         "😀 API_KEY' : \"twelve_chars\" Token=eleven_char",

@@ -65,7 +65,8 @@ def build_parser() -> ArgumentParser:
 
 def announce(spark: SparkSession, options: Namespace) -> None:
     """Publish a "file is ready" message for each fresh record file."""
-    store, topic = open_store(spark, options.store), open_topic(spark, options.topic)
+    store = open_store(spark, options.store, options.inventory)
+    topic = open_topic(spark, options.topic)
     announcer = Announcer(store, topic, options.bucket, options.folder, options.shards)
     now = options.now or datetime.now(UTC)
     if options.record_dir is None:
@@ -109,14 +110,16 @@ def monitor(spark: SparkSession, options: Namespace) -> None:
 
 def watch(spark: SparkSession, options: Namespace) -> None:
     """Land the readings of the gzip files that appear in a folder, without announcements."""
-    store, landing = open_store(spark, options.store), Landing(spark, options.work_dir)
+    store = open_store(spark, options.store, options.inventory)
+    landing = Landing(spark, options.work_dir)
     run = Run.within(options.work_dir, options.interval)
     await_all(start_folder_ingestion(store, options.bucket, options.folder, landing, run))
 
 
 def rebuild(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the summary table from all record files of a folder."""
-    store, quarantine = open_store(spark, options.store), Table(spark, options.quarantine_table)
+    store = open_store(spark, options.store, options.inventory)
+    quarantine = Table(spark, options.quarantine_table)
     output = Table(spark, options.output_table, by_day=True)
     rebuild_summaries(store, options.bucket, options.folder, output, quarantine)
 
@@ -154,6 +157,7 @@ def _add_command(commands, described: Callable, command: Callable) -> ArgumentPa
 
 def _add_folder_options(parser: ArgumentParser) -> None:
     parser.add_argument("--store", required=True)
+    parser.add_argument("--inventory", help="a table of the store's files, instead of listing them")
     parser.add_argument("--bucket", required=True)
     parser.add_argument("--folder", default=FOLDER)
 

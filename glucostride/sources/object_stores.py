@@ -112,14 +112,21 @@ class FileStore(ObjectStore):
 
     Files are listed and opened on the executors, whatever their names and sizes. Announced files
     are opened by name, so fetching never lists the bucket.
+
+    One task lists one folder. For larger folders, give the path of the buckets' `inventory`, a
+    Parquet table with a row for each object. It is read in parallel, and no folder is listed.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, inventory: str | None = None):
         self._spark = spark
+        self._inventory = TableStore(spark, inventory) if inventory else None
         self._root = root if root.endswith("://") else f"{Folder(spark, root).qualified()}/"
 
     def listing(self, bucket: str, folder: str) -> DataFrame:
-        """The folders of each level are listed in parallel, into the shared folder."""
+        """Without an inventory, each level's folders are listed in parallel and then stored."""
+        if self._inventory:
+            objects = self._inventory.listing(bucket, folder).drop("gz_bytes")
+            return objects.where(~F.col("object_name").endswith("/"))
         folders = self._spark.range(1).select(F.lit(folder).alias("object_name"))
         list_folders, levels = partial(_list_folders, self._root, bucket), []
         while not folders.isEmpty():
@@ -221,7 +228,9 @@ def _is_literal_path(bucket: str, name: str) -> bool:
     return "/" not in bucket and all(s not in ("", ".", "..") and "\0" not in s for s in steps)
 
 
-def open_store(spark: SparkSession, location: str) -> ObjectStore:
+def open_store(spark: SparkSession, location: str, inventory: str | None = None) -> ObjectStore:
     """A table store if `location` ends in `.parquet`, or else a file store with that root."""
     is_table = location.rstrip("/").endswith(".parquet")
-    return TableStore(spark, location) if is_table else FileStore(spark, location)
+    if is_table and inventory:
+        raise ValueError("a table of objects is its own inventory")
+    return TableStore(spark, location) if is_table else FileStore(spark, location, inventory)

@@ -86,6 +86,22 @@ def test_rebuilding_counts_the_files_behind_each_window(spark, tmp_path, run, fe
     assert rows_of(summaries, "window_end", "total_steps", "n_files")[0] == (300, 10, 2)
 
 
+def test_an_inventory_stands_in_for_the_listing_of_real_files(spark, tmp_path, run):
+    listed, unlisted = record_name(0, 1, 120), record_name(0, 2, 120)
+    files = {listed: packed(line("01", 120, 4)), unlisted: packed(line("02", 120, 5))}
+    add_files(tmp_path / "buckets", files)
+    add_rows(tmp_path, bucket_objects=[stored_object(listed, files[listed])])
+    objects = spark.read.parquet(f"{tmp_path}/bucket_objects.parquet")
+    objects.drop("gz_bytes").write.parquet(f"{tmp_path}/inventory")
+    feed = f"--store ~/buckets --inventory ~/inventory --bucket {BUCKET}"
+    run(f"announce {feed} --topic ~/input --now 2025-03-09T00:00:10")
+    assert FolderTopic(spark, tmp_path / "input").read().count() == 1
+    run(f"watch {feed} --work-dir ~/work")
+    assert rows_of(Landing(spark, tmp_path / "work").readings.read(), "account") == [("01",)]
+    run(f"rebuild {feed} --output-table ~/summaries --quarantine-table ~/quarantine")
+    assert set(rows_of(Table(spark, tmp_path / "summaries").read(), "account")) == {("01",)}
+
+
 def test_a_job_takes_its_parameters_as_flags(spark, tmp_path, run, capsys):
     add_rows(tmp_path, readings=[reading("a", 0, 3)])
     run(

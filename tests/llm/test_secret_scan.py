@@ -27,7 +27,7 @@ def long_word(seed):
 def base_spans(text):
     rules = [(ASSIGNED, 2, 12), ("AKIA[A-Z0-9]+", 0, 18), ("[0-9a-f]+", 0, 16)]
     found = [
-        (match.start(group), rank, match.end(group))
+        (match.start(), rank, match.end())
         for rank, (pattern, group, least) in enumerate(rules)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -89,6 +89,13 @@ def test_base_patterns_at_their_limits_and_on_odd_rows(spark):
     assert scanned(spark, [], no_formats) == []
 
 
+def test_an_assignment_is_reported_from_its_name_but_only_its_value_is_learned(spark):
+    rows = [(1, f'😀 Token = "{HEX}"')]
+    no_formats = infer_formats(label_tokens(documents(spark, [])))
+    assert scanned(spark, rows, no_formats) == [(1, [("assign", 2, 27), ("hex", 11, 27)])]
+    assert in_any_order(label_tokens(documents(spark, rows))) == [("assign", HEX), ("hex", HEX)]
+
+
 def test_redaction_replaces_overlapping_spans_once_and_nothing_else(spark, formats):
     docs = documents(spark, [(1, f'a token="{HEX}z" b {made_up_key(1)}'), (2, None), (3, " c ")])
     redacted = redact_secrets(docs, formats)

@@ -1,8 +1,9 @@
 """Ordered work on groups that may be far too large for one task. Groups must not be null."""
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from glucostride import settings
@@ -13,6 +14,12 @@ from glucostride.workspace import materialize
 _BLOCKS_PER_TASK = 4
 
 
+def tasks_for(spark: SparkSession, n_rows: float) -> int:
+    """Enough tasks to give each a bounded share of `n_rows`, and to keep all cores busy."""
+    needed = math.ceil(n_rows / settings.max_task_rows(spark))
+    return max(needed, spark.sparkContext.defaultParallelism)
+
+
 def split_by_size(
     rows: DataFrame, group: Sequence[str], sizes: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:

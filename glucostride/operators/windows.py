@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from glucostride import settings
 from glucostride.functions import epoch
 from glucostride.functions.measures import total
 from glucostride.operators.bundles import BundledWindow, Bundles
@@ -140,15 +141,22 @@ def rewindow(results: DataFrame, seconds: int) -> DataFrame:
     )
 
 
-def cogroup(steps: DataFrame, glucose: DataFrame, seconds: int) -> DataFrame:
+def cogroup(
+    steps: DataFrame, glucose: DataFrame, seconds: int, n_tasks: int | None = None
+) -> DataFrame:
     """Merge step totals and glucose means that were windowed separately, or stored earlier.
 
     Both are moved to tumbling windows. There totals are added and means averaged, and a side
     that has nothing counts as 0.
+
+    Windowed rows hardly combine within a task, which would only hold them all. So they are dealt
+    out first, to `n_tasks` or else to the session's shuffle partitions.
     """
     sides = steps.unionByName(glucose, allowMissingColumns=True)
+    n_tasks = n_tasks or settings.shuffle_partitions(sides.sparkSession)
     return (
         rewindow(sides, seconds)
+        .repartition(n_tasks, "account", "window_end")
         .groupBy("account", "window_start", "window_end")
         .agg(
             total("total_steps").alias("total_steps"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from glucostride.functions.payloads import step_payload
 from glucostride.operators import windows
+from glucostride.operators.groups import tasks_for
 from glucostride.operators.windows import STEP_WINDOWS, SUMMARY_WINDOWS, Windows
 from glucostride.plans.inputs import usable_readings
 
@@ -46,7 +47,8 @@ def account_summary_two_pass(spark: SparkSession, data_dir: str) -> DataFrame:
     period, length = SUMMARY_WINDOWS.period, SUMMARY_WINDOWS.glucose_length
     readings = usable_readings(spark, data_dir)
     glucose = windows.sliding_glucose(readings, length, period, keep_unmeasured=True)
-    return windows.cogroup(steps_5m(spark, data_dir), glucose, period)
+    n_tasks = tasks_for(spark, readings.count())
+    return windows.cogroup(steps_5m(spark, data_dir), glucose, period, n_tasks)
 
 
 def account_summary_custom_windows(

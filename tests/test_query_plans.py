@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from glucostride import settings
 from glucostride.plans import account_reports, announcing, population_reports, windowing
+from tests.building import add_rows, reading
 
 
 @pytest.fixture
@@ -16,6 +18,24 @@ def plan_of(spark, odd_dir, capsys):
     return explain
 
 
+@pytest.fixture
+def plan_for_readings(spark, configure, tmp_path, capsys):
+    """The plan of a job over so many readings, of which a task is to hold ten."""
+    configure({settings.TASK_ROWS: 10})
+
+    def explain(job, n_readings):
+        rows = [reading(str(n % 7), 600 * n) for n in range(n_readings)]
+        job(spark, add_rows(tmp_path / str(n_readings), readings=rows)).explain("formatted")
+        return capsys.readouterr().out
+
+    return explain
+
+
+def dealt_to(plan):
+    """The numbers of tasks to which the plan deals rows by a key."""
+    return [int(n) for n in re.findall(r"hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", plan)]
+
+
 def operators(plan):
     """The plan's operators from the scan upward."""
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
@@ -69,3 +89,12 @@ def test_readings_are_scanned_once_and_combined_before_they_are_shuffled(plan_of
 def test_tasks_send_only_their_own_leaders_to_the_daily_ranking(plan_of):
     steps = operators(plan_of(population_reports.daily_step_leaders))
     assert steps[steps.index("WindowGroupLimit") + 1] == "Exchange"
+
+
+@pytest.mark.parametrize("n_readings", [3_000, 6_000])
+def test_more_windows_are_merged_by_more_tasks_not_by_fuller_ones(plan_for_readings, n_readings):
+    plan = plan_for_readings(windowing.account_summary_two_pass, n_readings)
+    steps = operators(plan)
+    merging = steps[steps.index("Union") :]
+    assert merging.index("Exchange") < merging.index("HashAggregate")
+    assert (merging.count("Exchange"), dealt_to(plan)) == (1, [n_readings // 10])

@@ -1,5 +1,6 @@
 """How sound, how complete and how punctual the records are."""
 
+import math
 from collections.abc import Sequence
 from itertools import product
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from glucostride.functions import epoch, file_names
 from glucostride.functions.json_values import json_type
 from glucostride.functions.measures import finite, in_sensor_range, total
+from glucostride.operators.groups import in_bounded_tasks
 from glucostride.operators.joins import join_to
 from glucostride.operators.parsing import valid_lines
 from glucostride.operators.strict_json import with_members
@@ -93,15 +95,19 @@ def lateness_losses(
         for size in sizes
     ]
     late = {wait: epoch.is_late(F.col("received_at"), F.col("end"), wait) for wait in choices}
-    windows = (
-        readings.select("*", F.inline(F.array(own_windows)))
-        .groupBy("size", "account", "end")
-        .agg(
+
+    def by_window(rows: DataFrame) -> DataFrame:
+        assigned = rows.select("*", F.inline(F.array(own_windows)))
+        return assigned.groupBy("account", "stretch", "size", "end").agg(
             F.count("*").alias("n"),
             *(F.count_if(late[wait]).alias(f"dropped_{wait}") for wait in choices),
             *(F.sum(F.when(late[w], F.col("steps_count"))).alias(f"steps_{w}") for w in choices),
         )
-    )
+
+    # No window crosses the end of a stretch, so a reading is shuffled once for all sizes.
+    stretch = epoch.floor_to(time, min(math.lcm(*sizes), epoch.LATEST_TIME))
+    keyed = readings.withColumn("stretch", stretch)
+    windows = in_bounded_tasks(keyed, ["account", "stretch"], by_window)
 
     def losses(size: int, wait: int) -> Column:
         dropped = F.col(f"dropped_{wait}")

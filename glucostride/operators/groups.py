@@ -1,20 +1,20 @@
-"""Ordered work on groups that may be far too large for one task. Groups must not be null."""
+"""Work on groups that are too large or too many for one task. Ordered groups must not be null."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from glucostride import settings
-from glucostride.operators.joins import join_to
+from glucostride.operators.joins import estimated_counts, join_to
 from glucostride.workspace import materialize
 
 # Blocks are hashed to tasks, which comes out more evenly if each task gets several.
 _BLOCKS_PER_TASK = 4
 
 
-def tasks_for(spark: SparkSession, n_rows: float) -> int:
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
     """Enough tasks to give each a bounded share of `n_rows`, and to keep all cores busy."""
     needed = math.ceil(n_rows / settings.max_task_rows(spark))
     return max(needed, spark.sparkContext.defaultParallelism)
@@ -36,6 +36,21 @@ def split_by_size(
     return join_to(rows, crowded, group, "left_anti"), join_to(rows, crowded, group, "left_semi")
 
 
+def in_bounded_tasks(
+    rows: DataFrame, key: Sequence[str], aggregate: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply `aggregate`, which groups by `key` or more finely, where groups are very many.
+
+    Spark combines rows before the shuffle, so a task would hold a group for nearly every row that
+    it reads. Here the rows are first dealt out by key, to as many tasks as their number calls for.
+    Only crowded keys, which are few and do combine, go Spark's way. A sample finds them, which
+    decides nothing but the way: every row is aggregated.
+    """
+    small, crowded = split_by_size(rows, key, materialize(estimated_counts(rows, key)))
+    groups = aggregate(small.repartition(tasks_for(rows.sparkSession, rows.count()), *key))
+    return groups if crowded is None else groups.unionByName(aggregate(crowded))
+
+
 def running_sums(
     rows: DataFrame, group: Sequence[str], order: str, values: Sequence[str]
 ) -> DataFrame:

@@ -8,7 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from glucostride import settings
-from glucostride.operators.groups import exact_percentiles, running_sums, split_by_size
+from glucostride.operators.groups import (
+    exact_percentiles,
+    in_bounded_tasks,
+    running_sums,
+    split_by_size,
+)
 from glucostride.operators.joins import fits_broadcast, join_to, look_up
 from tests.building import frame, rows_of
 
@@ -64,6 +69,20 @@ def test_only_oversized_groups_are_split_off(spark, configure):
     assert (rows_of(small), rows_of(crowded)) == ([("a", 1)] * 3, [("b", 1)] * 4)
 
 
+@pytest.mark.parametrize("hot", ["hot", None])
+def test_many_groups_beside_a_hot_one_are_summed_whole_in_small_tasks(spark, configure, hot):
+    configure({settings.GROUP_ROWS: 200, settings.TASK_ROWS: 200})
+    lone = [(str(n), n) for n in range(2_000)]
+    rows = frame(spark, lone + [(hot, 1)] * 2_000, PAIRS).repartition(20)
+
+    def summed(part):
+        assert largest_task_share(part) < 0.15
+        return part.groupBy("key").sum("value")
+
+    expected = frame(spark, [*lone, (hot, 2_000)], PAIRS)
+    assert rows_of(in_bounded_tasks(rows, ["key"], summed)) == rows_of(expected)
+
+
 def test_running_sums_carry_on_from_task_to_task(spark, shuffle_joins):
     rows = frame(spark, [("hot", n) for n in range(3_000)] + [("lone", 7)], PAIRS)
     summed = running_sums(rows, ["key"], "value", ["value"])

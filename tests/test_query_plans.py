@@ -5,7 +5,13 @@ import re
 import pytest
 
 from glucostride import settings
-from glucostride.plans import account_reports, announcing, population_reports, windowing
+from glucostride.plans import (
+    account_reports,
+    announcing,
+    feed_audits,
+    population_reports,
+    windowing,
+)
 from tests.building import add_rows, reading
 
 
@@ -98,3 +104,12 @@ def test_more_windows_are_merged_by_more_tasks_not_by_fuller_ones(plan_for_readi
     merging = steps[steps.index("Union") :]
     assert merging.index("Exchange") < merging.index("HashAggregate")
     assert (merging.count("Exchange"), dealt_to(plan)) == (1, [n_readings // 10])
+
+
+@pytest.mark.parametrize("n_readings", [3_000, 6_000])
+@pytest.mark.parametrize("job", [feed_audits.lateness_tradeoff])
+def test_audits_group_only_a_bounded_share_in_a_task(plan_for_readings, job, n_readings):
+    plan = plan_for_readings(job, n_readings)
+    steps = operators(plan)
+    assert steps.index("Exchange") < steps.index("HashAggregate")
+    assert (steps.count("Exchange"), dealt_to(plan)) == (2, [n_readings // 10])

@@ -67,10 +67,9 @@ def daily_quality(raw_readings: DataFrame) -> DataFrame:
         "n_no_level": level.isNull(),
         "n_implausible_level": ~in_sensor_range(level),
     }
-    copies = F.col("count")
+    columns, copies = raw_readings.columns, F.col("count")
     return (
-        raw_readings.groupBy(*raw_readings.columns)
-        .count()
+        in_bounded_tasks(raw_readings, columns, lambda rows: rows.groupBy(*columns).count())
         .groupBy(epoch.utc_day(F.unix_seconds("received_at")).alias("day"))
         .agg(
             total(copies).alias("n_rows"),

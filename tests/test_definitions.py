@@ -89,7 +89,7 @@ def test_every_lateness_choice_is_reported_even_without_readings(spark, empty_di
     assert_as_defined(JOBS[job](spark, str(empty_dir)), job, empty_dir)
 
 
-@pytest.mark.parametrize("job", ["lateness_tradeoff"])
+@pytest.mark.parametrize("job", ["lateness_tradeoff", "reading_quality_daily"])
 def test_audits_count_crowded_and_lone_readings_alike(spark, configure, odd_dir, job):
     configure({settings.GROUP_ROWS: 1})
     assert_as_defined(JOBS[job](spark, str(odd_dir)), job, odd_dir)

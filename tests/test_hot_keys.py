@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from glucostride import settings
+from glucostride.analytics.quality import daily_quality
 from glucostride.operators.groups import (
     exact_percentiles,
     in_bounded_tasks,
@@ -15,7 +16,7 @@ from glucostride.operators.groups import (
     split_by_size,
 )
 from glucostride.operators.joins import fits_broadcast, join_to, look_up
-from tests.building import frame, rows_of
+from tests.building import frame, reading, rows_of
 
 PAIRS = "key string, value bigint"
 
@@ -83,6 +84,14 @@ def test_many_groups_beside_a_hot_one_are_summed_whole_in_small_tasks(spark, con
     assert rows_of(in_bounded_tasks(rows, ["key"], summed)) == rows_of(expected)
 
 
+@pytest.mark.parametrize("limit", [1, 10**6])
+def test_repeats_meet_whatever_the_sign_of_their_zero_or_nan(spark, configure, limit):
+    configure({settings.GROUP_ROWS: limit})
+    levels = [0.0, -0.0, math.nan, -math.nan, None, None, 1.0]
+    rows = frame(spark, [reading(None, n, level=level) for n in range(20) for level in levels])
+    assert rows_of(daily_quality(rows), "n_rows", "n_repeats") == [(140, 60)]
+
+
 def test_running_sums_carry_on_from_task_to_task(spark, shuffle_joins):
     rows = frame(spark, [("hot", n) for n in range(3_000)] + [("lone", 7)], PAIRS)
     summed = running_sums(rows, ["key"], "value", ["value"])

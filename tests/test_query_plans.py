@@ -107,7 +107,7 @@ def test_more_windows_are_merged_by_more_tasks_not_by_fuller_ones(plan_for_readi
 
 
 @pytest.mark.parametrize("n_readings", [3_000, 6_000])
-@pytest.mark.parametrize("job", [feed_audits.lateness_tradeoff])
+@pytest.mark.parametrize("job", [feed_audits.lateness_tradeoff, feed_audits.reading_quality_daily])
 def test_audits_group_only_a_bounded_share_in_a_task(plan_for_readings, job, n_readings):
     plan = plan_for_readings(job, n_readings)
     steps = operators(plan)

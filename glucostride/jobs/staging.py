@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 
 from glucostride import schemas, settings
 from glucostride.functions import epoch
-from glucostride.operators.groups import running_sums, split_by_size
-from glucostride.operators.joins import join_to
+from glucostride.functions.measures import total
+from glucostride.operators.groups import running_sums, split_by_size, tasks_for
+from glucostride.operators.joins import estimated_counts, join_to
 from glucostride.operators.readings import unusable, usable
+from glucostride.operators.unpacking import read_files
 from glucostride.sources.table import Table
 from glucostride.workspace import materialize
 
 _FILE = ["device", "minute"]
+# Gzip packs at most about a thousand to one, so such a file holds a few megabytes at worst.
+_SHORT_FILE_BYTES = 4096
 
 
 def stage_readings(
@@ -38,14 +42,14 @@ def stage_readings(
     quarantine.replace(unusable(raw).unionByName(shifted_out))
 
     shifted = readings.where(epoch.is_plausible(time)).withColumn("time", time)
-    line = F.to_json(F.struct(*schemas.RECORD_FIELDS), {"ignoreNullFields": "false"})
-    lines = join_to(shifted, _devices(shifted), ["account"]).select(
-        "device", epoch.floor_to(time, epoch.MINUTE).alias("minute"), line.alias("line")
+    records = join_to(shifted, _devices(shifted), ["account"]).select(
+        "device", epoch.floor_to(time, epoch.MINUTE).alias("minute"), *schemas.RECORD_FIELDS
     )
+    n_tasks = tasks_for(raw.sparkSession, raw.count())
     device, minute = map(F.col, _FILE)
     name_parts = (F.lit(folder), device % n_shards, F.floor(device / n_shards), minute)
     objects.replace(
-        _packed(lines).select(
+        _packed(records, n_tasks).select(
             F.lit(bucket).alias("bucket_name"),
             F.format_string("%s/records_%d_%d_%d.gz", *name_parts).alias("object_name"),
             F.octet_length("gz_bytes").cast("bigint").alias("size_bytes"),
@@ -55,27 +59,55 @@ def stage_readings(
     )
 
 
+def describe_files(objects: DataFrame) -> DataFrame:
+    """Unpack and parse staged files, and sum up the lines of each.
+
+    A short file is parsed where it is read, so that only its values are shuffled, and only once.
+    """
+
+    def content(chosen: Column) -> DataFrame:
+        return objects.where(chosen).select("object_name", "gz_bytes")
+
+    def summed(lines: DataFrame) -> DataFrame:
+        return lines.groupBy("object_name", "account").agg(
+            F.count("*").alias("n_lines"),
+            F.min("epoch_time").alias("first_time"),
+            F.max("epoch_time").alias("last_time"),
+            total("steps_count").alias("total_steps"),
+            F.avg("glucose_level").alias("avg_glucose"),
+        )
+
+    is_short = F.col("size_bytes") <= _SHORT_FILE_BYTES
+    n_tasks = tasks_for(objects.sparkSession, objects.count())
+    short = read_files(content(is_short), deal_out=False).repartition(n_tasks, "object_name")
+    return summed(short).unionByName(summed(read_files(content(~is_short))))
+
+
 def _devices(readings: DataFrame) -> DataFrame:
     accounts = readings.select("account").distinct().withColumn("one", F.lit(1))
     numbered = running_sums(accounts, [], "account", ["one"])
     return materialize(numbered.select("account", (F.col("one_so_far") - 1).alias("device")))
 
 
-def _packed(lines: DataFrame) -> DataFrame:
-    """Each file's `gz_bytes`. A crowded file is packed by many tasks, as a series of members."""
-    small, crowded = split_by_size(lines, _FILE)
-    files = _members(small)
+def _packed(records: DataFrame, n_tasks: int) -> DataFrame:
+    """Each file's `gz_bytes`. A crowded file is packed by many tasks, as a series of members.
+
+    The other records are shuffled before they become JSON, in shares that sort without spilling.
+    """
+    small, crowded = split_by_size(records, _FILE, materialize(estimated_counts(records, _FILE)))
+    files = _members(small.repartition(n_tasks, *_FILE))
     if crowded is None:
         return files
-    limit = F.lit(settings.max_group_rows(lines.sparkSession))
+    limit = F.lit(settings.max_group_rows(records.sparkSession))
     blocks = crowded.withColumn("n", F.call_function("div", F.monotonically_increasing_id(), limit))
     joined = _members(blocks, "n").groupBy(*_FILE).agg(F.listagg("gz_bytes").alias("gz_bytes"))
     return files.unionByName(joined)
 
 
-def _members(lines: DataFrame, *also: str) -> DataFrame:
-    text = F.concat(F.array_join(F.collect_list("line"), "\n"), F.lit("\n"))
-    texts = lines.groupBy(*_FILE, *also).agg(text.cast("binary").alias("text"))
+def _members(records: DataFrame, *also: str) -> DataFrame:
+    line = F.to_json(F.struct(*schemas.RECORD_FIELDS), {"ignoreNullFields": "false"})
+    text = F.concat(F.array_join(F.collect_list(line), "\n"), F.lit("\n"))
+    texts = records.groupBy(*_FILE, *also).agg(text.cast("binary").alias("text"))
     return texts.select(*_FILE, _gzipped(F.col("text")).alias("gz_bytes"))
 
 

@@ -32,7 +32,7 @@ _BLOCK = pa.schema(
 )
 
 
-def read_files(objects: DataFrame) -> DataFrame:
+def read_files(objects: DataFrame, deal_out: bool = True) -> DataFrame:
     """Replace each row's `gz_bytes` by one row per line, decoded as a reading.
 
     `file_status` is 'ok', 'no_content' or 'damaged', and `n_bytes` is the unpacked size. A file
@@ -41,11 +41,13 @@ def read_files(objects: DataFrame) -> DataFrame:
 
     A gzip file can't be split, so its lines are dealt out in small blocks before they are parsed.
     That keeps tasks even, however long a file is and however many files one account sends.
+    Files that are known to be short and evenly spread can do without `deal_out` and its shuffle.
     """
     kept = [column for column in objects.schema if column.name != "gz_bytes"]
     schema = StructType(kept + from_arrow_schema(_BLOCK).fields)
+    blocks = objects.mapInArrow(_unpack, schema)
     lines = (
-        spread(objects.mapInArrow(_unpack, schema))
+        (spread(blocks) if deal_out else blocks)
         .select("*", F.posexplode_outer("lines").alias("position", "line"))
         .select(
             *(column.name for column in kept),

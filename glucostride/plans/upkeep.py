@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glucostride.functions import epoch
-from glucostride.functions.measures import total
 from glucostride.jobs import archive, recovery, retention, staging
 from glucostride.operators.joins import union_all
 from glucostride.operators.parsing import parse_lines
 from glucostride.operators.readings import with_day
-from glucostride.operators.unpacking import read_files
 from glucostride.operators.windows import mean_level
 from glucostride.plans.inputs import BUCKET, FOLDER, N_SHARDS, usable_readings
 from glucostride.sources.datasets import read_table, table_path
@@ -110,11 +108,4 @@ def stage_archive_as_feed(
     objects = Table(spark, table_path(work, "bucket_objects"))
     raw, quarantine = read_table(spark, data_dir, "readings"), Table(spark, f"{work}/quarantine")
     staging.stage_readings(raw, objects, quarantine, bucket, folder, n_shards, shift)
-    lines = read_files(objects.read().select("object_name", "gz_bytes"))
-    return lines.groupBy("object_name", "account").agg(
-        F.count("*").alias("n_lines"),
-        F.min("epoch_time").alias("first_time"),
-        F.max("epoch_time").alias("last_time"),
-        total("steps_count").alias("total_steps"),
-        F.avg("glucose_level").alias("avg_glucose"),
-    )
+    return staging.describe_files(objects.read())

@@ -1,11 +1,13 @@
 """What the upkeep jobs leave on disk. The faulty rows and messages are made up for the tests."""
 
 import json
+import re
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 
+from glucostride import settings
 from glucostride.jobs.retention import expire_readings
 from glucostride.operators.readings import with_day
 from glucostride.plans import ingesting, recommending, topic_streams, upkeep
@@ -98,6 +100,40 @@ def test_a_staged_archive_can_be_ingested_as_a_feed(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{staged}/quarantine"), "reason") == [("bad_account",)]
 
 
+def test_staging_short_files_shuffles_values_and_no_json(spark, tmp_path, monkeypatch, capsys):
+    replace = Table.replace
+
+    def explained(table, rows):
+        rows.explain("formatted")
+        return replace(table, rows)
+
+    def shuffled(plan):
+        return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", re.sub(r"#\d+L?", "", plan))
+
+    monkeypatch.setattr(Table, "replace", explained)
+    data_dir = add_rows(tmp_path, readings=[reading("a", n) for n in range(200)])
+    files = upkeep.stage_archive_as_feed(spark, data_dir)
+    packing = shuffled(capsys.readouterr().out)
+    assert packing == ["[device, minute, account, time, steps_count, glucose_level]"]
+    files.explain("formatted")
+    reading_back = shuffled(capsys.readouterr().out)
+    assert reading_back[0] == "[object_name, account, epoch_time, steps_count, glucose_level]"
+
+
+@pytest.mark.parametrize("limit", [500, 100_000], ids=["crowded", "not crowded"])
+def test_long_and_short_staged_files_are_read_back_whole(spark, configure, tmp_path, limit):
+    configure({settings.GROUP_ROWS: limit})
+    rows = [reading("a", n / 64, n) for n in range(3_000)] + [reading("b", 1, 2, None)]
+    data_dir, staged = add_rows(tmp_path, readings=rows), f"{tmp_path}/staged"
+    files = upkeep.stage_archive_as_feed(spark, data_dir, shift=0, work_dir=staged)
+    assert rows_of(files.drop("object_name")) == [
+        ("a", 3_000, MIDNIGHT, MIDNIGHT + 2_999 / 64, sum(range(3_000)), 100),
+        ("b", 1, MIDNIGHT + 1, MIDNIGHT + 1, 2, None),
+    ]
+    sizes = rows_of(spark.read.parquet(f"{staged}/bucket_objects.parquet"), "size_bytes")
+    assert sizes[0] < (1_000,) and sizes[1] > (10_000,)
+
+
 def test_only_wrapped_glued_and_plainly_mistyped_lines_are_recovered(spark, tmp_path):
     def record(time=5, **fields):
         return json.dumps({"account": "a", "time": time, **fields})

@@ -1,5 +1,6 @@
 """An inverted index with BM25 weights over one shard, and the scoring of many queries at once."""
 
+from copy import copy
 from dataclasses import dataclass
 
 import numpy as np
@@ -91,6 +92,15 @@ class QueryBatch:
         self._n_posted, self._posting_offsets = asked, offsets_of(asked)
         self._posted_queries = query[~dense][np.argsort(terms[~dense], kind="stable")]
 
+    def among(self, chosen: np.ndarray) -> "QueryBatch":
+        """The queries at which the mask `chosen` is set."""
+        fewer, kept = copy(self), chosen[self._posted_queries]
+        fewer._matrix = self._matrix[chosen]
+        fewer._posted_queries = offsets_of(chosen)[self._posted_queries[kept]]
+        fewer._posting_offsets = offsets_of(kept)[self._posting_offsets]
+        fewer._n_posted = np.diff(fewer._posting_offsets)
+        return fewer
+
     def scores(self, terms: np.ndarray, weights: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """A row for each query, with the scores of the documents that have these weighted terms."""
         document, column, weights = owners(offsets), self._column[terms], weights.astype(np.float32)

@@ -1,8 +1,11 @@
 """Filling windows with their seeds' best unused BM25 neighbours in a corpus of many shards.
 
 A window's seed is known only once the window before it is full, so many chains of windows grow side
-by side. In each pass, the seeds of all chains are scored against every unused document. The chains
-then take turns, and one whose neighbours have gone to others asks again in the next pass.
+by side. In each pass, all unused documents are ranked for the seeds of all chains. The chains then
+take turns, and one whose neighbours have gone to others asks again in the next pass.
+
+No document scores more than the sum of its own weights, so it isn't scored for seeds that already
+have enough hits above that. The rankings stay exact, and their cost quadratic in the corpus.
 """
 
 from collections.abc import Iterator
@@ -13,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from glucostride.llm.arrays import offsets_of
 from glucostride.llm.bm25 import CorpusStatistics, QueryBatch
 from glucostride.llm.frames import stored
 from glucostride.llm.texts import binary_array, chunks, flat_bytes
@@ -26,6 +30,8 @@ _DOCUMENTS_AT_ONCE = 512
 # A hit is the 31 bits of a score and then a document's inverted number, so the greatest is best.
 _NUMBER_BITS = 33
 _LAST_NUMBER = 2**_NUMBER_BITS - 1
+# Sums beyond this may be rounded up in 32-bit floats.
+_LAST_EXACT_SCORE = 2**24
 
 
 @dataclass
@@ -77,17 +83,13 @@ class CorpusIndex:
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             asked, bits = shared.value
             batch, is_unused = QueryBatch(asked, statistics), np.unpackbits(bits).view(bool)
-            best, n_scored = np.zeros((len(asked), 0), np.uint64), 0
+            best, n_ranked = np.zeros((len(asked), 0), np.uint64), 0
             for chunk in chunks(batches, "terms"):
                 left = chunk.filter(is_unused[chunk["number"].to_numpy()])
-                n_scored += len(left)
-                for first in range(0, len(left), _DOCUMENTS_AT_ONCE):
-                    block = left.slice(first, _DOCUMENTS_AT_ONCE)
-                    best = np.hstack([best, _hits(batch, block, id_type)])
-                    best.partition(max(best.shape[1] - depth, 0))
-                    best = best[:, -depth:]
+                n_ranked += len(left)
+                best = _best_hits(best, depth, batch, left, id_type)
             # Below the last hit of a task that has more, a better document could be missing.
-            floor = best.min(axis=1) if n_scored > depth else np.zeros(len(asked), np.uint64)
+            floor = best.min(axis=1) if n_ranked > depth else np.zeros(len(asked), np.uint64)
             hits = binary_array(best.flatten(), np.arange(len(asked) + 1) * best.shape[1])
             yield pa.record_batch({"hits": hits, "floor": floor.view(np.int64)})
 
@@ -147,14 +149,51 @@ def chained(index: CorpusIndex, n_shards: int, window: int, query_terms: int | N
     return union_all(placed)
 
 
-def _hits(batch: QueryBatch, documents: pa.RecordBatch, id_type: np.dtype) -> np.ndarray:
+def _best_hits(
+    best: np.ndarray, depth: int, batch: QueryBatch, documents: pa.RecordBatch, id_type: np.dtype
+) -> np.ndarray:
+    """For each query, the `depth` best among its hits so far and `documents`, the least first."""
+    for block, ceiling in _heaviest_first(documents):
+        if best.shape[1] < depth:
+            best = _merged(best, _scores(batch, block, id_type), block, depth)
+            continue
+        to_beat = (best[:, 0] >> _NUMBER_BITS).astype(np.uint32).view(np.float32)
+        in_reach = to_beat <= ceiling
+        if not in_reach.any():
+            break
+        scores = _scores(batch if in_reach.all() else batch.among(in_reach), block, id_type)
+        gains = scores.max(axis=1) >= to_beat[in_reach]
+        gaining = np.flatnonzero(in_reach)[gains]
+        best[gaining] = _merged(best[gaining], scores[gains], block, depth)
+    return best
+
+
+def _heaviest_first(documents: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, float]]:
+    """Blocks of documents of similar total weight, each with a score that none of them exceeds."""
+    weights, offsets = flat_bytes(documents["weights"])
+    totals = np.diff(offsets_of(weights.view(np.uint16))[offsets // 2])
+    order = np.argsort(-totals)
+    for first in range(0, len(order), _DOCUMENTS_AT_ONCE):
+        heaviest = int(totals[order[first]])
+        ceiling = heaviest if heaviest <= _LAST_EXACT_SCORE else np.inf
+        yield documents.take(order[first : first + _DOCUMENTS_AT_ONCE]), ceiling
+
+
+def _scores(batch: QueryBatch, documents: pa.RecordBatch, id_type: np.dtype) -> np.ndarray:
     terms, offsets = flat_bytes(documents["terms"])
     weights, _ = flat_bytes(documents["weights"])
-    scores = batch.scores(terms.view(id_type), weights.view(np.uint16), offsets // id_type.itemsize)
+    return batch.scores(terms.view(id_type), weights.view(np.uint16), offsets // id_type.itemsize)
+
+
+def _merged(
+    best: np.ndarray, scores: np.ndarray, documents: pa.RecordBatch, depth: int
+) -> np.ndarray:
     hits = scores.view(np.uint32).astype(np.uint64)
     hits <<= _NUMBER_BITS
     hits |= (_LAST_NUMBER - documents["number"].to_numpy()).astype(np.uint64)
-    return hits
+    best = np.hstack([best, hits])
+    best.partition(max(best.shape[1] - depth, 0))
+    return best[:, -depth:]
 
 
 def _places(chains: list[_Chain]) -> pa.Table:

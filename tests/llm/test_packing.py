@@ -18,6 +18,7 @@ from glucostride.llm import bm25, neighbours, queries, tokenizing
 from glucostride.llm.arrays import offsets_of
 from glucostride.llm.bm25 import CorpusStatistics, InvertedIndex
 from glucostride.llm.packing import pack_documents, training_sequences
+from glucostride.llm.texts import binary_array
 from glucostride.llm.tokenizing import TextEncoder
 from tests.llm.building import documents, odd_rows, prose
 
@@ -145,6 +146,34 @@ def test_a_batch_of_queries_scores_common_and_rare_terms_as_the_index_does(monke
     assert scores / 1024 == pytest.approx(np.array([*map(index.scores, asked)]), abs=15 / 2048)
 
 
+@pytest.mark.parametrize("depth", [1, 5, 40])
+def test_documents_too_light_to_rank_are_not_scored_and_no_hit_is_lost(monkeypatch, depth):
+    monkeypatch.setattr(bm25, "_MAX_DENSE_TERMS", 30)
+    monkeypatch.setattr(neighbours, "_DOCUMENTS_AT_ONCE", 16)
+    random = np.random.default_rng(3)
+    texts = [random.integers(100, size=2 ** (n % 8), dtype=np.uint16) for n in range(200)] * 3
+    distinct = [np.unique(text) for text in texts]
+    statistics = CorpusStatistics(600, 32.0, np.bincount(np.concatenate(distinct)))
+    index = InvertedIndex(np.concatenate(texts), offsets_of([*map(len, texts)]), statistics)
+    terms, weights, offsets = index.weighted_terms()
+    batch, score, n_scored = bm25.QueryBatch(distinct[:50], statistics), bm25.QueryBatch.scores, []
+    expected = np.argsort(-batch.scores(terms, weights, offsets), kind="stable")[:, :depth]
+
+    def counting(*arguments):
+        scores = score(*arguments)
+        n_scored.append(scores.size)
+        return scores
+
+    monkeypatch.setattr(bm25.QueryBatch, "scores", counting)
+    columns = [np.arange(600), binary_array(terms, offsets), binary_array(weights, offsets)]
+    rows = pa.record_batch(columns, ["number", "terms", "weights"])
+    best = np.zeros((50, 0), np.uint64)
+    for chunk in (rows[350:], rows[:0], rows[:350]):
+        best = neighbours._best_hits(best, depth, batch, chunk, terms.dtype)
+    assert (~np.sort(best)[:, ::-1] & neighbours._LAST_NUMBER).tolist() == expected.tolist()
+    assert sum(n_scored) < 0.8 * 50 * 600
+
+
 @pytest.mark.parametrize("doc_ids", [range(1000), [7] * 1000, [None] * 1000])
 def test_copies_of_one_text_are_split_over_shards_whatever_their_ids(spark, doc_ids):
     copies = documents(spark, [(doc_id, "one and the same text") for doc_id in doc_ids])

@@ -2,10 +2,11 @@
 
 from copy import copy
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
-from glucostride.llm.arrays import counted, offsets_of, owners, ranges, slices_of_size
+from glucostride.llm.arrays import counted, offsets_of, owners, ranges, run_starts, slices_of_size
 
 # The customary constants of BM25: how soon repeats of a term saturate, and how much length counts.
 _K1 = 1.2
@@ -16,6 +17,11 @@ _WEIGHT_STEPS = 1024
 _DENSE_SHARE = 0.002
 _MAX_DENSE_TERMS = 2048
 _POSTINGS_AT_ONCE = 250_000
+# Texts are sorted into kinds by their most common terms. That saves time, and changes no score.
+_MAX_KINDS = 6
+_QUERIES_PER_KIND = 128
+_TELLING_TERMS = 256
+_KIND_ITERATIONS = 5
 
 
 @dataclass(frozen=True)
@@ -75,44 +81,114 @@ class InvertedIndex:
         )
 
 
-class QueryBatch:
-    """Queries of distinct terms. Common terms are scored as a matrix, all others by postings."""
+class Kinds:
+    """Clusters of texts that use like terms, such as languages, by k-means over some queries."""
 
     def __init__(self, queries: list[np.ndarray], statistics: CorpusStatistics):
-        terms, query = np.concatenate(queries), owners(offsets_of([*map(len, queries)]))
+        terms, offsets = np.concatenate(queries), offsets_of([*map(len, queries)])
         asked = np.bincount(terms, minlength=len(statistics.document_frequency))
-        share = asked / len(queries) * statistics.document_frequency / statistics.n_documents
-        common = np.argsort(-share)[: min(np.sum(share >= _DENSE_SHARE), _MAX_DENSE_TERMS)]
-        self._column = np.full(len(asked), -1, np.int32)
-        self._column[common] = np.arange(len(common))
-        dense = self._column[terms] >= 0
-        self._matrix = np.zeros((len(queries), len(common)), np.float32)
-        self._matrix[query[dense], self._column[terms[dense]]] = 1
-        asked[common] = 0
-        self._n_posted, self._posting_offsets = asked, offsets_of(asked)
-        self._posted_queries = query[~dense][np.argsort(terms[~dense], kind="stable")]
+        telling = np.argsort(-asked)[:_TELLING_TERMS]
+        self._column = np.full(len(asked), _TELLING_TERMS, np.int32)
+        self._column[telling] = np.arange(len(telling))
+        points = self._points(terms, offsets)
+        n_kinds = min(-(-len(queries) // _QUERIES_PER_KIND), _MAX_KINDS)
+        kinds = np.arange(len(queries)) * n_kinds // len(queries)
+        for _ in range(_KIND_ITERATIONS):
+            sums = (kinds == np.unique(kinds)[:, None]).astype(np.float32) @ points
+            self._centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)
+            kinds = np.argmax(points @ self._centres.T, axis=1)
+        self.of_queries: np.ndarray = kinds
+
+    def of(self, terms: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The kind of each of the texts that have these distinct terms."""
+        return np.argmax(self._points(terms, offsets) @ self._centres.T, axis=1)
+
+    def _points(self, terms: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        points = np.zeros((len(offsets) - 1, _TELLING_TERMS + 1), np.float32)
+        cells = np.repeat(np.arange(0, points.size, points.shape[1]), np.diff(offsets))
+        cells += self._column.take(terms)
+        points.reshape(-1)[cells] = 1
+        return points[:, :-1]
+
+
+class QueryBatch:
+    """Queries of distinct terms. Common terms are scored as a matrix, all others by postings.
+
+    Each run of queries with equal `kinds` has a matrix of its own, of the terms common in that run.
+    """
+
+    def __init__(
+        self,
+        queries: list[np.ndarray],
+        statistics: CorpusStatistics,
+        kinds: np.ndarray | None = None,
+    ):
+        terms, offsets = np.concatenate(queries), offsets_of([*map(len, queries)])
+        self._runs = np.append([0] if kinds is None else run_starts(kinds), len(queries))
+        frequency = statistics.document_frequency
+        runs = np.split(terms, offsets[self._runs[1:-1]])
+        self._asked = np.array([np.bincount(run, minlength=len(frequency)) for run in runs])
+        # By term, and so within a term by run.
+        self._askers = owners(offsets).astype(np.int32)[np.argsort(terms, kind="stable")]
+        self._lay_out(frequency / statistics.n_documents)
+
+    def suited_to(self, terms: np.ndarray, offsets: np.ndarray) -> "QueryBatch":
+        """The same queries, quicker to score documents like those that have these terms."""
+        suited = copy(self)
+        suited._lay_out(np.bincount(terms, minlength=len(self._column)) / (len(offsets) - 1))
+        return suited
 
     def among(self, chosen: np.ndarray) -> "QueryBatch":
         """The queries at which the mask `chosen` is set."""
-        fewer, kept = copy(self), chosen[self._posted_queries]
-        fewer._matrix = self._matrix[chosen]
-        fewer._posted_queries = offsets_of(chosen)[self._posted_queries[kept]]
+        fewer, kept, places = copy(self), chosen[self._posted_queries], offsets_of(chosen)
+        masks = np.split(chosen, self._runs[1:-1])
+        fewer._runs = places[self._runs]
+        fewer._matrices = [matrix[mask] for matrix, mask in zip(self._matrices, masks)]
+        fewer._posted_queries = places[self._posted_queries[kept]]
         fewer._posting_offsets = offsets_of(kept)[self._posting_offsets]
         fewer._n_posted = np.diff(fewer._posting_offsets)
         return fewer
 
     def scores(self, terms: np.ndarray, weights: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """A row for each query, with the scores of the documents that have these weighted terms."""
-        document, column, weights = owners(offsets), self._column[terms], weights.astype(np.float32)
-        n_documents, dense = len(offsets) - 1, column >= 0
-        matrix = np.zeros((n_documents, self._matrix.shape[1]), np.float32)
-        matrix[document[dense], column[dense]] = weights[dense]
-        scores = self._matrix @ matrix.T
-        rare = np.flatnonzero(self._n_posted[terms])
+        document, terms, weights = owners(offsets), terms.astype(int), weights.astype(np.float32)
+        n_documents, n_queries = len(offsets) - 1, self._runs[-1]
+        # The last row takes the terms that are in no matrix.
+        by_term = np.zeros((self._n_columns + 1, n_documents), np.float32)
+        by_term.reshape(-1)[self._column[terms] * n_documents + document] = weights
+        # A document's scores lie together, because its postings are added one after the other.
+        scores = np.empty((n_documents, n_queries), np.float32)
+        for run, matrix, columns in zip(pairwise(self._runs), self._matrices, self._columns):
+            np.matmul(by_term[columns].T, matrix.T, out=scores[:, slice(*run)])
+        rare = np.flatnonzero(self._n_posted[terms] > 0)
         sizes = self._n_posted[terms[rare]]
         for part in slices_of_size(sizes, _POSTINGS_AT_ONCE):
             at, size = rare[part], sizes[part]
-            query = self._posted_queries[ranges(self._posting_offsets[terms[at]], size)]
-            cells = query * n_documents + np.repeat(document[at], size)
+            cells = self._posted_queries[ranges(self._posting_offsets[terms[at]], size)]
+            cells += np.repeat(document[at] * n_queries, size)
             np.add.at(scores.reshape(-1), cells, np.repeat(weights[at], size))
-        return scores
+        return scores.T
+
+    def _lay_out(self, document_share: np.ndarray) -> None:
+        """Choose each run's matrix, given the share of the documents that have each term."""
+        totals = self._asked.sum(axis=0)
+        starts, posted = offsets_of(totals)[:-1], np.ones(len(self._askers), bool)
+        self._matrices, commons = [], []
+        for (first, last), asked in zip(pairwise(self._runs), self._asked):
+            share = asked / (last - first) * document_share
+            common = np.flatnonzero(share >= _DENSE_SHARE)
+            common = common[np.argsort(-share[common])[:_MAX_DENSE_TERMS]]
+            at = ranges(starts[common], asked[common])
+            matrix = np.zeros((last - first, len(common)), np.float32)
+            matrix[self._askers[at] - first, owners(offsets_of(asked[common]))] = 1
+            posted[at] = False
+            totals[common] -= asked[common]
+            starts += asked
+            self._matrices.append(matrix)
+            commons.append(common)
+        dense = np.unique(np.concatenate(commons))
+        self._n_columns, self._column = len(dense), np.full(len(totals), len(dense))
+        self._column[dense] = np.arange(len(dense))
+        self._columns = [self._column[common] for common in commons]
+        self._n_posted, self._posting_offsets = totals, offsets_of(totals)
+        self._posted_queries = self._askers[posted].astype(int)

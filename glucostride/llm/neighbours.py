@@ -5,33 +5,41 @@ by side. In each pass, all unused documents are ranked for the seeds of all chai
 take turns, and one whose neighbours have gone to others asks again in the next pass.
 
 No document scores more than the sum of its own weights, so it isn't scored for seeds that already
-have enough hits above that. The rankings stay exact, and their cost quadratic in the corpus.
+have enough hits above that. Seeds and documents are also sorted into kinds, because those of unlike
+kinds share few terms. The rankings stay exact, and their cost quadratic in the corpus.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from glucostride.llm.arrays import offsets_of
-from glucostride.llm.bm25 import CorpusStatistics, QueryBatch
+from glucostride.llm.arrays import counted, offsets_of, ranges
+from glucostride.llm.bm25 import CorpusStatistics, Kinds, QueryBatch
 from glucostride.llm.frames import stored
 from glucostride.llm.texts import binary_array, chunks, flat_bytes
 from glucostride.operators.joins import union_all
+from glucostride.workspace import cached
 
 _WINDOWS_PER_CHAIN = 16
 # These bound the memory of a pass. What doesn't fit into one pass is left to the next.
 _CHAINS_AT_ONCE = 4096
 _HITS_AT_ONCE = 4_000_000
 _DOCUMENTS_AT_ONCE = 512
+# So many documents of a kind tell well enough which terms are common in it.
+_DOCUMENTS_TO_SUIT = 200
+# Dropping queries from a batch copies it, which pays once no more than this share would be left.
+_SHARE_WORTH_A_COPY = 0.85
 # A hit is the 31 bits of a score and then a document's inverted number, so the greatest is best.
 _NUMBER_BITS = 33
 _LAST_NUMBER = 2**_NUMBER_BITS - 1
 # Sums beyond this may be rounded up in 32-bit floats.
 _LAST_EXACT_SCORE = 2**24
+_WITH_TOTAL = "number bigint, doc_tokens bigint, terms binary, weights binary, total bigint"
 
 
 @dataclass
@@ -64,6 +72,24 @@ class CorpusIndex:
         numbers, tokens = self.documents.select("number", "doc_tokens").toArrow().columns
         return np.bincount(numbers.to_numpy(), tokens.to_numpy()).astype(np.int64)
 
+    @contextmanager
+    def narrowed(self, unused: np.ndarray) -> Iterator["CorpusIndex"]:
+        """The index of the `unused` documents alone, on the executors during a `with` block.
+
+        Each task has its heaviest documents first, so that it finds most of its hits early.
+        """
+        bits = np.packbits(unused)
+
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for left in _marked(batches, bits):
+                yield left.append_column("total", pa.array(_total_weights(left)))
+
+        tasks = self.documents.sparkSession.sparkContext.defaultParallelism
+        rows = self.documents.select("number", "doc_tokens", "terms", "weights").coalesce(tasks)
+        ordered = rows.mapInArrow(keep, _WITH_TOTAL).sortWithinPartitions(F.desc("total"))
+        with cached(ordered.drop("total")) as left:
+            yield replace(self, documents=left)
+
     def queries(self, seeds: list[int], query_terms: int | None) -> list[np.ndarray]:
         """The terms of each seed, or the `query_terms` that weigh most in it."""
         wanted = self.documents.where(f"number IN ({','.join(map(str, seeds))})")
@@ -78,16 +104,22 @@ class CorpusIndex:
         context = self.documents.sparkSession.sparkContext
         tasks, statistics, id_type = context.defaultParallelism, self.statistics, self.id_type
         depth = max(_HITS_AT_ONCE // (tasks * len(queries)), 1)
-        shared = context.broadcast((queries, np.packbits(unused)))
+        kinds = Kinds(queries, statistics)
+        by_kind = np.argsort(kinds.of_queries, kind="stable")
+        shared = context.broadcast(([queries[at] for at in by_kind], kinds, np.packbits(unused)))
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            asked, bits = shared.value
-            batch, is_unused = QueryBatch(asked, statistics), np.unpackbits(bits).view(bool)
+            asked, kinds, bits = shared.value
+            batch, suited = QueryBatch(asked, statistics, np.sort(kinds.of_queries)), {}
             best, n_ranked = np.zeros((len(asked), 0), np.uint64), 0
-            for chunk in chunks(batches, "terms"):
-                left = chunk.filter(is_unused[chunk["number"].to_numpy()])
+            for left in _marked(batches, bits):
                 n_ranked += len(left)
-                best = _best_hits(best, depth, batch, left, id_type)
+                kind_of = kinds.of(*_terms(left, id_type))
+                for kind in np.unique(kind_of):
+                    alike = left.filter(kind_of == kind)
+                    if kind not in suited and len(alike) >= _DOCUMENTS_TO_SUIT:
+                        suited[kind] = batch.suited_to(*_terms(alike, id_type))
+                    best = _best_hits(best, depth, suited.get(kind, batch), alike, id_type)
             # Below the last hit of a task that has more, a better document could be missing.
             floor = best.min(axis=1) if n_ranked > depth else np.zeros(len(asked), np.uint64)
             hits = binary_array(best.flatten(), np.arange(len(asked) + 1) * best.shape[1])
@@ -98,10 +130,10 @@ class CorpusIndex:
         hits, floors = postings.mapInArrow(search, "hits binary, floor bigint").toArrow().columns
         shared.destroy()
         floors = floors.to_numpy().view(np.uint64).reshape(-1, len(queries)).max(axis=0)
-        for query, floor in enumerate(floors):
+        for query in np.argsort(by_kind):
             rows = range(query, len(hits), len(queries))
             merged = np.frombuffer(b"".join(hits[row].as_py() for row in rows), np.uint64)
-            certain = np.sort(merged[merged >= floor])[::-1]
+            certain = np.sort(merged[merged >= floors[query]])[::-1]
             yield (~certain & _LAST_NUMBER).astype(np.int64)
 
 
@@ -139,39 +171,48 @@ def chained(index: CorpusIndex, n_shards: int, window: int, query_terms: int | N
     for first in range(0, n_shards, step):
         shards = range(first, min(first + step, n_shards))
         chains = [_Chain(shard) for _ in range(per_shard) for shard in shards]
-        while growing := seeded(chains):
-            queries = index.queries([chain.seed for chain in growing], query_terms)
-            for chain, ranking in zip(growing, index.rankings(queries, unused)):
-                fill(chain, ranking)
-            pa.default_memory_pool().release_unused()
+        with index.narrowed(unused) as left:
+            while growing := seeded(chains):
+                queries = left.queries([chain.seed for chain in growing], query_terms)
+                for chain, ranking in zip(growing, left.rankings(queries, unused)):
+                    fill(chain, ranking)
+                pa.default_memory_pool().release_unused()
         if any(chain.numbers for chain in chains):
             placed.append(stored(spark.createDataFrame(_places(chains))))
     return union_all(placed)
 
 
+def _marked(batches: Iterator[pa.RecordBatch], bits: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Chunks of the documents whose numbers are set in the packed `bits`."""
+    is_set = np.unpackbits(bits).view(bool)
+    for chunk in chunks(batches, "terms"):
+        yield chunk.filter(is_set[chunk["number"].to_numpy()])
+
+
 def _best_hits(
     best: np.ndarray, depth: int, batch: QueryBatch, documents: pa.RecordBatch, id_type: np.dtype
 ) -> np.ndarray:
     """For each query, the `depth` best among its hits so far and `documents`, the least first."""
+    asking = np.arange(len(best))
     for block, ceiling in _heaviest_first(documents):
+        numbers = block["number"].to_numpy()
         if best.shape[1] < depth:
-            best = _merged(best, _scores(batch, block, id_type), block, depth)
+            best = _merged(best, _hits(_scores(batch, block, id_type), numbers), depth)
             continue
-        to_beat = (best[:, 0] >> _NUMBER_BITS).astype(np.uint32).view(np.float32)
+        to_beat = (best[asking, 0] >> _NUMBER_BITS).astype(np.uint32).view(np.float32)
         in_reach = to_beat <= ceiling
         if not in_reach.any():
             break
-        scores = _scores(batch if in_reach.all() else batch.among(in_reach), block, id_type)
-        gains = scores.max(axis=1) >= to_beat[in_reach]
-        gaining = np.flatnonzero(in_reach)[gains]
-        best[gaining] = _merged(best[gaining], scores[gains], block, depth)
+        if in_reach.mean() <= _SHARE_WORTH_A_COPY:
+            batch, asking, to_beat = batch.among(in_reach), asking[in_reach], to_beat[in_reach]
+        gains, hits = _contenders(_scores(batch, block, id_type), numbers, to_beat)
+        best[asking[gains]] = _merged(best[asking[gains]], hits, depth)
     return best
 
 
 def _heaviest_first(documents: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, float]]:
     """Blocks of documents of similar total weight, each with a score that none of them exceeds."""
-    weights, offsets = flat_bytes(documents["weights"])
-    totals = np.diff(offsets_of(weights.view(np.uint16))[offsets // 2])
+    totals = _total_weights(documents)
     order = np.argsort(-totals)
     for first in range(0, len(order), _DOCUMENTS_AT_ONCE):
         heaviest = int(totals[order[first]])
@@ -179,18 +220,44 @@ def _heaviest_first(documents: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch,
         yield documents.take(order[first : first + _DOCUMENTS_AT_ONCE]), ceiling
 
 
-def _scores(batch: QueryBatch, documents: pa.RecordBatch, id_type: np.dtype) -> np.ndarray:
+def _total_weights(documents: pa.RecordBatch) -> np.ndarray:
+    weights, offsets = flat_bytes(documents["weights"])
+    return np.diff(offsets_of(weights.view(np.uint16))[offsets // 2])
+
+
+def _terms(documents: pa.RecordBatch, id_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     terms, offsets = flat_bytes(documents["terms"])
+    return terms.view(id_type), offsets // id_type.itemsize
+
+
+def _scores(batch: QueryBatch, documents: pa.RecordBatch, id_type: np.dtype) -> np.ndarray:
+    terms, offsets = _terms(documents, id_type)
     weights, _ = flat_bytes(documents["weights"])
-    return batch.scores(terms.view(id_type), weights.view(np.uint16), offsets // id_type.itemsize)
+    return batch.scores(terms, weights.view(np.uint16), offsets)
 
 
-def _merged(
-    best: np.ndarray, scores: np.ndarray, documents: pa.RecordBatch, depth: int
-) -> np.ndarray:
-    hits = scores.view(np.uint32).astype(np.uint64)
+def _hits(scores: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    hits = scores.view(np.uint32).astype(np.uint64, order="C")
     hits <<= _NUMBER_BITS
-    hits |= (_LAST_NUMBER - documents["number"].to_numpy()).astype(np.uint64)
+    hits |= (_LAST_NUMBER - numbers).astype(np.uint64)
+    return hits
+
+
+def _contenders(
+    scores: np.ndarray, numbers: np.ndarray, to_beat: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The queries with scores of `to_beat` or more, and those hits in rows padded with zeros."""
+    document, query = np.divmod(np.flatnonzero(scores.T >= to_beat), len(scores))
+    found = _hits(scores[query, document], numbers[document])
+    query = query.astype(np.min_scalar_type(len(scores)))
+    gains, counts = counted(query)
+    hits = np.zeros((len(gains), counts.max(initial=0)), np.uint64)
+    cells = ranges(np.arange(len(gains)) * hits.shape[1], counts)
+    hits.reshape(-1)[cells] = found[np.argsort(query, kind="stable")]
+    return gains, hits
+
+
+def _merged(best: np.ndarray, hits: np.ndarray, depth: int) -> np.ndarray:
     best = np.hstack([best, hits])
     best.partition(max(best.shape[1] - depth, 0))
     return best[:, -depth:]

@@ -48,6 +48,17 @@ def fills(pieces):
     return [sum(length for _, length in own) for own in by_sequence.values()]
 
 
+def in_three_languages(n_texts):
+    """The terms, statistics and index of made-up texts whose vocabularies hardly overlap."""
+    random = np.random.default_rng(4)
+    own = [random.integers(60, size=5 + n % 40) + n % 3 * 55 for n in range(n_texts)]
+    texts = [np.append(text, random.integers(200, 400, size=2)).astype(np.uint16) for text in own]
+    distinct = [np.unique(text) for text in texts]
+    statistics = CorpusStatistics(n_texts, 26.0, np.bincount(np.concatenate(distinct)))
+    index = InvertedIndex(np.concatenate(texts), offsets_of([*map(len, texts)]), statistics)
+    return distinct, statistics, index
+
+
 @example(texts=["İ.", "a\u0958."])
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1))
 def test_the_encoder_gives_the_ids_of_the_tokenizer(encoder_and_tokenizer, texts):
@@ -174,6 +185,48 @@ def test_documents_too_light_to_rank_are_not_scored_and_no_hit_is_lost(monkeypat
     assert sum(n_scored) < 0.8 * 50 * 600
 
 
+def test_texts_of_unlike_kinds_get_the_same_scores_from_fewer_products(monkeypatch):
+    distinct, statistics, _ = in_three_languages(900)
+    kinds = bm25.Kinds(distinct, statistics).of_queries
+    asked = [distinct[at] for at in np.argsort(kinds)]
+    terms, offsets = np.concatenate(distinct[::3]), offsets_of([*map(len, distinct[::3])])
+    weights = np.random.default_rng(5).integers(1, 5000, len(terms), np.uint16)
+    multiply, n_products = np.matmul, []
+
+    def counting(left, right, out):
+        n_products.append(out.size * len(right))
+        return multiply(left, right, out=out)
+
+    monkeypatch.setattr(np, "matmul", counting)
+    expected = [np.add.reduceat(np.isin(terms, query) * weights, offsets[:-1]) for query in asked]
+    suited = bm25.QueryBatch(asked, statistics, np.sort(kinds)).suited_to(terms, offsets)
+    for batch in (bm25.QueryBatch(asked, statistics), suited):
+        assert np.array_equal(batch.scores(terms, weights, offsets), expected)
+    assert sum(n_products[1:]) < n_products[0] / 3
+    last = suited.among(np.arange(900) >= 700)
+    assert np.array_equal(last.scores(terms, weights, offsets), expected[700:])
+
+
+def test_a_narrowed_index_holds_only_unused_documents_and_ranks_them_exactly(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_HITS_AT_ONCE", 4000 * spark.sparkContext.defaultParallelism)
+    distinct, statistics, index = in_three_languages(3000)
+    terms, weights, offsets = index.weighted_terms()
+    numbers = np.arange(3000)
+    columns = [numbers, index.lengths, binary_array(terms, offsets), binary_array(weights, offsets)]
+    rows = spark.createDataFrame(pa.table(columns, ["number", "doc_tokens", "terms", "weights"]))
+    whole = neighbours.CorpusIndex(rows.repartition(2), statistics, terms.dtype)
+    unused = (numbers % 5 > 0) & (numbers % 7 > 0)
+    with whole.narrowed(numbers % 5 > 0) as left:
+        assert left.documents.count() == 2400
+        rankings = list(left.rankings(distinct[:400], unused))
+    assert not left.documents.is_cached
+    for query, ranking in zip(distinct[:400], rankings, strict=True):
+        scores = np.add.reduceat(np.isin(terms, query) * weights.astype(int), offsets[:-1])
+        expected = np.argsort(-scores, kind="stable")
+        assert len(ranking) >= 10
+        assert ranking.tolist() == expected[unused[expected]][: len(ranking)].tolist()
+
+
 @pytest.mark.parametrize("doc_ids", [range(1000), [7] * 1000, [None] * 1000])
 def test_copies_of_one_text_are_split_over_shards_whatever_their_ids(spark, doc_ids):
     copies = documents(spark, [(doc_id, "one and the same text") for doc_id in doc_ids])

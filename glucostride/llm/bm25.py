@@ -2,6 +2,7 @@
 
 from copy import copy
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -41,8 +42,12 @@ def term_frequencies(
     terms: np.ndarray, offsets: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs of a document and a term, by document, and the count of each."""
-    pairs, counts = counted(owners(offsets) << 32 | terms)
-    return pairs >> 32, pairs.astype(terms.dtype), counts
+    n_documents, bits = len(offsets) - 1, int(terms.max(initial=0)).bit_length()
+    pair_type = np.int32 if n_documents << bits < 2**31 else np.int64
+    pairs = np.repeat(np.arange(n_documents, dtype=pair_type) << bits, np.diff(offsets))
+    pairs |= terms
+    pairs, counts = counted(pairs)
+    return (pairs >> bits).astype(np.int64), (pairs & 2**bits - 1).astype(terms.dtype), counts
 
 
 class InvertedIndex:
@@ -56,10 +61,12 @@ class InvertedIndex:
         self._weights = (statistics.idf()[self._terms] * saturated).astype(np.float32)
         self._term_offsets = np.searchsorted(documents, np.arange(len(offsets)))
 
+    @cached_property
+    def _postings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The documents and weights of all terms in turn, and the offsets of the terms in them."""
         by_term = np.argsort(self._terms, kind="stable")
-        self._posting_offsets = offsets_of(np.bincount(self._terms))
-        self._posted_documents = documents[by_term]
-        self._posted_weights = self._weights[by_term]
+        offsets = offsets_of(np.bincount(self._terms))
+        return owners(self._term_offsets)[by_term], self._weights[by_term], offsets
 
     def weighted_terms(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The documents' distinct terms, their weights as 16-bit integers, and their offsets."""
@@ -74,11 +81,9 @@ class InvertedIndex:
 
     def scores(self, query: np.ndarray) -> np.ndarray:
         """Every document's BM25 score for a query of distinct terms that are in the index."""
-        starts = self._posting_offsets[query]
-        postings = ranges(starts, self._posting_offsets[query + 1] - starts)
-        return np.bincount(
-            self._posted_documents[postings], self._posted_weights[postings], len(self.lengths)
-        )
+        documents, weights, offsets = self._postings
+        postings = ranges(offsets[query], offsets[query + 1] - offsets[query])
+        return np.bincount(documents[postings], weights[postings], len(self.lengths))
 
 
 class Kinds:

@@ -104,22 +104,11 @@ class CorpusIndex:
         context = self.documents.sparkSession.sparkContext
         tasks, statistics, id_type = context.defaultParallelism, self.statistics, self.id_type
         depth = max(_HITS_AT_ONCE // (tasks * len(queries)), 1)
-        kinds = Kinds(queries, statistics)
-        by_kind = np.argsort(kinds.of_queries, kind="stable")
-        shared = context.broadcast(([queries[at] for at in by_kind], kinds, np.packbits(unused)))
+        shared = context.broadcast((queries, np.packbits(unused)))
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            asked, kinds, bits = shared.value
-            batch, suited = QueryBatch(asked, statistics, np.sort(kinds.of_queries)), {}
-            best, n_ranked = np.zeros((len(asked), 0), np.uint64), 0
-            for left in _marked(batches, bits):
-                n_ranked += len(left)
-                kind_of = kinds.of(*_terms(left, id_type))
-                for kind in np.unique(kind_of):
-                    alike = left.filter(kind_of == kind)
-                    if kind not in suited and len(alike) >= _DOCUMENTS_TO_SUIT:
-                        suited[kind] = batch.suited_to(*_terms(alike, id_type))
-                    best = _best_hits(best, depth, suited.get(kind, batch), alike, id_type)
+            asked, bits = shared.value
+            best, n_ranked = _searched(_marked(batches, bits), asked, depth, statistics, id_type)
             # Below the last hit of a task that has more, a better document could be missing.
             floor = best.min(axis=1) if n_ranked > depth else np.zeros(len(asked), np.uint64)
             hits = binary_array(best.flatten(), np.arange(len(asked) + 1) * best.shape[1])
@@ -130,10 +119,10 @@ class CorpusIndex:
         hits, floors = postings.mapInArrow(search, "hits binary, floor bigint").toArrow().columns
         shared.destroy()
         floors = floors.to_numpy().view(np.uint64).reshape(-1, len(queries)).max(axis=0)
-        for query in np.argsort(by_kind):
+        for query, floor in enumerate(floors):
             rows = range(query, len(hits), len(queries))
             merged = np.frombuffer(b"".join(hits[row].as_py() for row in rows), np.uint64)
-            certain = np.sort(merged[merged >= floors[query]])[::-1]
+            certain = np.sort(merged[merged >= floor])[::-1]
             yield (~certain & _LAST_NUMBER).astype(np.int64)
 
 
@@ -189,6 +178,29 @@ def _marked(batches: Iterator[pa.RecordBatch], bits: np.ndarray) -> Iterator[pa.
         yield chunk.filter(is_set[chunk["number"].to_numpy()])
 
 
+def _searched(
+    documents: Iterator[pa.RecordBatch],
+    queries: list[np.ndarray],
+    depth: int,
+    statistics: CorpusStatistics,
+    id_type: np.dtype,
+) -> tuple[np.ndarray, int]:
+    """The `depth` best hits of each query, found kind by kind, and the number of documents."""
+    kinds = Kinds(queries, statistics)
+    by_kind = np.argsort(kinds.of_queries)
+    batch = QueryBatch([queries[at] for at in by_kind], statistics, kinds.of_queries[by_kind])
+    best, n_ranked, suited = np.zeros((len(queries), 0), np.uint64), 0, {}
+    for chunk in documents:
+        n_ranked += len(chunk)
+        kind_of = kinds.of(*_terms(chunk, id_type))
+        for kind in np.unique(kind_of):
+            alike = chunk.filter(kind_of == kind)
+            if kind not in suited and len(alike) >= _DOCUMENTS_TO_SUIT:
+                suited[kind] = batch.suited_to(*_terms(alike, id_type))
+            best = _best_hits(best, depth, suited.get(kind, batch), alike, id_type)
+    return best[np.argsort(by_kind)], n_ranked
+
+
 def _best_hits(
     best: np.ndarray, depth: int, batch: QueryBatch, documents: pa.RecordBatch, id_type: np.dtype
 ) -> np.ndarray:

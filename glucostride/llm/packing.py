@@ -13,12 +13,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from glucostride.llm.arrays import ranges, run_starts
+from glucostride.llm.arrays import offsets_of, run_starts
 from glucostride.llm.bm25 import CorpusStatistics, InvertedIndex, term_frequencies
 from glucostride.llm.frames import SMALL_ARROW_BATCHES, stored
 from glucostride.llm.neighbours import CorpusIndex, chained
 from glucostride.llm.texts import LARGE_CHUNK_BYTES, binary_array, chunks, flat_bytes
-from glucostride.llm.tokenizing import TextEncoder
+from glucostride.llm.tokenizing import TextEncoder, worker_encoder
 from glucostride.operators.joins import join_to
 from glucostride.session import temporary_defaults
 
@@ -133,7 +133,7 @@ def retrieval_order(index: InvertedIndex, window: int, query_terms: int | None)
 
 def _encoded(docs: DataFrame, tokenizer_json: str, end_id: int, id_type: np.dtype) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_json)
+        encoder = worker_encoder(tokenizer_json)
         for chunk in chunks(batches, limit=LARGE_CHUNK_BYTES):
             ids, offsets = encoder.encode(chunk["text"])
             ids = np.insert(ids.astype(id_type), offsets[1:], end_id)
@@ -186,11 +186,13 @@ def _cut(shard: pa.Table, window: int, id_type: np.dtype) -> pa.Table:
     heads = offsets[run_starts(shard["chain"].to_numpy())]
     sizes = np.diff(heads, append=offsets[-1])
     full = sizes - sizes % window
-    source = ranges(np.append(heads, heads + full), np.append(full, sizes - full))
-    place = np.empty_like(source)
-    place[source] = np.arange(len(source))
-    cuts = np.unique(np.concatenate([offsets, heads + full, source[::window]]))
+    source, target = np.append(heads, heads + full), offsets_of(np.append(full, sizes - full))
+    has_tokens = np.diff(target) > 0
+    source, target = source[has_tokens], target[:-1][has_tokens]
+    window_starts = _moved(np.arange(0, offsets[-1], window), target, source)
+    cuts = np.unique(np.concatenate([offsets, heads + full, window_starts]))
     starts = cuts[:-1]
+    places = _moved(starts, source, target)
     document = np.searchsorted(offsets, starts, "right") - 1
     first_sequence = shard["shard"][0].as_py() * _SEQUENCES_PER_SHARD
     return pa.table(
@@ -199,8 +201,15 @@ def _cut(shard: pa.Table, window: int, id_type: np.dtype) -> pa.Table:
             "start": starts - offsets[document],
             "length": np.diff(cuts),
             "doc_tokens": np.diff(offsets)[document],
-            "sequence_id": first_sequence + place[starts] // window,
-            "offset": place[starts] % window,
+            "sequence_id": first_sequence + places // window,
+            "offset": places % window,
             "ids": binary_array(data.view(id_type).astype("<u4"), cuts),
         }
     )
+
+
+def _moved(positions: np.ndarray, source: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Where positions end up if the stretches that start at `source` are laid down at `target`."""
+    order = np.argsort(source)
+    stretch = order[np.searchsorted(source, positions, "right", order) - 1]
+    return positions - source[stretch] + target[stretch]

@@ -1,11 +1,13 @@
 """Turning texts into token ids with a ready-made tokenizer, at one call per distinct word."""
 
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from glucostride.llm.arrays import offsets_of
 from glucostride.llm.texts import Words, binary_array, flat_bytes
@@ -28,7 +30,6 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._bare_model = Tokenizer(self._tokenizer.model)
         self._known = _with_ids(self._tokenizer, pa.array([], pa.string()))
         self.vocabulary_size: int = self._tokenizer.get_vocab_size()
         self._by_word = self._wordwise(pa.array(_PROBES)).equals(self._whole(pa.array(_PROBES)))
@@ -58,7 +59,7 @@ class TextEncoder:
         # Normalising and splitting take half of the time, and change nothing in a plain word.
         is_plain = np.asarray(pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words)))[new_at]
         plain_at, other_at = new_at[is_plain], new_at[~is_plain]
-        plain = _with_ids(self._bare_model, words.take(plain_at))
+        plain = _with_model_ids(self._tokenizer.model, words.take(plain_at))
         other = _with_ids(self._tokenizer, words.take(other_at))
         found = pa.concat_batches([self._known.filter(places.is_valid()), plain, other])
         # The words that came first, and so most of the common ones, are remembered for good.
@@ -67,6 +68,12 @@ class TextEncoder:
         return found["ids"].take(np.argsort(np.concatenate([known_at, plain_at, other_at])))
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(tokenizer_json: str) -> TextEncoder:
+    """The one encoder of this process, so that a task profits from the words of earlier tasks."""
+    return TextEncoder(tokenizer_json)
+
+
 def _folded(words: pa.Array) -> pa.Array:
     """Write 'Word,' as 'word ,', so that the forms of a word are encoded only once.
 
@@ -82,6 +89,15 @@ def _concatenated(ids_by_word: pa.Array, words: Words) -> pa.Array:
     return binary_array(data, offsets[words.offsets])
 
 
+def _with_model_ids(model: Model, words: pa.Array) -> pa.RecordBatch:
+    ids, offsets = [], [0]
+    for tokens in map(model.tokenize, words.to_numpy(zero_copy_only=False).tolist()):
+        ids += [token.id for token in tokens]
+        offsets.append(len(ids))
+    packed = binary_array(np.array(ids, np.uint32), np.array(offsets))
+    return pa.record_batch({"word": words, "ids": packed})
+
+
 def _with_ids(tokenizer: Tokenizer, words: pa.Array) -> pa.RecordBatch:
     ids, lengths = [], [np.zeros(0, np.int64)]
     spelled = words.to_numpy(zero_copy_only=False).tolist()

@@ -1,6 +1,7 @@
 """Packing: an exact round trip of the ids, full windows, and related documents together."""
 
 import math
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate
@@ -14,7 +15,7 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from glucostride.llm import bm25, neighbours, queries, tokenizing
+from glucostride.llm import bm25, neighbours, packing, queries, tokenizing
 from glucostride.llm.arrays import offsets_of
 from glucostride.llm.bm25 import CorpusStatistics, InvertedIndex
 from glucostride.llm.packing import pack_documents, training_sequences
@@ -75,6 +76,56 @@ def test_words_that_find_the_cache_full_still_get_their_ids(monkeypatch):
     assert [[*encoder.encode(pa.array([text]))[0], 2] for text in texts] == ids_of(texts)
 
 
+def test_a_later_task_does_not_encode_the_words_of_an_earlier_one_again(monkeypatch):
+    tokenizer_json, texts = Path(TOKENIZER).read_text(), ["Violins, cellos and unhurried drums."]
+    tokenizing.worker_encoder(tokenizer_json).encode(pa.array(["and violins cellos drums"]))
+    with_ids, encoded = tokenizing._with_model_ids, []
+
+    def recording(model, words):
+        encoded.extend(words.to_pylist())
+        return with_ids(model, words)
+
+    monkeypatch.setattr(tokenizing, "_with_model_ids", recording)
+    ids, _ = tokenizing.worker_encoder(tokenizer_json).encode(pa.array(texts))
+    assert [[*ids, 2]] == ids_of(texts)
+    assert encoded == ["unhurried"]
+
+
+@pytest.mark.parametrize("last", [7, 2**16 - 1, 2**29 - 1, 2**29, 2**32 - 1])
+def test_terms_are_counted_by_document_whatever_their_width(last):
+    terms = np.array([last, 0, last, 0, last], np.min_scalar_type(last))
+    found = bm25.term_frequencies(terms, np.array([0, 3, 3, 5]))
+    assert list(zip(*found)) == [(0, 0, 1), (0, last, 2), (2, 0, 1), (2, last, 1)]
+
+
+@given(chains=st.lists(st.lists(st.integers(1, 20), min_size=1, max_size=4), min_size=1))
+def test_the_unfinished_windows_of_chains_follow_all_full_ones(chains):
+    offsets = offsets_of([length for chain in chains for length in chain])
+    ids, numbers = np.arange(offsets[-1], dtype=np.uint16), np.arange(len(offsets) - 1)
+    chain_of = np.repeat(np.arange(len(chains)), [*map(len, chains)])
+    columns = [numbers, binary_array(ids, offsets), chain_of, 0 * numbers]
+    pieces = packing._cut(pa.table(columns, ["doc_id", "ids", "chain", "shard"]), 8, ids.dtype)
+    laid = np.full(len(ids), -1)
+    for piece in pieces.to_pylist():
+        assert piece["offset"] + piece["length"] <= 8
+        first = 8 * piece["sequence_id"] + piece["offset"]
+        laid[first : first + piece["length"]] = np.frombuffer(piece["ids"], "<u4")
+    by_chain = np.split(ids, offsets_of([*map(sum, chains)])[1:-1])
+    full, unfinished = zip(*(np.split(own, [len(own) // 8 * 8]) for own in by_chain))
+    assert laid.tolist() == np.concatenate(full + unfinished).tolist()
+
+
+def test_cutting_takes_little_more_memory_than_the_ids_that_it_returns():
+    ids = np.zeros(10**6, np.uint16)
+    columns = [[1], binary_array(ids, np.array([0, len(ids)])), [0], [0]]
+    shard = pa.table(columns, ["doc_id", "ids", "chain", "shard"])
+    tracemalloc.start()
+    packing._cut(shard, 4096, ids.dtype)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 8 * len(ids)
+
+
 def test_index_scores_follow_the_formula():
     random = Random(1)
     texts = [[random.randrange(12) for _ in range(random.randint(1, 30))] for _ in range(20)]

@@ -24,6 +24,13 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sum of the integers in each row."""
+    sums, has_any = np.zeros(len(offsets) - 1, np.int64), np.diff(offsets) > 0
+    sums[has_any] = np.add.reduceat(values, offsets[:-1][has_any], dtype=np.int64)
+    return sums
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """The positions at which a run of equal values begins."""
     begins = np.ones(len(values), bool)

@@ -132,68 +132,97 @@ class QueryBatch:
         self._runs = np.append([0] if kinds is None else run_starts(kinds), len(queries))
         frequency = statistics.document_frequency
         runs = np.split(terms, offsets[self._runs[1:-1]])
-        self._asked = np.array([np.bincount(run, minlength=len(frequency)) for run in runs])
+        asked = np.array([np.bincount(run, minlength=len(frequency)) for run in runs])
+        # Only the terms that are asked for have a posting list, and `_list` says which one.
+        is_asked = asked.any(axis=0)
+        self._terms, self._list = np.flatnonzero(is_asked), np.cumsum(is_asked) - 1
+        self._n_terms, self._asked = len(frequency), asked.take(self._terms, axis=1)
         # By term, and so within a term by run.
-        self._askers = owners(offsets).astype(np.int32)[np.argsort(terms, kind="stable")]
-        self._lay_out(frequency / statistics.n_documents)
+        askers = np.arange(len(queries), dtype=np.min_scalar_type(len(queries)))
+        self._askers = np.repeat(askers, np.diff(offsets)).take(np.argsort(terms, kind="stable"))
+        self._lay_out(frequency[self._terms] / statistics.n_documents)
 
     def suited_to(self, terms: np.ndarray, offsets: np.ndarray) -> "QueryBatch":
         """The same queries, quicker to score documents like those that have these terms."""
-        suited = copy(self)
-        suited._lay_out(np.bincount(terms, minlength=len(self._column)) / (len(offsets) - 1))
+        suited, frequency = copy(self), np.bincount(terms, minlength=self._n_terms)
+        suited._lay_out(frequency[self._terms] / (len(offsets) - 1))
         return suited
 
     def among(self, chosen: np.ndarray) -> "QueryBatch":
         """The queries at which the mask `chosen` is set."""
-        fewer, kept, places = copy(self), chosen[self._posted_queries], offsets_of(chosen)
+        fewer, places = copy(self), offsets_of(chosen)
         masks = np.split(chosen, self._runs[1:-1])
         fewer._runs = places[self._runs]
-        fewer._matrices = [matrix[mask] for matrix, mask in zip(self._matrices, masks)]
-        fewer._posted_queries = places[self._posted_queries[kept]]
-        fewer._posting_offsets = offsets_of(kept)[self._posting_offsets]
-        fewer._n_posted = np.diff(fewer._posting_offsets)
+        fewer._matrices = [
+            matrix if mask.all() else matrix[mask] for matrix, mask in zip(self._matrices, masks)
+        ]
+        moves = np.where(chosen, places[:-1], len(chosen)).astype(self._askers.dtype)
+        moved = moves.take(self._posted_queries)
+        kept = np.flatnonzero(moved < len(chosen))
+        fewer._posted_queries = moved.take(kept)
+        fewer._posting_offsets = np.searchsorted(kept, self._posting_offsets)
         return fewer
 
     def scores(self, terms: np.ndarray, weights: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """A row for each query, with the scores of the documents that have these weighted terms."""
-        document, terms, weights = owners(offsets), terms.astype(int), weights.astype(np.float32)
-        n_documents, n_queries = len(offsets) - 1, self._runs[-1]
-        # The last row takes the terms that are in no matrix.
-        by_term = np.zeros((self._n_columns + 1, n_documents), np.float32)
-        by_term.reshape(-1)[self._column[terms] * n_documents + document] = weights
+        terms, weights = terms.astype(int), weights.astype(np.float32)
+        n_documents, n_queries, width = len(offsets) - 1, self._runs[-1], self._n_columns + 1
+        # The last column takes the terms that are in no matrix.
+        dense = np.zeros((n_documents, width), np.float32)
+        places = np.repeat(np.arange(0, dense.size, width), np.diff(offsets))
+        places += self._column.take(terms)
+        dense.reshape(-1)[places] = weights
         # A document's scores lie together, because its postings are added one after the other.
         scores = np.empty((n_documents, n_queries), np.float32)
         for run, matrix, columns in zip(pairwise(self._runs), self._matrices, self._columns):
-            np.matmul(by_term[columns].T, matrix.T, out=scores[:, slice(*run)])
-        rare = np.flatnonzero(self._n_posted[terms] > 0)
-        sizes = self._n_posted[terms[rare]]
-        for part in slices_of_size(sizes, _POSTINGS_AT_ONCE):
-            at, size = rare[part], sizes[part]
-            cells = self._posted_queries[ranges(self._posting_offsets[terms[at]], size)]
-            cells += np.repeat(document[at] * n_queries, size)
-            np.add.at(scores.reshape(-1), cells, np.repeat(weights[at], size))
+            if len(matrix):
+                are_first = columns.max(initial=-1) < len(columns)
+                own = dense[:, : len(columns)] if are_first else dense.take(columns, axis=1)
+                np.matmul(own, matrix.T, out=scores[:, slice(*run)])
+        rare = np.flatnonzero(self._is_posted().take(terms))
+        self._add_postings(scores, places[rare] // width, terms[rare], weights[rare])
         return scores.T
 
+    def _is_posted(self) -> np.ndarray:
+        is_posted = np.zeros(self._n_terms, bool)
+        is_posted[self._terms] = np.diff(self._posting_offsets) > 0
+        return is_posted
+
+    def _add_postings(
+        self, scores: np.ndarray, documents: np.ndarray, terms: np.ndarray, weights: np.ndarray
+    ) -> None:
+        """Add each weight to its document's row, at the queries that are posted for its term."""
+        lists, rows = self._list.take(terms), documents * scores.shape[1]
+        starts = self._posting_offsets.take(lists)
+        sizes = self._posting_offsets.take(lists + 1) - starts
+        for part in slices_of_size(sizes, _POSTINGS_AT_ONCE):
+            cells = np.repeat(rows[part], sizes[part])
+            cells += self._posted_queries.take(ranges(starts[part], sizes[part]))
+            np.add.at(scores.reshape(-1), cells, np.repeat(weights[part], sizes[part]))
+
     def _lay_out(self, document_share: np.ndarray) -> None:
-        """Choose each run's matrix, given the share of the documents that have each term."""
+        """Choose each run's matrix, given the share of the documents that have each asked term."""
         totals = self._asked.sum(axis=0)
         starts, posted = offsets_of(totals)[:-1], np.ones(len(self._askers), bool)
         self._matrices, commons = [], []
         for (first, last), asked in zip(pairwise(self._runs), self._asked):
             share = asked / (last - first) * document_share
             common = np.flatnonzero(share >= _DENSE_SHARE)
-            common = common[np.argsort(-share[common])[:_MAX_DENSE_TERMS]]
+            common = np.sort(common[np.argsort(-share[common])[:_MAX_DENSE_TERMS]])
             at = ranges(starts[common], asked[common])
-            matrix = np.zeros((last - first, len(common)), np.float32)
-            matrix[self._askers[at] - first, owners(offsets_of(asked[common]))] = 1
+            cells = np.repeat(np.arange(len(common)) * (last - first) - first, asked[common])
+            cells += self._askers.take(at)
+            by_term = np.zeros((len(common), last - first), np.uint8)
+            by_term.reshape(-1)[cells] = 1
+            self._matrices.append(by_term.T.astype(np.float32, order="C"))
             posted[at] = False
             totals[common] -= asked[common]
             starts += asked
-            self._matrices.append(matrix)
             commons.append(common)
-        dense = np.unique(np.concatenate(commons))
-        self._n_columns, self._column = len(dense), np.full(len(totals), len(dense))
+        # The terms of the widest matrix come first, so that its columns needn't be copied.
+        widest = max(commons, key=len)
+        dense = self._terms[np.append(widest, np.setdiff1d(np.concatenate(commons), widest))]
+        self._n_columns, self._column = len(dense), np.full(self._n_terms, len(dense), np.int32)
         self._column[dense] = np.arange(len(dense))
-        self._columns = [self._column[common] for common in commons]
-        self._n_posted, self._posting_offsets = totals, offsets_of(totals)
-        self._posted_queries = self._askers[posted].astype(int)
+        self._columns = [self._column[self._terms[common]] for common in commons]
+        self._posting_offsets, self._posted_queries = offsets_of(totals), self._askers[posted]

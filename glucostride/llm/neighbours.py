@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from glucostride.llm.arrays import counted, offsets_of, ranges
+from glucostride.llm.arrays import ranges, row_sums
 from glucostride.llm.bm25 import CorpusStatistics, Kinds, QueryBatch
 from glucostride.llm.frames import stored
 from glucostride.llm.texts import binary_array, chunks, flat_bytes
@@ -234,7 +234,7 @@ def _heaviest_first(documents: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch,
 
 def _total_weights(documents: pa.RecordBatch) -> np.ndarray:
     weights, offsets = flat_bytes(documents["weights"])
-    return np.diff(offsets_of(weights.view(np.uint16))[offsets // 2])
+    return row_sums(weights.view(np.uint16), offsets // 2)
 
 
 def _terms(documents: pa.RecordBatch, id_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
@@ -259,13 +259,16 @@ def _contenders(
     scores: np.ndarray, numbers: np.ndarray, to_beat: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The queries with scores of `to_beat` or more, and those hits in rows padded with zeros."""
-    document, query = np.divmod(np.flatnonzero(scores.T >= to_beat), len(scores))
-    found = _hits(scores[query, document], numbers[document])
-    query = query.astype(np.min_scalar_type(len(scores)))
-    gains, counts = counted(query)
+    reached = np.flatnonzero(scores.T >= to_beat)
+    document = reached // len(scores)
+    query = reached - document * len(scores)
+    found = _hits(scores.T.take(reached), numbers.take(document))
+    by_query = np.argsort(query.astype(np.min_scalar_type(len(scores))), kind="stable")
+    counts = np.bincount(query)
+    gains = np.flatnonzero(counts)
     hits = np.zeros((len(gains), counts.max(initial=0)), np.uint64)
-    cells = ranges(np.arange(len(gains)) * hits.shape[1], counts)
-    hits.reshape(-1)[cells] = found[np.argsort(query, kind="stable")]
+    cells = ranges(np.arange(len(gains)) * hits.shape[1], counts[gains])
+    hits.reshape(-1)[cells] = found.take(by_query)
     return gains, hits
 
 

@@ -29,6 +29,8 @@ PIECES = (
 _ENCODED = "doc_id bigint, doc_tokens bigint, ids binary"
 _INDEXED = f"number bigint, {_ENCODED}, terms binary, weights binary"
 _SEQUENCES_PER_SHARD = 2**32
+# Cutting one shard takes less time than starting a task.
+_SHARDS_PER_CUTTING_TASK = 4
 # Rows that have one id may fill this much of a shard before they are scattered one by one.
 _MAX_SHARE_OF_ONE_ID = 0.1
 
@@ -86,9 +88,9 @@ def pack_documents(
     def cut(shard: pa.Table) -> pa.Table:
         return _cut(shard.sort_by("turn"), window, id_type)
 
-    def by_shard(rows: DataFrame) -> GroupedData:
+    def by_shard(rows: DataFrame, tasks: int = n_shards) -> GroupedData:
         numbered = rows.withColumn("shard", F.col("shard").cast("int"))
-        return numbered.repartitionById(n_shards, "shard").groupBy("shard")
+        return numbered.repartitionById(tasks, "shard").groupBy("shard")
 
     if n_shards <= 1:
         whole = encoded.withColumns({"shard": F.lit(0), "chain": F.lit(0)})
@@ -98,7 +100,9 @@ def pack_documents(
     with temporary_defaults(docs.sparkSession, SMALL_ARROW_BATCHES):
         places = chained(CorpusIndex(weighed, statistics, id_type), n_shards, window, query_terms)
     placed = join_to(weighed.select("number", "doc_id", "ids"), places, ["number"])
-    return by_shard(placed).applyInArrow(cut, PIECES)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    tasks = max(-(-n_shards // _SHARDS_PER_CUTTING_TASK), min(n_shards, cores))
+    return by_shard(placed, tasks).applyInArrow(cut, PIECES)
 
 
 def training_sequences(pieces: DataFrame, pad_id: int, window: int = 4096) -> DataFrame:

@@ -10,13 +10,22 @@ from tokenizers import Tokenizer
 from tokenizers.models import Model
 
 from glucostride.llm.arrays import offsets_of
-from glucostride.llm.texts import Words, binary_array, flat_bytes
+from glucostride.llm.texts import Words, binary_array, byte_lengths, flat_bytes
 
 _CACHED_WORDS = 500_000
 _WORDS_PER_CALL = 256
+# The Latin, Greek, Cyrillic, Armenian and Georgian alphabets lie below this code point.
+_END_OF_ALPHABETS = 0x2000
+# The punctuation that is split off the end of a word.
+_SIGNS = '.,;:!?")]}*%&$#/=+-'
 
 # A tokenizer is trusted to work word by word only if that gives its own ids for these texts.
-_PROBES = [" Two  words,\tthen\nMORE. ", "it's 2025: Ünïcode, naïve… a-b's end.", "x y z"]
+_PROBES = [
+    " Two  words,\tthen\nMORE. ",
+    "it's 2025: Ünïcode, naïve… a-b's end.",
+    "x y z",
+    " ".join(f"word{sign}" for sign in [*_SIGNS, _SIGNS]),
+]
 
 
 class TextEncoder:
@@ -31,6 +40,9 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known = _with_ids(self._tokenizer, pa.array([], pa.string()))
+        spelling = _spelling(self._tokenizer)
+        self._not_plain = f"[^ {''.join(spelling)}]"
+        self._spelled = pa.array([spelling.get(chr(n), "") for n in range(_END_OF_ALPHABETS)])
         self.vocabulary_size: int = self._tokenizer.get_vocab_size()
         self._by_word = self._wordwise(pa.array(_PROBES)).equals(self._whole(pa.array(_PROBES)))
 
@@ -47,19 +59,20 @@ class TextEncoder:
 
     def _wordwise(self, texts: pa.Array) -> pa.Array:
         words = Words(texts)
-        stems = Words(_folded(words.vocabulary))
-        word_ids = _concatenated(self._looked_up(stems.vocabulary), stems)
-        return _concatenated(word_ids, words)
+        parts, offsets = _folded(words.vocabulary)
+        distinct = parts.dictionary_encode()
+        word_ids = _concatenated(self._looked_up(distinct.dictionary), distinct.indices, offsets)
+        return _concatenated(word_ids, words.ids, words.offsets)
 
     def _looked_up(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words. Only they go into a hash table, and not the larger cache."""
         places = pc.index_in(self._known["word"], words)
         known_at = places.drop_null().to_numpy()
         new_at = np.delete(np.arange(len(words)), known_at)
-        # Normalising and splitting take half of the time, and change nothing in a plain word.
-        is_plain = np.asarray(pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words)))[new_at]
+        # Normalising and splitting take most of the time, and only respell a plain word's letters.
+        is_plain = ~np.asarray(pc.match_substring_regex(words.take(new_at), self._not_plain))
         plain_at, other_at = new_at[is_plain], new_at[~is_plain]
-        plain = _with_model_ids(self._tokenizer.model, words.take(plain_at))
+        plain = self._with_plain_ids(words.take(plain_at))
         other = _with_ids(self._tokenizer, words.take(other_at))
         found = pa.concat_batches([self._known.filter(places.is_valid()), plain, other])
         # The words that came first, and so most of the common ones, are remembered for good.
@@ -67,6 +80,12 @@ class TextEncoder:
             self._known = pa.concat_batches([self._known, plain, other])[:_CACHED_WORDS]
         return found["ids"].take(np.argsort(np.concatenate([known_at, plain_at, other_at])))
 
+    def _with_plain_ids(self, words: pa.Array) -> pa.RecordBatch:
+        letters = np.frombuffer(bytes(flat_bytes(words)[0]).decode().encode("utf-32-le"), "<u4")
+        offsets = offsets_of(pc.utf8_length(words).to_numpy())
+        respelled = _concatenated(self._spelled, letters, offsets).view(pa.string())
+        return _with_model_ids(self._tokenizer.model, respelled).set_column(0, "word", words)
+
 
 @lru_cache(maxsize=1)
 def worker_encoder(tokenizer_json: str) -> TextEncoder:
@@ -74,19 +93,47 @@ def worker_encoder(tokenizer_json: str) -> TextEncoder:
     return TextEncoder(tokenizer_json)
 
 
-def _folded(words: pa.Array) -> pa.Array:
-    """Write 'Word,' as 'word ,', so that the forms of a word are encoded only once.
+def _spelling(tokenizer: Tokenizer) -> dict[str, str]:
+    """What the model is given for each letter that is treated alike anywhere in a word."""
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+    added = tokenizer.get_added_tokens_decoder().values()
+    if normalizer is None or splitter is None or any(token.content.isalpha() for token in added):
+        return {}
 
-    Other letters than small ones may turn into a letter and a mark, which joins the punctuation.
-    """
-    simple = pc.utf8_is_alpha(pc.ascii_rtrim(words, ".,"))
-    spaced = pc.replace_substring_regex(pc.ascii_lower(words), r"(\p{Ll})([.,]+)$", r"\1 \2")
-    return pc.if_else(simple, spaced, words)
+    def pieces(word: str) -> list[str]:
+        return [piece for piece, _ in splitter.pre_tokenize_str(normalizer.normalize_str(word))]
+
+    spelling = {}
+    for letter in filter(str.isalpha, map(chr, range(_END_OF_ALPHABETS))):
+        # Letters without case, such as Hangul's, may be composed with their neighbours.
+        if letter.islower() or letter.isupper():
+            spelled = "".join(pieces(letter))
+            if spelled and pieces(f"{letter}a{2 * letter}") == [f"{spelled}a{2 * spelled}"]:
+                spelling[letter] = spelled
+    return spelling
 
 
-def _concatenated(ids_by_word: pa.Array, words: Words) -> pa.Array:
-    data, offsets = flat_bytes(ids_by_word.take(words.ids))
-    return binary_array(data, offsets[words.offsets])
+def _folded(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut 'Word,' into 'word' and ',', so that the forms of a word are encoded only once.
+
+    These are the parts of all words, and the offsets of the words in them. Other letters than small
+    ones may turn into a letter and a mark, which joins the punctuation.
+    """
+    lower = pc.ascii_lower(words)
+    stems = pc.ascii_rtrim(lower, _SIGNS)
+    simple = pc.utf8_is_alpha(stems)
+    data, starts = flat_bytes(pc.if_else(simple, lower, words))
+    stem_ends = starts[:-1] + byte_lengths(stems)
+    signed = np.flatnonzero(np.asarray(simple) & (stem_ends < starts[1:]))
+    cut = signed[np.asarray(pc.match_substring_regex(stems.take(signed), r"\p{Ll}$"))]
+    parts = binary_array(data, np.insert(starts, cut + 1, stem_ends[cut]))
+    return parts.view(pa.string()), offsets_of(1 + np.bincount(cut, minlength=len(words)))
+
+
+def _concatenated(values: pa.Array, places: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
+    """For each row of the flat `places`, the bytes of the values there."""
+    data, bounds = flat_bytes(values.take(places))
+    return binary_array(data, bounds[offsets])
 
 
 def _with_model_ids(model: Model, words: pa.Array) -> pa.RecordBatch:

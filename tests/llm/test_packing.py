@@ -1,6 +1,7 @@
 """Packing: an exact round trip of the ids, full windows, and related documents together."""
 
 import math
+import string
 import tracemalloc
 import zlib
 from collections import Counter, defaultdict
@@ -91,6 +92,36 @@ def test_a_later_task_does_not_encode_the_words_of_an_earlier_one_again(monkeypa
     assert encoded == ["unhurried"]
 
 
+def test_accented_and_punctuated_words_go_straight_to_the_model(monkeypatch):
+    encoder, texts = TextEncoder(Path(TOKENIZER).read_text()), ["Übergröße; déjà?! SEÑOR Москва)"]
+    with_ids, normalised = tokenizing._with_ids, []
+
+    def recording(tokenizer, words):
+        normalised.extend(words.to_pylist())
+        return with_ids(tokenizer, words)
+
+    monkeypatch.setattr(tokenizing, "_with_ids", recording)
+    assert [[*encoder.encode(pa.array(texts))[0], 2]] == ids_of(texts)
+    assert normalised == ["?!"]
+
+
+def test_every_letter_and_sign_gets_the_ids_of_the_tokenizer():
+    letters, signs = [*filter(str.isalpha, map(chr, range(0x2200)))], string.punctuation
+    random = Random(3)
+    texts = [f"{one} A{one}{random.choice(signs)} {one}{random.choice(letters)}" for one in letters]
+    texts += [f"Été{first}{second} it{first}s{second}" for first in signs for second in signs]
+    texts += ["ΟΔΟΣ. οδος! \u1112\u1161\u11ab, e\u0301; a=\u0338 end<|endoftext|>!"]
+    ids, offsets = TextEncoder(Path(TOKENIZER).read_text()).encode(pa.array(texts))
+    assert [[*own, 2] for own in np.split(ids, offsets[1:-1])] == ids_of(texts)
+
+
+def test_added_tokens_that_are_plain_words_keep_their_ids():
+    tokenizer, text = Tokenizer.from_file(TOKENIZER), "glucostride and Überzucker"
+    tokenizer.add_tokens(["glucostride", "Überzucker"])
+    ids, _ = TextEncoder(tokenizer.to_str()).encode(pa.array([text]))
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("last", [7, 2**16 - 1, 2**29 - 1, 2**29, 2**32 - 1])
 def test_terms_are_counted_by_document_whatever_their_width(last):
     terms = np.array([last, 0, last, 0, last], np.min_scalar_type(last))
@@ -258,6 +289,21 @@ def test_texts_of_unlike_kinds_get_the_same_scores_from_fewer_products(monkeypat
     assert np.array_equal(last.scores(terms, weights, offsets), expected[700:])
 
 
+@pytest.mark.parametrize("n_queries", [255, 256, 3000])
+def test_dropping_a_query_does_not_copy_the_matrices_of_other_kinds(n_queries):
+    random = np.random.default_rng(6)
+    asked = [np.append(np.arange(500), random.integers(500, 900)) for _ in range(n_queries)]
+    statistics = CorpusStatistics(n_queries, 501.0, np.bincount(np.concatenate(asked)))
+    batch = bm25.QueryBatch(asked, statistics, np.arange(n_queries) >= 10)
+    tracemalloc.start()
+    fewer = batch.among(np.arange(n_queries) > 0)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 500 * n_queries
+    scores = fewer.scores(asked[-1], np.ones(501, np.uint16), np.array([0, 501]))
+    assert scores[:, 0].tolist() == [np.isin(query, asked[-1]).sum() for query in asked[1:]]
+
+
 def test_a_narrowed_index_holds_only_unused_documents_and_ranks_them_exactly(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "_HITS_AT_ONCE", 4000 * spark.sparkContext.defaultParallelism)
     distinct, statistics, index = in_three_languages(3000)
@@ -286,6 +332,16 @@ def test_copies_of_one_text_are_split_over_shards_whatever_their_ids(spark, doc_
     assert max(Counter(piece.sequence_id >> 32 for piece in pieces).values()) < 150
 
 
+def test_shards_that_are_cut_by_one_task_keep_their_own_sequences(spark):
+    n_shards = 4 * spark.sparkContext.defaultParallelism
+    docs = documents(spark, [(n, "a b c") for n in range(2 * n_shards)])
+    packed = pack_documents(docs, TOKENIZER, 2, window=8, shard_tokens=8)
+    pieces = packed.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert fills(pieces) == [8] * n_shards
+    assert {piece.sequence_id >> 32 for piece in pieces} == set(range(n_shards))
+    assert len({piece.task for piece in pieces}) == n_shards // 4
+
+
 def test_sequences_are_their_pieces_in_order_and_padded(spark):
     pieces = pack_documents(documents(spark, [(1, "a b c"), (2, "d")]), TOKENIZER, 2, window=4)
     sequences = training_sequences(pieces, pad_id=7, window=4).orderBy("sequence_id").collect()

@@ -7,7 +7,16 @@ from itertools import pairwise
 
 import numpy as np
 
-from glucostride.llm.arrays import counted, offsets_of, owners, ranges, run_starts, slices_of_size
+from glucostride.llm.arrays import (
+    counted,
+    offsets_of,
+    owners,
+    ranges,
+    row_sums,
+    run_starts,
+    slices_of_size,
+)
+from glucostride.llm.screening import Screen
 
 # The customary constants of BM25: how soon repeats of a term saturate, and how much length counts.
 _K1 = 1.2
@@ -17,12 +26,14 @@ _WEIGHT_STEPS = 1024
 # A term that this share of all pairs of a query and a document have is cheaper in a matrix product.
 _DENSE_SHARE = 0.002
 _MAX_DENSE_TERMS = 2048
+# For so few queries, picking the terms of each matrix costs more than multiplying by all of them.
+_QUERIES_IN_ONE_MATRIX = 64
 _POSTINGS_AT_ONCE = 250_000
-# Texts are sorted into kinds by their most common terms. That saves time, and changes no score.
-_MAX_KINDS = 6
+# Texts are sorted into kinds by their weightiest terms. That saves time, and changes no score.
+_MAX_KINDS = 8
 _QUERIES_PER_KIND = 128
-_TELLING_TERMS = 256
-_KIND_ITERATIONS = 5
+_TELLING_TERMS = 512
+_KIND_ITERATIONS = 20
 
 
 @dataclass(frozen=True)
@@ -50,16 +61,33 @@ def term_frequencies(
     return (pairs >> bits).astype(np.int64), (pairs & 2**bits - 1).astype(terms.dtype), counts
 
 
+def counted_terms(
+    terms: np.ndarray, offsets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The documents' distinct terms, how often each occurs in its document, and their offsets."""
+    documents, distinct, counts = term_frequencies(terms, offsets)
+    return distinct, counts, np.searchsorted(documents, np.arange(len(offsets)))
+
+
 class InvertedIndex:
-    """Posting lists of documents, given as their flat integer `terms` and their `offsets`."""
+    """Posting lists of documents, given as their flat integer `terms` and their `offsets`.
+
+    With `counts`, each document's terms are distinct and rising, and occur that often in it.
+    """
 
-    def __init__(self, terms: np.ndarray, offsets: np.ndarray, statistics: CorpusStatistics):
-        self.lengths = np.diff(offsets)
-        documents, self._terms, counts = term_frequencies(terms, offsets)
+    def __init__(
+        self,
+        terms: np.ndarray,
+        offsets: np.ndarray,
+        statistics: CorpusStatistics,
+        counts: np.ndarray | None = None,
+    ):
+        if counts is None:
+            terms, counts, offsets = counted_terms(terms, offsets)
+        self._terms, self._term_offsets, self.lengths = terms, offsets, row_sums(counts, offsets)
         damping = _K1 * (1 - _B + _B * self.lengths / statistics.mean_length)
-        saturated = counts * (_K1 + 1) / (counts + damping[documents])
-        self._weights = (statistics.idf()[self._terms] * saturated).astype(np.float32)
-        self._term_offsets = np.searchsorted(documents, np.arange(len(offsets)))
+        saturated = counts * (_K1 + 1) / (counts + np.repeat(damping, np.diff(offsets)))
+        self._weights = (statistics.idf().take(terms) * saturated).astype(np.float32)
 
     @cached_property
     def _postings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -87,12 +115,12 @@ class InvertedIndex:
 
 
 class Kinds:
-    """Clusters of texts that use like terms, such as languages, by k-means over some queries."""
+    """Clusters of texts that use like terms, such as languages, by k-means over some examples."""
 
     def __init__(self, queries: list[np.ndarray], statistics: CorpusStatistics):
         terms, offsets = np.concatenate(queries), offsets_of([*map(len, queries)])
         asked = np.bincount(terms, minlength=len(statistics.document_frequency))
-        telling = np.argsort(-asked)[:_TELLING_TERMS]
+        telling = np.argsort(-asked * statistics.idf())[:_TELLING_TERMS]
         self._column = np.full(len(asked), _TELLING_TERMS, np.int32)
         self._column[telling] = np.arange(len(telling))
         points = self._points(terms, offsets)
@@ -120,6 +148,7 @@ class QueryBatch:
     """Queries of distinct terms. Common terms are scored as a matrix, all others by postings.
 
     Each run of queries with equal `kinds` has a matrix of its own, of the terms common in that run.
+    The batch's `screen` tells which scores needn't be computed.
     """
 
     def __init__(
@@ -129,6 +158,7 @@ class QueryBatch:
         kinds: np.ndarray | None = None,
     ):
         terms, offsets = np.concatenate(queries), offsets_of([*map(len, queries)])
+        self._queries = queries
         self._runs = np.append([0] if kinds is None else run_starts(kinds), len(queries))
         frequency = statistics.document_frequency
         runs = np.split(terms, offsets[self._runs[1:-1]])
@@ -140,17 +170,29 @@ class QueryBatch:
         # By term, and so within a term by run.
         askers = np.arange(len(queries), dtype=np.min_scalar_type(len(queries)))
         self._askers = np.repeat(askers, np.diff(offsets)).take(np.argsort(terms, kind="stable"))
-        self._lay_out(frequency[self._terms] / statistics.n_documents)
+        share = frequency / statistics.n_documents
+        self._lay_out(share[self._terms])
+        self.screen: Screen | None = Screen(terms, offsets, share, statistics.idf())
 
-    def suited_to(self, terms: np.ndarray, offsets: np.ndarray) -> "QueryBatch":
+    def suited_to(
+        self, terms: np.ndarray, offsets: np.ndarray, weights: np.ndarray | None = None
+    ) -> "QueryBatch":
         """The same queries, quicker to score documents like those that have these terms."""
         suited, frequency = copy(self), np.bincount(terms, minlength=self._n_terms)
         suited._lay_out(frequency[self._terms] / (len(offsets) - 1))
+        suited.screen = self.screen.suited_to(terms, weights)
         return suited
 
     def among(self, chosen: np.ndarray) -> "QueryBatch":
-        """The queries at which the mask `chosen` is set."""
+        """The queries at which the mask `chosen` is set, to be scored: they have no screen."""
         fewer, places = copy(self), offsets_of(chosen)
+        fewer.screen = None
+        fewer._queries = [self._queries[at] for at in np.flatnonzero(chosen).tolist()]
+        if 0 < places[-1] <= _QUERIES_IN_ONE_MATRIX:
+            terms = np.flatnonzero(np.bincount(np.concatenate(fewer._queries)) > 0)
+            if len(terms) <= _MAX_DENSE_TERMS:
+                fewer._lay_out_whole(terms)
+                return fewer
         masks = np.split(chosen, self._runs[1:-1])
         fewer._runs = places[self._runs]
         fewer._matrices = [
@@ -165,7 +207,7 @@ class QueryBatch:
 
     def scores(self, terms: np.ndarray, weights: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """A row for each query, with the scores of the documents that have these weighted terms."""
-        terms, weights = terms.astype(int), weights.astype(np.float32)
+        terms, weights = terms.astype(int, copy=False), weights.astype(np.float32)
         n_documents, n_queries, width = len(offsets) - 1, self._runs[-1], self._n_columns + 1
         # The last column takes the terms that are in no matrix.
         dense = np.zeros((n_documents, width), np.float32)
@@ -178,9 +220,10 @@ class QueryBatch:
             if len(matrix):
                 are_first = columns.max(initial=-1) < len(columns)
                 own = dense[:, : len(columns)] if are_first else dense.take(columns, axis=1)
-                np.matmul(own, matrix.T, out=scores[:, slice(*run)])
-        rare = np.flatnonzero(self._is_posted().take(terms))
-        self._add_postings(scores, places[rare] // width, terms[rare], weights[rare])
+                np.matmul(own, matrix.astype(np.float32).T, out=scores[:, slice(*run)])
+        if len(self._posted_queries):
+            rare = np.flatnonzero(self._is_posted().take(terms))
+            self._add_postings(scores, places[rare] // width, terms[rare], weights[rare])
         return scores.T
 
     def _is_posted(self) -> np.ndarray:
@@ -200,6 +243,17 @@ class QueryBatch:
             cells += self._posted_queries.take(ranges(starts[part], sizes[part]))
             np.add.at(scores.reshape(-1), cells, np.repeat(weights[part], sizes[part]))
 
+    def _lay_out_whole(self, terms: np.ndarray) -> None:
+        """Put all queries into one matrix of all their `terms`."""
+        self._n_columns, self._column = len(terms), np.full(self._n_terms, len(terms), np.int32)
+        self._runs, self._columns = np.array([0, len(self._queries)]), [np.arange(len(terms))]
+        self._column[terms] = self._columns[0]
+        self._matrices = [np.zeros((len(self._queries), len(terms)), np.uint8)]
+        for row, query in zip(self._matrices[0], self._queries):
+            row[self._column.take(query)] = 1
+        self._posting_offsets = np.zeros_like(self._posting_offsets)
+        self._posted_queries = self._posted_queries[:0]
+
     def _lay_out(self, document_share: np.ndarray) -> None:
         """Choose each run's matrix, given the share of the documents that have each asked term."""
         totals = self._asked.sum(axis=0)
@@ -214,7 +268,7 @@ class QueryBatch:
             cells += self._askers.take(at)
             by_term = np.zeros((len(common), last - first), np.uint8)
             by_term.reshape(-1)[cells] = 1
-            self._matrices.append(by_term.T.astype(np.float32, order="C"))
+            self._matrices.append(by_term.T.copy())
             posted[at] = False
             totals[common] -= asked[common]
             starts += asked

@@ -5,23 +5,26 @@ by side. In each pass, all unused documents are ranked for the seeds of all chai
 take turns, and one whose neighbours have gone to others asks again in the next pass.
 
 No document scores more than the sum of its own weights, so it isn't scored for seeds that already
-have enough hits above that. Seeds and documents are also sorted into kinds, because those of unlike
-kinds share few terms. The rankings stay exact, and their cost quadratic in the corpus.
+have enough hits above that. A screen rules out most other pairs by a lower ceiling. Seeds and
+documents are also sorted into kinds, because those of unlike kinds share few terms. The rankings
+stay exact, and their cost quadratic in the corpus.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from glucostride.llm.arrays import ranges, row_sums
+from glucostride.llm.arrays import offsets_of, ranges, row_sums, run_starts
 from glucostride.llm.bm25 import CorpusStatistics, Kinds, QueryBatch
 from glucostride.llm.frames import stored
-from glucostride.llm.texts import binary_array, chunks, flat_bytes
+from glucostride.llm.texts import binary_array, chunks, flat_bytes, settle_worker
 from glucostride.operators.joins import union_all
 from glucostride.workspace import cached
 
@@ -29,17 +32,19 @@ _WINDOWS_PER_CHAIN = 16
 # These bound the memory of a pass. What doesn't fit into one pass is left to the next.
 _CHAINS_AT_ONCE = 4096
 _HITS_AT_ONCE = 4_000_000
+_BYTES_AT_ONCE = 12_000_000
 _DOCUMENTS_AT_ONCE = 512
+_EXAMPLES_OF_KINDS = 1024
 # So many documents of a kind tell well enough which terms are common in it.
 _DOCUMENTS_TO_SUIT = 200
-# Dropping queries from a batch copies it, which pays once no more than this share would be left.
-_SHARE_WORTH_A_COPY = 0.85
+# Picking out the scores that gain pays as long as no more than this share does.
+_SHARE_WORTH_PICKING = 0.2
 # A hit is the 31 bits of a score and then a document's inverted number, so the greatest is best.
 _NUMBER_BITS = 33
 _LAST_NUMBER = 2**_NUMBER_BITS - 1
 # Sums beyond this may be rounded up in 32-bit floats.
 _LAST_EXACT_SCORE = 2**24
-_WITH_TOTAL = "number bigint, doc_tokens bigint, terms binary, weights binary, total bigint"
+_NARROWED = "number bigint, terms binary, weights binary, kind bigint, total bigint"
 
 
 @dataclass
@@ -66,6 +71,7 @@ class CorpusIndex:
     documents: DataFrame
     statistics: CorpusStatistics
     id_type: np.dtype
+    kinds: Kinds | None = None
 
     def lengths(self) -> np.ndarray:
         """The tokens of each document by its number, and 0 for numbers that none has."""
@@ -76,54 +82,69 @@ class CorpusIndex:
     def narrowed(self, unused: np.ndarray) -> Iterator["CorpusIndex"]:
         """The index of the `unused` documents alone, on the executors during a `with` block.
 
-        Each task has its heaviest documents first, so that it finds most of its hits early.
+        Each task has its heaviest documents first, so that it finds most of its hits early. Their
+        kinds are learned from a few of them, and change no ranking.
         """
-        bits = np.packbits(unused)
+        bits, id_type = np.packbits(unused), self.id_type
+        examples = self.documents.select("terms").head(_EXAMPLES_OF_KINDS)
+        kinds = Kinds([np.frombuffer(row.terms, id_type) for row in examples], self.statistics)
 
         def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for left in _marked(batches, bits):
-                yield left.append_column("total", pa.array(_total_weights(left)))
+                sorted_in = left.append_column("kind", pa.array(kinds.of(*_terms(left, id_type))))
+                yield sorted_in.append_column("total", pa.array(_total_weights(left)))
 
         tasks = self.documents.sparkSession.sparkContext.defaultParallelism
-        rows = self.documents.select("number", "doc_tokens", "terms", "weights").coalesce(tasks)
-        ordered = rows.mapInArrow(keep, _WITH_TOTAL).sortWithinPartitions(F.desc("total"))
+        rows = self.documents.select("number", "terms", "weights").coalesce(tasks)
+        ordered = rows.mapInArrow(keep, _NARROWED).sortWithinPartitions(F.desc("total"))
         with cached(ordered.drop("total")) as left:
-            yield replace(self, documents=left)
+            yield replace(self, documents=left, kinds=kinds)
 
     def queries(self, seeds: list[int], query_terms: int | None) -> list[np.ndarray]:
         """The terms of each seed, or the `query_terms` that weigh most in it."""
         wanted = self.documents.where(f"number IN ({','.join(map(str, seeds))})")
         found = {}
         for number, terms, weights in wanted.select("number", "terms", "weights").collect():
-            heaviest = np.argsort(~np.frombuffer(weights, np.uint16), kind="stable")
-            found[number] = np.frombuffer(terms, self.id_type)[heaviest[:query_terms]]
+            found[number] = np.frombuffer(terms, self.id_type)
+            if query_terms is not None:
+                heaviest = np.argsort(~np.frombuffer(weights, np.uint16), kind="stable")
+                found[number] = found[number][heaviest[:query_terms]]
         return [found[seed] for seed in seeds]
 
     def rankings(self, queries: list[np.ndarray], unused: np.ndarray) -> Iterator[np.ndarray]:
-        """For each query, the start of the exact ranking of all unused documents, as numbers."""
+        """For each query, the start of the exact ranking of a narrowed index's `unused` numbers."""
         context = self.documents.sparkSession.sparkContext
         tasks, statistics, id_type = context.defaultParallelism, self.statistics, self.id_type
         depth = max(_HITS_AT_ONCE // (tasks * len(queries)), 1)
-        shared = context.broadcast((queries, np.packbits(unused)))
+        distinct, places = _distinct(queries)
+        terms, offsets = np.concatenate(distinct), offsets_of([*map(len, distinct)])
+        shared = context.broadcast((terms, offsets, self.kinds, np.packbits(unused)))
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            asked, bits = shared.value
-            best, n_ranked = _searched(_marked(batches, bits), asked, depth, statistics, id_type)
+            settle_worker()
+            terms, offsets, kinds, bits = shared.value
+            asked = [terms[start:end] for start, end in pairwise(offsets.tolist())]
+            best, n_ranked = _searched(
+                _by_kind(batches, bits), asked, kinds.of(terms, offsets), depth, statistics, id_type
+            )
             # Below the last hit of a task that has more, a better document could be missing.
             floor = best.min(axis=1) if n_ranked > depth else np.zeros(len(asked), np.uint64)
             hits = binary_array(best.flatten(), np.arange(len(asked) + 1) * best.shape[1])
             yield pa.record_batch({"hits": hits, "floor": floor.view(np.int64)})
 
-        postings = self.documents.select("number", "terms", "weights").coalesce(tasks)
-        # Task after task, one row for each query.
+        postings = self.documents.coalesce(tasks)
+        # Task after task, one row for each distinct query.
         hits, floors = postings.mapInArrow(search, "hits binary, floor bigint").toArrow().columns
         shared.destroy()
-        floors = floors.to_numpy().view(np.uint64).reshape(-1, len(queries)).max(axis=0)
-        for query, floor in enumerate(floors):
-            rows = range(query, len(hits), len(queries))
-            merged = np.frombuffer(b"".join(hits[row].as_py() for row in rows), np.uint64)
-            certain = np.sort(merged[merged >= floor])[::-1]
-            yield (~certain & _LAST_NUMBER).astype(np.int64)
+        floors = floors.to_numpy().view(np.uint64).reshape(-1, len(distinct)).max(axis=0)
+        rows = []
+        for data, bounds in map(flat_bytes, hits.chunks):
+            rows += [data[start:end] for start, end in pairwise(bounds.tolist())]
+        for place in places:
+            merged = np.concatenate(rows[place :: len(distinct)]).view(np.uint64)
+            merged.sort()
+            certain = merged[merged.searchsorted(floors[place]) :]
+            yield (~certain & _LAST_NUMBER).view(np.int64)[::-1]
 
 
 def chained(index: CorpusIndex, n_shards: int, window: int, query_terms: int | None) -> DataFrame:
@@ -171,6 +192,13 @@ def chained(index: CorpusIndex, n_shards: int, window: int, query_terms: int | N
     return union_all(placed)
 
 
+def _distinct(queries: list[np.ndarray]) -> tuple[list[np.ndarray], list[int]]:
+    """The distinct queries, and the place of each query among them."""
+    distinct = {query.tobytes(): query for query in queries}
+    places = {terms: place for place, terms in enumerate(distinct)}
+    return list(distinct.values()), [places[query.tobytes()] for query in queries]
+
+
 def _marked(batches: Iterator[pa.RecordBatch], bits: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Chunks of the documents whose numbers are set in the packed `bits`."""
     is_set = np.unpackbits(bits).view(bool)
@@ -178,47 +206,82 @@ def _marked(batches: Iterator[pa.RecordBatch], bits: np.ndarray) -> Iterator[pa.
         yield chunk.filter(is_set[chunk["number"].to_numpy()])
 
 
+def _by_kind(
+    batches: Iterator[pa.RecordBatch], bits: np.ndarray
+) -> Iterator[dict[int, pa.RecordBatch]]:
+    """The marked documents of each kind, from stretches long enough to hold many of every kind."""
+    is_set, parts, size = np.unpackbits(bits).view(bool), defaultdict(list), 0
+    for chunk in chunks(batches, "terms"):
+        kinds = np.where(is_set[chunk["number"].to_numpy()], chunk["kind"].to_numpy(), -1)
+        for kind in np.unique(kinds[kinds >= 0]).tolist():
+            parts[kind].append(chunk.filter(kinds == kind))
+            size += parts[kind][-1].nbytes
+        if size >= _BYTES_AT_ONCE:
+            yield {kind: pa.concat_batches(parts.pop(kind)) for kind in list(parts)}
+            size = 0
+    yield {kind: pa.concat_batches(parts.pop(kind)) for kind in list(parts)}
+
+
 def _searched(
-    documents: Iterator[pa.RecordBatch],
+    documents: Iterator[dict[int, pa.RecordBatch]],
     queries: list[np.ndarray],
+    kinds: np.ndarray,
     depth: int,
     statistics: CorpusStatistics,
     id_type: np.dtype,
 ) -> tuple[np.ndarray, int]:
     """The `depth` best hits of each query, found kind by kind, and the number of documents."""
-    kinds = Kinds(queries, statistics)
-    by_kind = np.argsort(kinds.of_queries)
-    batch = QueryBatch([queries[at] for at in by_kind], statistics, kinds.of_queries[by_kind])
+    by_kind = np.argsort(kinds)
+    batch = QueryBatch([queries[at] for at in by_kind], statistics, kinds[by_kind])
     best, n_ranked, suited = np.zeros((len(queries), 0), np.uint64), 0, {}
-    for chunk in documents:
-        n_ranked += len(chunk)
-        kind_of = kinds.of(*_terms(chunk, id_type))
-        for kind in np.unique(kind_of):
-            alike = chunk.filter(kind_of == kind)
+    for groups in documents:
+        # Queries start with their own kind, whose hits then rule out most of the other kinds.
+        turns = [[True, False]] if n_ranked else [[True], [False]]
+        n_ranked += sum(map(len, groups.values()))
+        for turn, (kind, alike) in product(turns, groups.items()):
             if kind not in suited and len(alike) >= _DOCUMENTS_TO_SUIT:
-                suited[kind] = batch.suited_to(*_terms(alike, id_type))
-            best = _best_hits(best, depth, suited.get(kind, batch), alike, id_type)
+                some = alike.take(np.arange(0, len(alike), -(-len(alike) // _EXAMPLES_OF_KINDS)))
+                terms, weights, offsets = _weighted_terms(some, id_type)
+                suited[kind] = batch.suited_to(terms, offsets, weights)
+            own, asking = suited.get(kind, batch), np.isin(kinds[by_kind] == kind, turn)
+            best = _best_hits(best, min(depth, n_ranked), own, alike, id_type, asking)
     return best[np.argsort(by_kind)], n_ranked
 
 
 def _best_hits(
-    best: np.ndarray, depth: int, batch: QueryBatch, documents: pa.RecordBatch, id_type: np.dtype
+    best: np.ndarray,
+    depth: int,
+    batch: QueryBatch,
+    documents: pa.RecordBatch,
+    id_type: np.dtype,
+    asking: np.ndarray | bool = True,
 ) -> np.ndarray:
-    """For each query, the `depth` best among its hits so far and `documents`, the least first."""
-    asking = np.arange(len(best))
+    """For each query, the `depth` best among its hits so far and `documents`, the least first.
+
+    Blanks stand in for missing hits. Queries outside the mask `asking` just keep theirs.
+    """
+    if best.shape[1] < depth:
+        best = np.hstack([_blanks(len(best), depth - best.shape[1]), best])
+    fewer, held = batch, np.ones(len(best), bool)
     for block, ceiling in _heaviest_first(documents):
-        numbers = block["number"].to_numpy()
-        if best.shape[1] < depth:
-            best = _merged(best, _hits(_scores(batch, block, id_type), numbers), depth)
-            continue
-        to_beat = (best[asking, 0] >> _NUMBER_BITS).astype(np.uint32).view(np.float32)
-        in_reach = to_beat <= ceiling
-        if not in_reach.any():
+        least = (best[:, 0] >> _NUMBER_BITS).astype(np.uint32).view(np.float32)
+        to_beat, unsifted = np.where(asking, least, np.inf), asking & (least <= ceiling)
+        if not unsifted.any():
             break
-        if in_reach.mean() <= _SHARE_WORTH_A_COPY:
-            batch, asking, to_beat = batch.among(in_reach), asking[in_reach], to_beat[in_reach]
-        gains, hits = _contenders(_scores(batch, block, id_type), numbers, to_beat)
-        best[asking[gains]] = _merged(best[asking[gains]], hits, depth)
+        numbers, weighted = block["number"].to_numpy(), _weighted_terms(block, id_type)
+        if ceiling <= _LAST_EXACT_SCORE:
+            unsifted, query, document = batch.screen.sift(*weighted, to_beat)
+            if len(query):
+                scores = batch.screen.pair_scores(*weighted, query, document)
+                reached = scores >= to_beat[query]
+                _merge(best, *_in_rows(query[reached], _hits(scores, numbers[document])[reached]))
+        if unsifted.any():
+            if (unsifted & ~held).any():
+                fewer, held = batch, np.ones(len(best), bool)
+            if (held & ~unsifted).any():
+                fewer, held = fewer.among(unsifted[held]), unsifted
+            gains, hits = _contenders(fewer.scores(*weighted), numbers, to_beat[held])
+            _merge(best, np.flatnonzero(held)[gains], hits)
     return best
 
 
@@ -242,10 +305,12 @@ def _terms(documents: pa.RecordBatch, id_type: np.dtype) -> tuple[np.ndarray, np
     return terms.view(id_type), offsets // id_type.itemsize
 
 
-def _scores(batch: QueryBatch, documents: pa.RecordBatch, id_type: np.dtype) -> np.ndarray:
+def _weighted_terms(
+    documents: pa.RecordBatch, id_type: np.dtype
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     terms, offsets = _terms(documents, id_type)
     weights, _ = flat_bytes(documents["weights"])
-    return batch.scores(terms, weights.view(np.uint16), offsets)
+    return terms.astype(int), weights.view(np.uint16), offsets
 
 
 def _hits(scores: np.ndarray, numbers: np.ndarray) -> np.ndarray:
@@ -258,24 +323,37 @@ def _hits(scores: np.ndarray, numbers: np.ndarray) -> np.ndarray:
 def _contenders(
     scores: np.ndarray, numbers: np.ndarray, to_beat: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The queries with scores of `to_beat` or more, and those hits in rows padded with zeros."""
-    reached = np.flatnonzero(scores.T >= to_beat)
+    """Queries and rows of their hits, among which are all with a score of `to_beat` or more."""
+    reached = scores.T >= to_beat
+    if np.count_nonzero(reached) > _SHARE_WORTH_PICKING * reached.size:
+        return np.arange(len(scores)), _hits(scores, numbers)
+    reached = np.flatnonzero(reached)
     document = reached // len(scores)
-    query = reached - document * len(scores)
+    query = (reached - document * len(scores)).astype(np.min_scalar_type(len(scores)))
     found = _hits(scores.T.take(reached), numbers.take(document))
-    by_query = np.argsort(query.astype(np.min_scalar_type(len(scores))), kind="stable")
-    counts = np.bincount(query)
-    gains = np.flatnonzero(counts)
-    hits = np.zeros((len(gains), counts.max(initial=0)), np.uint64)
-    cells = ranges(np.arange(len(gains)) * hits.shape[1], counts[gains])
-    hits.reshape(-1)[cells] = found.take(by_query)
-    return gains, hits
-
-
-def _merged(best: np.ndarray, hits: np.ndarray, depth: int) -> np.ndarray:
-    best = np.hstack([best, hits])
-    best.partition(max(best.shape[1] - depth, 0))
-    return best[:, -depth:]
+    by_query = np.argsort(query, kind="stable")
+    return _in_rows(query.take(by_query), found.take(by_query))
+
+
+def _in_rows(query: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The query of each run in `query`, and the hits `found` for it in a row with blanks."""
+    starts = run_starts(query)
+    counts = np.diff(starts, append=len(query))
+    hits = _blanks(len(starts), counts.max(initial=0))
+    hits.reshape(-1)[ranges(np.arange(len(starts)) * hits.shape[1], counts)] = found
+    return query[starts], hits
+
+
+def _blanks(n_rows: int, width: int) -> np.ndarray:
+    """Rows of values below every hit. They differ, because equal values are slow to partition."""
+    return np.tile(np.arange(width, dtype=np.uint64), (n_rows, 1))
+
+
+def _merge(best: np.ndarray, gains: np.ndarray, hits: np.ndarray) -> None:
+    """Put `hits` in the place of lesser ones in the rows `gains` of `best`, the least first."""
+    merged = np.hstack([best[gains], hits])
+    merged.partition(hits.shape[1])
+    best[gains] = merged[:, hits.shape[1] :]
 
 
 def _places(chains: list[_Chain]) -> pa.Table:

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from glucostride.llm.arrays import offsets_of, run_starts
-from glucostride.llm.bm25 import CorpusStatistics, InvertedIndex, term_frequencies
+from glucostride.llm.bm25 import CorpusStatistics, InvertedIndex, counted_terms
 from glucostride.llm.frames import SMALL_ARROW_BATCHES, stored
 from glucostride.llm.neighbours import CorpusIndex, chained
-from glucostride.llm.texts import LARGE_CHUNK_BYTES, binary_array, chunks, flat_bytes
+from glucostride.llm.texts import LARGE_CHUNK_BYTES, binary_array, chunks, flat_bytes, settle_worker
 from glucostride.llm.tokenizing import TextEncoder, worker_encoder
 from glucostride.operators.joins import join_to
 from glucostride.session import temporary_defaults
@@ -26,11 +26,11 @@ PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, "
     "sequence_id bigint, offset bigint, ids binary"
 )
-_ENCODED = "doc_id bigint, doc_tokens bigint, ids binary"
-_INDEXED = f"number bigint, {_ENCODED}, terms binary, weights binary"
+_ENCODED = "doc_id bigint, doc_tokens bigint, ids binary, terms binary, counts binary"
+_INDEXED = "number bigint, row bigint, doc_tokens bigint, terms binary, weights binary"
 _SEQUENCES_PER_SHARD = 2**32
-# Cutting one shard takes less time than starting a task.
-_SHARDS_PER_CUTTING_TASK = 4
+# Weighing or cutting one shard takes less time than starting a task.
+_SHARDS_PER_TASK = 4
 # Rows that have one id may fill this much of a shard before they are scattered one by one.
 _MAX_SHARE_OF_ONE_ID = 0.1
 
@@ -66,8 +66,10 @@ def pack_documents(
 
     def indexed(shard: pa.Table) -> tuple[pa.Table, InvertedIndex]:
         shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
-        data, offsets = flat_bytes(shard["ids"].combine_chunks())
-        return shard, InvertedIndex(data.view(id_type), offsets // id_type.itemsize, statistics)
+        terms, offsets = flat_bytes(shard["terms"].combine_chunks())
+        counts, _ = flat_bytes(shard["counts"].combine_chunks())
+        offsets = offsets // id_type.itemsize
+        return shard, InvertedIndex(terms.view(id_type), offsets, statistics, counts.view("<u4"))
 
     def pack(shard: pa.Table) -> pa.Table:
         shard, index = indexed(shard)
@@ -79,7 +81,7 @@ def pack_documents(
         return pa.table(
             {
                 "number": np.arange(len(shard)) * n_shards + shard["shard"][0].as_py(),
-                **{name: shard[name] for name in ("doc_id", "doc_tokens", "ids")},
+                **{name: shard[name] for name in ("row", "doc_tokens")},
                 "terms": binary_array(terms, offsets),
                 "weights": binary_array(weights, offsets),
             }
@@ -88,7 +90,9 @@ def pack_documents(
     def cut(shard: pa.Table) -> pa.Table:
         return _cut(shard.sort_by("turn"), window, id_type)
 
-    def by_shard(rows: DataFrame, tasks: int = n_shards) -> GroupedData:
+    def by_shard(rows: DataFrame) -> GroupedData:
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        tasks = max(-(-n_shards // _SHARDS_PER_TASK), min(n_shards, cores))
         numbered = rows.withColumn("shard", F.col("shard").cast("int"))
         return numbered.repartitionById(tasks, "shard").groupBy("shard")
 
@@ -96,13 +100,12 @@ def pack_documents(
         whole = encoded.withColumns({"shard": F.lit(0), "chain": F.lit(0)})
         return whole.groupBy("shard").applyInArrow(pack, PIECES)
     dealt = _with_draw(encoded, shard_tokens).withColumn("shard", F.pmod("draw", F.lit(n_shards)))
-    weighed = stored(by_shard(dealt.drop("row", "crowded", "draw")).applyInArrow(weigh, _INDEXED))
+    weighed = stored(by_shard(dealt.drop("crowded", "draw")).applyInArrow(weigh, _INDEXED))
     with temporary_defaults(docs.sparkSession, SMALL_ARROW_BATCHES):
         places = chained(CorpusIndex(weighed, statistics, id_type), n_shards, window, query_terms)
-    placed = join_to(weighed.select("number", "doc_id", "ids"), places, ["number"])
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    tasks = max(-(-n_shards // _SHARDS_PER_CUTTING_TASK), min(n_shards, cores))
-    return by_shard(placed, tasks).applyInArrow(cut, PIECES)
+    by_row = stored(weighed.select("number", "row").join(places, "number").drop("number"))
+    placed = join_to(encoded.select("row", "doc_id", "ids"), by_row, ["row"])
+    return by_shard(placed).applyInArrow(cut, PIECES)
 
 
 def training_sequences(pieces: DataFrame, pad_id: int, window: int = 4096) -> DataFrame:
@@ -136,46 +139,54 @@ def retrieval_order(index: InvertedIndex, window: int, query_terms: int | None)
 
 
 def _encoded(docs: DataFrame, tokenizer_json: str, end_id: int, id_type: np.dtype) -> DataFrame:
+    """Each document's `ids`, its distinct `terms` with their `counts`, and a unique `row`."""
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        settle_worker()
         encoder = worker_encoder(tokenizer_json)
         for chunk in chunks(batches, limit=LARGE_CHUNK_BYTES):
             ids, offsets = encoder.encode(chunk["text"])
             ids = np.insert(ids.astype(id_type), offsets[1:], end_id)
             offsets = offsets + np.arange(len(offsets))
+            terms, counts, term_offsets = counted_terms(ids, offsets)
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"],
                     "doc_tokens": np.diff(offsets),
                     "ids": binary_array(ids, offsets),
+                    "terms": binary_array(terms, term_offsets),
+                    "counts": binary_array(counts.astype("<u4"), term_offsets),
                 }
             )
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(encode, _ENCODED)
+    encoded = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(encode, _ENCODED)
+    return encoded.withColumn("row", F.monotonically_increasing_id())
 
 
 def _with_draw(encoded: DataFrame, shard_tokens: int) -> DataFrame:
     """Add a pseudo-random `draw`. It follows from the id, so that it is the same on any cluster.
 
-    The rows of a crowded id, null included, would all meet in one shard. They draw by their place
-    in the stored table instead, which a retried task finds unchanged.
+    The rows of a crowded id, null included, would all meet in one shard. They draw by their stored
+    `row` instead. `ids` are left only where they have to tell the order of rows with one id.
     """
     is_heavy = F.sum("doc_tokens") > _MAX_SHARE_OF_ONE_ID * shard_tokens
-    by_id = encoded.groupBy("doc_id").agg(((F.count("*") > 1) & is_heavy).alias("crowded"))
-    numbered = encoded.withColumn("row", F.monotonically_increasing_id())
-    marked = join_to(numbered, stored(by_id.where("crowded")), ["doc_id"])
-    return marked.withColumn("draw", F.xxhash64("doc_id", F.when(F.col("crowded"), F.col("row"))))
+    by_id = encoded.groupBy("doc_id").agg(F.when(F.count("*") > 1, is_heavy).alias("crowded"))
+    is_repeated = F.col("crowded").isNotNull()
+    repeated = stored(by_id.where(is_repeated))
+    ids = F.lit(None).cast("binary") if repeated.isEmpty() else F.when(is_repeated, F.col("ids"))
+    draw = F.xxhash64("doc_id", F.when(F.col("crowded"), F.col("row")))
+    return join_to(encoded, repeated, ["doc_id"]).withColumns({"ids": ids, "draw": draw})
 
 
 def _document_frequency(encoded: DataFrame, n_terms: int, id_type: np.dtype) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(n_terms, np.int64)
-        for chunk in chunks(batches, "ids"):
-            data, offsets = flat_bytes(chunk["ids"])
-            _, terms, _ = term_frequencies(data.view(id_type), offsets // id_type.itemsize)
-            counts += np.bincount(terms, minlength=n_terms)
+        for chunk in chunks(batches, "terms"):
+            counts += np.bincount(flat_bytes(chunk["terms"])[0].view(id_type), minlength=n_terms)
         yield pa.record_batch({"term": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    partial = encoded.select("ids").mapInArrow(count, "term bigint, count bigint")
+    tasks = encoded.sparkSession.sparkContext.defaultParallelism
+    partial = encoded.select("terms").coalesce(tasks).mapInArrow(count, "term bigint, count bigint")
     terms, counts = partial.groupBy("term").agg(F.sum("count")).toArrow().columns
     return np.bincount(terms.to_numpy(), counts.to_numpy(), n_terms)
 

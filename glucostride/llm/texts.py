@@ -1,6 +1,8 @@
 """Texts inside a task: Arrow batches in chunks of bounded size, split into words in bulk."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -32,6 +34,16 @@ def chunks(
     pa.default_memory_pool().release_unused()
 
 
+@cache
+def settle_worker() -> None:
+    """Spare this process's modules the garbage collection that Spark runs after each task.
+
+    Going through them takes longer than a short task does. Later objects are collected as ever.
+    """
+    gc.collect()
+    gc.freeze()
+
+
 def text_function(
     compute: Callable[[pa.Array], pa.Array], return_type: str
 ) -> Callable[[Column], Column]:

@@ -2,6 +2,7 @@
 
 from functools import lru_cache
 from itertools import chain
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -137,11 +138,13 @@ def _concatenated(values: pa.Array, places: np.ndarray | pa.Array, offsets: np.n
 
 
 def _with_model_ids(model: Model, words: pa.Array) -> pa.RecordBatch:
-    ids, offsets = [], [0]
-    for tokens in map(model.tokenize, words.to_numpy(zero_copy_only=False).tolist()):
-        ids += [token.id for token in tokens]
-        offsets.append(len(ids))
-    packed = binary_array(np.array(ids, np.uint32), np.array(offsets))
+    ids, lengths = [], []
+    spelled = words.to_numpy(zero_copy_only=False).tolist()
+    for start in range(0, len(words), _WORDS_PER_CALL):
+        tokens = list(map(model.tokenize, spelled[start : start + _WORDS_PER_CALL]))
+        ids += map(attrgetter("id"), chain.from_iterable(tokens))
+        lengths += map(len, tokens)
+    packed = binary_array(np.fromiter(ids, np.uint32, len(ids)), offsets_of(lengths))
     return pa.record_batch({"word": words, "ids": packed})
 
 

@@ -267,6 +267,70 @@ def test_documents_too_light_to_rank_are_not_scored_and_no_hit_is_lost(monkeypat
     assert sum(n_scored) < 0.8 * 50 * 600
 
 
+@pytest.mark.parametrize("depth", [1, 4])
+def test_heavy_documents_on_other_topics_are_not_scored_and_no_hit_is_lost(monkeypatch, depth):
+    monkeypatch.setattr(neighbours, "_DOCUMENTS_AT_ONCE", 301)
+    random = np.random.default_rng(7)
+    texts = [np.sort(random.permutation(30)[:20]) + n % 60 * 30 for n in range(3000)]
+    flat = np.concatenate(texts).astype(np.uint16)
+    statistics = CorpusStatistics(3000, 20.0, np.bincount(flat))
+    weights, offsets = random.integers(4000, 5000, len(flat), np.uint16), offsets_of([20] * 3000)
+    batch, score, n_scored = bm25.QueryBatch(texts[:200], statistics), bm25.QueryBatch.scores, []
+    expected = np.argsort(-batch.scores(flat, weights, offsets), kind="stable")[:, :depth]
+
+    def counting(*arguments):
+        scores = score(*arguments)
+        n_scored.append(scores.size)
+        return scores
+
+    monkeypatch.setattr(bm25.QueryBatch, "scores", counting)
+    columns = [np.arange(3000), binary_array(flat, offsets), binary_array(weights, offsets)]
+    rows = pa.record_batch(columns, ["number", "terms", "weights"])
+    best = neighbours._best_hits(np.zeros((200, 0), np.uint64), depth, batch, rows, flat.dtype)
+    assert (~np.sort(best)[:, ::-1] & neighbours._LAST_NUMBER).tolist() == expected.tolist()
+    assert sum(n_scored) < 0.3 * 200 * 3000
+
+
+@pytest.mark.parametrize("heaviest", [0, 3, 5000, 2**16 - 1])
+@pytest.mark.parametrize("n_documents", [1, 400, 901])
+def test_the_screen_keeps_every_pair_that_reaches_or_ties_a_score(heaviest, n_documents):
+    distinct, statistics, _ = in_three_languages(901)
+    asked, own = distinct[-500:], distinct[:n_documents]
+    terms, offsets = np.concatenate(own), offsets_of([*map(len, own)])
+    weights = np.random.default_rng(8).integers(0, heaviest, len(terms), np.uint16, endpoint=True)
+    shared = np.array([np.isin(terms, query) * weights.astype(int) for query in asked])
+    scores = np.add.reduceat(shared, offsets[:-1], axis=1)
+    screen, to_beat = bm25.QueryBatch(asked, statistics).screen, scores.max(axis=1)
+    unsifted, query, document = screen.sift(terms, weights, offsets, to_beat)
+    found = screen.pair_scores(terms, weights, offsets, query, document)
+    assert found.tolist() == scores[query, document].tolist()
+    kept = np.repeat(unsifted[:, None].astype(int), n_documents, axis=1)
+    np.add.at(kept, (query, document), 1)
+    assert (kept[scores == to_beat[:, None]] == 1).all()
+
+
+def test_the_token_ids_are_stored_only_once(spark, monkeypatch):
+    store, columns = packing.stored, []
+
+    def recording(rows):
+        columns.extend(rows.columns)
+        return store(rows)
+
+    monkeypatch.setattr(packing, "stored", recording)
+    docs = documents(spark, [(n, "a b c") for n in range(4)])
+    assert fills(pack_documents(docs, TOKENIZER, 2, window=8, shard_tokens=8).collect()) == [8, 8]
+    assert columns.count("ids") == 1
+
+
+def test_rows_with_one_id_are_packed_alike_in_any_order(spark):
+    rows = [(n // 2, "a b" if n % 2 else "b a") for n in range(40)]
+    forwards, backwards = (
+        sorted(pack_documents(documents(spark, own), TOKENIZER, 2, 60, shard_tokens=100).collect())
+        for own in (rows, rows[::-1])
+    )
+    assert forwards == backwards and fills(forwards) == [60, 60]
+
+
 def test_texts_of_unlike_kinds_get_the_same_scores_from_fewer_products(monkeypatch):
     distinct, statistics, _ = in_three_languages(900)
     kinds = bm25.Kinds(distinct, statistics).of_queries
